@@ -1,0 +1,84 @@
+"""Ordering the sales leads: ships by how likely they are to enrol, managers by segment."""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetroll.functions.dates import build_year
+from fleetroll.functions.numbers import positive
+from fleetroll.functions.predicates import is_enrolled, is_japan_built, is_own_class
+from fleetroll.models.training import SEED, report, training_rows, with_features, with_holdout
+from fleetroll.operators.aggregates import count_copies
+from fleetroll.operators.joins import membership_flag
+from fleetroll.plans.enrolment import enrolled_vessels
+from fleetroll.sources.tables import store
+from fleetroll.workspace import materialize
+
+_SHIP_CATEGORIES = ("type_detail", "class1", "cob", "manager_country", "built_to_lr_class")
+_MANAGER_TRAITS = ("log_size", "lr_share", "csi_share", "japan_share")
+
+
+def score_propensity(ship_register: DataFrame, fleet_list: DataFrame, target: str) -> DataFrame:
+    """Estimate each vessel's probability of being enrolled from its type, class, size, age and countries."""
+    vessels = ship_register.groupBy("imo_no").agg(
+        *(F.min(column).alias(column) for column in (*_SHIP_CATEGORIES, "glimo")),
+        F.max(positive(F.col("gt"))).alias("gt"),
+        F.min(build_year(F.col("dob"))).alias("build_year"),
+    )
+    flagged = membership_flag(vessels, enrolled_vessels(fleet_list), ["imo_no"], "enrolled")
+    rows = with_holdout(flagged.withColumn("enrolled", F.col("enrolled") == "Y"), "enrolled", "glimo", "imo_no")
+    rows, stages = with_features(rows, [F.log(F.col("gt") / 10_000), F.col("build_year") - 2000], _SHIP_CATEGORIES)
+
+    label = F.col("enrolled").cast("double")
+    training = training_rows(rows, "enrolled").withColumn("label", label)
+    enrolled_share = training.agg(F.avg("label")).first()[0] or 0.0
+    if 0 < enrolled_share < 1:
+        regression = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)
+        rows = Pipeline(stages=[*stages, regression]).fit(training).transform(rows)
+        score = vector_to_array(F.col("probability"))[1]
+    else:
+        score = F.lit(enrolled_share)
+    stored = store(rows.select("imo_no", "enrolled", "held_out", score.alias("score")), f"{target}/rows")
+
+    tested = stored.where("held_out").withColumn("label", label)
+    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested)
+    quality = tested.selectExpr("count(*) AS held_out_rows", "avg(label) AS enrolled_share", "avg(score) AS mean_score")
+    report(quality.withColumn("area_under_roc", F.lit(area)), f"{target}/quality")
+    return stored
+
+
+def segment_managers(office_detail: DataFrame, target: str, segments: int = 6) -> DataFrame:
+    """Cluster managers by fleet size and by their own-class, enrolled and Japan-built shares."""
+    tests = (is_own_class(), is_enrolled(), is_japan_built())
+    traits = [F.log10(F.count("*")), *(F.count_if(test) / F.count("*") for test in tests)]
+    described = office_detail.dropna(subset="manager_name").groupBy("manager_name").agg(*traits)
+    managers = materialize(described.toDF("manager_name", *_MANAGER_TRAITS))
+
+    point = F.array(*_MANAGER_TRAITS)
+    centres = F.lit(_fit_centres(managers, segments)).cast("array<array<double>>")
+    listed = office_detail.sparkSession.range(1, numPartitions=1).select(F.posexplode(centres).alias("segment", "centre"))
+    coordinates = (F.col("centre")[place].alias(trait) for place, trait in enumerate(_MANAGER_TRAITS))
+    report(listed.select("segment", *coordinates), f"{target}/centres")
+
+    def distance_to(centre: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda own, other: (own - other) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+
+    nearest = F.array_min("distances")
+    segment = (F.array_position("distances", nearest) - 1).cast("int")
+    measured = managers.withColumn("distances", F.transform(centres, distance_to))
+    return store(measured.withColumns({"segment": segment, "centre_distance": nearest}).drop("distances"), f"{target}/rows")
+
+
+def _fit_centres(managers: DataFrame, segments: int) -> list[list[float]]:
+    if managers.isEmpty():
+        return []
+    # Small fleets share few distinct profiles, so each profile is fitted once, with its weight.
+    profiles = count_copies(managers.select(*_MANAGER_TRAITS))
+    points = materialize(profiles.select(array_to_vector(F.array(*_MANAGER_TRAITS)).alias("features"), "copies"))
+    model = KMeans(k=segments, weightCol="copies", seed=SEED, tol=0.005).fit(points)
+    return sorted(centre.tolist() for centre in model.clusterCenters())

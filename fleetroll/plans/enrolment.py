@@ -1,0 +1,62 @@
+"""Facts about vessels that several jobs derive from the fleet list and the lookups."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetroll.config import DEFAULT_TARIFF
+from fleetroll.functions.predicates import is_enrolled
+from fleetroll.layouts import FEE_TARIFF
+from fleetroll.operators.aggregates import distinct_keys
+from fleetroll.operators.columns import rename_if_present
+from fleetroll.operators.joins import fallback_lookup, join_on, semi_join
+
+
+def by_imo_no(rows: DataFrame) -> DataFrame:
+    """Call the vessel number ``imo_no``. The fleet and model lists call it ``lr_no``."""
+    return rename_if_present(rows, {"lr_no": "imo_no"})
+
+
+def vessels_in(rows: DataFrame) -> DataFrame:
+    """The distinct vessels (imo_no) that a table names. A null number names none."""
+    return distinct_keys(by_imo_no(rows), "imo_no", drop_null=True)
+
+
+def enrolled_vessels(fleet: DataFrame) -> DataFrame:
+    """The vessels (imo_no) with some fleet list row that is more than an offer."""
+    return vessels_in(fleet.where(is_enrolled()))
+
+
+def listed_vessels(fleet: DataFrame) -> DataFrame:
+    """One row (imo_no, enrolled) per vessel on the fleet list."""
+    numbered = by_imo_no(fleet).dropna(subset="imo_no")
+    return numbered.groupBy("imo_no").agg(F.bool_or(is_enrolled()).alias("enrolled"))
+
+
+def sisters_of_enrolled(register: DataFrame, fleet: DataFrame) -> DataFrame:
+    """The vessels (imo_no) that share a sister group with a different vessel that is enrolled."""
+    members = register.select("imo_no", "glimo").dropna()
+    # The least and greatest number tell whether a group has an enrolled vessel besides a given one.
+    enrolled = (
+        semi_join(members, enrolled_vessels(fleet), ["imo_no"])
+        .groupBy("glimo")
+        .agg(F.min("imo_no").alias("least"), F.max("imo_no").alias("greatest"))
+    )
+    has_other = (F.col("least") != F.col("imo_no")) | (F.col("greatest") != F.col("imo_no"))
+    return distinct_keys(join_on(members, enrolled, ["glimo"]), "imo_no", where=has_other)
+
+
+def single_ship_types(ship_types: DataFrame) -> DataFrame:
+    """The ship type lookup with one row per detailed type, taking the least where it gives several."""
+    return ship_types.groupBy("type_detail").agg(F.min("ship_type").alias("ship_type"))
+
+
+def default_tariff(spark: SparkSession) -> DataFrame:
+    """The built-in price list as a tariff table."""
+    prices = F.map_from_arrays(F.lit(list(DEFAULT_TARIFF)), F.lit(list(DEFAULT_TARIFF.values())))
+    entries = F.explode(prices.cast("map<string, bigint>")).alias(*FEE_TARIFF.columns)
+    return spark.range(1, numPartitions=1).select(entries)
+
+
+def with_enrol_fee(rows: DataFrame, tariff: DataFrame, source: str | None = None) -> DataFrame:
+    """Add ``enrol_fee``: the tariff of the enrolment type, else of the ship type, else 0."""
+    return fallback_lookup(rows, tariff, ["enrol_type", "ship_type"], "enrol_fee", source)

@@ -1,0 +1,9 @@
+SELECT technical_manager, tech_manager_domicile, lr_region,
+       count(*) FILTER (ship_type_profile_main = 'Tanker') AS tanker,
+       count(*) FILTER (ship_type_profile_main = 'Other') AS other_ship,
+       count(*) FILTER (classgroup = 'LR') AS lr,
+       count(*) FILTER (classgroup = 'Other') AS other_class
+FROM sheet_rows
+WHERE technical_manager IS NOT NULL AND tech_manager_domicile IS NOT NULL AND lr_region IS NOT NULL
+  AND (ship_type_profile_main IS NOT NULL OR classgroup IS NOT NULL)
+GROUP BY ALL

@@ -19,7 +19,13 @@ INVALID_DATE_SCORE = 5.0
 
 # The least standard deviation assumed for each measure within a type, and the one assumed among
 # sisters. Sizes are logarithms, so 0.05 is about five percent; the build date is in months.
-_TYPE_SPREADS = {"tonnage": 0.2, "length_for_tonnage": 0.03, "deadweight_for_tonnage": 0.05, "build_date": 60.0}
+_TYPE_SPREADS = {
+    "tonnage": 0.2,
+    "build_date": 60.0,
+    "length_to_tonnage": 0.03,
+    "length_to_deadweight": 0.03,
+    "deadweight_to_tonnage": 0.05,
+}
 _SISTER_SPREADS = {"length": 0.05, "tonnage": 0.1, "deadweight": 0.1, "build_date": 36.0}
 _FEWEST_ROWS_OF_TYPE = 20
 _FEWEST_SISTERS = 3
@@ -38,8 +44,9 @@ def anomaly_scores(register: DataFrame) -> DataFrame:
         "length": length,
         "tonnage": tonnage,
         "deadweight": deadweight,
-        "length_for_tonnage": length - tonnage / 3,
-        "deadweight_for_tonnage": deadweight - tonnage,
+        "length_to_tonnage": length - tonnage / 3,
+        "length_to_deadweight": length - deadweight / 3,
+        "deadweight_to_tonnage": deadweight - tonnage,
         "build_date": F.when(build_year(F.col("dob")).isNotNull(), month_count(F.col("dob"))),
     }
     rows = materialize(count_copies(register.select(*SHOWN_COLUMNS), "register_rows").withColumns(measures))
@@ -64,12 +71,18 @@ def _quartiles(rows: DataFrame, group: str, measures: dict[str, float], fewest_r
     return groups.where(F.col("n") >= fewest_rows).drop("n")
 
 
+def _against_type(measure: str) -> Column:
+    lower, median, upper = (F.col("by_type")[measure][place] for place in range(3))
+    spread = F.greatest((upper - lower) / _QUARTILE_SPREAD_IN_DEVIATIONS, F.lit(_TYPE_SPREADS[measure]))
+    return F.abs(F.col(measure) - median) / spread
+
+
 def _scores() -> dict[str, Column]:
-    scores = {}
-    for name, least_spread in _TYPE_SPREADS.items():
-        lower, median, upper = (F.col("by_type")[name][place] for place in range(3))
-        spread = F.greatest((upper - lower) / _QUARTILE_SPREAD_IN_DEVIATIONS, F.lit(least_spread))
-        scores[f"{name}_unlike_type"] = F.abs(F.col(name) - median) / spread
+    scores = {f"{name}_unlike_type": _against_type(name) for name in ("tonnage", "build_date")}
+    # A wrong size spoils both of its proportions and leaves the third alone, which singles it out.
+    for size in ("length", "tonnage", "deadweight"):
+        proportions = [name for name in _TYPE_SPREADS if size in name and name != size]
+        scores[f"{size}_out_of_proportion"] = F.least(*map(_against_type, proportions))
     for name, spread in _SISTER_SPREADS.items():
         scores[f"{name}_unlike_sisters"] = F.abs(F.col(name) - F.col("by_glimo")[name][1]) / spread
     impossible = (F.least("lbp", "gt", "dwt") < 0) | ~is_finite(F.col("lbp"))

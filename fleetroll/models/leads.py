@@ -75,10 +75,11 @@ def segment_managers(office_detail: DataFrame, target: str, segments: int = 6) -
 
 
 def _fit_centres(managers: DataFrame, segments: int) -> list[list[float]]:
-    if managers.isEmpty():
-        return []
     # Small fleets share few distinct profiles, so each profile is fitted once, with its weight.
-    profiles = count_copies(managers.select(*_MANAGER_TRAITS))
-    points = materialize(profiles.select(array_to_vector(F.array(*_MANAGER_TRAITS)).alias("features"), "copies"))
+    profiles = materialize(count_copies(managers.select(F.array(*_MANAGER_TRAITS).alias("point"))))
+    first_few = profiles.take(segments + 1)
+    if len(first_few) <= segments:
+        return sorted(profile.point for profile in first_few)
+    points = profiles.withColumn("features", array_to_vector(F.col("point")))
     model = KMeans(k=segments, weightCol="copies", seed=SEED, tol=0.005).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -9,19 +9,20 @@ class Location:
     """A path on the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._path)
+        return self._file_system.exists(self._hadoop_path)
 
     def matches(self) -> list[str]:
         """The existing paths that this one matches as a glob pattern."""
-        return [status.getPath().toString() for status in self._file_system.globStatus(self._path) or ()]
+        return [status.getPath().toString() for status in self._file_system.globStatus(self._hadoop_path) or ()]
 
     def data_files(self) -> Iterator[str]:
         """Names of the files at or under this path or pattern, listed lazily and without hidden ones."""
-        for match in self._file_system.globStatus(self._path) or ():
+        for match in self._file_system.globStatus(self._hadoop_path) or ():
             listing = self._file_system.listFiles(match.getPath(), True)
             while listing.hasNext():
                 name = listing.next().getPath().getName()
@@ -29,7 +30,7 @@ class Location:
                     yield name
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._path)
+        stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -37,11 +38,11 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create the file under a draft name and rename it, so that it is never seen half-written."""
-        draft = self._path.suffix(".draft")
+        draft = self._hadoop_path.suffix(".draft")
         stream = self._file_system.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._path):
-            raise OSError(f"Could not publish {self._path.toString()}")
+        if not self._file_system.rename(draft, self._hadoop_path):
+            raise OSError(f"Could not publish {self.path}")

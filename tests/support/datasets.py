@@ -58,4 +58,4 @@ class Dataset:
             for name, path in self.paths.items():
                 given = name in replaced_tables
                 database.register(name, arrow_table(name, replaced_tables[name]) if given else pq.read_table(path))
-            return database.execute(statement).to_arrow_table()
+            return database.sql(statement).to_arrow_table()

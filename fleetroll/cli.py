@@ -11,7 +11,7 @@ from fleetroll.config import PROFILES, Profile
 from fleetroll.ingest import files
 from fleetroll.layouts import TABLES
 from fleetroll.maintenance import fleet, list_items, register, status_history, uploads
-from fleetroll.models import imputation, leads, sister_groups
+from fleetroll.models import imputation, propensity, segments, ship_types, sister_groups
 from fleetroll.plans import list_export, manager_analytics, manager_summary, routes, sheet_import, vessel_detail
 from fleetroll.quality.register import validate_register
 from fleetroll.registry import all_queries
@@ -70,11 +70,11 @@ BATCH_JOBS = {
     "publish-sheet": handouts.publish_sheet,
     "sheet-crosstab": market.sheet_crosstab,
     "market-sketches": market.market_size,
-    "classify-ship-types": imputation.classify_ship_types,
+    "classify-ship-types": ship_types.classify_ship_types,
     "impute-lengths": imputation.impute_lengths,
     "estimate-fees": imputation.estimate_fees,
-    "score-propensity": leads.score_propensity,
-    "segment-managers": leads.segment_managers,
+    "score-propensity": propensity.score_propensity,
+    "segment-managers": segments.segment_managers,
     "infer-sister-groups": sister_groups.infer_sister_groups,
     "query": run_query,
     "list-queries": list_queries,

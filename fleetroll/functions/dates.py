@@ -61,9 +61,9 @@ def build_year(dob: Column) -> Column:
     return F.when(dob.between(100000, 999999), F.floor(dob / 100).cast("int"))
 
 
-def month_count(dob: Column) -> Column:
-    """A ``yyyyMM`` number as months since the year 0, so that two can be subtracted."""
-    return F.floor(dob / 100) * 12 + dob % 100
+def build_month(dob: Column) -> Column:
+    """A six-digit build date as months since the year 0, so that two can be subtracted; else null."""
+    return build_year(dob) * 12 + dob % 100
 
 
 def month_of(moment: Column | str) -> Column:

@@ -12,7 +12,15 @@ from fleetroll.operators.columns import with_column_once
 from fleetroll.operators.graphs import walk_chains
 from fleetroll.operators.joins import attach_measure, join_on, left_enrich
 from fleetroll.operators.ordered import OrderedGroups
-from fleetroll.sources.list_pages import ERROR, MALFORMED, USABLE, page_items, parse_pages, usable_pages
+from fleetroll.sources.list_pages import (
+    ERROR,
+    MALFORMED,
+    USABLE,
+    page_items,
+    pages_with_items,
+    parse_pages,
+    usable_pages,
+)
 from fleetroll.workspace import materialize
 
 LIST_KEY = ("site_id", "list_name")
@@ -39,7 +47,7 @@ def page_audit(list_pages: DataFrame) -> DataFrame:
 
 def field_catalog(list_pages: DataFrame) -> DataFrame:
     """Per list and decoded field name: how well it is filled and when it was seen, to catch drift."""
-    items = page_items(parse_pages(list_pages), keep_anonymous=True)
+    items = pages_with_items(parse_pages(list_pages))
     decoded = items.withColumn("names", F.reverse(F.transform(F.map_keys("fields"), decode_name)))
     entries = decoded.select("list_name", "fetched_at", "names", F.posexplode("fields").alias("at", "raw", "value"))
     name = decode_name(F.col("raw"))
@@ -60,11 +68,12 @@ def export_changes(list_pages: DataFrame) -> DataFrame:
     exports = OrderedGroups.of(pages.select(*EXPORT_KEY).distinct(), LIST_KEY, ["export_id"])
     steps = exports.previous("previous_export_id", F.col("export_id")).rows.dropna(subset="previous_export_id")
     # An export is the later side of one comparison and the earlier side of the next.
-    sides = steps.withColumn("seen_in", F.explode(F.array("previous_export_id", "export_id")))
+    sides = materialize(steps.withColumn("seen_in", F.explode(F.array("previous_export_id", "export_id"))))
 
     filled = F.map_filter(without_repeated_names("fields"), lambda _, value: value != "")
     version = F.struct("page_id", "place", F.coalesce(F.map_entries(filled), F.array()).alias("cells"))
-    items = page_items(pages).select(*LIST_KEY, F.col("export_id").alias("seen_in"), "item_id", version.alias("version"))
+    seen_in = F.col("export_id").alias("seen_in")
+    items = page_items(pages).select(*LIST_KEY, seen_in, "item_id", version.alias("version"))
 
     def cells_in(export: str) -> Column:
         return F.max(F.when(F.col("seen_in") == F.col(export), F.col("version")))["cells"]

@@ -6,29 +6,32 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetroll.domain.edits import newest_changes
+from fleetroll.domain.enrolment import vessels_in
 from fleetroll.functions.predicates import is_deletion
 from fleetroll.layouts import FLEET_CHANGES, FLEET_LIST
-from fleetroll.operators.aggregates import last_per_key
 from fleetroll.operators.joins import anti_join, left_enrich
-from fleetroll.plans.enrolment import vessels_in
 from fleetroll.plans.vessel_detail import DetailSources, vessel_detail
 from fleetroll.sources.catalog import read_source
 from fleetroll.sources.quarantine import set_aside
-from fleetroll.sources.tables import KeyedTable, ParquetTable
+from fleetroll.sources.tables import KeyedTable, ParquetTable, store
 
 
 def merge_fleet_list(fleet_list: DataFrame, fleet_changes: DataFrame, target: str) -> DataFrame:
-    """Apply edits to the fleet list stored at the target, which starts out as ``fleet_list``."""
-    table = ParquetTable(fleet_list.sparkSession, f"{target}/fleet_list")
+    """Store the fleet list with these edits, and those of earlier runs, applied to it.
+
+    Each vessel's newest edit is kept from run to run. That includes deletions, so a stale edit in a
+    later run cannot bring a vessel back.
+    """
     unnumbered = fleet_changes.where(F.col("lr_no").isNull())
     set_aside(unnumbered.withColumn("reason", F.lit("vessel_number_missing")), f"{target}/quarantine")
-    table.replace(apply_changes(table.read() if table.exists() else fleet_list, fleet_changes))
-    return table.read()
+    newest = ParquetTable(fleet_list.sparkSession, f"{target}/newest_edits")
+    newest.replace(newest_changes(newest.read_or_empty(fleet_changes).unionByName(fleet_changes)))
+    return store(apply_changes(fleet_list, newest.read()), f"{target}/fleet_list")
 
 
-def apply_changes(fleet: DataFrame, changes: DataFrame) -> DataFrame:
-    """The list after each vessel's newest edit. An edit never overrides a row that is as new or newer."""
-    newest = last_per_key(changes.dropna(subset="lr_no"), ["lr_no"], ["changed_at", "change_id"])
+def apply_changes(fleet: DataFrame, newest: DataFrame) -> DataFrame:
+    """The list after one edit per vessel. An edit never overrides a row that is as new or newer."""
     values = F.struct("status", "client_name", F.col("changed_at").alias("last_updated"))
     edits = newest.select("lr_no", is_deletion().alias("deletes"), values.alias("edit"))
 

@@ -1,12 +1,11 @@
 """Each vessel's contract status as validity periods, repaired when edits arrive late."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.domain.edits import stays
 from fleetroll.functions.predicates import is_deletion
-from fleetroll.operators.aggregates import last_per_key
 from fleetroll.operators.joins import semi_join
-from fleetroll.operators.ordered import OrderedGroups
 from fleetroll.sources.tables import KeyedTable, ParquetTable
 
 
@@ -37,16 +36,3 @@ def status_periods(changes: DataFrame) -> DataFrame:
         F.col("next_stay.changed_at").alias("valid_to"),
         F.col("next_stay").isNull().alias("is_current"),
     )
-
-
-def effective_changes(changes: DataFrame) -> DataFrame:
-    """One edit per vessel and moment: the one with the highest id."""
-    return last_per_key(changes.dropna(subset="lr_no"), ["lr_no", "changed_at"], ["change_id"])
-
-
-def stays(changes: DataFrame, state: Column) -> OrderedGroups:
-    """The edits that change a vessel's non-null ``state``, each with the ``next_stay`` that ends it."""
-    states = effective_changes(changes.select("lr_no", "changed_at", "change_id", state.alias("state")))
-    timeline = OrderedGroups.of(states.drop("change_id"), ["lr_no"], ["changed_at"])
-    entries = timeline.previous("left_state", F.col("state")).where(F.expr("NOT state <=> left_state"))
-    return entries.stored().following("next_stay", F.struct("changed_at", "state"))

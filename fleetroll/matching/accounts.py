@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetroll.config import HIDDEN_OWNER
+from fleetroll.domain.enrolment import enrolled_vessels
 from fleetroll.operators.graphs import connected_components, link_through, nearest_origin
 from fleetroll.operators.joins import entity_join, join_on, left_enrich, semi_join
-from fleetroll.plans.enrolment import enrolled_vessels
 from fleetroll.workspace import materialize
 
 

@@ -13,11 +13,10 @@ from fleetroll.functions.numbers import vessel_number
 from fleetroll.functions.text import blank_to_null, fold_name
 from fleetroll.matching.accounts import known_owner
 from fleetroll.matching.names import SHORTEST_NAME_WITH_TYPO
-from fleetroll.operators.aggregates import count_copies
-from fleetroll.operators.batching import spread
+from fleetroll.operators.aggregates import count_copies, group_sum
 from fleetroll.operators.graphs import connected_components
-from fleetroll.operators.joins import join_on, membership_flag
-from fleetroll.operators.similarity import one_edit_patterns
+from fleetroll.operators.joins import join_on, membership_flag, semi_join
+from fleetroll.operators.similarity import one_edit_groups
 from fleetroll.workspace import materialize
 
 # Endings that state a company's legal form and are often left off.
@@ -34,10 +33,16 @@ MERGE_AT = 60
 
 
 def resolve_companies(register: DataFrame, fleet: DataFrame, sheet_rows: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per source and name, with the id, commonest name and number of spellings of its company."""
-    mentions = materialize(_mentions(register, fleet, sheet_rows, detail))
-    names = count_copies(mentions.select("source", "name", "spelling"), "mentions")
-    members = materialize(connected_components(names, "spelling", _links(mentions)))
+    """One row per source and name, with the id, commonest name and number of spellings of its company.
+
+    A name without any letter or digit names no company and is left out.
+    """
+    mentions = _mentions(register, fleet, sheet_rows, detail)
+    folded = {"spelling": blank_to_null(fold_name("name")), "country": blank_to_null(fold_name("country"))}
+    counted = count_copies(mentions.drop("imo_no"), "mentions").withColumns(folded)
+    counted = materialize(counted).dropna(subset="spelling")
+    names = group_sum(counted, ["source", "name", "spelling"], "mentions", "mentions")
+    members = materialize(connected_components(names, "spelling", _links(counted, mentions)))
 
     uses = members.groupBy("component", "name").agg(F.sum("mentions").alias("mentions"))
     companies = uses.groupBy("component").agg(
@@ -50,7 +55,7 @@ def resolve_companies(register: DataFrame, fleet: DataFrame, sheet_rows: DataFra
 
 
 def _mentions(register: DataFrame, fleet: DataFrame, sheet_rows: DataFrame, detail: DataFrame) -> DataFrame:
-    """Every use of a name that has a letter or digit, with the country and ship beside it."""
+    """Every use of a name, with the country and ship beside it."""
     owner = F.when(known_owner().isNotNull(), F.col("gb_owner"))
     sources = {
         "register_manager": register.select("manager_name", "manager_country", "imo_no"),
@@ -60,36 +65,38 @@ def _mentions(register: DataFrame, fleet: DataFrame, sheet_rows: DataFrame, deta
         "office_manager": detail.select("manager_name", "manager_country", "imo_no"),
         "office_client": detail.select("client_name", F.lit(None).cast("string"), "imo_no"),
     }
-    labelled = (rows.toDF("name", "country", "imo_no").withColumn("source", F.lit(s)) for s, rows in sources.items())
-    folded = {"spelling": blank_to_null(fold_name("name")), "country": blank_to_null(fold_name("country"))}
-    return reduce(DataFrame.union, labelled).withColumns(folded).dropna(subset="spelling")
+    labelled = (rows.select(F.lit(source), "*") for source, rows in sources.items())
+    return reduce(DataFrame.union, labelled).toDF("source", "name", "country", "imo_no")
 
 
-def _profiles(mentions: DataFrame) -> DataFrame:
+def _profiles(counted: DataFrame) -> DataFrame:
     """Per spelling: how often it is used, its commonest country, and its stem without the legal form."""
     forms = "|".join(r"\W?".join(form) for form in LEGAL_FORMS)
     stem = fold_name(F.regexp_replace("name", rf"(?iU)(?<=\w)(?:\W++(?:{forms})\b){{1,2}}\W*+\z", ""))
-    per_country = mentions.groupBy("spelling", "country").agg(F.count("*").alias("uses"), F.min("name").alias("name"))
+    per_country = counted.groupBy("spelling", "country").agg(F.sum("mentions").alias("uses"), F.min(stem).alias("stem"))
     return per_country.groupBy("spelling").agg(
         F.sum("uses").alias("uses"),
         F.max_by("country", F.when(F.isnotnull("country"), F.struct("uses", "country"))).alias("country"),
-        F.min(stem).alias("stem"),
+        F.min("stem").alias("stem"),
     )
 
 
-def _links(mentions: DataFrame) -> DataFrame:
-    """Edges from a spelling to a more used one that is the same company."""
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Each spelling beside the most used one of every group of near spellings, not beside all of them."""
     profile = F.struct("uses", "spelling", "stem", "country").alias("profile")
-    text = F.explode(F.array_distinct(F.array("spelling", "stem"))).alias("text")
-    patterns = one_edit_patterns(spread(materialize(_profiles(mentions))).select(profile, text), "text")
-    alike = patterns.groupBy("pattern").agg(F.collect_set("profile").alias("profiles")).where(F.size("profiles") > 1)
-    # Each spelling is weighed against the most used one of its pattern, not against all of them.
-    anchored = alike.withColumn("anchor", F.array_max("profiles")).select("anchor", F.explode("profiles").alias("variant"))
-    ends = {"node": F.col("variant.spelling"), "other": F.col("anchor.spelling")}
-    pairs = materialize(anchored.withColumns(ends).where("node != other").distinct())
-
-    ships = mentions.select("spelling", "imo_no").dropna().distinct()
-    variant_ships = join_on(pairs.select("node", "other"), ships.toDF("node", "imo_no"), ["node"])
+    texts = profiles.select(profile, F.explode(F.array_distinct(F.array("spelling", "stem"))).alias("text"))
+    groups = one_edit_groups(texts, "text", "profile").withColumn("anchor", F.array_max("members"))
+    pairs = groups.select("anchor", F.explode("members").alias("variant")).where("variant != anchor").distinct()
+    return pairs.withColumns({"node": F.col("variant.spelling"), "other": F.col("anchor.spelling")})
+
+
+def _links(counted: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Edges from a spelling to a more used one that is the same company."""
+    pairs = materialize(_candidates(materialize(_profiles(counted))))
+    in_question = pairs.select(F.explode(F.array("node", "other")).alias("spelling"))
+    spellings = semi_join(counted, in_question, ["spelling"]).select("name", "spelling").distinct()
+    ships = join_on(mentions.dropna(subset="imo_no"), spellings, ["name"]).select("spelling", "imo_no").distinct()
+    variant_ships = join_on(ships.toDF("node", "imo_no"), pairs.select("node", "other"), ["node"])
     shared = join_on(variant_ships, ships.toDF("other", "imo_no"), ["other", "imo_no"])
     weighed = membership_flag(pairs, shared, ["node", "other"], "shares_ship")
     return weighed.where(_evidence() >= MERGE_AT).select("node", "other")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetroll.functions.text import blank_to_null, fold_name
 from fleetroll.operators.aggregates import distinct_keys, group_count
-from fleetroll.operators.batching import spread
 from fleetroll.operators.graphs import connected_components
 from fleetroll.operators.joins import join_on
-from fleetroll.operators.similarity import one_edit_patterns, similar_texts
+from fleetroll.operators.similarity import one_edit_groups, similar_texts
 from fleetroll.workspace import materialize
 
 # In a shorter name, one different letter is more likely another company than a typo.
@@ -23,10 +22,8 @@ def manager_name_clusters(register: DataFrame) -> DataFrame:
     counted = group_count(register, ["manager_name"], "name_rows")
     names = materialize(counted.withColumns({"folded": folded, "spelling": spelling}))
 
-    long_names = spread(names.where(F.length("folded") >= SHORTEST_NAME_WITH_TYPO).select("spelling", "folded"))
-    alike = one_edit_patterns(long_names, "folded").groupBy("pattern").agg(F.collect_set("spelling").alias("spellings"))
-    typos = alike.where(F.size("spellings") > 1).select(F.array_min("spellings").alias("other"), "spellings")
-    links = typos.select(F.explode("spellings").alias("node"), "other")
+    typos = one_edit_groups(names.where(F.length("folded") >= SHORTEST_NAME_WITH_TYPO), "folded", "spelling")
+    links = typos.withColumn("other", F.array_min("members")).select(F.explode("members").alias("node"), "other")
 
     members = materialize(connected_components(names, "spelling", links))
     clusters = members.groupBy("component").agg(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.domain.enrolment import vessels_in
 from fleetroll.functions.numbers import positive
 from fleetroll.operators.aggregates import first_per_key
 from fleetroll.operators.joins import membership_flag
 from fleetroll.operators.neighbours import nearest_points
-from fleetroll.plans.enrolment import vessels_in
 
 SIZE_COLUMNS = ("lbp", "gt", "dwt")
 

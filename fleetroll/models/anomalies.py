@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetroll.functions.dates import build_year, is_year_month, month_count
+from fleetroll.functions.dates import build_month, is_year_month
 from fleetroll.functions.numbers import is_finite, positive
 from fleetroll.functions.text import fold_name
 from fleetroll.operators.aggregates import count_copies
@@ -47,14 +47,17 @@ def anomaly_scores(register: DataFrame) -> DataFrame:
         "length_to_tonnage": length - tonnage / 3,
         "length_to_deadweight": length - deadweight / 3,
         "deadweight_to_tonnage": deadweight - tonnage,
-        "build_date": F.when(build_year(F.col("dob")).isNotNull(), month_count(F.col("dob"))),
+        "build_date": build_month(F.col("dob")),
     }
     rows = materialize(count_copies(register.select(*SHOWN_COLUMNS), "register_rows").withColumns(measures))
     types = _quartiles(rows, "type", _TYPE_SPREADS, _FEWEST_ROWS_OF_TYPE)
     sisters = _quartiles(rows, "glimo", _SISTER_SPREADS, _FEWEST_SISTERS)
     compared = left_enrich(left_enrich(rows, types, ["type"]), sisters, ["glimo"])
 
-    findings = (F.struct(F.zeroifnull(score).alias("score"), F.lit(why).alias("reason")) for why, score in _scores().items())
+    findings = [
+        F.struct(F.zeroifnull(score).alias("score"), F.lit(reason).alias("reason"))
+        for reason, score in _scores().items()
+    ]
     scored = compared.withColumn("worst", F.greatest(*findings)).select(
         *SHOWN_COLUMNS,
         "register_rows",
@@ -67,8 +70,9 @@ def anomaly_scores(register: DataFrame) -> DataFrame:
 
 def _quartiles(rows: DataFrame, group: str, measures: dict[str, float], fewest_rows: int) -> DataFrame:
     quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000).alias(name) for name in measures)
-    groups = rows.dropna(subset=group).groupBy(group).agg(F.struct(*quartiles).alias(f"by_{group}"), F.count("*").alias("n"))
-    return groups.where(F.col("n") >= fewest_rows).drop("n")
+    figures = F.struct(*quartiles).alias(f"by_{group}"), F.count("*").alias("group_rows")
+    groups = rows.dropna(subset=group).groupBy(group).agg(*figures)
+    return groups.where(F.col("group_rows") >= fewest_rows).drop("group_rows")
 
 
 def _against_type(measure: str) -> Column:

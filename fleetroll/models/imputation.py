@@ -1,19 +1,15 @@
-"""Filling in missing lengths, fees and ship types."""
+"""Filling in missing lengths and fees by log-linear regression."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from functools import partial
+
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetroll.functions.dates import build_year
 from fleetroll.functions.numbers import positive, to_number
 from fleetroll.functions.text import strip
-from fleetroll.models.training import amount_quality, estimate_amount, report, training_rows, with_holdout
-from fleetroll.operators.joins import left_enrich
-from fleetroll.sources.tables import store
-from fleetroll.workspace import materialize
+from fleetroll.models.training import fit_and_apply, publish, training_rows, with_holdout, with_inputs
 
 
 def impute_lengths(ship_register: DataFrame, target: str) -> DataFrame:
@@ -26,80 +22,39 @@ def impute_lengths(ship_register: DataFrame, target: str) -> DataFrame:
         F.min("type_detail").alias("type_detail"),
         F.min("glimo").alias("glimo"),
     )
-    rows = with_holdout(vessels.dropna(subset="gt"), "known_lbp", "glimo", "imo_no")
     numbers = [F.log("gt"), F.log(F.col("dwt") / F.col("gt")), F.col("build_year") - 2000]
-    estimates = estimate_amount(rows, "lbp", numbers, ["type_detail"])
-    return _publish_amounts(estimates, "imo_no", "lbp", target)
+    inputs = with_inputs(vessels.dropna(subset="gt"), numbers, ["type_detail"])
+    return _impute(with_holdout(inputs, "known_lbp", "glimo", "imo_no"), "imo_no", "lbp", target)
 
 
 def estimate_fees(sheet_rows: DataFrame, target: str) -> DataFrame:
     """Estimate every sheet row's fee from type, class, region and size, and fill it in where it has none."""
+    fee, tonnage, length = (positive(to_number(strip(cell))) for cell in ("approx_enrol_fee", "gt", "lbp"))
     categories = ["ship_type_profile_main", "classgroup", "lr_region"]
-    amounts = {"known_fee": "approx_enrol_fee", "gt": "gt", "lbp": "lbp"}
-    readable = [positive(to_number(strip(cell))).alias(name) for name, cell in amounts.items()]
-    rows = with_holdout(sheet_rows.select("row_id", "imo_no", *categories, *readable), "known_fee", "imo_no", "row_id")
-    # Centred on a typical ship, so that a size is worth the same whether or not the other is known.
-    sizes = [F.log(F.col("gt") / 10_000), F.log(F.col("lbp") / 130)]
-    return _publish_amounts(estimate_amount(rows, "fee", sizes, categories), "row_id", "fee", target)
-
-
-def classify_ship_types(ship_register: DataFrame, ship_types: DataFrame, target: str) -> DataFrame:
-    """Predict every measured vessel's reporting type from its size, also where the lookup has no answer."""
-    rows = with_holdout(_measured_vessels(ship_register, ship_types), "known_type", "glimo", "imo_no")
-    # Size, slenderness and carrying capacity are nearly independent within a type, as the model assumes.
-    shape = {
-        "bulk": F.log("size.gt"),
-        "slenderness": F.log("size.lbp") - F.log("size.gt") / 3,
-        "capacity": F.log("size.dwt") - F.log("size.gt"),
-    }
-    predictions = _predict_types(materialize(rows.withColumns(shape)), list(shape))
-    stored = store(predictions.select("imo_no", "known_type", "held_out", "predicted_type", "confidence"), f"{target}/rows")
-
-    is_right = F.col("predicted_type") == F.col("known_type")
-    per_type = stored.where("held_out").groupBy("known_type").agg(F.count("*").alias("n"), F.count_if(is_right).alias("hits"))
-    quality = per_type.selectExpr(
-        "sum(n) AS held_out_rows", "sum(hits) / sum(n) AS accuracy", "max(n) / sum(n) AS commonest_share"
-    )
-    report(quality, f"{target}/quality")
-    return stored
-
-
-def _publish_amounts(estimates: DataFrame, key: str, amount: str, target: str) -> DataFrame:
-    columns = key, f"known_{amount}", "held_out", f"predicted_{amount}", f"filled_{amount}"
-    stored = store(estimates.select(*columns), f"{target}/rows")
-    report(amount_quality(stored, amount), f"{target}/quality")
-    return stored
-
-
-def _measured_vessels(register: DataFrame, ship_types: DataFrame) -> DataFrame:
-    labels = ship_types.dropna().withColumn("ship_type", F.trim("ship_type"))
-    is_measured = positive(F.col("lbp")).isNotNull() & (F.col("gt") > 0) & (F.col("dwt") > 0)
-    return (
-        left_enrich(register, labels, ["type_detail"])
-        .groupBy("imo_no")
-        .agg(
-            F.when(F.min("ship_type") == F.max("ship_type"), F.min("ship_type")).alias("known_type"),
-            F.min(F.when(is_measured, F.struct("lbp", "gt", "dwt"))).alias("size"),
-            F.min("glimo").alias("glimo"),
-        )
-        .where(F.isnotnull("size"))
-    )
-
-
-def _predict_types(rows: DataFrame, inputs: list[str]) -> DataFrame:
-    training = training_rows(rows, "known_type")
-    tallies = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").collect()
-    labels = F.lit([label for label, _ in tallies]).cast("array<string>")
-    has_spread = len(training.select(*inputs).distinct().take(2)) > 1
-    if len(tallies) < 2 or not has_spread:
-        share = tallies[0][1] / sum(count for _, count in tallies) if tallies else None
-        return rows.withColumns({"predicted_type": F.get(labels, 0), "confidence": F.lit(share).cast("double")})
-
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), NaiveBayes(modelType="gaussian")])
-    model = pipeline.fit(training.withColumn("label", F.array_position(labels, F.col("known_type")) - 1))
-    return model.transform(rows).withColumns(
-        {
-            "predicted_type": F.get(labels, F.col("prediction").cast("int")),
-            "confidence": F.array_max(vector_to_array(F.col("probability"))),
-        }
+    ships = sheet_rows.select("row_id", "imo_no", "gt", "lbp", *categories, fee.alias("known_fee"))
+    inputs = with_inputs(ships, [F.log(tonnage), F.log(length)], categories)
+    return _impute(with_holdout(inputs, "known_fee", "imo_no", "row_id"), "row_id", "fee", target)
+
+
+def _impute(rows: DataFrame, key: str, amount: str, target: str) -> DataFrame:
+    """Predictions stay within the amounts seen in training, and are null only if there were none."""
+    known, predicted = f"known_{amount}", f"predicted_{amount}"
+    training = training_rows(rows, known).withColumn("label", F.log(known))
+    least, greatest = training.agg(F.min(known), F.max(known)).first()
+    if least == greatest:
+        estimate = F.lit(least).cast("double")
+    else:
+        rows = fit_and_apply(LinearRegression(solver="normal", regParam=1e-4), training, rows)
+        estimate = F.least(F.greatest(F.exp("prediction"), F.lit(least)), F.lit(greatest))
+    filled = F.coalesce(known, estimate).alias(f"filled_{amount}")
+    estimates = rows.select(key, known, "held_out", estimate.alias(predicted), filled)
+    return publish(estimates, partial(_quality, known, predicted), target)
+
+
+def _quality(known: str, predicted: str, estimates: DataFrame) -> DataFrame:
+    median = training_rows(estimates, known).agg(F.percentile_approx(known, 0.5)).first()[0]
+    return estimates.where("held_out").agg(
+        F.count("*").alias("held_out_rows"),
+        F.avg(F.abs(F.col(known) - F.col(predicted))).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col(known) - F.lit(median))).alias("median_guess_error"),
     )

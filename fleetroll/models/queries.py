@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetroll.models import anomalies, imputation, leads, sister_groups
+from fleetroll.models import anomalies, imputation, propensity, segments, ship_types, sister_groups
 from fleetroll.sources.catalog import read_table, read_tables
 from fleetroll.workspace import new_folder
 
@@ -10,7 +10,7 @@ from fleetroll.workspace import new_folder
 def ship_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured ship's reporting type as predicted from its size."""
     tables = read_tables(spark, data_dir, "ship_register", "ship_types")
-    return imputation.classify_ship_types(*tables, new_folder(spark, "ship-types"))
+    return ship_types.classify_ship_types(*tables, new_folder(spark, "ship-types"))
 
 
 def lbp_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def sheet_fee_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrolment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered ship scored by how much it resembles enrolled ships."""
     tables = read_tables(spark, data_dir, "ship_register", "fleet_list")
-    return leads.score_propensity(*tables, new_folder(spark, "propensity"))
+    return propensity.score_propensity(*tables, new_folder(spark, "propensity"))
 
 
 def manager_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager placed in one of six sales segments."""
-    return leads.segment_managers(read_table(spark, data_dir, "office_detail"), new_folder(spark, "segments"))
+    return segments.segment_managers(read_table(spark, data_dir, "office_detail"), new_folder(spark, "segments"))
 
 
 def sister_group_inference(spark: SparkSession, data_dir: str) -> DataFrame:

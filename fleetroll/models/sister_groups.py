@@ -1,109 +1,120 @@
 """Suggesting a sister group for ships that lack one."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetroll.functions.dates import build_year, month_count
+from fleetroll.functions.dates import build_month
 from fleetroll.functions.numbers import positive
-from fleetroll.functions.text import blank_to_null, fold_name
-from fleetroll.models.training import drawn_for_holdout, report
-from fleetroll.operators.aggregates import last_per_key
-from fleetroll.operators.joins import left_enrich
+from fleetroll.functions.text import fold_name
+from fleetroll.models.training import drawn_for_holdout, publish
+from fleetroll.operators.aggregates import count_copies, last_per_key
+from fleetroll.operators.batching import spread
+from fleetroll.operators.joins import join_on, left_enrich, membership_flag
 from fleetroll.operators.neighbours import sorted_neighbours
-from fleetroll.sources.tables import store
 from fleetroll.workspace import materialize
 
 MIN_CONFIDENCE = 0.5
 
 _NAMES = {"builder": "ship_builder", "type": "type_detail", "manager": "manager_name"}
-# For each measure, the gap that is small enough to be typical of sisters. Sizes are logarithms.
-_TYPICAL_GAPS = {"lbp": 0.002, "gt": 0.002, "dwt": 0.002, "month": 2.0, "yard": 1.0}
+# For each measure, the gaps at which two ships drop a level of agreement. Sizes are logarithms.
+_SIZE_GAPS = (0.0, 0.003, 0.01, 0.03, 0.1)
+_GAPS = {"lbp": _SIZE_GAPS, "gt": _SIZE_GAPS, "dwt": _SIZE_GAPS, "month": (3, 9, 24, 60), "yard": (0, 1, 3, 10, 50)}
+_TRAITS = (*_NAMES, *_GAPS)
 # Sisters lie side by side in at least one of these orders, whichever single value is missing or wrong.
 # Each has the names that must agree, then the measures to sort by.
 _SEARCH_ORDERS = (
-    (("builder", "type"), ("gt", "month")),
     (("type",), ("lbp", "dwt")),
-    (("builder",), ("yard", "month")),
-    (("manager", "type"), ("month", "gt")),
+    (("builder",), ("gt", "month")),
+    (("manager", "type"), ("month", "yard")),
 )
 
 
 def infer_sister_groups(ship_register: DataFrame, target: str) -> DataFrame:
     """Suggest the group of the likeliest sister for each ungrouped or held-out vessel, or abstain.
 
-    Each vessel is compared with a few grouped neighbours in several sort orders. A logistic model,
-    fitted on the comparisons between grouped vessels, says how likely a pair is to be sisters.
+    Each vessel is compared with its grouped neighbours in several sort orders, and each comparison is
+    reduced to a pattern of agreement levels. A logistic model, fitted on the patterns between grouped
+    vessels, says how likely each pattern is to mean sisters.
     """
-    vessels = materialize(_vessels(ship_register))
-    pairs = materialize(_candidate_pairs(vessels))
-    scored = _scored(pairs.where("NOT visible"), pairs.where("visible"))
-    likely = scored.where(F.col("confidence") >= MIN_CONFIDENCE).select("imo_no", "suggested_glimo", "confidence")
-    best = last_per_key(likely, ["imo_no"], ["confidence", "suggested_glimo"])
-    stored = store(left_enrich(vessels.select("imo_no", "known_glimo", "held_out"), best, ["imo_no"]), f"{target}/rows")
-
-    quality = stored.where("held_out").selectExpr(
-        "count(*) AS held_out_rows",
-        "count(suggested_glimo) AS suggestions",
-        "avg(int(suggested_glimo = known_glimo)) AS precision",
-    )
-    report(quality, f"{target}/quality")
-    return stored
+    vessels = materialize(_vessels(spread(ship_register)))
+    pairs = materialize(_compared_pairs(vessels))
+    likely_patterns = _scored_patterns(pairs).where(F.col("confidence") >= MIN_CONFIDENCE)
+    likely = join_on(pairs.where(F.isnull("label")), likely_patterns, _TRAITS)
+    suggestions = likely.select("imo_no", "suggested_glimo", "confidence")
+    best = last_per_key(suggestions, ["imo_no"], ["confidence", "suggested_glimo"])
+    return publish(left_enrich(vessels.select("imo_no", "known_glimo", "held_out"), best, ["imo_no"]), _quality, target)
 
 
 def _vessels(register: DataFrame) -> DataFrame:
-    def code(column: str) -> Column:
-        name = blank_to_null(fold_name(column))
-        return F.when(name.isNotNull(), F.xxhash64(name))
-
     traits = {
-        **{name: code(column) for name, column in _NAMES.items()},
+        **{name: F.when(F.trim(column) != "", F.xxhash64(fold_name(column))) for name, column in _NAMES.items()},
         **{size: F.log(positive(F.col(size))) for size in ("lbp", "gt", "dwt")},
-        "month": F.when(build_year(F.col("dob")).isNotNull(), month_count(F.col("dob"))).cast("double"),
+        "month": build_month(F.col("dob")).cast("double"),
         "yard": F.regexp_extract("yard_no", "[0-9]+", 0).try_cast("bigint").cast("double"),
     }
     described = F.struct(*(F.min(trait).alias(name) for name, trait in traits.items()))
     vessels = register.groupBy("imo_no").agg(F.min("glimo").alias("known_glimo"), described.alias("traits"))
-    grouped, drawn = F.isnotnull("known_glimo"), drawn_for_holdout("imo_no")
-    return vessels.withColumns({"held_out": grouped & drawn, "visible": grouped & ~drawn})
+    held_out = F.isnotnull("known_glimo") & drawn_for_holdout("imo_no")
+    return vessels.withColumns({"held_out": held_out, "visible_glimo": F.when(~held_out, F.col("known_glimo"))})
 
 
-def _candidate_pairs(vessels: DataFrame) -> DataFrame:
-    traits = F.col("traits")
+def _compared_pairs(vessels: DataFrame) -> DataFrame:
+    """Pairs with their agreement levels. ``label`` says if they are sisters, where both groups are visible."""
+    own, other = F.col("traits"), F.col("neighbour.traits")
     positions = [
         F.struct(
-            F.xxhash64(F.lit(number), *(traits[name] for name in names)).alias("block"),
-            traits[first].alias("first"),
-            traits[second].alias("second"),
+            F.xxhash64(F.lit(number), *(own[name] for name in names)).alias("block"),
+            own[first].alias("first"),
+            own[second].alias("second"),
+            F.xxhash64("imo_no").alias("lot"),
         )
         for number, (names, (first, second)) in enumerate(_SEARCH_ORDERS)
     ]
-    placed = vessels.select("*", F.inline(F.array(*positions))).withColumn("lot", F.xxhash64("imo_no"))
-    offer = F.when(F.col("visible"), F.struct("imo_no", "known_glimo", "traits"))
+    placed = vessels.select("imo_no", "visible_glimo", "traits", F.inline(F.array(*positions)))
+    offer = F.when(F.isnotnull("visible_glimo"), F.struct("imo_no", "visible_glimo", "traits"))
     pairs = sorted_neighbours(placed, ["block"], ["first", "second", "lot"], offer, F.lit(True), reach=2)
+
+    def level(trait: str) -> Column:
+        """0 if either ship lacks the trait, 1 for full agreement, and higher the more they differ."""
+        if trait in _NAMES:
+            return F.zeroifnull(1 + (own[trait] != other[trait]).cast("int"))
+        return F.zeroifnull(1 + sum((F.abs(own[trait] - other[trait]) > gap).cast("int") for gap in _GAPS[trait]))
+
     return pairs.where(F.col("imo_no") != F.col("neighbour.imo_no")).select(
         "imo_no",
-        "visible",
-        F.col("neighbour.known_glimo").alias("suggested_glimo"),
-        F.when(F.col("visible"), F.col("known_glimo") == F.col("neighbour.known_glimo")).cast("double").alias("label"),
-        _comparison(traits, F.col("neighbour.traits")).alias("comparison"),
+        F.col("neighbour.visible_glimo").alias("suggested_glimo"),
+        (F.col("visible_glimo") == F.col("neighbour.visible_glimo")).cast("double").alias("label"),
+        *(level(trait).alias(trait) for trait in _TRAITS),
     )
 
 
-def _comparison(one: Column, other: Column) -> Column:
-    """Per trait, how alike two ships are, from 0 to 1, and whether either lacks it."""
-    likeness = [(one[name] == other[name]).cast("double") for name in _NAMES]
-    likeness += [1 / (1 + F.log1p(F.abs(one[name] - other[name]) / gap)) for name, gap in _TYPICAL_GAPS.items()]
-    return F.array(*map(F.zeroifnull, likeness), *(alike.isNull().cast("double") for alike in likeness))
-
-
-def _scored(pairs: DataFrame, training: DataFrame) -> DataFrame:
-    sister_share = training.agg(F.avg("label")).first()[0] or 0.0
-    if not 0 < sister_share < 1:
+def _scored_patterns(pairs: DataFrame) -> DataFrame:
+    """The ``confidence`` of each pattern among unlabelled pairs. The levels bound the number of patterns."""
+    patterns = materialize(count_copies(pairs.select(*_TRAITS, "label")))
+    training, open_patterns = patterns.dropna(subset="label"), patterns.where(F.isnull("label"))
+    if training.select("label").distinct().count() < 2:
         # Without examples of both kinds there is nothing to learn, so nothing is suggested.
-        return pairs.withColumn("confidence", F.lit(0.0))
-    features = array_to_vector(F.col("comparison"))
-    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training.withColumn("features", features))
-    scored = model.transform(pairs.withColumn("features", features))
-    return scored.withColumn("confidence", vector_to_array(F.col("probability"))[1])
+        return open_patterns.select(*_TRAITS, F.lit(0.0).alias("confidence"))
+    indicators = [f"{trait}_level" for trait in _TRAITS]
+    stages = [
+        OneHotEncoder(inputCols=list(_TRAITS), outputCols=indicators, handleInvalid="keep"),
+        VectorAssembler(inputCols=indicators, outputCol="features"),
+        LogisticRegression(weightCol="copies", regParam=1e-3, maxIter=20, tol=1e-4),
+    ]
+    scored = Pipeline(stages=stages).fit(training).transform(open_patterns)
+    return scored.select(*_TRAITS, vector_to_array(F.col("probability"))[1].alias("confidence"))
+
+
+def _quality(suggested: DataFrame) -> DataFrame:
+    visible = suggested.where(F.isnotnull("known_glimo") & ~F.col("held_out"))
+    tested = membership_flag(suggested.where("held_out"), visible, ["known_glimo"], "has_visible_sister")
+    hits = F.count_if(F.col("suggested_glimo") == F.col("known_glimo"))
+    return tested.agg(
+        F.count("*").alias("held_out_rows"),
+        F.try_divide(hits, F.count("suggested_glimo")).alias("precision"),
+        F.try_divide(hits, F.count_if(F.col("has_visible_sister") == "Y")).alias("recall"),
+    )

@@ -1,31 +1,32 @@
-"""What the models share: the held-out split, feature vectors, a regression and quality reports."""
+"""What the models share: the held-out split, feature vectors and quality reports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetroll.functions.text import squeeze
+from fleetroll.functions.text import fold_name
 from fleetroll.operators.aggregates import group_count
 from fleetroll.operators.batching import spread
-from fleetroll.operators.joins import left_enrich
 from fleetroll.sources.tables import store
 from fleetroll.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 HELD_OUT_PERCENT = 20
-SEED = 1
 
 # A group with more than one in this many labelled rows always trains, or it would swing the split.
+# For the same reason nothing is held out of fewer rows than this.
 _LARGE_GROUP_DIVISOR = 50
 # Values of the category columns that get a weight of their own. Rarer ones share the intercept.
 _VOCABULARY_SIZE = 256
 
+_NUMBER_PREFIX = "_number_"
+_TOKENS = "_tokens"
+
 
 def drawn_for_holdout(*identity: Column | str) -> Column:
     """A draw that picks about :data:`HELD_OUT_PERCENT` of all identities, the same ones on every run."""
@@ -33,19 +34,20 @@ def drawn_for_holdout(*identity: Column | str) -> Column:
 
 
 def with_holdout(rows: DataFrame, known: str, group: str, row_id: str) -> DataFrame:
-    """Store the rows with ``held_out`` set on part of those whose ``known`` value is present.
+    """Store the rows, and set ``held_out`` on part of those whose ``known`` value is present.
 
     Rows of one ``group`` fall on the same side, so a model is never tested on a twin of what it saw.
     """
-    rows = materialize(rows)
+    rows = materialize(spread(rows))
     labelled = rows.dropna(subset=known)
-    sizes = group_count(labelled, [group], "_large_group")
-    large = sizes.where(F.col("_large_group") * _LARGE_GROUP_DIVISOR > labelled.count())
-    enough_to_split = F.lit(labelled.count() >= _LARGE_GROUP_DIVISOR)
+    largest_drawn = labelled.count() // _LARGE_GROUP_DIVISOR
+    if largest_drawn == 0:
+        return rows.withColumn("held_out", F.lit(False))
+    # Fewer groups than the divisor can be this large, so they are few enough to fetch.
+    large = group_count(labelled, [group], "size").where(F.col("size") > largest_drawn)
+    is_small = F.isnull(group) | ~F.col(group).isin([row[group] for row in large.collect()])
     drawn = drawn_for_holdout(group, F.when(F.isnull(group), F.col(row_id)))
-    held_out = enough_to_split & F.isnotnull(known) & F.isnull("_large_group") & drawn
-    # Fewer groups than the divisor can be large, which bounds the broadcast.
-    return left_enrich(spread(rows), F.broadcast(large), [group]).withColumn("held_out", held_out).drop("_large_group")
+    return rows.withColumn("held_out", F.isnotnull(known) & is_small & drawn)
 
 
 def training_rows(rows: DataFrame, known: str) -> DataFrame:
@@ -53,53 +55,34 @@ def training_rows(rows: DataFrame, known: str) -> DataFrame:
     return rows.where(F.isnotnull(known) & ~F.col("held_out"))
 
 
-def with_features(rows: DataFrame, numbers: Sequence[Column], categories: Sequence[str]) -> tuple[DataFrame, list]:
-    """Store the rows with their model inputs, and give the pipeline stages that make ``features`` of them.
+def with_inputs(rows: DataFrame, numbers: Sequence[Column], categories: Sequence[str]) -> DataFrame:
+    """Add the columns that :func:`fit_and_apply` learns from.
 
     A missing number becomes 0 beside a flag, and a missing category is a value, so no row is lost.
     """
-    inputs = {}
+    inputs = {_TOKENS: F.array(*(F.concat_ws("=", F.lit(name), fold_name(name)) for name in categories))}
     for place, number in enumerate(numbers):
-        inputs[f"_value_{place}"] = F.zeroifnull(number).cast("double")
-        inputs[f"_missing_{place}"] = number.isNull().cast("double")
-    tokens = F.array(*(F.concat_ws("=", F.lit(name), F.lower(squeeze(name))) for name in categories))
+        inputs[f"{_NUMBER_PREFIX}{place}"] = F.zeroifnull(number).cast("double")
+        inputs[f"{_NUMBER_PREFIX}{place}_missing"] = number.isNull().cast("double")
+    return rows.withColumns(inputs)
+
+
+def fit_and_apply(learner: Estimator, training: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fit a learner to the inputs and ``label`` of the training rows, and add its predictions to ``rows``."""
+    numbers = [column for column in rows.columns if column.startswith(_NUMBER_PREFIX)]
     stages = [
-        CountVectorizer(inputCol="_tokens", outputCol="_categories", vocabSize=_VOCABULARY_SIZE),
-        VectorAssembler(inputCols=[*inputs, "_categories"], outputCol="features"),
+        CountVectorizer(inputCol=_TOKENS, outputCol="_categories", vocabSize=_VOCABULARY_SIZE),
+        VectorAssembler(inputCols=[*numbers, "_categories"], outputCol="features"),
+        learner,
     ]
-    return materialize(rows.withColumns({**inputs, "_tokens": tokens})), stages
+    return Pipeline(stages=stages).fit(training).transform(rows)
 
 
-def estimate_amount(rows: DataFrame, amount: str, numbers: Sequence[Column], categories: Sequence[str]) -> DataFrame:
-    """Add ``predicted_`` and ``filled_`` columns for a positive ``known_`` amount, by log-linear regression.
-
-    Predictions stay within the amounts seen in training, and are null only if there were none.
-    """
-    known, predicted = f"known_{amount}", f"predicted_{amount}"
-    rows, stages = with_features(rows, numbers, categories)
-    training = training_rows(rows, known)
-    least, greatest = training.agg(F.min(known), F.max(known)).first()
-    if least == greatest:
-        estimate = F.lit(least).cast("double")
-    else:
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        rows = Pipeline(stages=[*stages, regression]).fit(training.withColumn("label", F.log(known))).transform(rows)
-        estimate = F.least(F.greatest(F.exp("prediction"), F.lit(least)), F.lit(greatest))
-    return rows.withColumns({predicted: estimate, f"filled_{amount}": F.coalesce(known, estimate)})
-
-
-def amount_quality(estimates: DataFrame, amount: str) -> DataFrame:
-    """The held-out mean absolute error, beside that of always guessing the training median."""
-    known = F.col(f"known_{amount}")
-    median = training_rows(estimates, f"known_{amount}").agg(F.percentile_approx(known, 0.5)).scalar()
-    errors = estimates.where("held_out").select(
-        F.abs(known - F.col(f"predicted_{amount}")).alias("model"), F.abs(known - median).alias("guess")
-    )
-    return errors.agg(
-        F.count("*").alias("held_out_rows"),
-        F.avg("model").alias("mean_absolute_error"),
-        F.avg("guess").alias("median_guess_error"),
-    )
+def publish(rows: DataFrame, quality: Callable[[DataFrame], DataFrame], target: str) -> DataFrame:
+    """Store a model's rows, report the held-out ``quality`` measured on them, and return them as stored."""
+    stored = store(rows, f"{target}/rows")
+    report(quality(stored), f"{target}/quality")
+    return stored
 
 
 def report(figures: DataFrame, path: str) -> None:

@@ -1,7 +1,6 @@
 """Graph searches as repeated joins. Each runs until it is done, and stores every pass."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +31,9 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     while not edges.isEmpty():
         leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
-        for _ in ("one end", "the other end"):
-            edges = join_on(edges, leaders, ["node"]).selectExpr("other AS node", "component AS other")
-        edges = _simple_graph(edges)
+        half_moved = join_on(edges, leaders.toDF("node", "new_node"), ["node"])
+        moved = join_on(half_moved, leaders.toDF("other", "new_other"), ["other"])
+        edges = _simple_graph(moved.selectExpr("new_node AS node", "new_other AS other"))
 
     labelled = nodes.withColumn("component", F.col(node))
     if not merges:
@@ -69,18 +68,25 @@ def walk_chains(links: DataFrame) -> DataFrame:
     loop. Every pass doubles the distance that the pointers span, so n nodes take about log2(n) passes.
     """
     state = materialize(links.select("node", "successor", F.when(F.col("is_start"), 1).alias("place")))
-    for doubling in count():
-        span = 2**doubling
-        arrivals = (
-            state.dropna(subset=["place", "successor"])
-            .groupBy(F.col("successor").alias("node"))
-            .agg((F.min("place") + span).alias("arrival"))
-        )
-        onward = state.selectExpr("node AS successor", "successor AS beyond")
-        state = left_enrich(left_enrich(state, arrivals, ["node"]), onward, ["successor"])
-        state = materialize(state.selectExpr("node", "beyond AS successor", "coalesce(place, arrival) AS place"))
-        if state.where(F.col("place") == 2 * span).isEmpty():
-            return state.drop("successor")
+    is_settled = F.isnotnull("place") & F.isnull("successor")
+    settled, span = [], 1
+    while not state.where(F.col("place") == span).isEmpty():
+        settled.append(state.where(is_settled))
+        state = materialize(_doubled(state.where(~is_settled), span))
+        span *= 2
+    return reduce(DataFrame.unionByName, settled, state).drop("successor")
+
+
+def _doubled(state: DataFrame, span: int) -> DataFrame:
+    """Place the nodes that lie ``span`` beyond a placed one, and let every pointer reach twice as far."""
+    arrivals = (
+        state.dropna(subset=["place", "successor"])
+        .groupBy(F.col("successor").alias("node"))
+        .agg((F.min("place") + span).alias("arrival"))
+    )
+    onward = state.selectExpr("node AS successor", "successor AS beyond")
+    joined = left_enrich(left_enrich(state, arrivals, ["node"]), onward, ["successor"])
+    return joined.selectExpr("node", "beyond AS successor", "coalesce(place, arrival) AS place")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from fleetroll.operators.aggregates import count_copies
 from fleetroll.operators.columns import select_columns
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", may_broadcast: bool = True
+) -> DataFrame:
     """An inner, left, semi or anti join on columns of equal name and type.
 
     Where both sides have another column of one name, the left one is kept, even if it is null.
@@ -24,6 +26,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     The condition leads with a hash of the keys. No earlier step is partitioned by that hash, so each
     side gets a shuffle of its own, the only shape in which adaptive execution splits a skewed
     partition. A plain join back to an aggregate of the same key would leave a hot key in one task.
+
+    Spark's size estimates do not count the rows that ``explode`` adds. Where a side has been exploded,
+    ``may_broadcast=False`` keeps it from being taken for small.
     """
     for key in keys:
         if left.schema[key].dataType != right.schema[key].dataType:
@@ -37,7 +42,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
         *(quoted(column) for column in right.columns if column.lower() not in taken),
     )
     condition = ["_left_hash = _right_hash", *(f"{key} <=> {partner}" for key, partner in partners.items())]
-    joined = left.selectExpr("*", f"{key_hash} AS _left_hash").join(right, F.expr(" AND ".join(condition)), how)
+    left = left.selectExpr("*", f"{key_hash} AS _left_hash")
+    joined = left.join(right if may_broadcast else right.hint("merge"), F.expr(" AND ".join(condition)), how)
     return joined.drop("_left_hash", "_right_hash", *partners.values())
 
 

@@ -1,18 +1,19 @@
-"""Nearest-neighbour search by sorting, at a fixed cost per row however dense or large a group is."""
+"""Finding a row's neighbours without comparing it with its whole group."""
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetroll.operators.batching import spread
 from fleetroll.operators.joins import join_on
 from fleetroll.operators.ordered import OrderedGroups
+from fleetroll.workspace import materialize
 
-# Five curves put about 98 percent of the results within a tenth of the true distance even for points
-# that fill space evenly, which is the hard case.
-_CURVES = 5
-_GRID_BITS = 21
+_AXES = ("x", "y", "z")
+_GRID_SIZE = 2**21
+# Keeps a point on the very edge of a search box from being rounded out of it.
+_EDGE_MARGIN = 1e-9
 
 
 def sorted_neighbours(
@@ -20,58 +21,80 @@ def sorted_neighbours(
 ) -> DataFrame:
     """Pair each row that ``seeks`` with what nearby rows of its group ``offer``, as ``neighbour``.
 
-    Rows with a non-null offer are the candidates. A seeker gets at least the ``reach`` candidates on
-    either side of it in ``order``, and at most three times ``reach`` in all.
+    Rows with a non-null offer are the candidates. They are cut into blocks of ``reach`` along
+    ``order``, and a seeker meets the block that it falls in and the one on either side.
     """
     ranked = OrderedGroups.of(rows, keys, order).running_sums({"_passed": offer.isNotNull().cast("int")})
     placed = ranked.stored().rows
     own_block = F.floor((F.col("_passed") - 1) / reach)
-    blocks = (
-        placed.where(offer.isNotNull())
-        .select(*keys, offer.alias("_offer"), F.explode(F.sequence(own_block - 1, own_block + 1)).alias("_block"))
-    )
+    served_block = F.explode(F.sequence(own_block - 1, own_block + 1))
+    blocks = placed.where(offer.isNotNull()).select(*keys, offer.alias("neighbour"), served_block.alias("_block"))
     seekers = placed.where(seeks).withColumn("_block", F.floor(F.col("_passed") / reach))
-    return join_on(seekers, blocks, [*keys, "_block"]).drop("_passed", "_block").withColumnRenamed("_offer", "neighbour")
+    return join_on(seekers, blocks, [*keys, "_block"], may_broadcast=False).drop("_passed", "_block")
 
 
 def nearest_points(points: DataFrame, keys: Sequence[str], count: int, resolution: float) -> DataFrame:
-    """Approximate nearest neighbours among rows (keys, id, x, y, z, is_candidate) with unique ids.
+    """Nearest neighbours among rows (keys, id, x, y, z, is_candidate) with unique ids.
 
-    Each row that is no candidate gets ``count`` candidates of its group, or all if there are fewer, as
-    (id, neighbour_rank, neighbour_id, distance). Points are sorted along several rotated and shifted
-    Z-order curves, whose grid has the given ``resolution``, and neighbours on any curve are measured
-    exactly (after Zhang, Li and Jestes, 2012).
+    Each row that is no candidate gets the ``count`` nearest candidates of its group, or all if there
+    are fewer, as (id, neighbour_rank, neighbour_id, distance). Its neighbours along a Z-order curve
+    give a radius that must hold them, and a grid search then looks at every candidate within it.
+
+    Candidates in one cube of side ``resolution`` stand in for each other, which tames heaps of equal
+    points. A distance therefore exceeds the best possible one by at most that cube's diagonal.
     """
-    curves = points.select("*", F.posexplode(_grid_cells(resolution)).alias("curve", "cell"))
-    placed = curves.withColumn("cell", _z_order("cell"))
-    offer = F.when(F.col("is_candidate"), F.struct("id", "x", "y", "z"))
-    pairs = sorted_neighbours(placed, ["curve", *keys], ["cell", "id"], offer, ~F.col("is_candidate"), count + 1)
-
-    gaps = [F.col(axis) - F.col("neighbour")[axis] for axis in "xyz"]
-    distance = F.sqrt(sum(gap * gap for gap in gaps))
-    measured = pairs.select("id", F.col("neighbour.id").alias("neighbour_id"), distance.alias("distance"))
-    # A dense rank gives one place to a neighbour that several curves found.
-    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    ranked = measured.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
-    return ranked.where(F.col("neighbour_rank") <= count).distinct()
-
-
-def _grid_cells(resolution: float) -> Column:
-    """For each curve, the point's three coordinates on that curve's own turned and shifted grid."""
-    random = np.random.default_rng(1)
-    size = 2**_GRID_BITS
-    grids = []
-    for _ in range(_CURVES):
-        rotation, _ = np.linalg.qr(random.normal(size=(3, 3)))
-        origins = random.uniform(0.45 * size, 0.55 * size, size=3)
-        axes = [
-            f"least(greatest(floor(x * {x:e} + y * {y:e} + z * {z:e} + {origin:e}), 0), {size - 1})"
-            for (x, y, z), origin in zip(rotation / resolution, origins)
-        ]
-        grids.append(F.array(*map(F.expr, axes)))
-    return F.array(*grids)
-
-
-def _z_order(cell: str) -> Column:
-    """Interleave the bits of three coordinates. Binary digits read as octal land on every third bit."""
-    return sum(F.conv(F.bin(F.col(cell)[axis]), 8, 10).cast("bigint") * 2**axis for axis in range(3))
+    points = spread(materialize(points))
+    cube = Window.partitionBy(*keys, *(F.floor(F.col(axis) / resolution) for axis in _AXES)).orderBy("id")
+    numbered = points.where("is_candidate").withColumn("_place", F.row_number().over(cube))
+    candidates = materialize(numbered.where(F.col("_place") <= count).drop("_place"))
+    seekers = _with_radius(points.where("NOT is_candidate").unionByName(candidates), keys, count, resolution)
+    nearest = _ranked(_within_radius(spread(materialize(seekers)), candidates, keys, resolution), count)
+    return nearest.select("id", "neighbour_rank", F.col("neighbour.id").alias("neighbour_id"), "distance")
+
+
+def _with_radius(points: DataFrame, keys: Sequence[str], count: int, resolution: float) -> DataFrame:
+    """Each seeker with the distance within which the curve shows it enough candidates."""
+    offer = F.when(F.col("is_candidate"), F.struct("id", *_AXES))
+    on_curve = points.withColumn("position", _z_order(resolution))
+    pairs = sorted_neighbours(on_curve, keys, ["position", "id"], offer, ~F.col("is_candidate"), count)
+    nearest = F.slice(F.sort_array(F.collect_list(_distance())), 1, count)
+    return pairs.groupBy(*keys, "id", *_AXES).agg((F.array_max(nearest) + _EDGE_MARGIN).alias("radius"))
+
+
+def _within_radius(seekers: DataFrame, candidates: DataFrame, keys: Sequence[str], resolution: float) -> DataFrame:
+    """Join on grids of doubling cell size. A seeker takes the finest on which it spans two cells at most."""
+    radius = F.col("radius")
+    seekers = seekers.withColumn("grid", F.greatest(F.ceil(F.log2(radius * 2 / resolution)), F.lit(0)))
+    grids_in_use = F.lit(seekers.agg(F.collect_set("grid")).first()[0]).cast("array<bigint>")
+    candidates = candidates.withColumn("grid", F.explode(grids_in_use))
+
+    def cell(coordinate: Column) -> Column:
+        return F.floor(coordinate / (resolution * F.pow(F.lit(2.0), F.col("grid"))))
+
+    cells = {f"cell_{axis}": F.col(axis) for axis in _AXES}
+    for name, centre in cells.items():
+        seekers = seekers.withColumn(name, F.explode(F.sequence(cell(centre - radius), cell(centre + radius))))
+    located = candidates.withColumns({name: cell(centre) for name, centre in cells.items()})
+    offers = located.select(*keys, "grid", *cells, F.struct("id", *_AXES).alias("neighbour"))
+    return join_on(seekers, offers, [*keys, "grid", *cells], may_broadcast=False).where(_distance() <= radius)
+
+
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour.id"))
+    ranked = pairs.withColumn("distance", _distance()).withColumn("neighbour_rank", rank)
+    return ranked.where(F.col("neighbour_rank") <= count)
+
+
+def _distance() -> Column:
+    gaps = [F.col(axis) - F.col("neighbour")[axis] for axis in _AXES]
+    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
+def _z_order(resolution: float) -> Column:
+    """Interleave the bits of the three grid coordinates. Binary digits read as octal land on every third bit."""
+
+    def every_third_bit(axis: str) -> Column:
+        step = F.floor(F.col(axis) / resolution) + _GRID_SIZE // 2
+        return F.conv(F.bin(F.least(F.greatest(step, F.lit(0)), F.lit(_GRID_SIZE - 1))), 8, 10).cast("bigint")
+
+    return sum(F.shiftleft(every_third_bit(axis), place) for place, axis in enumerate(_AXES))

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.operators.aggregates import repeated_keys
 from fleetroll.operators.batching import spread
 from fleetroll.operators.columns import with_column_once
 from fleetroll.operators.joins import join_on
@@ -18,19 +19,40 @@ MIN_SIMILARITY = 0.8
 _BANDS = 48
 _HASHES_PER_BAND = 10
 
+_STRETCHES = 4
 
-def one_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a column of letters and digits by one row per ``pattern`` that the text matches.
 
-    A pattern is the text with a wildcard in place of a character or inserted between two. Texts share
-    a pattern exactly when they are at most one edit apart, so a pattern has at most one text per
-    character of the alphabet, plus one. Patterns are digests, so a long text does not cost its square.
+def one_edit_groups(rows: DataFrame, text: str, member: str) -> DataFrame:
+    """Groups of rows whose texts of letters and digits are at most one edit apart, as arrays ``members``.
+
+    Every such pair is in some group. A group is the texts that match one pattern: a text with a
+    wildcard in place of a character or inserted between two. The alphabet thus bounds its texts.
+
+    Patterns are many, so each length is first cut into stretches. Only texts that equal another one
+    everywhere outside a stretch go on to try each wildcard position inside it.
     """
-    value, slot = F.col(text), F.col("_slot")
-    slots = rows.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.length(value) * 2)))
-    kept = F.shiftright(slot, 1)
-    pattern = F.concat(F.left(value, kept), F.lit("?"), F.substr(value, slot - kept + 1))
-    return slots.withColumn("pattern", F.unhex(F.md5(pattern))).drop("_slot", text)
+    length, start, end = F.col("_length"), F.col("_start"), F.col("_end")
+
+    def outside(first: Column, past_last: Column) -> Column:
+        return F.concat_ws("?", F.left(text, first), F.right(text, length - past_last))
+
+    def cut(stretch: Column) -> Column:
+        return F.floor(length * stretch / _STRETCHES).cast("int")
+
+    stretches = (
+        spread(rows.select(member, text))
+        .withColumn("_length", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .withColumn("_stretch", F.explode(F.lit(list(range(_STRETCHES)))))
+        .withColumns({"_start": cut(F.col("_stretch")), "_end": cut(F.col("_stretch") + 1)})
+        .where(start < end)
+        .withColumn("_frame", F.xxhash64(length, outside(start, end)))
+    )
+    shared = join_on(stretches, repeated_keys(stretches, ["_frame"]), ["_frame"], "left_semi", may_broadcast=False)
+    wildcards = shared.withColumn("_at", F.explode(F.sequence(start, end - 1)))
+    # Shuffling a digest keeps a long text from costing the square of its length.
+    pattern = F.unhex(F.md5(outside(F.col("_at"), F.col("_at") + 1)))
+    groups = wildcards.groupBy(pattern).agg(F.collect_set(member).alias("members"))
+    return groups.select("members").where(F.size("members") > 1)
 
 
 def trigrams(text: Column) -> Column:
@@ -46,7 +68,7 @@ def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     Texts with equal trigram sets are always found.
     """
     (first,), (second,) = left.columns, right.columns
-    candidates = join_on(_banded(left), _banded(right), ["band"]).select(first, second).distinct()
+    candidates = join_on(_banded(left), _banded(right), ["band"], may_broadcast=False).drop("band").distinct()
     sets = candidates.select("*", trigrams(F.col(first)).alias("_a"), trigrams(F.col(second)).alias("_b"))
     jaccard = F.size(F.array_intersect("_a", "_b")) / F.size(F.array_union("_a", "_b"))
     measured = with_column_once(sets, "similarity", jaccard).drop("_a", "_b")

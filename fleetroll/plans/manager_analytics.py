@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.config import SHEET_KEY
+from fleetroll.domain.sheet import LABEL_COLUMNS, SIDES
 from fleetroll.functions.names import normalize_name, unique_names
 from fleetroll.functions.numbers import array_total, to_number
 from fleetroll.layouts import MARKET_SHEET
@@ -18,8 +19,6 @@ from fleetroll.sources.database import DatabaseTable
 from fleetroll.sources.loading import MONEY, open_table
 from fleetroll.workspace import materialize
 
-SIDES = {"ship": "ship_type_profile_main", "class": "classgroup"}
-LABEL_COLUMNS = (*SHEET_KEY, *SIDES.values())
 REQUIRED_LAYOUT = MARKET_SHEET.only(*LABEL_COLUMNS, "approx_enrol_fee")
 
 _FEE_FIGURES = ("whole_fleet_total_enrol_fee", "whole_fleet_cpe")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetroll.config import CLASS_SOCIETIES, CLASSIC, MANAGER_KEY, Profile
+from fleetroll.config import CLASSIC, CLASS_SOCIETIES, MANAGER_KEY, Profile
 from fleetroll.functions.labels import cohort, compare_flag
 from fleetroll.functions.names import named, normalize_name
 from fleetroll.functions.numbers import capped_split, row_total, safe_ratio, total, zero_int

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetroll.domain.sheet import LABEL_COLUMNS
 from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.aggregates import distinct_rows, first_per_key
 from fleetroll.operators.cleaning import clean_cells
 from fleetroll.operators.profiling import narrow_types
-from fleetroll.plans.manager_analytics import LABEL_COLUMNS
 from fleetroll.sources.catalog import read_deliveries
 from fleetroll.sources.deliveries import delivered_records, open_workbooks, rejected_files
 from fleetroll.sources.loading import insert_if_absent, open_table

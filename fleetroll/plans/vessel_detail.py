@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetroll import layouts
 from fleetroll.config import CLASSIC, Profile
+from fleetroll.domain.enrolment import by_imo_no, default_tariff, sisters_of_enrolled, with_enrol_fee
 from fleetroll.functions.labels import priority_label
 from fleetroll.operators.aggregates import count_copies, repeat_rows
 from fleetroll.operators.columns import select_columns
 from fleetroll.operators.groups import lead_sister_role
-from fleetroll.operators.joins import (
-    entity_join,
-    join_on,
-    left_enrich,
-    match_flag,
-    membership_flag,
-    semi_join,
-)
-from fleetroll.plans.enrolment import by_imo_no, default_tariff, sisters_of_enrolled, with_enrol_fee
+from fleetroll.operators.joins import entity_join, join_on, left_enrich, match_flag, membership_flag, semi_join
 from fleetroll.sources.catalog import read_source
 from fleetroll.sources.csv_files import write_csv
 from fleetroll.workspace import materialize

@@ -10,6 +10,7 @@ from fleetroll.functions.predicates import is_enrolled, is_own_class
 from fleetroll.operators.aggregates import count_copies, with_complete_keys
 from fleetroll.operators.joins import join_on
 from fleetroll.operators.ordered import values_at
+from fleetroll.workspace import materialize
 
 
 def duplicate_fee_inflation(detail: DataFrame) -> DataFrame:
@@ -35,10 +36,11 @@ def fee_outliers(detail: DataFrame) -> DataFrame:
     """The quotes more than one and a half quartile spreads outside their ship type's exact quartiles."""
     quotes = detail.where(F.isnotnull("ship_type") & (F.col("enrol_fee") > 0))
     places = {"lower_quartile": lambda rows: rows / 4, "upper_quartile": lambda rows: rows * 3 / 4}
-    quartiles = values_at(quotes, ["ship_type"], "enrol_fee", places)
+    quartiles = materialize(values_at(quotes, ["ship_type"], "enrol_fee", places))
     # Doubled decimals keep the comparison exact for any fee.
     fee, lower, upper = (F.col(name).cast("decimal(20,0)") for name in ("enrol_fee", *places))
     limit = (upper - lower) * 3
     direction = first_label({"high": (fee - upper) * 2 > limit, "low": (lower - fee) * 2 > limit})
     judged = join_on(quotes, quartiles, ["ship_type"]).withColumn("direction", direction)
-    return judged.dropna(subset="direction").select("imo_no", "manager_name", "ship_type", "enrol_fee", *places, "direction")
+    outliers = judged.dropna(subset="direction")
+    return outliers.select("imo_no", "manager_name", "ship_type", "enrol_fee", *places, "direction")

@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.domain.enrolment import by_imo_no
 from fleetroll.functions.labels import first_label, yes_no
 from fleetroll.functions.numbers import total
 from fleetroll.operators.aggregates import count_copies, last_per_key
 from fleetroll.operators.joins import left_enrich, match_flag
-from fleetroll.plans.enrolment import by_imo_no
 
 
 def fleet_match_flags(fleet: DataFrame, models: DataFrame, register: DataFrame, cases: DataFrame) -> DataFrame:
@@ -71,8 +71,8 @@ def _tally(rows: DataFrame, name: str) -> DataFrame:
 def _register_tally(register: DataFrame, areas: DataFrame, ship_types: DataFrame) -> DataFrame:
     rows = left_enrich(register, count_copies(areas.select("manager_country"), "area_rows"), ["manager_country"])
     rows = left_enrich(rows, count_copies(ship_types.select("type_detail"), "typed_rows"), ["type_detail"])
-    has_role = F.col("glimo").isNotNull().cast("int")
-    return rows.select("imo_no", F.lit(1).alias("register_rows"), "area_rows", "typed_rows", has_role.alias("role_rows"))
+    role_rows = F.col("glimo").isNotNull().cast("int").alias("role_rows")
+    return rows.select("imo_no", F.lit(1).alias("register_rows"), "area_rows", "typed_rows", role_rows)
 
 
 def _rows_per_vessel(*tallies: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.domain.enrolment import vessels_in
 from fleetroll.functions.labels import first_label
 from fleetroll.functions.text import fold_label
 from fleetroll.operators.aggregates import distinct_keys
 from fleetroll.operators.joins import anti_join, attach_measure, join_on, left_enrich, membership_flag
-from fleetroll.plans.enrolment import vessels_in
 
 
 def unmapped_values(register: DataFrame, areas: DataFrame, ship_types: DataFrame) -> DataFrame:

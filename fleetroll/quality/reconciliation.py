@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.domain.sheet import vessel_sightings
 from fleetroll.functions.labels import first_label
 from fleetroll.functions.text import squeeze
-from fleetroll.maintenance.uploads import vessel_sightings
 from fleetroll.operators.aggregates import first_per_key, last_per_key
 from fleetroll.operators.joins import join_on, left_enrich
 
@@ -22,8 +22,8 @@ def ship_name_mismatches(fleet: DataFrame, register: DataFrame) -> DataFrame:
 
 def reconcile_sheet(sheet_rows: DataFrame, register: DataFrame) -> DataFrame:
     """Every vessel of the sheet or the register: where it appears, and if manager and class agree."""
-    sightings = vessel_sightings(sheet_rows.select("imo_no", "uploaded_on", "row_id", "technical_manager", "classgroup"))
-    latest = last_per_key(sightings, ["imo_no"], ["uploaded_on", "row_id"])
+    cells = sheet_rows.select("imo_no", "uploaded_on", "row_id", "technical_manager", "classgroup")
+    latest = last_per_key(vessel_sightings(cells), ["imo_no"], ["uploaded_on", "row_id"])
     compared = left_enrich(register, latest, ["imo_no"]).select(
         "imo_no",
         F.lit(True).alias("registered"),

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.config import CLASS_SOCIETIES, MANAGER_KEY
+from fleetroll.domain.enrolment import by_imo_no, vessels_in
 from fleetroll.functions import labels, numbers
 from fleetroll.functions.predicates import is_enrolled, is_own_class
 from fleetroll.functions.text import strip
 from fleetroll.operators.aggregates import with_complete_keys
 from fleetroll.operators.crosstab import crosstab_fixed
 from fleetroll.operators.joins import membership_flag
-from fleetroll.plans.enrolment import by_imo_no, vessels_in
 from fleetroll.sources.catalog import read_table, read_tables
 
 

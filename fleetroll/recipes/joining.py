@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetroll.config import MANAGER_KEY, SHEET_KEY
+from fleetroll.domain.enrolment import by_imo_no, sisters_of_enrolled
 from fleetroll.functions.predicates import is_enrolled, is_offer, is_own_class
 from fleetroll.operators import crosstab, joins
 from fleetroll.operators.aggregates import distinct_keys, group_count, group_sum
-from fleetroll.plans.enrolment import by_imo_no, sisters_of_enrolled
 from fleetroll.sources.catalog import read_table, read_tables
 
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetroll.domain.edits import effective_changes, stays
 from fleetroll.functions.dates import SECONDS_PER_DAY, month_of, seconds_between, typed_date, typed_month
 from fleetroll.functions.labels import first_label
 from fleetroll.functions.numbers import total
 from fleetroll.functions.predicates import equals, is_deletion, is_enrolled, is_offer
 from fleetroll.functions.text import blank_to_null, fold_label
-from fleetroll.maintenance.status_history import effective_changes, stays
 from fleetroll.operators.aggregates import group_count
 from fleetroll.operators.joins import join_on, left_enrich
 from fleetroll.operators.ordered import values_at
@@ -95,7 +95,8 @@ def stale_offers(changes: DataFrame, register: DataFrame, patience_days: int = 9
     offered = (is_offer() & ~is_deletion()).alias("offered")
     edits = effective_changes(changes.select("lr_no", "changed_at", "change_id", "client_name", offered))
     breaks = edits.where("NOT offered").groupBy("lr_no").agg(F.max("changed_at").alias("last_break"))
-    final_runs = left_enrich(edits.where("offered"), breaks, ["lr_no"]).where("last_break IS NULL OR changed_at > last_break")
+    after_last_break = F.isnull("last_break") | (F.col("changed_at") > F.col("last_break"))
+    final_runs = left_enrich(edits.where("offered"), breaks, ["lr_no"]).where(after_last_break)
     offers = final_runs.groupBy("lr_no").agg(
         F.max_by("client_name", "changed_at").alias("client_name"),
         F.min("changed_at").alias("sent_at"),

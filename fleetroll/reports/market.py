@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetroll.functions.dates import build_year, is_year_month, month_count
+from fleetroll.domain.enrolment import listed_vessels
+from fleetroll.domain.sheet import SIDES
+from fleetroll.functions.dates import build_month, build_year, is_year_month
 from fleetroll.functions.names import named, unique_names
 from fleetroll.functions.numbers import array_total, total
 from fleetroll.functions.predicates import is_japan_built
@@ -11,8 +13,6 @@ from fleetroll.operators.aggregates import group_count
 from fleetroll.operators.cleaning import strip_columns
 from fleetroll.operators.crosstab import count_columns, count_of, label_counts
 from fleetroll.operators.joins import join_on, left_enrich
-from fleetroll.plans.enrolment import listed_vessels
-from fleetroll.plans.manager_analytics import SIDES
 from fleetroll.sources.tables import store
 from fleetroll.workspace import materialize
 
@@ -63,7 +63,7 @@ def fleet_age_profile(register: DataFrame, as_of: int = REPORT_MONTH) -> DataFra
     """The age of each manager's fleet, in months up to the ``yyyyMM`` month ``as_of``."""
     dated = register.where(F.isnotnull("manager_name") & is_year_month(F.col("dob")) & (F.col("dob") <= as_of))
     vessels = dated.groupBy("manager_name", "imo_no").agg(
-        (month_count(F.lit(as_of)) - month_count(F.min("dob"))).alias("age"), F.max("gt").alias("gt")
+        (build_month(F.lit(as_of)) - build_month(F.min("dob"))).alias("age"), F.max("gt").alias("gt")
     )
     weight = F.when(F.col("gt") > 0, F.col("gt").cast("double"))
     return vessels.groupBy("manager_name").agg(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.domain.enrolment import single_ship_types, vessels_in, with_enrol_fee
 from fleetroll.functions.numbers import total
 from fleetroll.functions.text import fold_label
 from fleetroll.operators.groups import lead_sister_role
 from fleetroll.operators.joins import anti_join, fallback_lookup, left_enrich, membership_flag
-from fleetroll.plans.enrolment import single_ship_types, vessels_in, with_enrol_fee
 
 
 def register_quotes(
@@ -16,7 +16,8 @@ def register_quotes(
     """A price for every register row whose vessel is not on the fleet list, and the rule that set it."""
     unlisted = anti_join(register, vessels_in(fleet), ["imo_no"])
     flagged = membership_flag(unlisted, vessels_in(models), ["imo_no"], "transfer")
-    ships = left_enrich(lead_sister_role(flagged, "glimo", "dob", register), single_ship_types(ship_types), ["type_detail"])
+    with_roles = lead_sister_role(flagged, "glimo", "dob", population=register)
+    ships = left_enrich(with_roles, single_ship_types(ship_types), ["type_detail"])
     enrol_type = F.when(F.col("transfer") == "Y", "transfer").otherwise(F.col("sister_role"))
     quotes = with_enrol_fee(ships.withColumn("enrol_type", enrol_type), tariff, source="priced_by")
     return quotes.select("imo_no", "manager_name", "ship_type", "enrol_type", "enrol_fee", "priced_by")

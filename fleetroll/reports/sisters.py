@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.domain.enrolment import listed_vessels
 from fleetroll.functions.predicates import equals
 from fleetroll.operators.aggregates import group_count
 from fleetroll.operators.groups import lead_sister_role
 from fleetroll.operators.joins import join_on, left_enrich
 from fleetroll.operators.ordered import OrderedGroups
-from fleetroll.plans.enrolment import listed_vessels
 
 
 def sister_roles(register: DataFrame) -> DataFrame:
@@ -31,4 +31,5 @@ def sister_upsell(register: DataFrame, fleet: DataFrame) -> DataFrame:
     dated_and_enrolled = F.when(~F.col("unsold") & F.isnotnull("dob"), F.col("imo_no"))
     unsold = series.previous("preceding_sister", dated_and_enrolled).rows.where("unsold")
     enrolled = group_count(series.rows.where("NOT unsold"), ["glimo"], "enrolled_sisters")
-    return join_on(unsold, enrolled, ["glimo"]).select(*members.columns, "enrolled_sisters", "preceding_sister", "has_offer")
+    leads = join_on(unsold, enrolled, ["glimo"])
+    return leads.select(*members.columns, "enrolled_sisters", "preceding_sister", "has_offer")

@@ -1,7 +1,7 @@
 """CSV in the dialect that spreadsheets use: a header, doubled quotes, blank fields for nulls."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,8 +9,19 @@ from pyspark.sql.types import StructType
 from fleetroll.functions.names import named
 from fleetroll.functions.text import token_to_null
 from fleetroll.operators.profiling import narrow_types
+from fleetroll.session import session_setting
+from fleetroll.sources.files import Location
 
-_CASE_SETTING = "spark.sql.caseSensitive"
+_DIALECT = {"header": True, "escape": '"'}
+# Spark's defaults would trim outer blanks and cut times to milliseconds.
+_WRITE_OPTIONS = {
+    **_DIALECT,
+    "emptyValue": "",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", infer_types: bool = False) -> DataFrame:
@@ -18,7 +29,7 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", infer_type
 
     Columns are text unless ``infer_types`` asks for a pass over all values.
     """
-    raw = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True, encoding=encoding)
+    raw = spark.read.csv(path, encoding=encoding, multiLine=True, enforceSchema=False, **_DIALECT)
     cells = raw.select(*(token_to_null(named(column)).alias(column) for column in raw.columns))
     return narrow_types(cells) if infer_types else cells
 
@@ -32,39 +43,20 @@ def write_csv(
 ) -> None:
     """Overwrite a folder of UTF-8 CSV files, each with a header. Sorted rows keep their order by file name.
 
-    ``header`` replaces the column names, and may hold names that differ only in case.
+    ``header`` replaces the column names, and may hold names that differ only in case. Only an earlier
+    CSV output is ever overwritten: a path that holds any other file is refused.
     """
     if skip_empty and rows.isEmpty():
         return
+    for name in Location(rows.sparkSession, path).data_files():
+        if not (name.startswith("part-") and name.endswith(".csv")):
+            raise FileExistsError(f"{path} holds {name}, which is not from an earlier CSV output.")
     header = list(header or rows.columns)
-    with _names_kept_apart(rows.sparkSession, header):
-        writer = rows.toDF(*header).write.mode("overwrite")
-        (writer.partitionBy(partition_by) if partition_by else writer).csv(
-            path,
-            header=True,
-            escape='"',
-            emptyValue="",
-            lineSep="\n",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+    case_matters = len({name.lower() for name in header}) < len(header)
+    with session_setting(rows.sparkSession, "spark.sql.caseSensitive", "true") if case_matters else nullcontext():
+        rows.toDF(*header).write.save(path, "csv", "overwrite", partition_by, **_WRITE_OPTIONS)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back, by position, what :func:`write_csv` wrote. Only blank fields are null."""
-    return spark.read.csv(
-        path, schema=schema, header=True, escape='"', multiLine=True, lineSep="\n", recursiveFileLookup=True
-    )
-
-
-@contextmanager
-def _names_kept_apart(spark: SparkSession, names: Sequence[str]) -> Iterator[None]:
-    if len({name.lower() for name in names}) == len(names):
-        yield
-        return
-    before = spark.conf.get(_CASE_SETTING)
-    spark.conf.set(_CASE_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CASE_SETTING, before)
+    return spark.read.csv(path, schema, multiLine=True, lineSep="\n", recursiveFileLookup=True, **_DIALECT)

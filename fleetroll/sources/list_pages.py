@@ -68,12 +68,13 @@ def unusable_pages(parsed: DataFrame) -> DataFrame:
     return failed.select(*PAGE_COLUMNS, "body", F.col("page_state").alias("reason"))
 
 
-def page_items(parsed: DataFrame, keep_anonymous: bool = False) -> DataFrame:
-    """One row per item, repeats included: its page's columns, ``place``, ``item_id`` and raw ``fields``.
-
-    Items without an id are left out unless ``keep_anonymous`` is set.
-    """
-    texts = parsed.select(*PAGE_COLUMNS, F.posexplode("items").alias("place", "_text"))
+def pages_with_items(parsed: DataFrame) -> DataFrame:
+    """Each parsed page once per item, with ``place``, ``item_id`` and raw ``fields``; once if it has none."""
+    texts = parsed.select("*", F.posexplode_outer("items").alias("place", "_text")).drop("items")
     items = with_column_once(texts, "_item", F.from_json("_text", _ITEM_SCHEMA, _STRICT_JSON))
-    items = items.select(*PAGE_COLUMNS, "place", F.col("_item.id").alias("item_id"), "_item.fields")
-    return items if keep_anonymous else items.where(F.col("item_id").isNotNull())
+    return items.withColumns({"item_id": F.col("_item.id"), "fields": F.col("_item.fields")}).drop("_text", "_item")
+
+
+def page_items(parsed: DataFrame) -> DataFrame:
+    """One row per item that has an id, repeats included."""
+    return pages_with_items(parsed).dropna(subset="item_id").select(*PAGE_COLUMNS, "place", "item_id", "fields")

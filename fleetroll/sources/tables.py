@@ -51,7 +51,7 @@ class ParquetTable:
 
     def loads(self) -> list[Load]:
         """Every finished load, oldest first."""
-        markers = Location(self.spark, f"{self.path}/*/{_MARKER}").matches()
+        markers = Location(self.spark, f"{self.path}/[0-9]*/{_MARKER}").matches()
         return _parse_loads([marker.removesuffix(f"/{_MARKER}") for marker in markers])
 
     def current_loads(self) -> list[Load]:
@@ -141,13 +141,24 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, name: str = "", cleared: DataFrame | None = None) -> None:
         """Replace all stored rows of every key in ``rows`` or in ``cleared`` by its rows in ``rows``."""
         if len(self._table.current_loads()) >= self._compact_after:
-            self._table.replace(self.read().withColumns({_REMOVED: F.lit(False), _VERSION: F.lit(0)}))
+            self._table.replace(self._stamped(self.read().withColumn(_REMOVED, F.lit(False)), 0))
         version = len(self._table.current_loads())
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if cleared is not None and version > 0:
             markers = cleared.select(*self._keys).distinct().withColumn(_REMOVED, F.lit(True))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._table.append(changes.withColumn(_VERSION, F.lit(version)), name)
+        self._table.append(self._stamped(changes, version), name)
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.select("*", F.lit(version).alias(_VERSION, metadata={"keys": self._keys}))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, whether it is keyed or not."""
+    rows = ParquetTable(spark, path).read()
+    if _VERSION not in rows.columns:
+        return rows
+    return KeyedTable(spark, path, rows.schema[_VERSION].metadata["keys"]).read()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.domain.enrolment import single_ship_types, with_enrol_fee
 from fleetroll.functions.dates import hours
 from fleetroll.functions.labels import priority_label
 from fleetroll.functions.predicates import equals, is_deletion, is_offer
 from fleetroll.operators.joins import join_on, left_enrich, semi_join
 from fleetroll.operators.ordered import OrderedGroups
-from fleetroll.plans.enrolment import single_ship_types, with_enrol_fee
 from fleetroll.sources.tables import KeyedTable, ParquetTable
 from fleetroll.streaming.runtime import consume
 from fleetroll.workspace import materialize
@@ -83,7 +83,8 @@ def price_changes(
         )
         table.upsert(with_enrol_fee(edits, fee_tariff), load)
 
-    consume(fleet_changes.where(~is_deletion()).select("change_id", "lr_no", "changed_at", "status"), target, price, every)
+    upserts = fleet_changes.where(~is_deletion()).select("change_id", "lr_no", "changed_at", "status")
+    consume(upserts, target, price, every)
     return table
 
 

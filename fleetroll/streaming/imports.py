@@ -7,7 +7,7 @@ from fleetroll.functions.fields import decode_field_names, field_text
 from fleetroll.functions.numbers import vessel_number
 from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.cleaning import clean_cells
-from fleetroll.sources.list_pages import page_items, parse_pages, unusable_pages
+from fleetroll.sources.list_pages import PAGE_COLUMNS, USABLE, pages_with_items, parse_pages, unusable_pages
 from fleetroll.sources.tables import ParquetTable
 from fleetroll.streaming.runtime import consume, first_arrivals
 
@@ -23,7 +23,7 @@ def import_list_items(list_pages: DataFrame, target: str, every: str | None = No
     """Flatten list pages as they land, keeping each item once per export and setting failed pages aside."""
     spark = list_pages.sparkSession
     table, quarantine = ParquetTable(spark, f"{target}/items"), ParquetTable(spark, f"{target}/unusable_pages")
-    parsed = parse_pages(list_pages)
+    rows = pages_with_items(parse_pages(list_pages)).withColumn("fields", decode_field_names("fields"))
     number = F.coalesce(*(F.try_element_at("fields", F.lit(field)) for field in ("LR_No", "LRNo")))
     item = F.struct(
         "export_id",
@@ -33,12 +33,14 @@ def import_list_items(list_pages: DataFrame, target: str, every: str | None = No
         field_text("fields", "Ship_Name").alias("ship_name"),
         field_text("fields", "Status").alias("status"),
     )
-    items = page_items(parsed).withColumn("fields", decode_field_names("fields")).select(item.alias("item"))
-    failures = unusable_pages(parsed).select(F.struct("*").alias("page"))
+    page = F.struct(*PAGE_COLUMNS, "body", "page_state")
+    arrivals = rows.select(
+        F.when(F.isnotnull("item_id"), item).alias("item"), F.when(F.col("page_state") != USABLE, page).alias("page")
+    )
 
     def append(batch: DataFrame, load: str) -> None:
-        quarantine.append(batch.where(F.isnotnull("page")).select("page.*"), load)
+        quarantine.append(unusable_pages(batch.select("page.*")), load)
         table.append(batch.where(F.isnotnull("item")).select("item.*"), load)
 
-    consume(first_arrivals(items.unionByName(failures, allowMissingColumns=True)), target, append, every)
+    consume(first_arrivals(arrivals), target, append, every)
     return table

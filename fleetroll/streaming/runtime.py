@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetroll.operators.batching import split_in_order
+from fleetroll.session import session_setting
 from fleetroll.workspace import materialize, new_folder
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+# State grows with the number of keys, so it is kept on disk unless the session has chosen a store.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, as a stream."""
@@ -41,7 +46,10 @@ def consume(stream: DataFrame, target: str, handle: BatchHandler, every: str | N
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{target}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.foreachBatch(handle_batch).start().awaitTermination()
+    spark = stream.sparkSession
+    with session_setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _DISK_STATE_STORE)):
+        query = writer.foreachBatch(handle_batch).start()
+    query.awaitTermination()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """One Spark session, and the data folders that whole queries are checked on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from fleetroll.registry import all_queries
 from fleetroll.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.datasets import Dataset, write_tables
@@ -27,6 +29,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Lets the sessions of all queries share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any step that depends on the session's time zone.
@@ -57,7 +62,16 @@ def open_dataset(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def dataset(request, open_dataset):
-    return open_dataset(request.param)
+    """A data folder with the queries of the selected tests under way, since one alone leaves most cores idle."""
+    data, queries = open_dataset(request.param), all_queries()
+    workers = ThreadPoolExecutor(os.cpu_count())
+    for test in request.session.items:
+        if "dataset" in test.fixturenames and test.callspec.params["dataset"] == request.param:
+            name = test.callspec.params.get("name", test.originalname.removeprefix("test_"))
+            if name in queries:
+                data.start(name, workers)
+    yield data
+    workers.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

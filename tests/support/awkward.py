@@ -14,7 +14,8 @@ from fleetroll.config import DEFAULT_TARIFF
 from fleetroll.layouts import COUNTRY_AREAS, FLEET_LIST, MARKET_SHEET, SHIP_REGISTER
 from tests.support.workbooks import ERROR_CELL, workbook
 
-TEXTS = [None, "", " ", "NA", "a,b", 'say "hi"', "two\r\nlines", "cr\rlf\n", "back\\slash", "#1", " Ä😀 ", "Ａ", "x" * 300]
+TEXTS = [None, "", " ", "NA", "a,b", 'say "hi"', "two\r\nlines", "cr\rlf\n", "back\\slash", "#1", " Ä😀 ", "Ａ"]
+TEXTS.append("x" * 300)
 MANAGERS = [
     None,
     "",
@@ -46,7 +47,8 @@ BUILD_DATES = [None, 0, -200101, 99, 199912, 200000, 200001, 200001, 200113, 200
 FEE_TEXTS = [None, "", "TBC", " 100\t", "0", "+5.", ".005", "-0.015", "6.4e3", "1,000", "12d", "NaN", "１２", "0x1p3"]
 RARE_FEE_TEXTS = ["1e999", "1e25", "1e-999999999", "99999999.995"]
 NUMBER_TEXTS = [None, "", "1", "1.0", "01", " 2", "3\n", "4", "5.0", "6", "7.00", "-8", "x", "9" * 19, "77"]
-LABELS = [None, "", " ", "Gas", "gas", "\N{NO-BREAK SPACE}Gas", "0", "Other", "LR", "a.b`c", "fleet_total", "Other_ship"]
+LABELS = [None, "", " ", "Gas", "gas", "\N{NO-BREAK SPACE}Gas", "0", "Other", "LR"]
+CLASHING_LABELS = ["a.b`c", "fleet_total", "Other_ship"]
 MOMENTS = [
     datetime(2024, 1, 31, 23, 59, 59, 999999),
     datetime(2024, 2, 1),
@@ -106,8 +108,8 @@ def awkward_tables(seed):
         technical_manager=[None, "", "0", "Ab", " Ab\x1c", "A\N{IDEOGRAPHIC SPACE} b", "ab", "y" * 256, MANAGERS[7]],
         tech_manager_domicile=[None, "Japan", "Japan", "Japan "],
         lr_region=[None, "East", "East", "East", ""],
-        ship_type_profile_main=LABELS,
-        classgroup=LABELS[:9],
+        ship_type_profile_main=LABELS + CLASHING_LABELS,
+        classgroup=LABELS,
         approx_enrol_fee=FEE_TEXTS * 4 + RARE_FEE_TEXTS,
         imo_no=NUMBER_TEXTS + [str(number) for number in vessels[8:40]],
         gt=[None, " +12", "-2147483648", "2147483647"],
@@ -193,7 +195,8 @@ def _list_pages(dice):
             link = address(step + 1) if step + 1 < length else dice.choice([None, "", address(1), address(99)])
             items = ", ".join(item() for _ in range(dice.randrange(5)))
             body = f'{{"value": [{items}], "@odata.nextLink": {json.dumps(link)}}}'
-            damaged = [None, "", "<html>", body[:-1], f"{body} x", f"[{body}]", f"{body},{body}", "null", "{'value': []}"]
+            damaged = [None, "", "<html>", body[:-1], f"{body} x", f"[{body}]", f"{body},{body}"]
+            damaged += ["null", "{'value': []}"]
             errors = ['{"error": {"code": "busy"}}', '{"value": {"id": 1}}', '{"value": null}', "{}"]
             page = {
                 "site_id": export_id % 2,
@@ -225,7 +228,12 @@ def _landed_files(dice):
         csv.writer(text, quoting=quoting, lineterminator=dice.choice(["\n", "\r\n"])).writerows(rows)
         return text.getvalue().encode(encoding, errors="replace")
 
-    files = [("unknown", b"a,b\n1,2\n"), ("fleet", b"LR No\n\xff\n"), ("fleet", b"\n\nLR No\r\n \n\n5"), ("areas", b"Area")]
+    files = [
+        ("unknown", b"a,b\n1,2\n"),
+        ("fleet", b"LR No\n\xff\n"),
+        ("fleet", b"\n\nLR No\r\n \n\n5"),
+        ("areas", b"Area"),
+    ]
     cells = [*TEXTS, *NUMBER_TEXTS, 3, 12, 950, 2.5, "1e3", ERROR_CELL]
     for _ in range(8):
         tab = dice.choice([MARKET_SHEET.tab] * 5 + ["fleet detail"])
@@ -236,6 +244,6 @@ def _landed_files(dice):
     files += files[4:8] + [(feed, content[:150]) for feed, content in files[4:6]]
     files += [(feed, b"") for feed in ("sheet", "register", "fleet", "areas")]
     return [
-        {"file_id": file_id, "feed": feed, "file_name": "x", "landed_at": dice.choice(MOMENTS[:3]), "file_bytes": content}
+        dict(file_id=file_id, feed=feed, file_name="x", landed_at=dice.choice(MOMENTS[:3]), file_bytes=content)
         for file_id, (feed, content) in enumerate(files)
     ]

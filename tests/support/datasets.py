@@ -1,5 +1,6 @@
 """Data folders, seen through Spark, DuckDB and plain Python."""
 
+from concurrent.futures import Executor
 from pathlib import Path
 
 import duckdb
@@ -26,7 +27,9 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(rows, pa.schema((f.name, _ARROW_TYPES[f.type]) for f in TABLES[name].fields))
 
 
-def frame(spark, name, rows):
+def frame(spark, name, rows, columns=None):
+    """A standard table from dictionaries, or from tuples of the given columns."""
+    rows = [dict(zip(columns, row)) for row in rows] if columns else rows
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name].ddl)
 
 
@@ -43,6 +46,7 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder)
         self.paths = table_paths(self.folder)
+        self._started = {}
 
     def rows(self, table):
         return pq.read_table(self.paths[table]).to_pylist()
@@ -50,8 +54,12 @@ class Dataset:
     def frame(self, table):
         return read_table(self.spark, self.folder, table)
 
+    def start(self, name, workers: Executor) -> None:
+        """Begin a query in the background, for :meth:`query` to pick up."""
+        self._started[name] = workers.submit(self._run, name)
+
     def query(self, name) -> pa.Table:
-        return all_queries()[name](self.spark, self.folder).toArrow()
+        return self._started.pop(name).result() if name in self._started else self._run(name)
 
     def sql(self, statement, **replaced_tables) -> pa.Table:
         with duckdb.connect() as database:
@@ -59,3 +67,6 @@ class Dataset:
                 given = name in replaced_tables
                 database.register(name, arrow_table(name, replaced_tables[name]) if given else pq.read_table(path))
             return database.sql(statement).to_arrow_table()
+
+    def _run(self, name) -> pa.Table:
+        return all_queries()[name](self.spark.newSession(), self.folder).toArrow()

@@ -36,9 +36,10 @@ def test_from_a_workbook_and_csv_files_to_the_summary(fleetroll, small, tmp_path
             csv.writer(file).writerows(grid(table))
 
     named_paths = [f"{table}={path}" for table, path in sources.items()]
-    fleetroll("vessel-detail", "--sources", *named_paths, "--target", tmp_path / "detail")
-    fleetroll("manager-summary", "--source", tmp_path / "detail", "--target", tmp_path / "summary", "--profile", "classic")
-    expected = [["" if cell is None else str(cell) for cell in row] for row in rows_of(small.sql(SQL["sources_to_summary"]))]
+    fleetroll("vessel-detail", "--sources", *named_paths, "--target", tmp_path / "detail", "--profile", "classic")
+    fleetroll("manager-summary", "--source", tmp_path / "detail", "--target", tmp_path / "summary")
+    lines = rows_of(small.sql(SQL["sources_to_summary"]))
+    expected = [["" if cell is None else str(cell) for cell in line] for line in lines]
     assert csv_folder(tmp_path / "summary")[1] == sorted(expected)
 
 
@@ -51,7 +52,8 @@ def test_a_query_by_name(fleetroll, spark, small, tmp_path):
 
 def test_a_stream_takes_up_files_that_land_between_runs(fleetroll, spark, small, tmp_path):
     for year in (2025, 2024):
-        small.frame("fleet_changes").where(f"year(changed_at) >= {year}").write.parquet(str(tmp_path / "inbox"), "append")
+        changes = small.frame("fleet_changes").where(f"year(changed_at) >= {year}")
+        changes.write.parquet(str(tmp_path / "inbox"), "append")
         fleetroll("stream-fleet-status", "--fleet-changes", tmp_path / "inbox", "--target", tmp_path / "live")
     status = KeyedTable(spark, str(tmp_path / "live/status"), ["lr_no"]).read()
     assert_same_rows(status, small.sql(SQL["stream_fleet_status"]))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetroll.operators.groups import lead_sister_role
 from fleetroll.plans.manager_summary import manager_summary
-from fleetroll.plans.vessel_detail import DetailSources, vessel_detail
+from fleetroll.plans.vessel_detail import FLEET_COLUMNS, DetailSources, vessel_detail
 from fleetroll.reports import sales
 from fleetroll.sources.deliveries import open_csv
 from fleetroll.sources.list_pages import page_items, parse_pages, usable_pages
@@ -36,7 +36,7 @@ def test_a_hot_sister_group_is_split_among_tasks(spark, settings):
 def test_a_hot_vessel_on_the_fleet_list_is_split_among_tasks(spark, small, settings):
     settings(AS_IF_LARGE)
     (vessel,) = small.sql("SELECT min(imo_no) FROM case_summary").to_pylist()[0].values()
-    texts = {name: F.md5(F.col("id").cast("string")) for name in ("ship_name", "client_name", "status", "contract_signed_date")}
+    texts = {name: F.md5(F.col("id").cast("string")) for name in FLEET_COLUMNS[1:]}
     fleet = spark.range(5_000, numPartitions=8).withColumns({"lr_no": F.lit(vessel).cast("bigint"), **texts})
     plan = final_plan(vessel_detail(DetailSources.read(spark, small.paths, fleet_list=materialize(fleet))))
     assert "skew=true" in plan

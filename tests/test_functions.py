@@ -59,7 +59,8 @@ def test_zero_int(check):
 
 
 def test_safe_ratio_rounds_like_numpy(check):
-    check(lambda value: numbers.safe_ratio(value, F.lit(1000)), {n: np.round(n / 1000, 2) for n in range(5, 2000, 10)}, "int")
+    halves = {thousandths: np.round(thousandths / 1000, 2) for thousandths in range(5, 2000, 10)}
+    check(lambda value: numbers.safe_ratio(value, F.lit(1000)), halves, "int")
     check(lambda value: numbers.safe_ratio(F.lit(7), value), {0: 0.0, None: 0.0}, "int")
 
 
@@ -81,8 +82,13 @@ def test_priority_label(spark):
 
 
 def test_typed_date_never_swaps_day_and_month(check):
-    valid = {"7/19/2020 12:00 AM": date(2020, 7, 19), " 2020-02-29 noon": date(2020, 2, 29), "1/2/1900": date(1900, 1, 2)}
-    check(dates.typed_date, valid | dict.fromkeys(["19/7/2020", "2021-02-29", "2020-2-9", "1/1/2100", "1/1/20201", "2020"]))
+    valid = {
+        "7/19/2020 12:00 AM": date(2020, 7, 19),
+        " 2020-02-29 noon": date(2020, 2, 29),
+        "1/2/1900": date(1900, 1, 2),
+    }
+    invalid = ["19/7/2020", "2021-02-29", "2020-2-9", "1/1/2100", "1/1/20201", "2020"]
+    check(dates.typed_date, valid | dict.fromkeys(invalid))
 
 
 def test_serial_to_timestamp(check):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetroll.operators.graphs import connected_components, nearest_origin, walk_chains
 from fleetroll.operators.neighbours import nearest_points
-from fleetroll.operators.similarity import one_edit_patterns
+from fleetroll.operators.similarity import one_edit_groups
 from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_same_rows
 
@@ -37,17 +37,18 @@ def test_chains_that_are_long_loop_or_are_joined_from_aside(spark):
     assert_same_rows(places, expected)
 
 
-def test_texts_share_a_pattern_exactly_when_one_edit_apart(spark):
-    texts = ["".join(letters) for size in range(5) for letters in itertools.product("aø𝐀", repeat=size)]
-    patterns = one_edit_patterns(spark.createDataFrame([(text, text) for text in texts], "text string, id string"), "text")
-    buckets = patterns.groupBy("pattern").agg(F.collect_set("id")).collect()
-    found = {pair for _, members in buckets for pair in itertools.permutations(members, 2)}
+def test_texts_share_a_group_exactly_when_one_edit_apart(spark):
+    alphabets = {size: "aø𝐀" if size < 5 else "ab" for size in range(9)}
+    texts = ["".join(letters) for size in alphabets for letters in itertools.product(alphabets[size], repeat=size)]
+    rows = spark.createDataFrame([(text, text) for text in texts], "text string, id string")
+    groups = one_edit_groups(rows, "text", "id").collect()
+    found = {pair for (members,) in groups for pair in itertools.permutations(members, 2)}
     assert found == {pair for pair in itertools.permutations(texts, 2) if edit_distance(*pair) == 1}
 
 
 def test_nearest_points_in_an_even_cloud_and_a_heap_of_equal_points(spark, many_partitions):
     dice = random.Random(1)
-    points = [(dice.uniform(0, 5), dice.uniform(0, 5), dice.uniform(0, 5)) for _ in range(2_000)] + [(2.0, 2.0, 2.0)] * 1_000
+    points = [tuple(dice.uniform(0, 5) for _ in "xyz") for _ in range(2_000)] + [(2.0, 2.0, 2.0)] * 1_000
     rows = [(number, *point, number % 4 > 0) for number, point in enumerate(points)]
     cloud = spark.createDataFrame(rows, "id int, x double, y double, z double, is_candidate boolean")
     found = nearest_points(cloud, [], count=3, resolution=0.0002).collect()
@@ -55,4 +56,4 @@ def test_nearest_points_in_an_even_cloud_and_a_heap_of_equal_points(spark, many_
     candidates = [point for number, point in enumerate(points) if number % 4]
     best = {number: sorted(math.dist(points[number], rival) for rival in candidates) for number in range(0, 3_000, 4)}
     assert len(found) == 3 * len(best)
-    assert sum(row.distance <= 1.1 * best[row.id][row.neighbour_rank - 1] for row in found) >= 0.97 * len(found)
+    assert all(row.distance <= best[row.id][row.neighbour_rank - 1] + 0.00035 for row in found)

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from fleetroll.config import CORRECTED
+from fleetroll.domain.sheet import LABEL_COLUMNS
 from fleetroll.operators.columns import MissingColumnsError
 from fleetroll.plans import list_export, manager_analytics, manager_summary, sheet_import, vessel_detail
 from fleetroll.quality.register import validate_register
@@ -121,7 +122,7 @@ def test_analytics_are_written_wide_to_both_targets(spark, tmp_path):
 
 
 def test_a_large_total_widens_the_table_and_keeps_its_line(spark):
-    row = dict.fromkeys(manager_analytics.LABEL_COLUMNS, "x") | {"approx_enrol_fee": "123456789.5"}
+    row = dict.fromkeys(LABEL_COLUMNS, "x") | {"approx_enrol_fee": "123456789.5"}
     table_rows = manager_analytics.manager_analytics(frame(spark, "sheet_rows", [row])).table_rows()
     assert table_rows.first().whole_fleet_total_enrol_fee == 123456789.5
 
@@ -148,7 +149,8 @@ def test_import_and_analytics_through_a_database(spark, inbox, tmp_path):
     url = session_database(spark)
     sheet_import.run(spark, inbox, "sheet", "Market", database_url=url)
     manager_analytics.run(spark, "sheet", str(tmp_path / "csv"), "analytics", url)
-    assert_same_rows(DatabaseTable(spark, url, "analytics").read(), [("A Line", "0", "East", 2, 1, 1, 2, 2, 2, 100, 50)])
+    analytics = DatabaseTable(spark, url, "analytics").read()
+    assert_same_rows(analytics, [("A Line", "0", "East", 2, 1, 1, 2, 2, 2, 100, 50)])
 
 
 def test_list_export_from_a_folder_of_pages(spark, tmp_path):

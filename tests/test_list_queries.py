@@ -22,12 +22,14 @@ def test_list_pages_scan(dataset, pages):
 
 
 def test_decode_field_names(dataset, pages):
-    expected = [(item["page_id"], item["place"], *field) for item in list_items(pages) for field in item["decoded"].items()]
+    items = list_items(pages)
+    expected = [(item["page_id"], item["place"], *field) for item in items for field in item["decoded"].items()]
     assert_same_rows(dataset.query("decode_field_names"), expected)
 
 
 def test_drop_fields(dataset, pages):
-    fields = [(item["page_id"], item["place"], *field) for item in list_items(pages) for field in dict(item["raw"]).items()]
+    items = list_items(pages)
+    fields = [(item["page_id"], item["place"], *field) for item in items for field in dict(item["raw"]).items()]
     assert_same_rows(dataset.query("drop_fields"), [field for field in fields if field[2] not in HOUSEKEEPING_FIELDS])
 
 
@@ -62,7 +64,8 @@ def test_lists_to_detail(dataset, pages):
     lists = {"fleet": [], "models": []}
     for item in list_items(page for page in newest if page["list_name"] in lists):
         fields = item["decoded"]
-        row = {name.lower(): fields.get(name) or None for name in ("Ship_Name", "Client_Name", "Status", "Contract_Signed_Date")}
+        names = "Ship_Name", "Client_Name", "Status", "Contract_Signed_Date"
+        row = {name.lower(): fields.get(name) or None for name in names}
         row["lr_no"] = vessel_number(fields.get("LR_No" if item["list_name"] == "fleet" else "LRNo"))
         lists[item["list_name"]].append(row)
     expected = dataset.sql(sql_definitions()["vessel_detail"], fleet_list=lists["fleet"], model_list=lists["models"])

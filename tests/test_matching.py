@@ -62,8 +62,8 @@ def test_manager_name_clusters(dataset, fleets):
 
 def test_client_manager_match(dataset, fleets):
     def trigram_sets(names):
-        folded = {name: fold(name) for name in names if name is not None}
-        return {name: {text[at : at + 3] for at in range(len(text) - 2)} for name, text in folded.items() if len(text) > 2}
+        folded = {name: fold(name) for name in names if len(fold(name or "")) > 2}
+        return {name: {text[at : at + 3] for at in range(len(text) - 2)} for name, text in folded.items()}
 
     clients, managers = trigram_sets(row["client_name"] for row in dataset.rows("fleet_list")), trigram_sets(fleets)
     qualifying = {
@@ -88,10 +88,10 @@ def test_comparable_vessels(dataset):
         if None not in ship and all(0 < size < math.inf for size in ship[1:]):
             vessels[row["imo_no"]] = min(ship, vessels.get(row["imo_no"], ship))
     points = {number: list(map(math.log, ship[1:])) for number, ship in vessels.items()}
-    candidates = grouped(({"type": vessels[number][0], "number": number} for number in modelled & vessels.keys()), "type")
+    models = [{"type": vessels[number][0], "number": number} for number in modelled & vessels.keys()]
+    candidates = grouped(models, "type")
 
     found = grouped(dataset.query("comparable_vessels").to_pylist(), "imo_no")
-    verdicts = []
     for number in vessels.keys() - modelled:
         rivals = [rival["number"] for rival in candidates.get(vessels[number][:1], [])]
         distances = {rival: math.dist(points[number], points[rival]) for rival in rivals}
@@ -100,9 +100,8 @@ def test_comparable_vessels(dataset):
         assert len({row["comparable_imo_no"] for row in rows}) == len(rows)
         for row, best in zip(rows, sorted(distances.values())):
             assert row["distance"] == pytest.approx(distances[row["comparable_imo_no"]])
-            verdicts.append(row["distance"] <= 1.1 * best + 0.001)
+            assert row["distance"] <= best + 0.00035
     assert not found
-    assert sum(verdicts) >= 0.98 * len(verdicts)
 
 
 def test_ship_name_mismatches(dataset):
@@ -119,7 +118,7 @@ def test_ship_name_mismatches(dataset):
     assert_same_rows(dataset.query("ship_name_mismatches"), expected)
 
 
-def test_every_name_gets_one_company(dataset, fleets):
+def test_company_identity_resolution(dataset, fleets):
     rows = dataset.query("company_identity_resolution").to_pylist()
     assert max(Counter((row["source"], row["name"]) for row in rows).values(), default=1) == 1
     managers = {row["name"]: row["mentions"] for row in rows if row["source"] == "register_manager"}
@@ -140,8 +139,8 @@ def test_companies_merge_on_spelling_country_and_ships(spark):
     ]
     clients = [("Harbour Light Shipping", None, 9), ("Harbour Lighd Shipping", "Southia", 1)]
     resolved = resolve_companies(
-        frame(spark, "ship_register", [dict(zip(["manager_name", "manager_country", "imo_no"], row)) for row in managers]),
-        frame(spark, "fleet_list", [dict(zip(["client_name", "country", "lr_no"], row)) for row in clients]),
+        frame(spark, "ship_register", managers, ["manager_name", "manager_country", "imo_no"]),
+        frame(spark, "fleet_list", clients, ["client_name", "country", "lr_no"]),
         frame(spark, "sheet_rows", []),
         frame(spark, "office_detail", []),
     )

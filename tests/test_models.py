@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from fleetroll.models import imputation, leads, sister_groups
+from fleetroll.models import imputation, propensity, segments, ship_types, sister_groups
 from fleetroll.models.anomalies import anomaly_scores
 from fleetroll.models.training import with_holdout
 from fleetroll.sources.tables import ParquetTable
@@ -68,7 +68,8 @@ def test_sheet_fee_estimate(dataset):
     sheet = {row["row_id"]: row for row in dataset.rows("sheet_rows")}
     fees = {row_id: number((row["approx_enrol_fee"] or "").strip()) for row_id, row in sheet.items()}
     result = dataset.query("sheet_fee_estimate")
-    assert_same_rows(result.select(["row_id", "known_fee"]), [(n, fee if positive(fee) else None) for n, fee in fees.items()])
+    expected = [(row_id, fee if positive(fee) else None) for row_id, fee in fees.items()]
+    assert_same_rows(result.select(["row_id", "known_fee"]), expected)
     check_amounts(result.to_pylist(), "fee", lambda row: sheet[row["row_id"]]["imo_no"], worst_ratio=0.6)
 
 
@@ -140,15 +141,16 @@ def test_manager_segments(dataset):
 
 
 def test_models_cope_with_a_single_example(spark, tmp_path):
-    ships = [{"imo_no": 1, "type_detail": "Tug", "lbp": 30.0, "gt": 400, "dwt": 100, "glimo": 1}, {"imo_no": 2, "gt": 9}]
+    ships = [dict(imo_no=1, type_detail="Tug", lbp=30.0, gt=400, dwt=100, glimo=1), dict(imo_no=2, gt=9)]
     register, target = frame(spark, "ship_register", ships), str(tmp_path)
     types = frame(spark, "ship_types", [{"type_detail": "Tug", "ship_type": "Other"}])
     assert_same_rows(imputation.impute_lengths(register, target).select("filled_lbp"), [(30.0,), (30.0,)])
     assert ParquetTable(spark, f"{target}/quality").read().first().held_out_rows == 0
-    assert_same_rows(imputation.classify_ship_types(register, types, target), [(1, "Other", False, "Other", 1.0)])
-    assert_same_rows(leads.score_propensity(register, frame(spark, "fleet_list", []), target).select("score"), [(0.0,)] * 2)
+    assert_same_rows(ship_types.classify_ship_types(register, types, target), [(1, "Other", False, "Other", 1.0)])
+    scored = propensity.score_propensity(register, frame(spark, "fleet_list", []), target)
+    assert_same_rows(scored.select("score"), [(0.0,), (0.0,)])
     assert sister_groups.infer_sister_groups(register, target).where("suggested_glimo IS NULL").count() == 2
-    manager = leads.segment_managers(frame(spark, "office_detail", [{"manager_name": "A"}]), target)
+    manager = segments.segment_managers(frame(spark, "office_detail", [{"manager_name": "A"}]), target)
     assert_same_rows(manager.select("segment", "centre_distance"), [(0, 0.0)])
 
 
@@ -159,7 +161,7 @@ def test_large_groups_do_not_swing_the_split(spark):
     assert_same_rows(*held_out)
 
 
-def test_every_register_row_is_ranked(dataset):
+def test_register_anomaly_scores(dataset):
     rows = sorted(dataset.query("register_anomaly_scores").to_pylist(), key=lambda row: row["review_rank"])
     assert sum(row["register_rows"] for row in rows) == len(dataset.rows("ship_register"))
     assert [row["review_rank"] for row in rows] == list(range(1, len(rows) + 1))
@@ -177,7 +179,8 @@ def test_planted_errors_rank_near_the_top(spark, sample):
         "build_date": {**sound[2], "imo_no": -3, "dob": sound[2]["dob"] - 10_000},
     }
     ranked = anomaly_scores(frame(spark, "ship_register", [*register, *errors.values()]))
-    for measure, row in zip(errors, ranked.where("imo_no < 0").orderBy("imo_no", ascending=False).collect(), strict=True):
+    planted = ranked.where("imo_no < 0").orderBy("imo_no", ascending=False).collect()
+    for measure, row in zip(errors, planted, strict=True):
         assert row.main_reason.startswith(measure) and row.review_rank < 0.02 * len(register)
 
 
@@ -200,5 +203,6 @@ def test_approx_tonnage_quantiles(dataset):
         assert (line["ship_rows"], line["min_gt"], line["max_gt"]) == (len(sizes), sizes[0], sizes[-1])
         for percent in (10, 50, 90, 99):
             first, last = bisect_left(sizes, line[f"gt_p{percent}"]) + 1, bisect_right(sizes, line[f"gt_p{percent}"])
-            assert first <= last and first - 1 - len(sizes) / 500 <= len(sizes) * percent / 100 <= last + 1 + len(sizes) / 500
+            slack = 1 + len(sizes) / 500
+            assert first <= last and first - slack <= len(sizes) * percent / 100 <= last + slack
     assert not types

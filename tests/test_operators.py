@@ -35,7 +35,8 @@ def test_strip_skips_absent_and_numeric_columns(spark):
 
 
 def test_types_come_from_every_value(spark):
-    rows = spark.createDataFrame([("0", "0", "0", "1"), ("7", "2147483648", "TBC", "01")], "a string, b string, c string, d string")
+    cells = [("0", "0", "0", "1"), ("7", "2147483648", "TBC", "01")]
+    rows = spark.createDataFrame(cells, "a string, b string, c string, d string")
     assert [kind for _, kind in narrow_types(rows, keep_text=["d"]).dtypes] == ["int", "double", "string", "string"]
 
 
@@ -90,7 +91,7 @@ def test_sister_roles(spark):
 
 
 def test_crosstab_dynamic(dataset):
-    rows = [row for row in dataset.rows("office_detail") if all(row[name] is not None for name in (*MANAGER_KEY, "class1"))]
+    rows = [row for row in dataset.rows("office_detail") if None not in map(row.get, (*MANAGER_KEY, "class1"))]
     classes = sorted({row["class1"] for row in rows})
     counts = {key: Counter(row["class1"] for row in line) for key, line in grouped(rows, *MANAGER_KEY).items()}
     expected = [(*key, *(line[label] for label in classes)) for key, line in counts.items()]
@@ -99,7 +100,8 @@ def test_crosstab_dynamic(dataset):
 
 def test_crosstab_keeps_labels_that_differ_in_case_apart(spark):
     rows = spark.createDataFrame([("k", "gas"), ("k", "Gas"), ("k", "Gas"), ("k", "key")], "key string, label string")
-    assert crosstab.crosstab_dynamic(rows, ["key"], "label").first().asDict() == {"key": "k", "Gas": 2, "gas_2": 1, "key_2": 1}
+    (line,) = crosstab.crosstab_dynamic(rows, ["key"], "label").collect()
+    assert line.asDict() == {"key": "k", "Gas": 2, "gas_2": 1, "key_2": 1}
 
 
 def test_crosstab_refuses_an_unreasonable_width(spark, settings):

@@ -88,7 +88,7 @@ def test_a_late_sheet_row_moves_its_vessel_without_a_residue(spark, tmp_path):
 def test_late_edits_split_join_and_remove_periods(spark, tmp_path):
     def load(*changes):
         rows = [
-            {"lr_no": 1, "change_id": number, "changed_at": datetime(2024, 1, day), "change_kind": kind, "status": status}
+            dict(lr_no=1, change_id=number, changed_at=datetime(2024, 1, day), change_kind=kind, status=status)
             for number, day, kind, status in changes
         ]
         history = status_history.load_changes(frame(spark, "fleet_changes", rows), str(tmp_path))
@@ -100,6 +100,13 @@ def test_late_edits_split_join_and_remove_periods(spark, tmp_path):
     assert load(*((10 + day, day, "delete", None) for day in (1, 5, 9))) == []
 
 
+def test_a_stale_edit_in_a_later_run_does_not_undo_a_deletion(spark, tmp_path):
+    listed = frame(spark, "fleet_list", [{"lr_no": 1}, {"lr_no": 2}])
+    for change in [(2, 1, "delete", datetime(2024, 2, 1)), (1, 1, "upsert", datetime(2024, 1, 1))]:
+        changes = frame(spark, "fleet_changes", [change], ["change_id", "lr_no", "change_kind", "changed_at"])
+        assert_same_rows(fleet.merge_fleet_list(listed, changes, str(tmp_path)).select("lr_no"), [(2,)])
+
+
 def test_a_stopped_detail_refresh_keeps_the_old_detail(spark, small, tmp_path):
     with stopped_before_finishing("detail/00000002"):
         fleet.refresh_detail(spark, small.paths, str(tmp_path))
@@ -111,7 +118,8 @@ def test_a_stopped_detail_refresh_keeps_the_old_detail(spark, small, tmp_path):
 
 def test_a_register_can_be_refreshed_from_its_own_output(small, tmp_path):
     files = small.frame("landed_files")
-    once = register.refresh_register(small.frame("ship_register"), files, str(tmp_path)).drop("outcome", "source_file_id")
+    stored = small.frame("ship_register")
+    once = register.refresh_register(stored, files, str(tmp_path)).select(*stored.columns)
     assert_same_rows(register.refresh_register(once, files, str(tmp_path)).select(*once.columns), once)
 
 

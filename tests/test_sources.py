@@ -36,6 +36,13 @@ def test_an_empty_table_can_be_left_unwritten(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_only_an_earlier_csv_output_is_overwritten(spark, tmp_path):
+    (tmp_path / "budget.csv").write_text("keep me")
+    with pytest.raises(FileExistsError, match="budget.csv"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "budget.csv").read_text() == "keep me"
+
+
 def test_a_source_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "types.csv").write_text("Type detail\nTug\n")
     with pytest.raises(MissingColumnsError, match="ship_types lacks the required columns: ship_type"):
@@ -69,7 +76,8 @@ def test_long_files_and_long_fields_are_read_whole(spark, tmp_path):
     fleet = load_fleet_files(files, str(tmp_path / "fleet"))
     assert_same_rows(fleet.select("imo_no", "remarks"), [*((n, None) for n in numbers), (7, remark)])
     quarantine = ParquetTable(spark, str(tmp_path / "fleet/quarantine")).read()
-    assert_same_rows(quarantine.select("reason", "row_no", "cells"), [("record_too_long", len(numbers) + 3, ["1", "2", "3"])])
+    rejected = ("record_too_long", len(numbers) + 3, ["1", "2", "3"])
+    assert_same_rows(quarantine.select("reason", "row_no", "cells"), [rejected])
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetroll.sources.database import DatabaseTable, session_database
 from fleetroll.sources.loading import insert_if_absent, split_by_fit
 from fleetroll.sources.quarantine import set_aside
-from fleetroll.sources.tables import KeyedTable, ParquetTable
+from fleetroll.sources.tables import KeyedTable, ParquetTable, read_stored
 from tests.support.compare import assert_same_rows
 
 
@@ -67,7 +67,7 @@ def test_keyed_loads_replace_whole_keys(spark, tmp_path, pairs, compact_after):
     keyed.upsert(pairs((1, "f"), (None, "g")), cleared=pairs((1, ""), (2, "")))
     keyed.upsert(pairs((4, "h"), (4, "h")))
     keyed.upsert(pairs((2, "stale")), "first")
-    assert_same_rows(keyed.read(), [(1, "f"), (3, "d"), (4, "h"), (4, "h"), (None, "g")])
+    assert_same_rows(read_stored(spark, str(tmp_path)), [(1, "f"), (3, "d"), (4, "h"), (4, "h"), (None, "g")])
 
 
 def test_stored_rows_win_and_then_the_earliest(any_table, pairs):

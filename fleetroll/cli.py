@@ -19,7 +19,7 @@ from fleetroll.reports import handouts, market
 from fleetroll.session import build_session
 from fleetroll.sources.catalog import read_deliveries, read_pages, read_source
 from fleetroll.sources.csv_files import write_csv
-from fleetroll.sources.tables import store
+from fleetroll.sources.tables import compact, store
 from fleetroll.streaming import edits, imports, opportunity
 from fleetroll.streaming.runtime import read_inbox
 
@@ -76,6 +76,7 @@ BATCH_JOBS = {
     "score-propensity": propensity.score_propensity,
     "segment-managers": segments.segment_managers,
     "infer-sister-groups": sister_groups.infer_sister_groups,
+    "compact": compact,
     "query": run_query,
     "list-queries": list_queries,
 }
@@ -93,9 +94,17 @@ STREAMING_JOBS = {
 
 JOBS = BATCH_JOBS | STREAMING_JOBS
 
+
+def _named_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in TABLES or not path:
+        raise argparse.ArgumentTypeError(f"{text} is not NAME=PATH with one of the names {', '.join(TABLES)}")
+    return name, path
+
+
 _OPTION_STYLES = {
     DataFrame: {"metavar": "PATH"},
-    Mapping[str, str]: {"nargs": "+", "metavar": "NAME=PATH"},
+    Mapping[str, str]: {"nargs": "+", "metavar": "NAME=PATH", "type": _named_path},
     Sequence[str]: {"nargs": "+", "metavar": "COLUMN"},
     Profile: {"choices": list(PROFILES)},
     int: {"type": int},
@@ -125,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetroll", description="Ship-fleet enrolment analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job).replace("``", ""))
         for parameter in _parameters(job):
             if parameter.annotation is not SparkSession:
                 command.add_argument(
@@ -143,7 +152,7 @@ def _argument(parameter: inspect.Parameter, given: str | list[str]) -> object:
     if parameter.annotation is Profile:
         return PROFILES[given]
     if parameter.annotation == Mapping[str, str]:
-        return dict(pair.split("=", 1) for pair in given)
+        return dict(given)
     return given
 
 

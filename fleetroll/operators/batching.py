@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of few files out to all cores ahead of costly per-row work. Larger scans stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    # Counted in the JVM, as a large table has too many file names to fetch.
+    return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def split_in_order(rows: DataFrame, order: Column, parts: int) -> list[DataFrame]:

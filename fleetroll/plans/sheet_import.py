@@ -9,6 +9,7 @@ from fleetroll.domain.sheet import LABEL_COLUMNS
 from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.aggregates import distinct_rows, first_per_key
 from fleetroll.operators.cleaning import clean_cells
+from fleetroll.operators.columns import MissingColumnsError
 from fleetroll.operators.profiling import narrow_types
 from fleetroll.sources.catalog import read_deliveries
 from fleetroll.sources.deliveries import delivered_records, open_workbooks, rejected_files
@@ -44,6 +45,8 @@ def clean_workbooks(
     files: DataFrame, quarantine: str, tab: str = MARKET_SHEET.tab, keys: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct cleaned rows of all files; with ``keys``, only the first row to arrive for each key."""
+    if unknown_keys := [key for key in keys if key not in MARKET_SHEET.columns]:
+        raise MissingColumnsError(MARKET_SHEET.name, unknown_keys)
     opened = materialize(open_workbooks(files, tab))
     set_aside(rejected_files(opened), quarantine)
     records = delivered_records(opened, MARKET_SHEET, loose_headers=True)

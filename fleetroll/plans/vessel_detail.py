@@ -101,8 +101,9 @@ def run(
 ) -> DataFrame:
     """Join the fleet sources into the vessel detail and overwrite the CSV folder at the target.
 
-    ``sources`` gives a path for each field of :class:`DetailSources`. ``sister_keys`` is the path of a
-    list of vessel numbers to treat as sisters of enrolled ships.
+    ``sources`` gives the paths of ship_register, fleet_list, case_summary, country_areas, model_list,
+    ship_types and, optionally, fee_tariff. ``sister_keys`` is the path of a list of vessel numbers that
+    the corrected profile is to treat as sisters of enrolled ships.
     """
     keys = read_source(spark, sister_keys, layouts.SISTER_KEYS) if sister_keys else None
     detail = materialize(vessel_detail(DetailSources.read(spark, sources), profile, keys))

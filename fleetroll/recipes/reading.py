@@ -11,7 +11,6 @@ from fleetroll.sources.catalog import read_deliveries, read_pages, read_table, r
 from fleetroll.sources.csv_files import read_written_csv, write_csv
 from fleetroll.sources.deliveries import delivered_records, open_workbooks
 from fleetroll.sources.list_pages import page_items, parse_pages
-from fleetroll.sources.quarantine import set_aside
 from fleetroll.sources.tables import ParquetTable
 from fleetroll.workspace import new_folder
 
@@ -64,10 +63,8 @@ def typed_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ships' names and sizes appended to a table of INT, DECIMAL(10,2) and VARCHAR(255) columns."""
     sizes = read_table(spark, data_dir, "ship_register").select("imo_no", "ship_name", "lbp", "gt", "dwt")
     folder = new_folder(spark, "ship-sizes")
-    fitting, misfits = loading.split_by_fit(sizes)
-    set_aside(misfits, f"{folder}/quarantine")
     table = ParquetTable(spark, f"{folder}/sizes")
-    table.append(fitting)
+    loading.append_typed(sizes, table, f"{folder}/quarantine")
     return table.read()
 
 

@@ -25,14 +25,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the enclosed block, and then leave the session as it was."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the enclosed block, and then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -15,7 +15,7 @@ from fleetroll.sources import deliveries
 from fleetroll.sources.csv_files import scan_csv
 from fleetroll.sources.files import Location
 from fleetroll.sources.list_pages import scan_page_files
-from fleetroll.sources.tables import ParquetTable, read_stored
+from fleetroll.sources.tables import open_stored
 from fleetroll.workspace import materialize
 
 _FORMATS = (".parquet", ".csv", ".xlsx", ".json")
@@ -97,7 +97,8 @@ def _format_of(spark: SparkSession, path: str) -> str | None:
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path) if ParquetTable(spark, path).exists() else spark.read.parquet(path)
+    table = open_stored(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
 
 
 def _column_for(field: Field, columns: list[str]) -> str | None:

@@ -1,7 +1,6 @@
 """CSV in the dialect that spreadsheets use: a header, doubled quotes, blank fields for nulls."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 from fleetroll.functions.names import named
 from fleetroll.functions.text import token_to_null
 from fleetroll.operators.profiling import narrow_types
-from fleetroll.session import session_setting
+from fleetroll.session import session_settings
 from fleetroll.sources.files import Location
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -53,7 +52,7 @@ def write_csv(
             raise FileExistsError(f"{path} holds {name}, which is not from an earlier CSV output.")
     header = list(header or rows.columns)
     case_matters = len({name.lower() for name in header}) < len(header)
-    with session_setting(rows.sparkSession, "spark.sql.caseSensitive", "true") if case_matters else nullcontext():
+    with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"} if case_matters else {}):
         rows.toDF(*header).write.save(path, "csv", "overwrite", partition_by, **_WRITE_OPTIONS)
 
 

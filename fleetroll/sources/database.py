@@ -1,14 +1,15 @@
 """Tables in a SQL database, written and read by the executors over JDBC."""
 
 import os
-import uuid
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.functions.names import named, quoted
 from fleetroll.operators.profiling import VARCHAR, VARCHAR_LENGTH
+from fleetroll.workspace import new_folder
 
 URL_SETTING = "spark.fleetroll.database.url"
 
@@ -78,7 +79,8 @@ def session_database(spark: SparkSession) -> str:
     """
     if url := spark.conf.get(URL_SETTING, None):
         return url
-    if spark.sparkContext.master.split("[")[0] != "local":
+    folder = urlsplit(new_folder(spark, "database"), scheme="file")
+    if spark.sparkContext.master.split("[")[0] != "local" or folder.scheme != "file":
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:memory:fleetroll_{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:{folder.path};create=true"

@@ -1,6 +1,6 @@
 """Landed responses of the paged list service, parsed into items."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.functions.labels import first_label
@@ -13,8 +13,12 @@ MALFORMED = "malformed"
 
 PAGE_COLUMNS = ("page_id", "site_id", "list_name", "export_id", "url", "fetched_at", "http_status")
 
+# The JSON reader stops after the first value, so a body is parsed inside a wrapper that ends in a marker.
+# Reaching the marker proves that the body was exactly one value.
+_WRAPPER = '{"values": [%s, {"_end_of_body": true}]}'
+_WRAPPER_SCHEMA = "`values` array<struct<%s _end_of_body: boolean>>, _corrupt_record string"
 # Items stay JSON text at first, so that one odd item cannot spoil its page.
-_PAGE_SCHEMA = "array<struct<value: array<string>, `@odata.nextLink`: string, _end_of_body: boolean>>"
+_PAGE_FIELDS = "value: array<string>, `@odata.nextLink`: string,"
 _ITEM_SCHEMA = "id string, fields map<string, string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -40,26 +44,21 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A JSON object with a ``value`` array is usable, any other JSON object is an error, and everything
     else is malformed. Only unusable pages keep their ``body``.
     """
-    # The JSON reader stops after the first value. Reaching a marker behind the body proves that the
-    # body was exactly one value.
-    marked = F.concat(F.lit("["), "body", F.lit(', {"_end_of_body": true}]'))
-    parsed = with_column_once(pages, "_parsed", F.from_json(marked, _PAGE_SCHEMA, _STRICT_JSON))
-    page, marker = F.get("_parsed", 0), F.get("_parsed", 1)
-    is_object = page.isNotNull() & (F.size("_parsed") == 2) & marker["_end_of_body"]
-    is_usable = is_object & page["value"].isNotNull()
+    parsed = with_column_once(pages, "_page", _json_object("body", _PAGE_FIELDS))
+    is_usable = F.isnotnull("_page.value")
     return parsed.withColumns(
         {
-            "body": F.when(is_usable, None).otherwise(F.col("body")),
-            "page_state": first_label({USABLE: is_usable, ERROR: is_object}, MALFORMED),
-            "items": F.when(is_usable, page["value"]),
-            "next_link": F.when(is_usable, blank_to_null(page["@odata.nextLink"])),
+            "body": F.when(~is_usable, F.col("body")),
+            "page_state": first_label({USABLE: is_usable, ERROR: _json_object("body").isNotNull()}, MALFORMED),
+            "items": F.col("_page.value"),
+            "next_link": blank_to_null(F.col("_page")["@odata.nextLink"]),
         }
-    ).drop("_parsed")
+    ).drop("_page")
 
 
 def usable_pages(parsed: DataFrame) -> DataFrame:
     """The parsed pages that hold a list of items, even an empty one."""
-    return parsed.where(F.col("page_state") == USABLE)
+    return parsed.where(F.isnotnull("items")).drop("body", "page_state")
 
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:
@@ -78,3 +77,16 @@ def pages_with_items(parsed: DataFrame) -> DataFrame:
 def page_items(parsed: DataFrame) -> DataFrame:
     """One row per item that has an id, repeats included."""
     return pages_with_items(parsed).dropna(subset="item_id").select(*PAGE_COLUMNS, "place", "item_id", "fields")
+
+
+def _json_object(text: str, fields: str = "") -> Column:
+    """The given fields of a text that is exactly one valid JSON object whose values fit them; else null."""
+    wrapped = F.from_json(F.format_string(_WRAPPER, text), _WRAPPER_SCHEMA % fields, _STRICT_JSON)
+
+    def unwrapped(parsed: Column) -> Column:
+        values = parsed["values"]
+        is_whole = parsed["_corrupt_record"].isNull() & (F.size(values) == 2) & F.get(values, 1)["_end_of_body"]
+        return F.when(is_whole, values[0])
+
+    # Passing the result as a lambda argument has the text parsed once, not at every use.
+    return F.transform(F.array(wrapped), unwrapped)[0]

@@ -11,7 +11,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StructType
+from pyspark.sql.types import (
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from fleetroll.functions.names import named
 from fleetroll.operators.joins import left_enrich
@@ -60,12 +69,19 @@ class ParquetTable:
         last_full = max((place for place, load in enumerate(loads) if load.kind == "full"), default=0)
         return loads[last_full:]
 
+    def schema(self) -> StructType:
+        """The table's columns, which the newest marker records. There are none before the first load."""
+        markers = [f"{self.path}/{load.folder}/{_MARKER}" for load in self.loads()]
+        if not markers:
+            return StructType()
+        return StructType.fromJson(json.loads(Location(self.spark, markers[-1]).read_text()))
+
     def read(self) -> DataFrame:
+        """The rows as of now. Later loads do not change the returned DataFrame."""
         folders = [f"{self.path}/{load.folder}" for load in self.current_loads()]
         if not folders:
             raise FileNotFoundError(f"No finished load in {self.path}")
-        schema = json.loads(Location(self.spark, f"{folders[-1]}/{_MARKER}").read_text())
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
+        return self.spark.read.schema(self.schema()).parquet(*folders)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The stored rows, or no rows with the columns of ``like`` before the first load."""
@@ -84,20 +100,20 @@ class ParquetTable:
         """
         if name and self.has_load(name):
             return
-        stored = self.read_or_empty(rows)
-        stored_types = {field.name: field.dataType for field in stored.schema}
-        common_types = {
-            field.name: _common_type(stored_types[field.name], field.dataType)
-            for field in rows.schema
-            if field.dataType.simpleString() != stored_types.get(field.name, field.dataType).simpleString()
-        }
-        casts = {column: named(column).cast(kind) for column, kind in common_types.items()}
-        rows = rows.withColumns(casts)
-        combined = stored.withColumns(casts).unionByName(rows, allowMissingColumns=True)
-        if any(kind != stored_types[column].simpleString() for column, kind in common_types.items()):
-            self._write(combined, "full", name, combined.schema)
+        stored = self.schema()
+        columns = {field.name: field for field in stored}
+        for field in rows.schema:
+            columns[field.name] = _holding_both(columns.get(field.name, field), field)
+        schema = StructType(list(columns.values()))
+        if all(field == columns[field.name] for field in stored):
+            self._write(_cast(rows, schema), "added", name, schema)
         else:
-            self._write(rows, "added", name, combined.schema)
+            widened = _cast(self.read(), schema).unionByName(_cast(rows, schema), allowMissingColumns=True)
+            self._write(widened, "full", name, schema)
+
+    def compact(self) -> None:
+        """Fold the current loads into one."""
+        self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str, name: str, schema: StructType) -> None:
         attempts = _parse_loads(Location(self.spark, f"{self.path}/*").matches())
@@ -141,7 +157,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, name: str = "", cleared: DataFrame | None = None) -> None:
         """Replace all stored rows of every key in ``rows`` or in ``cleared`` by its rows in ``rows``."""
         if len(self._table.current_loads()) >= self._compact_after:
-            self._table.replace(self._stamped(self.read().withColumn(_REMOVED, F.lit(False)), 0))
+            self.compact()
         version = len(self._table.current_loads())
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if cleared is not None and version > 0:
@@ -149,16 +165,24 @@ class KeyedTable:
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._table.append(self._stamped(changes, version), name)
 
+    def compact(self) -> None:
+        """Fold the current loads into one that holds only the current rows."""
+        self._table.replace(self._stamped(self.read().withColumn(_REMOVED, F.lit(False)), 0))
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select("*", F.lit(version).alias(_VERSION, metadata={"keys": self._keys}))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the table at ``path``, whether it is keyed or not."""
-    rows = ParquetTable(spark, path).read()
-    if _VERSION not in rows.columns:
-        return rows
-    return KeyedTable(spark, path, rows.schema[_VERSION].metadata["keys"]).read()
+def open_stored(spark: SparkSession, path: str) -> ParquetTable | KeyedTable:
+    """The table at ``path``, with the keys that it was written with, if any."""
+    table = ParquetTable(spark, path)
+    schema = table.schema()
+    return KeyedTable(spark, path, schema[_VERSION].metadata["keys"]) if _VERSION in schema.names else table
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold a stored table's loads into one, so that reading it opens fewer files."""
+    open_stored(spark, table).compact()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -173,9 +197,19 @@ def _parse_loads(folders: Sequence[str]) -> list[Load]:
     return sorted(Load(int(match["number"]), match["kind"], match["name"]) for match in matches if match)
 
 
-def _common_type(*kinds: DataType) -> str:
+def _holding_both(stored: StructField, incoming: StructField) -> StructField:
+    kinds = stored.dataType, incoming.dataType
+    if stored.simpleString() == incoming.simpleString():
+        return stored
     if all(isinstance(kind, IntegralType) for kind in kinds):
-        return "bigint"
-    if all(isinstance(kind, DecimalType) for kind in kinds):
-        return f"decimal(38,{max(kind.scale for kind in kinds)})"
-    return "double" if all(isinstance(kind, NumericType) for kind in kinds) else "string"
+        common = LongType()
+    elif all(isinstance(kind, DecimalType) for kind in kinds):
+        common = DecimalType(38, max(kind.scale for kind in kinds))
+    else:
+        common = DoubleType() if all(isinstance(kind, NumericType) for kind in kinds) else StringType()
+    return stored if common == stored.dataType else StructField(stored.name, common)
+
+
+def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
+    differing = [field.name for field in rows.schema if field.simpleString() != schema[field.name].simpleString()]
+    return rows.withColumns({name: named(name).cast(schema[name].dataType) for name in differing})

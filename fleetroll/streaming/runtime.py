@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetroll.operators.batching import split_in_order
-from fleetroll.session import session_setting
+from fleetroll.session import session_settings
 from fleetroll.workspace import materialize, new_folder
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-# State grows with the number of keys, so it is kept on disk unless the session has chosen a store.
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -46,8 +44,7 @@ def consume(stream: DataFrame, target: str, handle: BatchHandler, every: str | N
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{target}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    spark = stream.sparkSession
-    with session_setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _DISK_STATE_STORE)):
+    with session_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.foreachBatch(handle_batch).start()
     query.awaitTermination()
 
@@ -61,3 +58,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg(F.min("_batch_time").alias("_first_seen"))
     return seen.where(F.col("_first_seen") == F.current_timestamp()).drop("_first_seen")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State grows with the number of keys. Unless the session says otherwise, it goes to one disk store per core."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    return {name: spark.conf.get(name, default) for name, default in defaults.items()}

@@ -11,10 +11,12 @@ from fleetroll.ingest.files import load_fleet_files, load_register_workbooks
 from fleetroll.operators.columns import MissingColumnsError
 from fleetroll.sources.catalog import read_deliveries, read_source
 from fleetroll.sources.csv_files import scan_csv, write_csv
+from fleetroll.sources.list_pages import parse_pages
 from fleetroll.sources.tables import ParquetTable
 from fleetroll.sources.xlsx import ROWS_PER_PART
 from fleetroll.workspace import materialize, shared_root
 from tests.support.compare import assert_same_rows
+from tests.support.datasets import frame
 from tests.support.workbooks import ERROR_CELL, workbook
 
 
@@ -80,6 +82,22 @@ def test_long_files_and_long_fields_are_read_whole(spark, tmp_path):
     assert_same_rows(quarantine.select("reason", "row_no", "cells"), [rejected])
 
 
+def test_a_page_is_judged_by_strict_json(spark):
+    # Made-up responses, most of them damaged on purpose.
+    states = {
+        "usable": ['{"value": []}', ' {"value": [1, null], "value": [{}], "error": 1}\n'],
+        "error": ["{}", '{"value": null}', '{"value": "[]"}', '{"value": {"value": []}}', '{"Value": []}'],
+        "malformed": [
+            *[None, "", "null", "7", "<html>", '[{"value": []}]', '{"value": [{"id": 1}', "{'value': []}"],
+            *['{"value": []} x', '{"value": []}]}', '{"value": []}, {}', '{"value": [NaN]}', '{"value": [1,]}'],
+            *['{"value": ["a\nb"]}', '{"value": [], "@odata.nextLink": NaN}', '{"value": [], "a": 01}'],
+        ],
+    }
+    bodies = [(body, state) for state in states for body in states[state]]
+    pages = frame(spark, "list_pages", [(body, repr(body)) for body, _ in bodies], ["body", "url"])
+    assert_same_rows(parse_pages(pages).select("url", "page_state"), [(repr(body), state) for body, state in bodies])
+
+
 def test_working_files_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())

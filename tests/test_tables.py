@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetroll.sources.database import DatabaseTable, session_database
 from fleetroll.sources.loading import insert_if_absent, split_by_fit
 from fleetroll.sources.quarantine import set_aside
-from fleetroll.sources.tables import KeyedTable, ParquetTable, read_stored
+from fleetroll.sources.tables import KeyedTable, ParquetTable, compact, open_stored
 from tests.support.compare import assert_same_rows
 
 
@@ -52,6 +52,14 @@ def test_a_named_load_is_applied_once(table, pairs):
         table.append(pairs(), "../elsewhere")
 
 
+def test_compacting_keeps_the_rows_and_the_load_names(spark, table, pairs):
+    for name in ("monday", "tuesday"):
+        table.append(pairs((1, name)), name)
+    compact(spark, table.path)
+    assert len(table.current_loads()) == 1 and table.has_load("monday")
+    assert_same_rows(table.read(), [(1, "monday"), (1, "tuesday")])
+
+
 def test_appends_add_columns_and_widen_types(spark, table):
     table.append(spark.createDataFrame([(1, 5)], "fee int, gt int"))
     table.append(spark.createDataFrame([(2, "x")], "fee int, note string"))
@@ -67,7 +75,8 @@ def test_keyed_loads_replace_whole_keys(spark, tmp_path, pairs, compact_after):
     keyed.upsert(pairs((1, "f"), (None, "g")), cleared=pairs((1, ""), (2, "")))
     keyed.upsert(pairs((4, "h"), (4, "h")))
     keyed.upsert(pairs((2, "stale")), "first")
-    assert_same_rows(read_stored(spark, str(tmp_path)), [(1, "f"), (3, "d"), (4, "h"), (4, "h"), (None, "g")])
+    expected = [(1, "f"), (3, "d"), (4, "h"), (4, "h"), (None, "g")]
+    assert_same_rows(open_stored(spark, str(tmp_path)).read(), expected)
 
 
 def test_stored_rows_win_and_then_the_earliest(any_table, pairs):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetroll.config import PROFILES, Profile
 from fleetroll.ingest import files
 from fleetroll.layouts import TABLES
-from fleetroll.maintenance import fleet, list_items, register, status_history, uploads
+from fleetroll.maintenance import fee_history, fleet, list_items, register, status_history, uploads, vessel_report
 from fleetroll.models import imputation, propensity, segments, ship_types, sister_groups
 from fleetroll.plans import list_export, manager_analytics, manager_summary, routes, sheet_import, vessel_detail
 from fleetroll.quality.register import validate_register
@@ -57,8 +57,8 @@ BATCH_JOBS = {
     "load-area-files": files.load_area_files,
     "load-register-workbooks": files.load_register_workbooks,
     "insert-new-managers": uploads.insert_new_managers,
-    "append-fee-history": uploads.append_fee_history,
-    "refresh-vessel-report": uploads.refresh_vessel_report,
+    "append-fee-history": fee_history.append_fee_history,
+    "refresh-vessel-report": vessel_report.refresh_vessel_report,
     "upsert-list-items": list_items.upsert_items,
     "merge-fleet-list": fleet.merge_fleet_list,
     "refresh-detail": fleet.refresh_detail,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetroll.functions.dates import epoch_seconds
-from fleetroll.maintenance import fleet, list_items, register, uploads
+from fleetroll.maintenance import fee_history, fleet, list_items, register, uploads, vessel_report
 from fleetroll.maintenance.status_history import load_changes
 from fleetroll.operators.batching import split_in_order, spread
 from fleetroll.sources.catalog import read_table, read_tables, table_paths
@@ -20,13 +20,14 @@ def sheet_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history of each upload's fee figures per manager."""
-    return uploads.append_fee_history(read_table(spark, data_dir, "sheet_rows"), new_folder(spark, "fee-history"))
+    sheet_rows = read_table(spark, data_dir, "sheet_rows")
+    return fee_history.append_fee_history(sheet_rows, new_folder(spark, "fee-history"))
 
 
 def analytics_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship counts and fees per manager after all uploads, each vessel counted by its newest row."""
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
-    return uploads.refresh_vessel_report(sheet_rows, new_folder(spark, "vessel-report"))
+    return vessel_report.refresh_vessel_report(sheet_rows, new_folder(spark, "vessel-report"))
 
 
 def list_item_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

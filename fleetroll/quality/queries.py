@@ -6,7 +6,7 @@ from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.batching import spread
 from fleetroll.operators.cleaning import collapse_whitespace
 from fleetroll.operators.profiling import profile_column_types
-from fleetroll.quality import fees, joins, lookups, reconciliation, register
+from fleetroll.quality import fees, joins, lookups, profiles, reconciliation, register
 from fleetroll.sources.catalog import read_table, read_tables
 from fleetroll.workspace import new_folder
 
@@ -34,6 +34,11 @@ def duplicate_fee_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.duplicate_fee_inflation(read_table(spark, data_dir, "office_detail"))
 
 
+def summary_profile_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the manager summary that the corrected profile would change, before and after."""
+    return profiles.profile_differences(read_table(spark, data_dir, "office_detail"))
+
+
 def fee_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted fees far outside the usual range for their ship type, such as a slipped digit."""
     return fees.fee_outliers(read_table(spark, data_dir, "office_detail"))

@@ -7,7 +7,10 @@ from fleetroll.domain.sheet import vessel_sightings
 from fleetroll.functions.labels import first_label
 from fleetroll.functions.text import squeeze
 from fleetroll.operators.aggregates import first_per_key, last_per_key
-from fleetroll.operators.joins import join_on, left_enrich
+from fleetroll.operators.joins import join_on, left_enrich, semi_join
+from fleetroll.workspace import materialize
+
+_PLAIN_KEY = ("lr_no", "plain")
 
 
 def ship_name_mismatches(fleet: DataFrame, register: DataFrame) -> DataFrame:
@@ -15,9 +18,17 @@ def ship_name_mismatches(fleet: DataFrame, register: DataFrame) -> DataFrame:
     listed = fleet.selectExpr("lr_no", "ship_name AS listed_name").dropna().distinct()
     registered = register.selectExpr("imo_no AS lr_no", "ship_name AS register_name").dropna().distinct()
     unmatched = join_on(listed, registered.toDF(*listed.columns), listed.columns, "left_anti")
-    distance = F.levenshtein(_plain_name("listed_name"), _plain_name("register_name"))
-    compared = join_on(unmatched, registered, ["lr_no"]).withColumn("edit_distance", distance)
-    return first_per_key(compared, listed.columns, ["edit_distance", "register_name"])
+    unmatched = materialize(unmatched.withColumn("plain", _plain_name("listed_name")))
+    rivals = semi_join(registered, unmatched, ["lr_no"]).withColumn("plain", _plain_name("register_name"))
+    known = first_per_key(rivals, _PLAIN_KEY, ["register_name"])
+
+    # A name that differs only in case or spacing is settled by a lookup. Only the others are measured.
+    reformatted = join_on(unmatched, known, _PLAIN_KEY).withColumn("edit_distance", F.lit(0))
+    changed = join_on(unmatched, known, _PLAIN_KEY, "left_anti")
+    compared = join_on(changed, known.withColumnRenamed("plain", "rival"), ["lr_no"])
+    measured = compared.withColumn("edit_distance", F.levenshtein("plain", "rival")).drop("rival")
+    closest = first_per_key(measured, listed.columns, ["edit_distance", "register_name"])
+    return reformatted.unionByName(closest).drop("plain")
 
 
 def reconcile_sheet(sheet_rows: DataFrame, register: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Tables in a SQL database, written and read by the executors over JDBC."""
 
 import os
+import uuid
 from collections.abc import Mapping
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.functions.names import named, quoted
@@ -13,9 +14,11 @@ from fleetroll.workspace import new_folder
 
 URL_SETTING = "spark.fleetroll.database.url"
 
+_STAGING_ATTEMPTS = 3
+
 
 class DatabaseTable:
-    """A database table. Each task commits on its own, so a failed append can leave part of its rows."""
+    """A database table that is appended to all at once or not at all, and read over several connections."""
 
     def __init__(
         self,
@@ -32,44 +35,79 @@ class DatabaseTable:
         self.connections = connections
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in batches, first creating the table, if it is absent, with types that fit them all."""
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-        if short_columns := self._short_text_columns(rows):
-            writer.option("createTableColumnTypes", ", ".join(f"{quoted(c)} {VARCHAR}" for c in short_columns))
-        writer.jdbc(self.url, self.name, mode="append", properties=self.properties)
+        """Add rows, first creating the table, if it is absent, with types that fit them all.
+
+        Each task commits on its own, and one whose executor is lost may commit twice. So the tasks fill
+        a staging table, and the database copies that over in one statement once its row count is right.
+        """
+        row_count, column_types = self._profile(rows)
+        self._write(rows.limit(0), self.name, column_types)
+        columns = ", ".join(map(self._identifier, rows.columns))
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
+            self._write(rows.limit(0), staging, column_types)
+            try:
+                self._write(rows, staging)
+                if self._first_row(f"SELECT COUNT(*) AS staged FROM {staging}")[0] == row_count:
+                    self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+                    return
+            finally:
+                self._execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"Could not stage exactly {row_count} rows for {self.name}, which is unchanged.")
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        """The whole table; over several connections if ``split_by`` names an integer column.
+        """The whole table, in parallel ranges of an integer column: ``split_by``, or else the first one.
 
         The first and last ranges are open-ended and the first takes the nulls, so every row comes once.
         """
-        lowest, highest = self._bounds(split_by) if split_by else (None, None)
-        if lowest is None:
-            return self.spark.read.jdbc(self.url, self.name, properties=self.properties)
+        whole = self.spark.read.jdbc(self.url, self.name, properties=self.properties)
+        split_by = split_by or next((name for name, kind in whole.dtypes if kind in ("int", "bigint")), None)
+        if split_by is None:
+            return whole
+        column = self._identifier(split_by)
+        bounds = self._first_row(f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}")
+        lowest, highest = (bound or 0 for bound in bounds)
         return self.spark.read.jdbc(
             self.url, self.name, split_by, lowest, highest, self.connections, properties=self.properties
         )
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The stored rows, after creating an empty table with the columns of ``like`` if there is none."""
-        self.append(like.limit(0))
+        """The stored rows, after creating an empty table that fits ``like`` if there is none."""
+        _, column_types = self._profile(like)
+        self._write(like.limit(0), self.name, column_types)
         return self.read()
 
-    def _bounds(self, column: str) -> tuple[int | None, int | None]:
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        name = mark + column.replace(mark, 2 * mark) + mark
-        query = f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {self.name}) bounds"
-        return tuple(self.spark.read.jdbc(self.url, query, properties=self.properties).first())
-
-    def _short_text_columns(self, rows: DataFrame) -> list[str]:
-        """Columns that can be VARCHAR. The others get the database's unbounded text type."""
+    def _profile(self, rows: DataFrame) -> tuple[int, str]:
+        """The row count, and the text columns that can be VARCHAR. The others get the unbounded text type."""
         columns = [name for name, kind in rows.dtypes if kind == "string"]
-        if not columns:
-            return []
         # Spark binds a null string as a CLOB, which Derby refuses for a VARCHAR column.
         null_fits = F.lit(not self.url.startswith("jdbc:derby"))
-        fits = [F.bool_and(F.coalesce(F.length(named(c)) <= VARCHAR_LENGTH, null_fits)) for c in columns]
-        return [column for column, short in zip(columns, rows.agg(*fits).first()) if short]
+        fits = [F.bool_and(F.coalesce(F.length(named(column)) <= VARCHAR_LENGTH, null_fits)) for column in columns]
+        row_count, *verdicts = rows.agg(F.count("*"), *fits).first()
+        return row_count, ", ".join(f"{quoted(name)} {VARCHAR}" for name, short in zip(columns, verdicts) if short)
+
+    def _write(self, rows: DataFrame, table: str, column_types: str = "") -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        if column_types:
+            writer = writer.option("createTableColumnTypes", column_types)
+        writer.jdbc(self.url, table, mode="append", properties=self.properties)
+
+    def _first_row(self, query: str) -> Row:
+        return self.spark.read.jdbc(self.url, f"({query}) answer", properties=self.properties).first()
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
+    def _identifier(self, column: str) -> str:
+        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        return mark + column.replace(mark, 2 * mark) + mark
 
 
 def session_database(spark: SparkSession) -> str:

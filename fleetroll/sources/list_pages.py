@@ -13,12 +13,8 @@ MALFORMED = "malformed"
 
 PAGE_COLUMNS = ("page_id", "site_id", "list_name", "export_id", "url", "fetched_at", "http_status")
 
-# The JSON reader stops after the first value, so a body is parsed inside a wrapper that ends in a marker.
-# Reaching the marker proves that the body was exactly one value.
-_WRAPPER = '{"values": [%s, {"_end_of_body": true}]}'
-_WRAPPER_SCHEMA = "`values` array<struct<%s _end_of_body: boolean>>, _corrupt_record string"
 # Items stay JSON text at first, so that one odd item cannot spoil its page.
-_PAGE_FIELDS = "value: array<string>, `@odata.nextLink`: string,"
+_PAGE_FIELDS = ("value: array<string>", "`@odata.nextLink`: string")
 _ITEM_SCHEMA = "id string, fields map<string, string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -44,7 +40,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A JSON object with a ``value`` array is usable, any other JSON object is an error, and everything
     else is malformed. Only unusable pages keep their ``body``.
     """
-    parsed = with_column_once(pages, "_page", _json_object("body", _PAGE_FIELDS))
+    parsed = with_column_once(pages, "_page", _json_object("body", *_PAGE_FIELDS))
     is_usable = F.isnotnull("_page.value")
     return parsed.withColumns(
         {
@@ -79,14 +75,19 @@ def page_items(parsed: DataFrame) -> DataFrame:
     return pages_with_items(parsed).dropna(subset="item_id").select(*PAGE_COLUMNS, "place", "item_id", "fields")
 
 
-def _json_object(text: str, fields: str = "") -> Column:
-    """The given fields of a text that is exactly one valid JSON object whose values fit them; else null."""
-    wrapped = F.from_json(F.format_string(_WRAPPER, text), _WRAPPER_SCHEMA % fields, _STRICT_JSON)
+def _json_object(text: str, *fields: str) -> Column:
+    """The given fields of a text that is exactly one valid JSON object whose values fit them; else null.
+
+    The JSON reader stops after the first value, so the text is parsed inside a wrapper that ends in a
+    marker. Reaching the marker proves that nothing else follows the object.
+    """
+    schema = f"`values` array<struct<{', '.join([*fields, '_end_of_text: boolean'])}>>, _corrupt_record string"
+    wrapped = F.concat(F.lit('{"values": ['), text, F.lit(', {"_end_of_text": true}]}'))
 
     def unwrapped(parsed: Column) -> Column:
         values = parsed["values"]
-        is_whole = parsed["_corrupt_record"].isNull() & (F.size(values) == 2) & F.get(values, 1)["_end_of_body"]
+        is_whole = parsed["_corrupt_record"].isNull() & (F.size(values) == 2) & F.get(values, 1)["_end_of_text"]
         return F.when(is_whole, values[0])
 
     # Passing the result as a lambda argument has the text parsed once, not at every use.
-    return F.transform(F.array(wrapped), unwrapped)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrapped)[0]

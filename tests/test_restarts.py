@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetroll.functions.dates import epoch_seconds
-from fleetroll.maintenance import fleet, list_items, register, status_history, uploads
+from fleetroll.maintenance import fee_history, fleet, list_items, register, status_history, uploads, vessel_report
 from fleetroll.operators.columns import MissingColumnsError
 from fleetroll.plans import routes
 from fleetroll.registry import sql_definitions
@@ -59,8 +59,8 @@ def test_a_renamed_number_field_stops_the_detail(spark, tmp_path):
     ("job", "stop_at", "query"),
     [
         (uploads.insert_new_managers, "00000002", "sheet_insert_if_absent"),
-        (uploads.append_fee_history, "history/00000002", "analytics_history_append"),
-        (uploads.refresh_vessel_report, "report/00000002", "analytics_incremental_refresh"),
+        (fee_history.append_fee_history, "history/00000002", "analytics_history_append"),
+        (vessel_report.refresh_vessel_report, "report/00000002", "analytics_incremental_refresh"),
     ],
 )
 def test_upload_jobs_resume(open_dataset, tmp_path, job, stop_at, query):
@@ -80,8 +80,11 @@ def test_a_late_sheet_row_moves_its_vessel_without_a_residue(spark, tmp_path):
         return frame(spark, "sheet_rows", [dict(zip(names, row), **shared) for row in rows])
 
     early = [(1, "1", "A", "1e30"), (2, "2", "A", "0.1"), (3, "3", "B", "5")]
-    uploads.refresh_vessel_report(sheet(*early), str(tmp_path))
-    report = uploads.refresh_vessel_report(sheet(*early, (4, "1", "C", "7"), (5, "3.0", "C", "TBC")), str(tmp_path))
+    late = [(4, "1", "C", "7"), (5, "3.0", "C", "TBC")]
+    vessel_report.refresh_vessel_report(sheet(*early), str(tmp_path))
+    with stopped_before_finishing("report/00000002"):
+        vessel_report.refresh_vessel_report(sheet(*early, *late), str(tmp_path))
+    report = vessel_report.refresh_vessel_report(sheet(*early, *late, (6, "2", "A", "0.1")), str(tmp_path))
     assert_same_rows(report.select("technical_manager", "vessels", "total_fee"), [("A", 1, 0.1), ("C", 2, 7.0)])
 
 

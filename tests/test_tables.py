@@ -100,6 +100,19 @@ def test_a_parallel_read_returns_every_row_once(spark, pairs):
     assert_same_rows(stored, rows)
 
 
+def test_a_database_append_survives_a_task_that_commits_twice(spark, pairs, monkeypatch):
+    write, repeats = DatabaseTable._write, iter([2])
+
+    def write_with_one_retry(table, rows, *arguments):
+        for _ in range(1 if rows.isEmpty() else next(repeats, 1)):
+            write(table, rows, *arguments)
+
+    monkeypatch.setattr(DatabaseTable, "_write", write_with_one_retry)
+    database_table = DatabaseTable(spark, session_database(spark), "pairs")
+    database_table.append(pairs((1, "a"), (1, "a"), (2, None)))
+    assert_same_rows(database_table.read(), [(1, "a"), (1, "a"), (2, None)])
+
+
 def test_rows_that_do_not_fit_are_set_aside_unchanged(spark):
     rows = [("a", 1, 0.125), (None, None, None), ("x" * 256, 2**31, 1.0), ("b", 1, 99_999_999.995)]
     fitting, misfits = split_by_fit(spark.createDataFrame(rows, "name string, n bigint, fee double"))

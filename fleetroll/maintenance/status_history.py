@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetroll.domain.edits import stays
+from fleetroll.domain.edits import effective_changes, stays
 from fleetroll.functions.predicates import is_deletion
 from fleetroll.operators.joins import semi_join
 from fleetroll.sources.tables import KeyedTable, ParquetTable
@@ -18,7 +18,7 @@ def load_changes(fleet_changes: DataFrame, target: str, load_name: str = "") ->
     spark = fleet_changes.sparkSession
     log, history = ParquetTable(spark, f"{target}/edits"), KeyedTable(spark, f"{target}/periods", ["lr_no"])
     edits = fleet_changes.dropna(subset="lr_no").select("lr_no", "changed_at", "change_id", "change_kind", "status")
-    log.append(edits, load_name)
+    log.append(effective_changes(edits), load_name)
     history.upsert(status_periods(semi_join(log.read(), edits, ["lr_no"])), load_name, cleared=edits)
     return history.read()
 

@@ -50,7 +50,7 @@ def count_daily_changes(fleet_changes: DataFrame, target: str, every: str | None
         too_late.upsert(batch.where(_is_too_late()).distinct(), load)
         day = F.to_date("changed_at").alias("change_day")
         counted = batch.where(~_is_too_late()).select(day, "change_id", "lr_no", "change_kind", "status")
-        log.append(counted, load)
+        log.append(counted.distinct(), load)
         # The lower bound lets the scan skip all but the last week's files.
         recent = log.read().where(F.col("change_day") >= counted.agg(F.min("change_day")).scalar())
         days.upsert(_daily_counts(semi_join(recent, counted, ["change_day"]).distinct()), load)
@@ -99,7 +99,7 @@ def match_offers(fleet_changes: DataFrame, target: str, every: str | None = None
     made_at, period = F.col("changed_at"), hours(ACCEPTANCE_HOURS)
 
     def rematch(batch: DataFrame, load: str) -> None:
-        log.append(batch, load)
+        log.append(batch.distinct(), load)
         # The batch can affect offers from ``since`` to ``until``, and those look one period further.
         spans = batch.groupBy("lr_no").agg((F.min(made_at) - period).alias("since"), F.max(made_at).alias("until"))
         recent = log.read().where(made_at >= batch.agg(F.min(made_at) - period).scalar())

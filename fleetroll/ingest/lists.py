@@ -65,29 +65,21 @@ def field_catalog(list_pages: DataFrame) -> DataFrame:
 def export_changes(list_pages: DataFrame) -> DataFrame:
     """The items added, removed or edited from each export of a list to the next."""
     pages = materialize(usable_pages(parse_pages(list_pages)))
-    exports = OrderedGroups.of(pages.select(*EXPORT_KEY).distinct(), LIST_KEY, ["export_id"])
-    steps = exports.previous("previous_export_id", F.col("export_id")).rows.dropna(subset="previous_export_id")
-    # An export is the later side of one comparison and the earlier side of the next.
-    sides = materialize(steps.withColumn("seen_in", F.explode(F.array("previous_export_id", "export_id"))))
-
-    filled = F.map_filter(without_repeated_names("fields"), lambda _, value: value != "")
-    version = F.struct("page_id", "place", F.coalesce(F.map_entries(filled), F.array()).alias("cells"))
-    seen_in = F.col("export_id").alias("seen_in")
-    items = page_items(pages).select(*LIST_KEY, seen_in, "item_id", version.alias("version"))
 
     def cells_in(export: str) -> Column:
         return F.max(F.when(F.col("seen_in") == F.col(export), F.col("version")))["cells"]
 
     key = (*EXPORT_KEY, "item_id", "previous_export_id")
     compared = (
-        join_on(items, sides, [*LIST_KEY, "seen_in"])
+        join_on(_item_versions(pages), _comparisons(pages), [*LIST_KEY, "seen_in"])
         .groupBy(*key)
         .agg(cells_in("previous_export_id").alias("before"), cells_in("export_id").alias("after"))
     )
     differing = F.concat(F.array_except("before", "after"), F.array_except("after", "before"))
     compared = with_column_once(compared, "changed_fields", sorted_join(F.array_distinct(differing["key"]), ","))
     kinds = {"added": F.isnull("before"), "removed": F.isnull("after"), "edited": F.isnotnull("changed_fields")}
-    return compared.select(*key, first_label(kinds).alias("change_kind"), "changed_fields").dropna(subset="change_kind")
+    changes = compared.select(*key, first_label(kinds).alias("change_kind"), "changed_fields")
+    return changes.dropna(subset="change_kind")
 
 
 def page_chains(list_pages: DataFrame) -> DataFrame:
@@ -105,3 +97,18 @@ def page_chains(list_pages: DataFrame) -> DataFrame:
     state = F.coalesce(F.max_by(ending, "page_no"), F.lit("no_start"))
     states = walked.groupBy("export_id").agg(state.alias("chain_state"))
     return join_on(walked, states, ["export_id"]).select("export_id", "page_id", "page_no", "chain_state")
+
+
+def _comparisons(pages: DataFrame) -> DataFrame:
+    """Each pair of successive exports of a list, once for either export (``seen_in``) whose items it needs."""
+    exports = OrderedGroups.of(pages.select(*EXPORT_KEY).distinct(), LIST_KEY, ["export_id"])
+    pairs = exports.previous("previous_export_id", F.col("export_id")).rows.dropna(subset="previous_export_id")
+    return materialize(pairs.withColumn("seen_in", F.explode(F.array("previous_export_id", "export_id"))))
+
+
+def _item_versions(pages: DataFrame) -> DataFrame:
+    """Each occurrence of an item with its non-blank cells, as a ``version`` that is greater if it came later."""
+    filled = F.map_filter(without_repeated_names("fields"), lambda _, value: value != "")
+    version = F.struct("page_id", "place", F.coalesce(F.map_entries(filled), F.array()).alias("cells"))
+    seen_in = F.col("export_id").alias("seen_in")
+    return page_items(pages).select(*LIST_KEY, seen_in, "item_id", version.alias("version"))

@@ -89,7 +89,7 @@ CASE_SUMMARY = Layout(
     "case_summary",
     (
         Field("imo_no", "bigint", VESSEL_NUMBER_HEADERS),
-        # Exports put the name of the service in front of this header.
+        # The CSV export puts the name of the service in front of this header, hence the wildcard.
         Field("note_flag", "string", ("*NOTE FLAG",)),
         Field("eco_flag", "string", ("ECO NOTATION FLAG",)),
     ),

@@ -3,22 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetroll.domain.sheet import LABEL_COLUMNS
 from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.aggregates import distinct_rows, first_per_key
 from fleetroll.operators.cleaning import clean_cells
-from fleetroll.operators.columns import MissingColumnsError
+from fleetroll.operators.columns import require_columns, select_columns
 from fleetroll.operators.profiling import narrow_types
 from fleetroll.sources.catalog import read_deliveries
-from fleetroll.sources.deliveries import delivered_records, open_workbooks, rejected_files
+from fleetroll.sources.deliveries import delivered_records, open_workbooks, rejected_files, with_undeclared_columns
 from fleetroll.sources.loading import insert_if_absent, open_table
 from fleetroll.sources.quarantine import set_aside
 from fleetroll.workspace import materialize, new_folder
 
 FEED = "sheet"
 
+_ARRIVAL = ("landed_at", "file_name", "file_id", "row_no")
+
 
 def run(
     spark: SparkSession,
@@ -28,33 +29,34 @@ def run(
     keys: Sequence[str] = (),
     quarantine: str | None = None,
     database_url: str | None = None,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Clean the named tab of every workbook at the source and append the rows to the target table.
 
     With ``keys``, rows whose key is already stored are skipped; without, a second run appends them
-    again. Unusable files are logged and listed at ``quarantine``. With ``database_url``, ``target``
-    names a table in that database. Returns the cleaned rows as text.
+    again. ``all_columns`` also imports headers that the market sheet does not declare. Unusable files
+    are logged and listed at ``quarantine``. With ``database_url``, ``target`` names a table in that
+    database. Returns the cleaned rows as text.
     """
     files = read_deliveries(spark, source, FEED)
-    rows = clean_workbooks(files, quarantine or new_folder(spark, "rejected-files"), tab, keys)
+    rows = clean_workbooks(files, quarantine or new_folder(spark, "rejected-files"), tab, keys, all_columns)
     insert_if_absent(typed_rows(rows, keys), open_table(spark, target, database_url), keys)
     return rows
 
 
 def clean_workbooks(
-    files: DataFrame, quarantine: str, tab: str = MARKET_SHEET.tab, keys: Sequence[str] = ()
+    files: DataFrame, quarantine: str, tab: str, keys: Sequence[str] = (), all_columns: bool = False
 ) -> DataFrame:
     """The distinct cleaned rows of all files; with ``keys``, only the first row to arrive for each key."""
-    if unknown_keys := [key for key in keys if key not in MARKET_SHEET.columns]:
-        raise MissingColumnsError(MARKET_SHEET.name, unknown_keys)
     opened = materialize(open_workbooks(files, tab))
     set_aside(rejected_files(opened), quarantine)
-    records = delivered_records(opened, MARKET_SHEET, loose_headers=True)
-    arrival = F.struct("landed_at", "file_name", "file_id", "row_no").alias("arrival")
-    cleaned = clean_cells(records.select(*MARKET_SHEET.columns, arrival))
-    if keys:
-        return materialize(first_per_key(cleaned, keys, ["arrival"]).drop("arrival"))
-    return materialize(distinct_rows(cleaned.drop("arrival")))
+    layout = with_undeclared_columns(opened, MARKET_SHEET) if all_columns else MARKET_SHEET
+    records = delivered_records(opened, layout, loose_headers=True)
+    require_columns(records, keys, layout.name)
+    if not keys:
+        return materialize(distinct_rows(clean_cells(select_columns(records, layout.columns))))
+    cleaned = clean_cells(select_columns(records, [*layout.columns, *_ARRIVAL]))
+    return materialize(first_per_key(cleaned, keys, _ARRIVAL).drop(*_ARRIVAL))
 
 
 def typed_rows(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

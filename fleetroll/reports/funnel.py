@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetroll.domain.edits import effective_changes, stays
@@ -63,31 +63,25 @@ def status_transitions(changes: DataFrame) -> DataFrame:
 
 
 def month_end_status_counts(changes: DataFrame) -> DataFrame:
-    """Vessels per state at each month's end, and the enrolled count as a report run then would have had it."""
-    made_in, received_in = month_of("changed_at"), month_of("received_at")
-    state = first_label({"deleted": is_deletion(), "cse": is_offer()}, "csi")
-    views = F.create_map(F.lit(False), made_in, F.lit(True), F.greatest(made_in, received_in))
-    edits = changes.dropna(subset="lr_no").select(
-        "lr_no",
-        F.struct("changed_at", "change_id", state.alias("state")).alias("edit"),
-        F.explode(views).alias("as_known", "month_start"),
+    """Vessels per state at each month's end, and the enrolled count as a report run then would have had it.
+
+    Each month's net moves into a state are summed along the calendar, so no vessel is expanded by month.
+    """
+    edits = changes.dropna(subset="lr_no")
+
+    def net_moves_into(state: str, as_known: bool = False) -> Column:
+        gain = equals("state", state).cast("int") - equals("left_state", state).cast("int")
+        return total(gain, equals("as_known", as_known))
+
+    figures = {state: net_moves_into(state) for state in ("csi", "cse", "deleted")}
+    figures["csi_as_known"] = net_moves_into("csi", as_known=True)
+    months = (
+        _monthly_states(edits)
+        .groupBy("month_start")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .where(F.col("month_start") <= edits.agg(month_of(F.max("changed_at"))).scalar())
     )
-    # From here on a vessel has one row per month, however busy it is.
-    monthly = edits.groupBy("lr_no", "as_known", "month_start").agg(F.max("edit").alias("edit"))
-    timeline = Window.partitionBy("lr_no", "as_known").orderBy("month_start")
-    steps = monthly.withColumn("state", F.max("edit").over(timeline)["state"])
-    steps = steps.withColumn("left_state", F.lag("state").over(timeline))
-
-    in_fact = ~F.col("as_known")
-    counted = {"csi": ("csi", in_fact), "cse": ("cse", in_fact), "deleted": ("deleted", in_fact)}
-    counted["csi_as_known"] = ("csi", ~in_fact)
-    gains = [
-        total(equals("state", label).cast("int") - equals("left_state", label).cast("int"), view).alias(name)
-        for name, (label, view) in counted.items()
-    ]
-    last_month = changes.dropna(subset="lr_no").agg(F.max(made_in)).scalar()
-    months = steps.groupBy("month_start").agg(*gains).where(F.col("month_start") <= last_month)
-    return _without_gaps(months, list(counted)).withColumns({name: F.sum(name).over(_calendar()) for name in counted})
+    return _without_gaps(months, list(figures)).withColumns({name: F.sum(name).over(_calendar()) for name in figures})
 
 
 def stale_offers(changes: DataFrame, register: DataFrame, patience_days: int = 90) -> DataFrame:
@@ -110,6 +104,25 @@ def stale_offers(changes: DataFrame, register: DataFrame, patience_days: int = 9
     return chased.select("lr_no", "client_name", "manager_name", "sent_at", "days_open", "reminders")
 
 
+def _monthly_states(edits: DataFrame) -> DataFrame:
+    """A vessel's ``state`` and ``left_state`` for each month in which it was edited, on two timelines.
+
+    On one an edit counts from the month in which it was made; on the ``as_known`` one, not before it arrived.
+    """
+    made_in, received_in = month_of("changed_at"), month_of("received_at")
+    counts_from = F.create_map(F.lit(False), made_in, F.lit(True), F.greatest(made_in, received_in))
+    state = first_label({"deleted": is_deletion(), "cse": is_offer()}, "csi").alias("state")
+    monthly = (
+        edits.select("*", F.explode(counts_from).alias("as_known", "month_start"))
+        .groupBy("lr_no", "as_known", "month_start")
+        .agg(F.max(F.struct("changed_at", "change_id", state)).alias("edit"))
+    )
+    # The window holds one row per month, however busy the vessel is.
+    timeline = Window.partitionBy("lr_no", "as_known").orderBy("month_start")
+    states = monthly.withColumn("state", F.max("edit").over(timeline)["state"])
+    return states.withColumn("left_state", F.lag("state").over(timeline))
+
+
 def _calendar() -> WindowSpec:
     """A window over a series that is already down to one row per month, and so fits in one task."""
     return Window.orderBy("month_start")

@@ -6,6 +6,7 @@ empty or broken.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from fleetroll.functions.dates import serial_to_timestamp
-from fleetroll.functions.names import named, normalize_name
+from fleetroll.functions.names import named, normalize_name, unique_names
 from fleetroll.functions.numbers import to_number, whole_number
 from fleetroll.functions.text import normalize_header, token_to_null
 from fleetroll.layouts import Field, Layout
 from fleetroll.operators.batching import spread
 from fleetroll.operators.columns import with_column_once
+from fleetroll.operators.crosstab import collect_headings
 from fleetroll.sources import xlsx
 
 FILE_COLUMNS = ("file_id", "feed", "file_name", "landed_at")
+RECORD_COLUMNS = (*FILE_COLUMNS, "row_no", "cells", "too_long")
 COLUMNS_MISSING = "columns_missing"
 
 # A CSV field is an optional quoted stretch and then plain text. A quote left open runs to the end of
@@ -95,6 +98,16 @@ def rejected_files(opened: DataFrame) -> DataFrame:
     return rejected.select(*FILE_COLUMNS, F.col("problem").alias("reason"))
 
 
+def with_undeclared_columns(opened: DataFrame, layout: Layout) -> Layout:
+    """The layout plus a text column for every other header that the files have, under its normalised name."""
+    titles = opened.select(F.explode(F.transform("header", normalize_header)).alias("title"))
+    declared = {normalize_name(name) for field in layout.fields for name in (field.name, *field.headers)}
+    extra = [title for (title,) in collect_headings(titles) if title and title not in declared]
+    taken = [*RECORD_COLUMNS, *layout.columns]
+    names = unique_names([*taken, *extra])[len(taken) :]
+    return replace(layout, fields=(*layout.fields, *(Field(n, headers=(t,)) for n, t in zip(names, extra))))
+
+
 def delivered_records(opened: DataFrame, layout: Layout, loose_headers: bool = False) -> DataFrame:
     """One row per record of the usable files, with the layout's columns as text.
 

@@ -1,6 +1,7 @@
 """What the main jobs write, and the worked example of the manager summary."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -140,6 +141,15 @@ def test_importing_twice(spark, inbox, tmp_path, keys, stored_rows, name_type):
     assert rejected.file_name.endswith("misnamed.xlsx") and rejected.reason == "tab_missing"
 
 
+def test_undeclared_columns_can_be_imported(spark, inbox, tmp_path):
+    other = [["Flag.State ", "Row No", "LR REGION"], [" Far  Isle", 3, "West"]]
+    Path(inbox, "other.xlsx").write_bytes(workbook({"Market": other}))
+    sheet_import.run(spark, inbox, str(tmp_path / "sheet"), "Market", keys=["flag.state"], all_columns=True)
+    stored = ParquetTable(spark, str(tmp_path / "sheet")).read()
+    expected = [("West", "Far Isle", 3), ("East", "0", 0)]
+    assert_same_rows(stored.select("lr_region", "`flag.state`", "row_no_2"), expected)
+
+
 def test_an_import_without_rows_creates_no_table(spark, inbox, tmp_path):
     assert sheet_import.run(spark, inbox, str(tmp_path / "sheet"), "No such tab").isEmpty()
     assert not (tmp_path / "sheet").exists()

@@ -1,7 +1,5 @@
 """Loads of delivered CSV files and workbooks. Each stores its rows and what it had to set aside."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from fleetroll.functions.labels import first_label
 from fleetroll.functions.numbers import vessel_number
 from fleetroll.functions.text import strip
 from fleetroll.layouts import COUNTRY_AREAS, FLEET_LIST, MARKET_SHEET, SHIP_REGISTER, VESSEL_NUMBER_HEADERS
-from fleetroll.operators.joins import join_on, left_enrich
+from fleetroll.operators.joins import join_on
 from fleetroll.sources.deliveries import (
     COLUMNS_MISSING,
     FILE_COLUMNS,
@@ -22,7 +20,6 @@ from fleetroll.sources.deliveries import (
 )
 from fleetroll.sources.quarantine import set_aside
 from fleetroll.sources.tables import store
-from fleetroll.sources.xlsx import UNREADABLE
 from fleetroll.workspace import materialize
 
 _FLEET_TEXT_COLUMNS = ("ship_name", "client_name", "status", "contract_signed_date", "remarks")
@@ -74,33 +71,28 @@ def load_register_workbooks(landed_files: DataFrame, target: str, require_number
 
 def audit_files(landed_files: DataFrame) -> DataFrame:
     """Judge every delivery before it is loaded, and point each resent copy to its first delivery."""
-    files = landed_files.select("file_id", "feed", "file_bytes")
-    tab = F.when(F.col("feed") == "sheet", MARKET_SHEET.tab)
-    formats = (
-        open_workbooks(_of_feed(files, "sheet", "register"), tab),
-        open_csv(_of_feed(files, "fleet"), FLEET_LIST.encoding),
-        open_csv(_of_feed(files, "areas"), COUNTRY_AREAS.encoding),
-    )
-    opened = reduce(DataFrame.unionByName, formats).where(F.col("part") == 0)
+    size = F.octet_length("file_bytes").cast("bigint").alias("size_bytes")
+    files = landed_files.select("file_id", "feed", size, F.sha2("file_bytes", 256).alias("digest"), "file_bytes")
     faults = {"empty": F.col("data_rows") == 0, COLUMNS_MISSING: ~_has_required_headers()}
-    verdict = F.coalesce("problem", first_label(faults, "ok"))
-    verdicts = opened.select("file_id", verdict.alias("verdict"), "data_rows")
+    verdict = F.coalesce("problem", first_label(faults, "ok")).alias("verdict")
+    first_parts = _open_any(files).where(F.col("part") == 0)
+    judged = materialize(first_parts.select("file_id", "feed", "size_bytes", verdict, "data_rows", "digest"))
 
-    size = F.octet_length("file_bytes").cast("bigint").alias("size_bytes")
-    prints = materialize(files.select("file_id", "feed", size, F.sha2("file_bytes", 256).alias("digest")))
-    firsts = prints.groupBy("digest").agg(F.min("file_id").alias("first_id"))
-    return left_enrich(join_on(prints, firsts, ["digest"]), verdicts, ["file_id"]).select(
-        "file_id",
-        "feed",
-        "size_bytes",
-        F.coalesce("verdict", F.lit(UNREADABLE)).alias("verdict"),
-        "data_rows",
-        F.nullif("first_id", "file_id").alias("copy_of"),
-    )
+    originals = judged.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
+    return join_on(judged, originals, ["digest"]).withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("digest")
+
+
+def _open_any(files: DataFrame) -> DataFrame:
+    """Open each file as its feed demands. A file of an unknown feed has no encoding, and so is unreadable."""
+    feed = F.col("feed")
+    is_workbook = feed.isin("sheet", "register")
+    workbooks = open_workbooks(files.where(is_workbook), F.when(feed == "sheet", MARKET_SHEET.tab))
+    encoding = F.when(feed == "fleet", FLEET_LIST.encoding).when(feed == "areas", COUNTRY_AREAS.encoding)
+    return workbooks.unionByName(open_csv(files.where(~is_workbook), encoding))
 
 
-def _of_feed(files: DataFrame, *feeds: str) -> DataFrame:
-    return files.where(F.col("feed").isin(*feeds))
+def _of_feed(files: DataFrame, feed: str) -> DataFrame:
+    return files.where(F.col("feed") == feed)
 
 
 def _quarantine(opened: DataFrame, records: DataFrame, reason: str, target: str) -> None:

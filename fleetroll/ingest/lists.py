@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetroll.functions.fields import decode_name, without_repeated_names
 from fleetroll.functions.labels import first_label
-from fleetroll.functions.numbers import total
 from fleetroll.functions.text import sorted_join
 from fleetroll.operators.aggregates import last_per_key
 from fleetroll.operators.columns import with_column_once
 from fleetroll.operators.graphs import walk_chains
-from fleetroll.operators.joins import attach_measure, join_on, left_enrich
+from fleetroll.operators.joins import join_on, left_enrich
 from fleetroll.operators.ordered import OrderedGroups
 from fleetroll.sources.list_pages import (
     ERROR,
@@ -32,17 +31,19 @@ _CONTINUATION_MARK = "skiptoken"
 
 def page_audit(list_pages: DataFrame) -> DataFrame:
     """Per export: how many pages failed, how many items came twice, and whether the last page came."""
-    parsed = materialize(parse_pages(list_pages).drop("body"))
-    state = F.col("page_state")
-    pages = parsed.groupBy(*EXPORT_KEY).agg(
-        F.count("*").alias("landed_pages"),
-        *(F.count_if(state == name).alias(f"{name}_pages") for name in (USABLE, ERROR, MALFORMED)),
-        total(F.array_size("items")).alias("item_count"),
-        F.bool_or((state == USABLE) & F.col("next_link").isNull()).alias("reached_end"),
+    # A page has one row per item, and is counted on the first.
+    state = F.when(F.zeroifnull("place") == 0, F.col("page_state"))
+    return (
+        pages_with_items(parse_pages(list_pages))
+        .groupBy(*EXPORT_KEY)
+        .agg(
+            F.count(state).alias("landed_pages"),
+            *(F.count_if(state == name).alias(f"{name}_pages") for name in (USABLE, ERROR, MALFORMED)),
+            F.count("place").alias("item_count"),
+            F.count_distinct("item_id").alias("distinct_items"),
+            F.bool_or((state == USABLE) & F.isnull("next_link")).alias("reached_end"),
+        )
     )
-    items = page_items(parsed).groupBy(*EXPORT_KEY).agg(F.count_distinct("item_id").alias("distinct_items"))
-    audit = attach_measure(pages, items, EXPORT_KEY, default=0)
-    return audit.select(*pages.columns[:-1], "distinct_items", "reached_end")
 
 
 def field_catalog(list_pages: DataFrame) -> DataFrame:

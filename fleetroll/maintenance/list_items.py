@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetroll.functions.fields import without_repeated_names
 from fleetroll.operators.joins import semi_join
-from fleetroll.sources.list_pages import page_items, parse_pages, unusable_pages
+from fleetroll.sources.list_pages import pages_with_items, parse_pages, unusable_pages
 from fleetroll.sources.tables import KeyedTable
 from fleetroll.workspace import materialize
 
@@ -21,11 +21,12 @@ def upsert_items(list_pages: DataFrame, target: str) -> DataFrame:
     """
     spark = list_pages.sparkSession
     table = KeyedTable(spark, f"{target}/items", ITEM_KEY)
-    parsed = materialize(parse_pages(list_pages))
+    parsed = pages_with_items(parse_pages(list_pages))
+    parsed = materialize(parsed.withColumn("fields", without_repeated_names("fields")))
     KeyedTable(spark, f"{target}/unusable_pages", ["page_id"]).upsert(unusable_pages(parsed))
 
     occurrence = ["page_id", "export_id", "fetched_at", "place", "fields"]
-    items = page_items(parsed).withColumn("fields", without_repeated_names("fields"))
+    items = parsed.dropna(subset="item_id")
     incoming = items.select(*ITEM_KEY, *occurrence, F.col("fetched_at").alias("first_fetched_at"))
     rivals = semi_join(table.read_or_empty(incoming), incoming, ITEM_KEY).unionByName(incoming)
     winners = rivals.groupBy(*ITEM_KEY).agg(

@@ -54,7 +54,7 @@ def _fit_centres(managers: DataFrame, segments: int) -> list[list[float]]:
     if len(first_few) <= segments:
         return sorted(profile.point for profile in first_few)
     points = profiles.withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=segments, weightCol="copies", seed=1, tol=0.005).fit(points)
+    model = KMeans(k=segments, weightCol="copies", seed=1, maxIter=40).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

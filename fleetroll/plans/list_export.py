@@ -13,7 +13,7 @@ from fleetroll.functions.names import named, unique_names
 from fleetroll.operators.crosstab import collect_headings
 from fleetroll.sources.catalog import read_pages
 from fleetroll.sources.csv_files import read_written_csv, write_csv
-from fleetroll.sources.list_pages import page_items, parse_pages, unusable_pages
+from fleetroll.sources.list_pages import pages_with_items, parse_pages, unusable_pages
 from fleetroll.sources.quarantine import set_aside
 from fleetroll.workspace import materialize
 
@@ -27,10 +27,7 @@ def run(spark: SparkSession, source: str, target: str, list_name: str | None = N
     Each CSV has a row per item: its id, then every field that occurs in the list, sorted by name. A
     list without items gets no folder. Returns the written cells that are not blank, one per row.
     """
-    parsed = materialize(parse_pages(read_pages(spark, source, list_name)))
-    set_aside(unusable_pages(parsed), f"{target}/unusable_pages")
-    items = materialize(export_items(parsed))
-
+    items = export_items(read_pages(spark, source, list_name), f"{target}/unusable_pages")
     cells = []
     for name, fields in _fields_by_list(items).items():
         table = flatten_fields(items.where(F.col("list_name") == name), fields)
@@ -45,10 +42,15 @@ def list_folder(target: str, list_name: str) -> str:
     return f"{target}/list-{quote(list_name, safe='')}"
 
 
-def export_items(parsed: DataFrame) -> DataFrame:
-    """Every item with decoded field names, without housekeeping and without a field that shadows its id."""
+def export_items(pages: DataFrame, quarantine: str) -> DataFrame:
+    """Parse the pages once, set the unusable ones aside, and give every item with its fields for export.
+
+    Field names are decoded. Housekeeping fields go, and so does a field that would shadow the item's id.
+    """
     fields = drop_fields(decode_field_names("fields"), [*HOUSEKEEPING_FIELDS, ID_FIELD])
-    return page_items(parsed).select("list_name", "item_id", fields.alias("fields"))
+    parsed = materialize(pages_with_items(parse_pages(pages)).withColumn("fields", fields))
+    set_aside(unusable_pages(parsed), quarantine)
+    return parsed.dropna(subset="item_id").select("list_name", "item_id", "fields")
 
 
 def field_name_union(items: DataFrame) -> DataFrame:

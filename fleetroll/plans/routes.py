@@ -23,8 +23,6 @@ from fleetroll.plans.vessel_detail import DetailSources, vessel_detail
 from fleetroll.sources.catalog import conform, read_deliveries, read_pages
 from fleetroll.sources.csv_files import write_csv
 from fleetroll.sources.files import Location
-from fleetroll.sources.list_pages import parse_pages, unusable_pages
-from fleetroll.sources.quarantine import set_aside
 from fleetroll.sources.tables import ParquetTable
 from fleetroll.workspace import materialize
 
@@ -110,10 +108,9 @@ def lists_to_detail(
     detail = ParquetTable(spark, f"{target}/detail")
 
     def export_lists() -> None:
-        parsed = materialize(parse_pages(_newest_exports(read_pages(spark, sources["list_pages"]))))
-        set_aside(unusable_pages(parsed), f"{target}/unusable_pages")
+        items = export_items(_newest_exports(read_pages(spark, sources["list_pages"])), f"{target}/unusable_pages")
         for name, table in lists.items():
-            table.replace(_list_rows(export_items(parsed), name), run_id)
+            table.replace(_list_rows(items, name), run_id)
 
     def build_detail() -> None:
         fleet, models = (_with_vessel_numbers(lists[name].read(), name) for name in ("fleet", "models"))
@@ -126,7 +123,7 @@ def lists_to_detail(
 
 
 def _newest_exports(pages: DataFrame) -> DataFrame:
-    newest = pages.groupBy("site_id", "list_name").agg(F.max("export_id").alias("export_id"))
+    newest = materialize(pages.groupBy("site_id", "list_name").agg(F.max("export_id").alias("export_id")))
     return join_on(pages, newest, newest.columns, "left_semi")
 
 

@@ -47,8 +47,7 @@ def field_name_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet list's items as a table of id, vessel number, ship, client and status."""
-    pages = read_pages(spark, table_path(data_dir, "list_pages"), "fleet")
-    items = list_export.export_items(parse_pages(pages))
+    items = _items(spark, data_dir, "fleet").withColumn("fields", fields.decode_field_names("fields"))
     return list_export.flatten_fields(items, ["LR_No", "Ship_Name", "Client_Name", "Status"])
 
 
@@ -79,5 +78,5 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_or_empty(listed)
 
 
-def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_items(parse_pages(read_pages(spark, table_path(data_dir, "list_pages"))))
+def _items(spark: SparkSession, data_dir: str, list_name: str | None = None) -> DataFrame:
+    return page_items(parse_pages(read_pages(spark, table_path(data_dir, "list_pages"), list_name)))

@@ -120,9 +120,9 @@ def tonnage_quantiles(register: DataFrame) -> DataFrame:
 
 
 def heavy_managers(register: DataFrame, per_mille: int = 5) -> DataFrame:
-    """The managers with at least ``per_mille`` of the named rows. The counts are exact, which one shuffle allows."""
+    """The managers with at least ``per_mille`` of the named rows. One shuffle makes the counts exact."""
     counts = group_count(register, ["manager_name"], "estimated_rows")
-    weighed = counts.withColumn("total_rows", register.agg(F.count("manager_name")).scalar())
+    weighed = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
     return weighed.where(F.col("estimated_rows") * 1000 >= F.col("total_rows") * per_mille)
 
 

@@ -117,8 +117,9 @@ def session_database(spark: SparkSession) -> str:
     """
     if url := spark.conf.get(URL_SETTING, None):
         return url
-    folder = urlsplit(new_folder(spark, "database"), scheme="file")
-    if spark.sparkContext.master.split("[")[0] != "local" or folder.scheme != "file":
+    if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:{folder.path};create=true"
+    folder = urlsplit(new_folder(spark, "database"), scheme="file")
+    storage = "directory" if folder.scheme == "file" else "memory"
+    return f"jdbc:derby:{storage}:{folder.path};create=true"

@@ -57,12 +57,11 @@ def open_workbooks(files: DataFrame, tab: Column | str | None = None) -> DataFra
     return workbooks.mapInArrow(xlsx.unpack, schema).select("*", "content.*").drop("content")
 
 
-def open_csv(files: DataFrame, encoding: str) -> DataFrame:
+def open_csv(files: DataFrame, encoding: Column | str) -> DataFrame:
     """Open CSV files with LF or CRLF line ends. Blank lines and a byte order mark are skipped."""
-    if encoding == "UTF-8":
-        text = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A\x{FEFF}", "")
-    else:
-        text = F.decode("file_bytes", encoding)
+    as_utf8 = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A\x{FEFF}", "")
+    decoded = F.call_function("decode", F.col("file_bytes"), F.lit(encoding))
+    text = F.when(F.lit(encoding) == "UTF-8", as_utf8).otherwise(decoded)
     found = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
     split = with_column_once(spread(files), "records", found).drop("file_bytes")
 

@@ -76,9 +76,9 @@ class ParquetTable:
             return StructType()
         return StructType.fromJson(json.loads(Location(self.spark, markers[-1]).read_text()))
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later loads do not change the returned DataFrame."""
-        folders = [f"{self.path}/{load.folder}" for load in self.current_loads()]
+    def read(self, loads: Sequence[Load] = ()) -> DataFrame:
+        """The rows as of now, or those of some ``loads``. Later loads do not change the returned DataFrame."""
+        folders = [f"{self.path}/{load.folder}" for load in loads or self.current_loads()]
         if not folders:
             raise FileNotFoundError(f"No finished load in {self.path}")
         return self.spark.read.schema(self.schema()).parquet(*folders)
@@ -144,9 +144,10 @@ class KeyedTable:
         return self._table.has_load(name)
 
     def read(self) -> DataFrame:
-        rows = self._table.read()
-        if len(self._table.current_loads()) > 1:
-            changed = rows.where(F.col(_VERSION) > 0).groupBy(*self._keys).agg(F.max(_VERSION).alias("_newest"))
+        loads = self._table.current_loads()
+        rows = self._table.read(loads)
+        if later_loads := loads[1:]:
+            changed = self._table.read(later_loads).groupBy(*self._keys).agg(F.max(_VERSION).alias("_newest"))
             rows = left_enrich(rows, changed, self._keys).where(F.col(_VERSION) == F.zeroifnull("_newest"))
         return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED, "_newest")
 

@@ -12,7 +12,7 @@ from fleetroll.functions.predicates import is_deletion
 from fleetroll.layouts import FLEET_CHANGES, FLEET_LIST
 from fleetroll.operators.joins import anti_join, left_enrich
 from fleetroll.plans.vessel_detail import DetailSources, vessel_detail
-from fleetroll.sources.catalog import read_source
+from fleetroll.sources.catalog import read_sources
 from fleetroll.sources.quarantine import set_aside
 from fleetroll.sources.tables import KeyedTable, ParquetTable, store
 
@@ -50,8 +50,7 @@ def refresh_detail(spark: SparkSession, sources: Mapping[str, str], target: str)
     ``sources`` names the vessel detail's sources and ``fleet_changes``. The first run stores the full
     detail. The classic rules apply, under which no vessel's rows depend on another vessel's status.
     """
-    fleet = read_source(spark, sources["fleet_list"], FLEET_LIST)
-    changes = read_source(spark, sources["fleet_changes"], FLEET_CHANGES)
+    fleet, changes = read_sources(spark, sources, [FLEET_LIST, FLEET_CHANGES]).values()
     inputs = DetailSources.read(spark, sources, fleet_list=fleet)
     detail = KeyedTable(spark, f"{target}/detail", ["imo_no"])
     if not detail.exists():

@@ -16,7 +16,7 @@ from fleetroll.operators.aggregates import count_copies, repeat_rows
 from fleetroll.operators.columns import select_columns
 from fleetroll.operators.groups import lead_sister_role
 from fleetroll.operators.joins import entity_join, join_on, left_enrich, match_flag, membership_flag, semi_join
-from fleetroll.sources.catalog import read_source
+from fleetroll.sources.catalog import read_source, read_sources
 from fleetroll.sources.csv_files import write_csv
 from fleetroll.workspace import materialize
 
@@ -87,9 +87,7 @@ class DetailSources:
         if "fee_tariff" not in paths:
             tables.setdefault("fee_tariff", default_tariff(spark))
         unread = [layout for layout in _REQUIRED_LAYOUTS if layout.name not in tables]
-        if unnamed := [layout.name for layout in unread if layout.name not in paths]:
-            raise ValueError(f"No path is given for: {', '.join(unnamed)}")
-        return cls(**tables, **{layout.name: read_source(spark, paths[layout.name], layout) for layout in unread})
+        return cls(**tables, **read_sources(spark, paths, unread))
 
 
 def run(

@@ -1,5 +1,7 @@
 """Reading a job's inputs against their declared layouts, whatever format they come in."""
 
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 from pathlib import PurePosixPath
 
@@ -38,7 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several standard tables of a data folder, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return list(read_sources(spark, table_paths(data_dir), [TABLES[name] for name in names]).values())
+
+
+def read_sources(spark: SparkSession, paths: Mapping[str, str], layouts: Sequence[Layout]) -> dict[str, DataFrame]:
+    """:func:`read_source` for each layout, by name. The sources are listed and checked side by side."""
+    if unnamed := [layout.name for layout in layouts if layout.name not in paths]:
+        raise ValueError(f"No path is given for: {', '.join(unnamed)}")
+    with ThreadPoolExecutor() as workers:
+        reads = {layout.name: workers.submit(read_source, spark, paths[layout.name], layout) for layout in layouts}
+    return {name: read.result() for name, read in reads.items()}
 
 
 def read_source(spark: SparkSession, path: str, layout: Layout, keep_extra: bool = False) -> DataFrame:

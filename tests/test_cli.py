@@ -2,13 +2,15 @@
 
 import csv
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from fleetroll import cli
 from fleetroll.layouts import TABLES
-from fleetroll.registry import sql_definitions
+from fleetroll.registry import all_queries, sql_definitions
 from fleetroll.sources.tables import KeyedTable, ParquetTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.outputs import csv_folder
@@ -59,6 +61,11 @@ def test_a_stream_takes_up_files_that_land_between_runs(fleetroll, spark, small,
     assert_same_rows(status, small.sql(SQL["stream_fleet_status"]))
 
 
+def test_the_documentation_lists_every_query():
+    catalogue = (Path(__file__).parent.parent / "docs/queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(all_queries())
+
+
 @pytest.mark.parametrize("command", cli.JOBS)
 def test_every_command_has_help_and_readable_inputs(command, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -47,18 +47,19 @@ def nearest_origin(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 
     Nodes are neighbours if they share a club. Returns (node, hops, origin) for every node that can be
     reached, with the least origin at that distance. The search passes through the clubs, so a club of
-    n members costs n rows, not n².
+    n members costs n rows, not n². Nodes leave the graph once they are passed, so each hop costs less.
     """
-    memberships = materialize(memberships.distinct())
-    levels = [materialize(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))]
+    reached = materialize(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
+    graph = materialize(left_enrich(memberships.distinct(), reached, ["node"]))
+    levels = [reached]
     while not levels[-1].isEmpty():
-        clubs = join_on(memberships, levels[-1], ["node"]).groupBy("club").agg(F.min("origin").alias("origin"))
-        # A neighbour of one level lies in the level before, in the same level or in the next.
-        seen = reduce(DataFrame.unionByName, levels[-2:])
-        unseen = join_on(join_on(memberships, clubs, ["club"]), seen, ["node"], "left_anti")
-        level = unseen.groupBy("node").agg(F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin"))
-        levels.append(materialize(level))
-    return reduce(DataFrame.unionByName, levels)
+        frontier, ahead = graph.dropna(subset="hops"), graph.where(F.isnull("hops")).select("node", "club")
+        clubs = frontier.groupBy("club").agg(F.min("origin").alias("origin"))
+        step = F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin")
+        reached = join_on(ahead, clubs, ["club"]).groupBy("node").agg(*step)
+        graph = materialize(left_enrich(ahead, reached, ["node"]))
+        levels.append(graph.dropna(subset="hops").drop("club"))
+    return reduce(DataFrame.unionByName, levels).distinct()
 
 
 def walk_chains(links: DataFrame) -> DataFrame:

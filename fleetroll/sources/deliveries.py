@@ -10,7 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetroll.functions.dates import serial_to_timestamp
@@ -53,8 +53,7 @@ def open_workbooks(files: DataFrame, tab: Column | str | None = None) -> DataFra
     """Open the tab with exactly this name, or the first tab, of every workbook."""
     workbooks = spread(files).withColumn("tab", F.lit(tab).cast("string"))
     carried = [field for field in files.schema if field.name != "file_bytes"]
-    schema = StructType(carried).add("content", from_arrow_type(xlsx.PART))
-    return workbooks.mapInArrow(xlsx.unpack, schema).select("*", "content.*").drop("content")
+    return workbooks.mapInArrow(xlsx.unpack, StructType([*carried, *from_arrow_schema(xlsx.PART)]))
 
 
 def open_csv(files: DataFrame, encoding: Column | str) -> DataFrame:
@@ -104,7 +103,8 @@ def with_undeclared_columns(opened: DataFrame, layout: Layout) -> Layout:
     extra = [title for (title,) in collect_headings(titles) if title and title not in declared]
     taken = [*RECORD_COLUMNS, *layout.columns]
     names = unique_names([*taken, *extra])[len(taken) :]
-    return replace(layout, fields=(*layout.fields, *(Field(n, headers=(t,)) for n, t in zip(names, extra))))
+    fields = (Field(name, headers=(title,)) for name, title in zip(names, extra))
+    return replace(layout, fields=(*layout.fields, *fields))
 
 
 def delivered_records(opened: DataFrame, layout: Layout, loose_headers: bool = False) -> DataFrame:

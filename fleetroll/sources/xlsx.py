@@ -5,6 +5,7 @@ import posixpath
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -14,49 +15,52 @@ UNREADABLE = "unreadable"
 TAB_MISSING = "tab_missing"
 ROWS_PER_PART = 2_000
 
-_ROW = pa.struct([("row_no", pa.int32()), ("cells", pa.list_(pa.string()))])
-PART = pa.struct(
-    [
-        ("part", pa.int32()),
-        ("problem", pa.string()),
-        ("header", pa.list_(pa.string())),
-        ("data_rows", pa.int64()),
-        ("rows", pa.list_(_ROW)),
-    ]
+_ROWS = pa.list_(pa.struct({"row_no": pa.int32(), "cells": pa.list_(pa.string())}))
+_FACTS = pa.schema(
+    {"part": pa.int32(), "problem": pa.string(), "header": pa.list_(pa.string()), "data_rows": pa.int64()}
 )
+PART = _FACTS.append(pa.field("rows", _ROWS))
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: replace ``file_bytes`` and ``tab`` by ``content``, one row per part of the tab."""
+    """For ``mapInArrow``: replace ``file_bytes`` and ``tab`` by the :data:`PART` columns, a row per part of the tab."""
     for batch in batches:
         carried = batch.drop_columns(["file_bytes", "tab"])
         for index, (workbook, tab) in enumerate(zip(batch["file_bytes"], batch["tab"])):
-            parts = _parts(workbook.as_py(), tab.as_py())
-            yield carried.take([index] * len(parts)).append_column("content", pa.array(parts, PART))
+            facts, parts = _read(workbook.as_py(), tab.as_py())
+            for number, rows in enumerate(parts or [pa.array([[]], _ROWS)]):
+                described = pa.RecordBatch.from_pylist([{"part": number, **facts}], _FACTS)
+                columns = [*carried.slice(index, 1).columns, *described.columns, rows]
+                yield pa.RecordBatch.from_arrays(columns, [*carried.schema.names, *PART.names])
 
 
-def _parts(workbook: bytes, tab: str | None) -> list[dict]:
+def _read(workbook: bytes, tab: str | None) -> tuple[dict, list[pa.Array]]:
+    """Facts about the tab, and its rows in parts. Nothing is given out until the whole tab has proved sound."""
     try:
         with zipfile.ZipFile(io.BytesIO(workbook)) as archive:
             sheet_path, strings_path = _locate(archive, tab)
             if sheet_path is None:
-                return [{"part": 0, "problem": TAB_MISSING}]
+                return {"problem": TAB_MISSING}, []
             strings = [_text(item) for item in _elements(archive, strings_path, "si")] if strings_path else []
-            sheet = dict(_rows(archive, sheet_path, strings))
+            return _packed(_rows(archive, sheet_path, strings))
     except MemoryError:
         raise
     except Exception:
         # Damage surfaces as errors of many kinds, from the archive, the decompressor or the XML parser.
-        return [{"part": 0, "problem": UNREADABLE}]
+        return {"problem": UNREADABLE}, []
 
-    titles = sheet.pop(1, {})
+
+def _packed(rows: Iterator[tuple[int, dict[int, str]]]) -> tuple[dict, list[pa.Array]]:
+    """Take row 1 as the header, and move the others into Arrow part by part to keep memory small."""
+    first = list(islice(rows, 1))
+    titles = dict(first).get(1, {})
     places = range(max(titles, default=-1) + 1)
+    records = ((row_no, [cells.get(place) for place in places]) for row_no, cells in chain(first, rows) if row_no > 1)
+    parts = []
+    while part := list(islice(records, ROWS_PER_PART)):
+        parts.append(pa.array([part], _ROWS))
     header = [titles.get(place) for place in places]
-    rows = [(row_no, [cells.get(place) for place in places]) for row_no, cells in sheet.items()]
-    return [
-        {"part": part, "header": header, "data_rows": len(rows), "rows": rows[start : start + ROWS_PER_PART]}
-        for part, start in enumerate(range(0, max(len(rows), 1), ROWS_PER_PART))
-    ]
+    return {"header": header, "data_rows": sum(len(part.values) for part in parts)}, parts
 
 
 def _locate(archive: zipfile.ZipFile, tab: str | None) -> tuple[str | None, str | None]:

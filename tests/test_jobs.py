@@ -92,6 +92,14 @@ def test_the_summary_csv_is_ordered_across_files_and_overwritten(spark, small, t
     assert [row[:3] for row in rows] == sorted(list(row[:3]) for row in summary.collect())
 
 
+def test_a_detail_file_with_office_headers_is_summarised(spark, tmp_path):
+    header = "Technical Manager Name,Technical Manager Country of Domicile,Area,Ship Type,Class1,COB,Status,Enrol Fee"
+    ship = 'A,X,"Isles, Capes",Ferry,LR,NA,,100.0'
+    (tmp_path / "detail.csv").write_text(f"{header},Yard No.\n{ship},1\n{ship},1\n{ship},2\n")
+    (line,) = manager_summary.run(spark, str(tmp_path / "detail.csv"), str(tmp_path / "summary")).collect()
+    assert (line.area, line.csi, line.enrol_lr_missing) == ("Isles, Capes", 3, 500)
+
+
 def test_a_missing_column_stops_the_detail_before_it_writes(spark, small, tmp_path):
     sources = {**small.paths, "case_summary": small.paths["model_list"]}
     with pytest.raises(MissingColumnsError, match="note_flag"):

@@ -1,6 +1,8 @@
 """Reading files as they are delivered, and the shared working folder."""
 
 import csv
+import io
+import zipfile
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -82,6 +84,17 @@ def test_long_files_and_long_fields_are_read_whole(spark, tmp_path):
     assert_same_rows(quarantine.select("reason", "row_no", "cells"), [rejected])
 
 
+def test_a_workbook_that_breaks_off_late_adds_nothing(spark, tmp_path):
+    # A made-up workbook whose archive is sound, but whose sheet is cut off on purpose.
+    sound = zipfile.ZipFile(io.BytesIO(workbook({"Ships": [["IMO No"], *([n] for n in range(3 * ROWS_PER_PART))]})))
+    with zipfile.ZipFile(tmp_path / "cut.xlsx", "w") as cut:
+        for name in sound.namelist():
+            cut.writestr(name, sound.read(name)[:-50] if "worksheets" in name else sound.read(name))
+    files = read_deliveries(spark, str(tmp_path / "cut.xlsx"), "register")
+    assert load_register_workbooks(files, str(tmp_path / "out")).isEmpty()
+    assert ParquetTable(spark, str(tmp_path / "out/quarantine")).read().first().reason == "unreadable"
+
+
 def test_a_page_is_judged_by_strict_json(spark):
     # Made-up responses, most of them damaged on purpose.
     states = {

@@ -15,7 +15,7 @@ from fleetroll.models import imputation, propensity, segments, ship_types, siste
 from fleetroll.plans import list_export, manager_analytics, manager_summary, routes, sheet_import, vessel_detail
 from fleetroll.quality.register import validate_register
 from fleetroll.registry import all_queries
-from fleetroll.reports import handouts, market
+from fleetroll.reports import estimates, handouts, sheet_crosstab
 from fleetroll.session import build_session
 from fleetroll.sources.catalog import read_deliveries, read_pages, read_source
 from fleetroll.sources.csv_files import write_csv
@@ -68,8 +68,8 @@ BATCH_JOBS = {
     "validate-register": validate_register,
     "area-handouts": handouts.write_area_handouts,
     "publish-sheet": handouts.publish_sheet,
-    "sheet-crosstab": market.sheet_crosstab,
-    "market-sketches": market.market_size,
+    "sheet-crosstab": sheet_crosstab.write_crosstab,
+    "market-sketches": estimates.market_size,
     "classify-ship-types": ship_types.classify_ship_types,
     "impute-lengths": imputation.impute_lengths,
     "estimate-fees": imputation.estimate_fees,

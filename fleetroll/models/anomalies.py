@@ -1,5 +1,7 @@
 """Ranking register rows by how implausible their measurements are, for manual review."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def anomaly_scores(register: DataFrame) -> DataFrame:
         "build_date": build_month(F.col("dob")),
     }
     rows = materialize(count_copies(register.select(*SHOWN_COLUMNS), "register_rows").withColumns(measures))
-    types = _quartiles(rows, "type", _TYPE_SPREADS, _FEWEST_ROWS_OF_TYPE)
+    types = materialize(_quartiles(rows, "type", _TYPE_SPREADS, _FEWEST_ROWS_OF_TYPE))
     sisters = _quartiles(rows, "glimo", _SISTER_SPREADS, _FEWEST_SISTERS)
     compared = left_enrich(left_enrich(rows, types, ["type"]), sisters, ["glimo"])
 
@@ -68,7 +70,7 @@ def anomaly_scores(register: DataFrame) -> DataFrame:
     return OrderedGroups.of(scored, [], ["by_score", *SHOWN_COLUMNS]).numbered("review_rank").rows.drop("by_score")
 
 
-def _quartiles(rows: DataFrame, group: str, measures: dict[str, float], fewest_rows: int) -> DataFrame:
+def _quartiles(rows: DataFrame, group: str, measures: Iterable[str], fewest_rows: int) -> DataFrame:
     quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000).alias(name) for name in measures)
     figures = F.struct(*quartiles).alias(f"by_{group}"), F.count("*").alias("group_rows")
     groups = rows.dropna(subset=group).groupBy(group).agg(*figures)

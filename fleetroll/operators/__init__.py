@@ -1 +1 @@
-"""General DataFrame operators from which the jobs are composed. None knows about ships."""
+"""General DataFrame operators from which the jobs are composed."""

@@ -1,31 +1,18 @@
-"""The size and make-up of the whole market, from the register and the market sheet."""
+"""The make-up of the whole market, from the register."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetroll.domain.enrolment import listed_vessels
-from fleetroll.domain.sheet import SIDES
 from fleetroll.functions.dates import build_month, build_year, is_year_month
-from fleetroll.functions.names import named, unique_names
-from fleetroll.functions.numbers import array_total, total
 from fleetroll.functions.predicates import is_japan_built
 from fleetroll.operators.aggregates import group_count
-from fleetroll.operators.cleaning import strip_columns
-from fleetroll.operators.crosstab import count_columns, count_of, label_counts
 from fleetroll.operators.joins import join_on, left_enrich
-from fleetroll.sources.tables import store
 from fleetroll.workspace import materialize
 
 REPORT_MONTH = 202512
 OLD_AGE_MONTHS = 240
 
-# 2^14 buckets give a standard error below one percent, in at most 16 KB a sketch.
-_SKETCH_BITS = 14
-_SKETCHED_COLUMNS = {"vessels": "imo_no", "managers": "manager_name", "sister_groups": "glimo"}
-# An estimated percentile is off by at most one place in this many.
-_PERCENTILE_ACCURACY = 2_000
-_TONNAGE_PERCENTILES = (10, 50, 90, 99)
-
 
 def market_penetration(register: DataFrame, fleet: DataFrame, areas: DataFrame, ship_types: DataFrame) -> DataFrame:
     """Per sales area and ship type, the vessels that are enrolled, offered or untouched."""
@@ -76,75 +63,8 @@ def fleet_age_profile(register: DataFrame, as_of: int = REPORT_MONTH) -> DataFra
     )
 
 
-def market_size(ship_register: DataFrame, target: str) -> DataFrame:
-    """Estimate distinct ships, managers and sister groups from per-country sketches, which are stored."""
-    return estimate_market(store(country_sketches(ship_register), target))
-
-
-def country_sketches(register: DataFrame) -> DataFrame:
-    """Per manager country, its row count and a mergeable HyperLogLog sketch of each counted column."""
-
-    def sketch(column: str) -> Column:
-        # Sketching a hash makes the empty name count too; the sketch itself would skip it.
-        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
-
-    sketches = (sketch(column).alias(name) for name, column in _SKETCHED_COLUMNS.items())
-    return register.groupBy("manager_country").agg(F.count("*").alias("register_rows"), *sketches)
-
-
-def estimate_market(sketches: DataFrame) -> DataFrame:
-    """Estimates per country and overall from any union of :func:`country_sketches`."""
-    estimates = [
-        total(F.col("register_rows")).alias("register_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED_COLUMNS),
-    ]
-    countries = sketches.groupBy("manager_country").agg(*estimates).select(F.lit(False).alias("is_total"), "*")
-    overall = sketches.agg(*estimates).withColumn("is_total", F.lit(True))
-    return countries.unionByName(overall, allowMissingColumns=True)
-
-
-def tonnage_quantiles(register: DataFrame) -> DataFrame:
-    """Estimated gross tonnage percentiles per detailed type, as a basis for size bands."""
-    shares = [percent / 100 for percent in _TONNAGE_PERCENTILES]
-    estimates = F.percentile_approx("gt", shares, _PERCENTILE_ACCURACY)
-    return (
-        register.where(F.col("gt") > 0)
-        .groupBy("type_detail")
-        .agg(
-            F.count("*").alias("ship_rows"),
-            F.min("gt").alias("min_gt"),
-            F.max("gt").alias("max_gt"),
-            *(estimates[place].alias(f"gt_p{percent}") for place, percent in enumerate(_TONNAGE_PERCENTILES)),
-        )
-    )
-
-
 def heavy_managers(register: DataFrame, per_mille: int = 5) -> DataFrame:
     """The managers with at least ``per_mille`` of the named rows. One shuffle makes the counts exact."""
     counts = group_count(register, ["manager_name"], "estimated_rows")
     weighed = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
     return weighed.where(F.col("estimated_rows") * 1000 >= F.col("total_rows") * per_mille)
-
-
-def sheet_crosstab(sheet_rows: DataFrame, target: str) -> DataFrame:
-    """Store the sheet's regions and domiciles against all its types and classes; return a row per cell."""
-    keys = ["lr_region", "tech_manager_domicile"]
-    tidy = strip_columns(sheet_rows, SIDES.values())
-    columns = count_columns(tidy, keys, SIDES)
-    totals = {f"{side}_total": array_total(F.map_values(side)) for side in SIDES}
-    names = unique_names([*keys, *totals, *(column.heading for column in columns)])
-    lines = label_counts(tidy, keys, SIDES).select(*keys, *totals.values(), *map(count_of, columns))
-    wide = store(lines.toDF(*names), target)
-
-    counts = F.array(*map(named, names[len(keys) + len(totals) :])).cast("array<bigint>")
-    cells = wide.select(*keys, *totals, F.posexplode(counts).alias("place", "ship_rows"))
-    headings = F.lit([column.heading for column in columns]).cast("array<string>")
-    is_ship = F.col("place") < sum(column.side == "ship" for column in columns)
-    return cells.select(
-        *keys,
-        (F.col("place") + 1).alias("column_no"),
-        F.when(is_ship, "ship").otherwise("class").alias("side"),
-        F.get(headings, "place").alias("column_name"),
-        "ship_rows",
-        F.when(is_ship, F.col("ship_total")).otherwise(F.col("class_total")).alias("side_total"),
-    )

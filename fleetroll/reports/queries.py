@@ -5,7 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetroll.operators.batching import spread
-from fleetroll.reports import funnel, handouts, market, pricing, sales, sisters
+from fleetroll.reports import estimates, funnel, handouts, market, pricing, sales, sisters
+from fleetroll.reports.sheet_crosstab import write_crosstab
 from fleetroll.sources.catalog import read_table, read_tables
 from fleetroll.sources.database import session_database
 from fleetroll.workspace import new_folder
@@ -80,12 +81,13 @@ def fleet_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ships, managers and sister groups per country and overall."""
-    return market.market_size(read_table(spark, data_dir, "ship_register"), new_folder(spark, "market-sketches"))
+    ship_register = read_table(spark, data_dir, "ship_register")
+    return estimates.market_size(ship_register, new_folder(spark, "market-sketches"))
 
 
 def approx_tonnage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated gross tonnage percentiles for each detailed ship type."""
-    return market.tonnage_quantiles(read_table(spark, data_dir, "ship_register"))
+    return estimates.tonnage_quantiles(read_table(spark, data_dir, "ship_register"))
 
 
 def heavy_managers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def heavy_managers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market sheet by region and domicile against every ship type and class that occurs."""
-    return market.sheet_crosstab(read_table(spark, data_dir, "sheet_rows"), new_folder(spark, "sheet-crosstab"))
+    return write_crosstab(read_table(spark, data_dir, "sheet_rows"), new_folder(spark, "sheet-crosstab"))
 
 
 def contracts_signed_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

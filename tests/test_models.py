@@ -46,6 +46,9 @@ def held_out_rows(rows, known, group_of):
 
 def check_amounts(rows, amount, group_of, worst_ratio):
     known, predicted = f"known_{amount}", f"predicted_{amount}"
+    if all(row[known] is None for row in rows):
+        assert all(row[predicted] is None and not row["held_out"] for row in rows)
+        return
     assert all(positive(row[predicted]) and row[f"filled_{amount}"] == (row[known] or row[predicted]) for row in rows)
     if tested := held_out_rows(rows, known, group_of):
         guess = statistics.median(row[known] for row in rows if row[known] and not row["held_out"])

@@ -30,6 +30,8 @@ def join_on(
     Spark's size estimates do not count the rows that ``explode`` adds. Where a side has been exploded,
     ``may_broadcast=False`` keeps it from being taken for small.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would lose the keys of rows that only the right side has.")
     for key in keys:
         if left.schema[key].dataType != right.schema[key].dataType:
             raise TypeError(f"The join key {key} has a different type on each side.")

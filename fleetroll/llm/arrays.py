@@ -55,10 +55,10 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> It
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Re-cut batches that are sorted by a numeric column, so that no value is split between two of them."""
+    """Re-cut batches that are sorted by a column, so that no value is split between two of them."""
     waiting = []
     for batch in batches:
-        last_run = int(run_bounds(batch[column].to_numpy())[-2])
+        last_run = int(run_bounds(batch[column].to_numpy(zero_copy_only=False))[-2])
         if last_run > 0 or (waiting and waiting[0][column][0] != batch[column][0]):
             yield pa.concat_batches([*waiting, batch[:last_run]])
             waiting = []

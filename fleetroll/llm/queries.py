@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetroll.llm.decontamination import find_contamination
 from fleetroll.llm.exact_dedup import mark_copies
+from fleetroll.llm.jaccard.join import Similarity, similarity_classes
+from fleetroll.llm.language_id import fit_languages, identify_languages
 from fleetroll.llm.licenses import scan_licenses
 from fleetroll.llm.mixing import cycle_weights, plan_mix
 from fleetroll.llm.shard_tree import ShardTree
 from fleetroll.llm.sharding import shard_of, write_shards
 from fleetroll.llm.substring_dedup import Windows, remove_repeated_passages
 from fleetroll.llm.texts import literal_rows, single_spaced, text_or_empty
+from fleetroll.llm.toxicity import fit_toxicity, score_toxicity
 from fleetroll.llm.url_filter import ALLOW, BLOCK, judge_urls
 from fleetroll.sources.catalog import table_path
 from fleetroll.workspace import new_folder
@@ -45,6 +48,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_corpus_table(spark, data_dir)).select("doc_id", "license", "containment", "license_matches")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model of the documents that are not held out."""
+    docs = read_corpus_table(spark, data_dir)
+    identified = identify_languages(docs, fit_languages(docs.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the written shards hold in each slot, and where each document would go with one more shard."""
     docs = read_corpus_table(spark, data_dir)
@@ -86,6 +96,19 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: those that links of 85 percent of their four-word shingles connect."""
+    classes = similarity_classes(read_corpus_table(spark, data_dir), Similarity(words=4, threshold=0.85))
+    return classes.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model of the labels that are not held out."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~is_held_out())), threshold=0.7)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the twenty-word passages that occur earlier in the corpus."""
     trimmed = remove_repeated_passages(read_corpus_table(spark, data_dir), Windows(size=20))

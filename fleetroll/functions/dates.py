@@ -47,7 +47,8 @@ def typed_month(text: Column | str) -> Column:
 
 def serial_to_timestamp(serial: Column) -> Column:
     """A spreadsheet's day number, with its fraction of a day, as a timestamp up to the year 9999."""
-    seconds = F.when(serial.between(0, 2_958_465), F.round(serial * SECONDS_PER_DAY).cast("bigint"))
+    rounded = F.round(serial * SECONDS_PER_DAY)
+    seconds = F.when((serial >= 0) & (rounded < 2_958_466 * SECONDS_PER_DAY), rounded.cast("bigint"))
     return F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 

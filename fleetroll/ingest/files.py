@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetroll.functions.labels import first_label
 from fleetroll.functions.numbers import vessel_number
 from fleetroll.functions.text import strip
-from fleetroll.layouts import COUNTRY_AREAS, FLEET_LIST, MARKET_SHEET, SHIP_REGISTER, VESSEL_NUMBER_HEADERS
+from fleetroll.layouts import COUNTRY_AREAS, FLEET_LIST, MARKET_SHEET, SHIP_REGISTER, VESSEL_NUMBER_HEADERS, Layout
 from fleetroll.operators.joins import join_on
 from fleetroll.sources.deliveries import (
     COLUMNS_MISSING,
@@ -17,6 +17,7 @@ from fleetroll.sources.deliveries import (
     rejected_files,
     require_headers,
     typed_columns,
+    unconvertible_cells,
 )
 from fleetroll.sources.quarantine import set_aside
 from fleetroll.sources.tables import store
@@ -69,6 +70,18 @@ def load_register_workbooks(landed_files: DataFrame, target: str, require_number
     return store(rows, f"{target}/rows")
 
 
+def load_typed_workbooks(files: DataFrame, layout: Layout, target: str) -> DataFrame:
+    """Load the layout's tab of every workbook with its dates, booleans and numbers in the declared types.
+
+    Unusable files are set aside. A cell that does not fit its type is null, and its row is listed as delivered.
+    """
+    opened = materialize(require_headers(open_workbooks(files, layout.tab), layout))
+    records = delivered_records(opened, layout)
+    set_aside(rejected_files(opened), f"{target}/rejected_files")
+    set_aside(unconvertible_cells(records, layout), f"{target}/rejected_cells")
+    return store(records.select(*typed_columns(layout)), f"{target}/rows")
+
+
 def audit_files(landed_files: DataFrame) -> DataFrame:
     """Judge every delivery before it is loaded, and point each resent copy to its first delivery."""
     size = F.octet_length("file_bytes").cast("bigint").alias("size_bytes")

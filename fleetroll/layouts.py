@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from fleetroll.functions.names import quoted
@@ -38,6 +39,11 @@ class Layout:
         by_name = {field.name: field for field in self.fields}
         return replace(self, fields=tuple(by_name[name] for name in names))
 
+    def with_types(self, types: Mapping[str, str]) -> Layout:
+        """The layout with other types for some columns."""
+        fields = (replace(field, type=types.get(field.name, field.type)) for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 VESSEL_NUMBER_HEADERS = ("LR No", "LRNo", "IMO No")
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from fleetroll.config import CLASSIC, CLASS_SOCIETIES, MANAGER_KEY, Profile
 from fleetroll.functions.labels import cohort, compare_flag
@@ -24,7 +25,8 @@ from fleetroll.workspace import materialize
 
 Section = Callable[[Profile], dict[str, Column]]
 
-_REQUIRED_LAYOUT = OFFICE_DETAIL.only(*MANAGER_KEY, "ship_type", "class1", "cob", "status", "enrol_fee")
+_REQUIRED_COLUMNS = (*MANAGER_KEY, "ship_type", "class1", "cob", "status", "enrol_fee")
+_REQUIRED_LAYOUT = OFFICE_DETAIL.only(*_REQUIRED_COLUMNS).with_types({"enrol_fee": "decimal(38,18)"})
 _CLASS_COLUMNS = {f"class_{society.lower()}": society for society in CLASS_SOCIETIES}
 
 
@@ -41,7 +43,7 @@ def status_counts(profile: Profile) -> dict[str, Column]:
 def class_gap(profile: Profile) -> dict[str, Column]:
     """At least how many own-class ships are not enrolled, set against the fees of those that are."""
     covered, uncovered = capped_split(F.col("own_rows"), F.col("csi"))
-    fees = F.col("own_enrolled_fees")
+    fees = zero_int(F.col("own_enrolled_fees"))
     return {
         "csi_lr": covered,
         "not_csi_lr": uncovered,
@@ -89,10 +91,16 @@ def prospect_opportunity(profile: Profile) -> dict[str, Column]:
 ALL_SECTIONS = (fleet_mix, status_counts, class_gap, coverage_flags, client_opportunity, prospect_opportunity)
 
 
-def run(spark: SparkSession, source: str, target: str, profile: Profile = CLASSIC) -> DataFrame:
-    """Summarise a vessel detail per manager and overwrite the CSV folder at the target."""
+def run(
+    spark: SparkSession, source: str, target: str, profile: Profile = CLASSIC, quarantine: str | None = None
+) -> DataFrame:
+    """Summarise a vessel detail per manager and overwrite the CSV folder at the target.
+
+    Fees may have up to 18 decimals. They are summed exactly, and only the sums are cut to whole amounts.
+    Over-long CSV records and fees that are no numbers are logged and listed under ``quarantine``.
+    """
     # Columns beyond the required ones are kept, as they decide which rows are identical.
-    detail = read_source(spark, source, _REQUIRED_LAYOUT, keep_extra=True)
+    detail = read_source(spark, source, _REQUIRED_LAYOUT, keep_extra=True, quarantine=quarantine)
     summary = materialize(manager_summary(detail, profile))
     publish(summary, target)
     return summary
@@ -142,13 +150,22 @@ def _line_totals(detail: DataFrame, profile: Profile) -> DataFrame:
         total(rows, japan).alias("japan_rows"),
         total(rows, own).alias("own_rows"),
         total(rows, own & ~offer).alias("own_enrolled_rows"),
-        total(fees * rows if profile.square_copies else fees, own & ~offer).alias("own_enrolled_fees"),
+        total(_fees_times_rows(kinds) if profile.square_copies else fees, own & ~offer).alias("own_enrolled_fees"),
         total(rows, own & offer).alias("own_offer_rows"),
         total(fees, own & offer).alias("own_offer_fees"),
         total(rows, own & offer & japan).alias("own_offer_japan_rows"),
     )
 
 
+def _fees_times_rows(kinds: DataFrame) -> Column:
+    """Spark would round a product of wide decimals, so whole amounts and fractions are multiplied apart."""
+    fees, rows = F.col("fees"), F.col("rows")
+    if not isinstance(kinds.schema["fees"].dataType, DecimalType):
+        return fees * rows
+    fractions = (fees % 1).cast("decimal(18,18)") * rows.cast("decimal(18,0)")
+    return (fees.cast("bigint") * rows).cast("decimal(19,0)") + fractions
+
+
 def _type_columns(profile: Profile) -> dict[str, str]:
     return {f"type_{normalize_name(ship_type)}": ship_type for ship_type in profile.ship_types}
 

@@ -42,13 +42,13 @@ SELECT manager_name, manager_country, area,
        count(*) FILTER (offer) AS cse,
        least(class_lr, csi) AS csi_lr,
        class_lr - csi_lr AS not_csi_lr,
-       coalesce(sum(enrol_fee * copies) FILTER (lr AND NOT offer), 0)::BIGINT AS enrol_lr_missing,
+       trunc(coalesce(sum(enrol_fee * copies) FILTER (lr AND NOT offer), 0))::BIGINT AS enrol_lr_missing,
        if(not_csi_lr = 0, 0, round_even(enrol_lr_missing / not_csi_lr * 100, 0) / 100) AS cpe_lr_missing,
        if(bool_or(lr AND NOT offer), count(*) FILTER (japan), 0) AS jcob_ship_missing,
        if(csi > fleet_total, 'y', 'n') AS all_csi,
        if(class_lr > fleet_total, 'y', 'n') AS all_lr,
        count(*) FILTER (client AND lr AND offer) AS no_lr_ship,
-       coalesce(sum(enrol_fee) FILTER (client AND lr AND offer), 0)::BIGINT AS enrol_lr_ship,
+       trunc(coalesce(sum(enrol_fee) FILTER (client AND lr AND offer), 0))::BIGINT AS enrol_lr_ship,
        if(no_lr_ship = 0, 0, round_even(enrol_lr_ship / no_lr_ship * 100, 0) / 100) AS cpe_lr_ship,
        count(*) FILTER (client AND lr AND offer AND japan) AS jcob_lr_ship,
        0::BIGINT AS no_lr_client,

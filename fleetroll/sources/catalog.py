@@ -17,8 +17,9 @@ from fleetroll.sources import deliveries
 from fleetroll.sources.csv_files import scan_csv
 from fleetroll.sources.files import Location
 from fleetroll.sources.list_pages import scan_page_files
+from fleetroll.sources.quarantine import set_aside
 from fleetroll.sources.tables import open_stored
-from fleetroll.workspace import materialize
+from fleetroll.workspace import materialize, new_folder
 
 _FORMATS = (".parquet", ".csv", ".xlsx", ".json")
 
@@ -52,34 +53,47 @@ def read_sources(spark: SparkSession, paths: Mapping[str, str], layouts: Sequenc
     return {name: read.result() for name, read in reads.items()}
 
 
-def read_source(spark: SparkSession, path: str, layout: Layout, keep_extra: bool = False) -> DataFrame:
-    """Read Parquet, a stored table, CSV or workbooks into the layout. A missing column is an error."""
+def read_source(
+    spark: SparkSession, path: str, layout: Layout, keep_extra: bool = False, quarantine: str | None = None
+) -> DataFrame:
+    """Read Parquet, a stored table, CSV or workbooks into the layout. A missing column is an error.
+
+    From CSV and workbooks, a cell that does not convert to its column's type is read as null. Such rows, and CSV
+    records that are too long, are logged and kept as delivered under ``quarantine``, or in a working folder.
+    """
     file_format = _format_of(spark, path)
-    if file_format == ".xlsx":
-        return scan_workbooks(spark, path, layout)
-    rows = scan_csv(spark, path, layout.encoding) if file_format == ".csv" else _read_parquet(spark, path)
-    return conform(rows, layout, keep_extra)
+    if file_format not in (".csv", ".xlsx"):
+        return conform(_read_parquet(spark, path), layout, keep_extra)
+    quarantine = quarantine or new_folder(spark, f"rejected-{layout.name}")
+    if file_format == ".csv":
+        texts = _renamed(scan_csv(spark, path, layout.encoding, quarantine=f"{quarantine}/records"), layout)
+    else:
+        texts = scan_workbooks(spark, path, layout)
+    set_aside(deliveries.unconvertible_cells(texts, layout), f"{quarantine}/cells")
+    return conform(texts, layout, keep_extra)
 
 
 def conform(rows: DataFrame, layout: Layout, keep_extra: bool = False) -> DataFrame:
-    """Give a table the layout's column names and types, or fail if it lacks a column."""
-    found = {_column_for(field, rows.columns): field.name for field in layout.fields}
-    rows = rename_if_present(rows, found)
-    require_columns(rows, layout.columns, layout.name)
-    types = dict(rows.dtypes)
+    """Give a table the layout's column names and types, or fail if it lacks a column. Integers do for decimals."""
+    rows = _renamed(rows, layout)
+    held = dict(rows.dtypes)
     rows = rows.withColumns(
-        {field.name: _converted(field, types[field.name]) for field in layout.fields if types[field.name] != field.type}
+        {
+            field.name: _converted(field, held[field.name])
+            for field in layout.fields
+            if held[field.name] != field.type and not (held[field.name] == "bigint" and "decimal" in field.type)
+        }
     )
     return rows if keep_extra else select_columns(rows, layout.columns)
 
 
 def scan_workbooks(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The layout's tab of every workbook under ``path`` as one typed table. A bad file is an error."""
+    """The layout's tab of every workbook under ``path`` as one table of text. A bad file is an error."""
     opened = deliveries.open_workbooks(deliveries.scan_inbox(spark, path, layout.name), layout.tab)
     opened = materialize(deliveries.require_headers(opened, layout))
     if bad_file := deliveries.rejected_files(opened).first():
         raise ValueError(f"{bad_file.file_name} cannot be read as {layout.name}: {bad_file.reason}")
-    return deliveries.delivered_records(opened, layout).select(*deliveries.typed_columns(layout))
+    return select_columns(deliveries.delivered_records(opened, layout), layout.columns)
 
 
 def read_deliveries(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
@@ -112,6 +126,12 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(path)
 
 
+def _renamed(rows: DataFrame, layout: Layout) -> DataFrame:
+    rows = rename_if_present(rows, {_column_for(field, rows.columns): field.name for field in layout.fields})
+    require_columns(rows, layout.columns, layout.name)
+    return rows
+
+
 def _column_for(field: Field, columns: list[str]) -> str | None:
     if field.name in columns:
         return field.name

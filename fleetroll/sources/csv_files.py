@@ -1,17 +1,25 @@
 """CSV in the dialect that spreadsheets use: a header, doubled quotes, blank fields for nulls."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fleetroll.functions.names import named
+from fleetroll.functions.csv_records import csv_cells
+from fleetroll.functions.names import named, unique_names
 from fleetroll.functions.text import token_to_null
 from fleetroll.operators.profiling import narrow_types
 from fleetroll.session import session_settings
 from fleetroll.sources.files import Location
+from fleetroll.sources.quarantine import set_aside
+from fleetroll.workspace import materialize, new_folder
 
-_DIALECT = {"header": True, "escape": '"'}
+# Left unset, the character that escapes an escape would be NUL, and a NUL before a quote would be lost.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_SCAN_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+_FILE = "_metadata.file_path"
 # Spark's defaults would trim outer blanks and cut times to milliseconds.
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -23,13 +31,29 @@ _WRITE_OPTIONS = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", infer_types: bool = False) -> DataFrame:
-    """Read delivered CSV files that share one header. Null tokens become null and outer blanks stay.
+def scan_csv(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", infer_types: bool = False, quarantine: str | None = None
+) -> DataFrame:
+    """Read delivered CSV files that share one header. Null tokens become null, and other text stays untouched.
 
-    Columns are text unless ``infer_types`` asks for a pass over all values.
+    Columns are text unless ``infer_types`` asks for a pass over all values. A short record is filled up with
+    nulls. One that is longer than the header is logged and kept whole at ``quarantine``, or in a working folder.
     """
-    raw = spark.read.csv(path, encoding=encoding, multiLine=True, enforceSchema=False, **_DIALECT)
-    cells = raw.select(*(token_to_null(named(column)).alias(column) for column in raw.columns))
+    header = spark.read.csv(path, encoding=encoding, **_SCAN_OPTIONS).columns
+    *_, uneven, file_name = unique_names([*header, "uneven_record", "file_name"])
+    schema = StructType([StructField(name, StringType()) for name in (*header, uneven)])
+    options = {**_SCAN_OPTIONS, "encoding": encoding, "columnNameOfCorruptRecord": uneven}
+    name_if_long = F.when(F.size(csv_cells(F.col(uneven))) > len(header), F.col(_FILE)).alias(file_name)
+    scans = (
+        spark.read.csv(path, schema, lineSep=line_end, **options).where(has_it).select("*", name_if_long)
+        for line_end, has_it in _files_by_line_end(spark, path).items()
+    )
+    # Stored, the records are parsed once, and later steps can split a large file.
+    records = materialize(reduce(DataFrame.union, scans))
+
+    refused = records.dropna(subset=file_name).select(file_name, uneven, F.lit("record_too_long"))
+    set_aside(refused.toDF("file_name", "record", "reason"), quarantine or new_folder(spark, "long-records"))
+    cells = records.where(F.isnull(file_name)).select(*(token_to_null(named(name)).alias(name) for name in header))
     return narrow_types(cells) if infer_types else cells
 
 
@@ -59,3 +83,20 @@ def write_csv(
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back, by position, what :func:`write_csv` wrote. Only blank fields are null."""
     return spark.read.csv(path, schema, multiLine=True, lineSep="\n", recursiveFileLookup=True, **_DIALECT)
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, Column]:
+    """For LF and CRLF, a filter for the files that use it. Only of a mixed folder are file names fetched.
+
+    Spark can detect line ends by itself, but then also rewrites the line breaks inside quotes. Here a file's first
+    line with balanced quotes decides.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    numbered = lines.select(F.col(_FILE).alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    balanced = numbered.where(F.regexp_count("value", F.lit('"')) % 2 == 0)
+    files = materialize(balanced.groupBy("file").agg(F.min_by(F.col("value").endswith("\r"), "place").alias("is_crlf")))
+    kinds = {is_crlf for (is_crlf,) in files.select("is_crlf").distinct().collect()}
+    if len(kinds) < 2:
+        return {"\r\n" if True in kinds else "\n": F.lit(True)}
+    is_crlf = F.col(_FILE).isin([row.file for row in files.where("is_crlf").collect()])
+    return {"\r\n": is_crlf, "\n": ~is_crlf}

@@ -1,8 +1,8 @@
 """Delivered files, each with a header of its own, opened in parallel.
 
 Workbooks and CSV files open into one shape: a row per part of a file, with the file's own columns and
-``part``, ``problem``, ``header``, ``data_rows`` and ``rows``. Every file has a part 0, even if it is
-empty or broken.
+``part``, ``problem``, ``header``, ``data_rows``, ``rows`` and ``from_1904``, which tells how it counts days.
+Every file has a part 0, even if it is empty or broken.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetroll.functions.csv_records import csv_cells, csv_records
 from fleetroll.functions.dates import serial_to_timestamp
+from fleetroll.functions.labels import all_labels
 from fleetroll.functions.names import named, normalize_name, unique_names
 from fleetroll.functions.numbers import to_number, whole_number
 from fleetroll.functions.text import normalize_header, token_to_null
@@ -27,11 +29,8 @@ FILE_COLUMNS = ("file_id", "feed", "file_name", "landed_at")
 RECORD_COLUMNS = (*FILE_COLUMNS, "row_no", "cells", "too_long")
 COLUMNS_MISSING = "columns_missing"
 
-# A CSV field is an optional quoted stretch and then plain text. A quote left open runs to the end of
-# the file. Possessive repeats never backtrack, so a field of any length is matched in one sweep.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_DATE_TYPES = ("date", "timestamp_ntz")
+_DAYS_FROM_1900_TO_1904 = 1462
 
 
 def scan_inbox(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
@@ -61,24 +60,26 @@ def open_csv(files: DataFrame, encoding: Column | str) -> DataFrame:
     as_utf8 = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A\x{FEFF}", "")
     decoded = F.call_function("decode", F.col("file_bytes"), F.lit(encoding))
     text = F.when(F.lit(encoding) == "UTF-8", as_utf8).otherwise(decoded)
-    found = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
-    split = with_column_once(spread(files), "records", found).drop("file_bytes")
+    split = with_column_once(spread(files), "records", csv_records(text)).drop("file_bytes")
 
     records = F.col("records")
     first_rows = F.sequence(F.lit(2), F.greatest(F.size(records), F.lit(2)), F.lit(xlsx.ROWS_PER_PART))
     described = split.withColumns(
         {
             "problem": F.when(records.isNull(), xlsx.UNREADABLE),
-            "header": _csv_cells(F.get(records, 0)),
+            "header": csv_cells(F.get(records, 0)),
             "data_rows": F.when(records.isNotNull(), F.greatest(F.size(records) - 1, F.lit(0))).cast("bigint"),
+            "from_1904": F.lit(False),
             "parts": F.transform(first_rows, lambda first: F.slice(records, first, xlsx.ROWS_PER_PART)),
         }
     ).drop("records")
     parts = described.select("*", F.posexplode_outer("parts").alias("part", "records")).drop("parts")
+    # One task finds a file's records; cutting them into cells, which costs far more, is shared out.
+    parts = parts.repartition("file_id", "part")
 
     def numbered(record: Column, index: Column) -> Column:
         row_no = F.col("part") * xlsx.ROWS_PER_PART + index + 2
-        return F.struct(row_no.alias("row_no"), _csv_cells(record).alias("cells"))
+        return F.struct(row_no.alias("row_no"), csv_cells(record).alias("cells"))
 
     return parts.withColumn("rows", F.transform(records, numbered)).drop("records")
 
@@ -113,22 +114,27 @@ def delivered_records(opened: DataFrame, layout: Layout, loose_headers: bool = F
     Each column comes from the leftmost header that stands for it in the record's own file, and is
     null if there is none or the cell holds a null token. ``loose_headers`` ignores case and outer
     blanks. ``cells`` holds the record as delivered, and ``too_long`` says if it overruns the header.
+    Day numbers in date columns are counted from 1900, whichever way their workbook counts.
     """
     header = F.transform("header", normalize_header) if loose_headers else F.col("header")
     spelt = normalize_name if loose_headers else str
     usable = opened.where(F.col("problem").isNull()).withColumn("header", header)
     places = [_leftmost(F.col("header"), [spelt(name) for name in _headers(field)]) for field in layout.fields]
     located = usable.withColumns({"places": F.array(*places), "width": F.size("header")})
-    records = located.select(*FILE_COLUMNS, "places", "width", F.inline_outer("rows"))
+    records = located.select(*FILE_COLUMNS, "places", "width", "from_1904", F.inline_outer("rows"))
+
+    def cell_of(index: int, field: Field) -> Column:
+        cell = token_to_null(F.try_element_at("cells", F.col("places")[index]))
+        if field.type not in _DATE_TYPES:
+            return cell
+        return F.coalesce(F.when(F.col("from_1904"), to_number(cell) + _DAYS_FROM_1900_TO_1904).cast("string"), cell)
+
     return records.where(F.col("row_no").isNotNull()).select(
         *FILE_COLUMNS,
         "row_no",
         "cells",
         (F.size("cells") > F.col("width")).alias("too_long"),
-        *(
-            token_to_null(F.try_element_at("cells", F.col("places")[index])).alias(column)
-            for index, column in enumerate(layout.columns)
-        ),
+        *(cell_of(index, field).alias(field.name) for index, field in enumerate(layout.fields)),
     )
 
 
@@ -137,6 +143,16 @@ def typed_columns(layout: Layout) -> list[Column]:
     return [from_text(named(field.name), field.type).alias(field.name) for field in layout.fields]
 
 
+def unconvertible_cells(texts: DataFrame, layout: Layout) -> DataFrame:
+    """(cells, reason) for the rows of text in which some filled cell does not fit its column's type."""
+    losses = {
+        f"{field.name} is not {field.type}": named(field.name).isNotNull() & typed.isNull()
+        for field, typed in zip(layout.fields, typed_columns(layout))
+    }
+    cells = F.struct(*map(named, layout.columns))
+    return texts.select(cells.alias("cells"), all_labels(losses).alias("reason")).dropna(subset="reason")
+
+
 def from_text(cell: Column, kind: str) -> Column:
     """A text cell as the given type, or null. A number in a date column is a spreadsheet's day number."""
     if kind == "string":
@@ -145,7 +161,9 @@ def from_text(cell: Column, kind: str) -> Column:
         return whole_number(cell).try_cast(kind)
     if kind == "double":
         return to_number(cell)
-    if kind in ("date", "timestamp_ntz"):
+    if kind.startswith("decimal"):
+        return F.when(to_number(cell).isNotNull(), cell.try_cast(kind))
+    if kind in _DATE_TYPES:
         return F.coalesce(serial_to_timestamp(to_number(cell)).cast(kind), cell.try_cast(kind))
     return cell.try_cast(kind)
 
@@ -157,12 +175,3 @@ def _headers(field: Field) -> Sequence[str]:
 def _leftmost(header: Column, names: Sequence[str]) -> Column:
     places = F.array(*(F.array_position(header, name) for name in names))
     return F.array_min(F.array_remove(places, 0)).cast("int")
-
-
-def _csv_cells(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?+', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, unquoted)

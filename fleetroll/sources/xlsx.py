@@ -17,7 +17,7 @@ ROWS_PER_PART = 2_000
 
 _ROWS = pa.list_(pa.struct({"row_no": pa.int32(), "cells": pa.list_(pa.string())}))
 _FACTS = pa.schema(
-    {"part": pa.int32(), "problem": pa.string(), "header": pa.list_(pa.string()), "data_rows": pa.int64()}
+    dict(part=pa.int32(), problem=pa.string(), header=pa.list_(pa.string()), data_rows=pa.int64(), from_1904=pa.bool_())
 )
 PART = _FACTS.append(pa.field("rows", _ROWS))
 
@@ -42,7 +42,9 @@ def _read(workbook: bytes, tab: str | None) -> tuple[dict, list[pa.Array]]:
             if sheet_path is None:
                 return {"problem": TAB_MISSING}, []
             strings = [_text(item) for item in _elements(archive, strings_path, "si")] if strings_path else []
-            return _packed(_rows(archive, sheet_path, strings))
+            facts, parts = _packed(_rows(archive, sheet_path, strings))
+            calendars = {found.get("date1904") for found in _elements(archive, "xl/workbook.xml", "workbookPr")}
+            return {**facts, "from_1904": bool(calendars & {"1", "true"})}, parts
     except MemoryError:
         raise
     except Exception:

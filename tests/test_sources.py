@@ -4,6 +4,7 @@ import csv
 import io
 import zipfile
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -29,6 +30,15 @@ def test_csv_with_delivery_headers_and_encoding(spark, tmp_path):
     assert_same_rows(rows, [(" Côte", 'Isles, "Inner"'), ("N/A ", None)])
 
 
+def test_every_short_awkward_text_is_scanned_as_written(spark, tmp_path):
+    texts = ["".join(letters) for size in (1, 2, 3, 4) for letters in product('"\x00,\\\r\n a', repeat=size)]
+    rows = [(text, "x", text) for text in texts]
+    for name, line_end in {"lf.csv": "\n", "crlf.csv": "\r\n"}.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("a", "b", "c"), *rows, ("short",)])
+    assert_same_rows(scan_csv(spark, str(tmp_path)), [*rows, ("short", None, None)] * 2)
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,text\nNA,1,1\n2,2.5,two\n", "utf-8-sig")
     rows = scan_csv(spark, str(tmp_path), infer_types=True)

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.functions.names import named, quoted, unique_names
@@ -24,12 +24,18 @@ class CountColumn(NamedTuple):
     heading: str
 
 
+def check_width(spark: SparkSession, columns: int) -> None:
+    """Refuse to turn an unreasonable number of values into columns."""
+    widest = int(spark.conf.get(WIDTH_SETTING))
+    if columns > widest:
+        raise ValueError(f"The output would have over {widest} columns. If so intended, raise {WIDTH_SETTING}.")
+
+
 def collect_headings(headings: DataFrame) -> list[tuple]:
     """Fetch, in order, the distinct rows that are to become columns; refuse an unreasonable width."""
-    widest = int(headings.sparkSession.conf.get(WIDTH_SETTING))
-    found = headings.distinct().orderBy(*headings.columns).take(widest + 1)
-    if len(found) > widest:
-        raise ValueError(f"The output would have over {widest} columns. If so intended, raise {WIDTH_SETTING}.")
+    spark = headings.sparkSession
+    found = headings.distinct().orderBy(*headings.columns).take(int(spark.conf.get(WIDTH_SETTING)) + 1)
+    check_width(spark, len(found))
     return [tuple(row) for row in found]
 
 

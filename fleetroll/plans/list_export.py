@@ -1,16 +1,15 @@
 """The list export: landed JSON pages into one flat CSV table per list."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.functions.fields import HOUSEKEEPING_FIELDS, decode_field_names, drop_fields
 from fleetroll.functions.names import named, unique_names
-from fleetroll.operators.crosstab import collect_headings
+from fleetroll.operators.crosstab import check_width, collect_headings
 from fleetroll.sources.catalog import read_pages
 from fleetroll.sources.csv_files import read_written_csv, write_csv
 from fleetroll.sources.list_pages import pages_with_items, parse_pages, unusable_pages
@@ -18,6 +17,7 @@ from fleetroll.sources.quarantine import set_aside
 from fleetroll.workspace import materialize
 
 ID_FIELD = "id"
+_SHELVES = 256
 _CELL_SCHEMA = "list_name string, item_id string, field_name string, field_value string"
 
 
@@ -29,8 +29,8 @@ def run(spark: SparkSession, source: str, target: str, list_name: str | None = N
     """
     items = export_items(read_pages(spark, source, list_name), f"{target}/unusable_pages")
     cells = []
-    for name, fields in _fields_by_list(items).items():
-        table = flatten_fields(items.where(F.col("list_name") == name), fields)
+    for name, fields in _fields_by_list(items):
+        table = flatten_fields(items_of_list(items, name), fields)
         folder, header = list_folder(target, name), [ID_FIELD, *fields]
         write_csv(table, folder, header)
         cells.append(_filled_cells(read_written_csv(spark, folder, table.schema), name, header))
@@ -48,9 +48,15 @@ def export_items(pages: DataFrame, quarantine: str) -> DataFrame:
     Field names are decoded. Housekeeping fields go, and so does a field that would shadow the item's id.
     """
     fields = drop_fields(decode_field_names("fields"), [*HOUSEKEEPING_FIELDS, ID_FIELD])
-    parsed = materialize(pages_with_items(parse_pages(pages)).withColumn("fields", fields))
+    parsed = pages_with_items(parse_pages(pages)).withColumns({"fields": fields, "shelf": _shelf(F.col("list_name"))})
+    parsed = materialize(parsed, partition_by="shelf")
     set_aside(unusable_pages(parsed), quarantine)
-    return parsed.dropna(subset="item_id").select("list_name", "item_id", "fields")
+    return parsed.dropna(subset="item_id").select("list_name", "item_id", "fields", "shelf")
+
+
+def items_of_list(items: DataFrame, list_name: str) -> DataFrame:
+    """One list's part of :func:`export_items`. The files of most other lists are not opened."""
+    return items.where((F.col("shelf") == _shelf(F.lit(list_name))) & (F.col("list_name") == list_name))
 
 
 def field_name_union(items: DataFrame) -> DataFrame:
@@ -58,15 +64,27 @@ def field_name_union(items: DataFrame) -> DataFrame:
     return items.select("list_name", F.explode_outer(F.map_keys("fields")).alias("field_name")).distinct()
 
 
-def flatten_fields(items: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per item: its id, then a column for each of ``fields``, null where the item lacks it."""
+def flatten_fields(items: DataFrame, fields: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per item: the columns in ``keep``, its id, then a column for each field, null where the item lacks it.
+
+    Unless ``fields`` names some, they are all that occur, in code point order.
+    """
+    if fields is None:
+        fields = [name for (name,) in collect_headings(items.select(F.explode(F.map_keys("fields"))))]
     values = (F.try_element_at("fields", F.lit(field)) for field in fields)
-    return items.select("item_id", *values).toDF(*unique_names([ID_FIELD, *fields]))
+    return items.select(*keep, "item_id", *values).toDF(*unique_names([*keep, ID_FIELD, *fields]))
+
+
+def _shelf(list_name: Column) -> Column:
+    return F.pmod(F.hash(list_name), F.lit(_SHELVES))
 
 
-def _fields_by_list(items: DataFrame) -> dict[str, list[str]]:
-    by_list = groupby(collect_headings(field_name_union(items)), key=lambda heading: heading[0])
-    return {name: [field for _, field in headings if field is not None] for name, headings in by_list}
+def _fields_by_list(items: DataFrame) -> Iterator[tuple[str, list[str]]]:
+    """Each list with its sorted fields. The width limit applies to each list alone."""
+    lists = field_name_union(items).groupBy("list_name").agg(F.sort_array(F.collect_list("field_name")))
+    for name, fields in lists.toLocalIterator():
+        check_width(items.sparkSession, len(fields))
+        yield name, fields
 
 
 def _filled_cells(table: DataFrame, list_name: str, header: Sequence[str]) -> DataFrame:

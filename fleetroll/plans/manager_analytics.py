@@ -1,5 +1,6 @@
 """Manager analytics: each manager's ships by type and class, with fees, from the market sheet."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,11 @@ from fleetroll.sources.catalog import conform, read_source
 from fleetroll.sources.csv_files import write_csv
 from fleetroll.sources.database import DatabaseTable
 from fleetroll.sources.loading import MONEY, open_table
+from fleetroll.sources.tables import ParquetTable
 from fleetroll.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 REQUIRED_LAYOUT = MARKET_SHEET.only(*LABEL_COLUMNS, "approx_enrol_fee")
 
 _FEE_FIGURES = ("whole_fleet_total_enrol_fee", "whole_fleet_cpe")
@@ -42,12 +46,20 @@ class Analytics:
         header = self._names([column.heading for column in self.columns], ignore_case=False)
         write_csv(self._wide(order_report(self.lines, SHEET_KEY)), target, header)
 
-    def table_rows(self) -> DataFrame:
-        """The wide report under SQL-friendly names, with the fee figures as money."""
-        money = self._money_type()
-        priced = self.lines.withColumns({figure: F.col(figure).cast(money) for figure in _FEE_FIGURES})
+    def table_rows(self, money: str = MONEY) -> DataFrame:
+        """The wide report under SQL-friendly names. Fee figures have the type ``money``; null if they don't fit it."""
+        priced = self.lines.withColumns({figure: F.col(figure).try_cast(money) for figure in _FEE_FIGURES})
         return self._wide(priced).toDF(*self._names([normalize_name(c.heading) for c in self.columns]))
 
+    def keep_oversized(self, money: str, path: str, load: str = "") -> None:
+        """Log the fee figures that don't fit ``money``, and append them in full to the table at ``path``."""
+        figures = self.lines.unpivot(list(SHEET_KEY), list(_FEE_FIGURES), "figure", "amount").dropna(subset="amount")
+        oversized = figures.where(F.col("amount").try_cast(money).isNull())
+        if count := oversized.count():
+            reason = F.lit(f"exceeds {money.upper()}")
+            ParquetTable(self.lines.sparkSession, path).append(oversized.withColumn("reason", reason), load)
+            logger.warning("%s fee figures exceed %s and are kept in %s", count, money, path)
+
     def _wide(self, lines: DataFrame) -> DataFrame:
         return lines.select(*SHEET_KEY, *map(count_of, self.columns), *_FIGURES)
 
@@ -55,20 +67,21 @@ class Analytics:
         fixed = [*SHEET_KEY, *_FIGURES]
         return [*SHEET_KEY, *unique_names([*fixed, *headings], ignore_case)[len(fixed) :], *_FIGURES]
 
-    def _money_type(self) -> str:
-        """``decimal(10,2)``, or a wider type when that would lose the largest manager's line."""
-        largest = self.lines.agg(F.max(F.abs(F.round(_FEE_FIGURES[0], 2)))).first()[0] or 0
-        if largest < 1e8:
-            return MONEY
-        return "decimal(38,2)" if largest < 1e36 else "double"
-
 
 def run(
-    spark: SparkSession, source: str, csv_target: str, table_target: str, database_url: str | None = None
+    spark: SparkSession,
+    source: str,
+    csv_target: str,
+    table_target: str,
+    database_url: str | None = None,
+    money: str = MONEY,
+    oversized_target: str | None = None,
 ) -> DataFrame:
     """Report each manager's ships and fees from the stored sheet, to a CSV folder and to a table.
 
-    The CSV is overwritten and the table appended to. With ``database_url``, ``source`` and
+    The CSV is overwritten and holds every figure in full. The table is appended to, with fee figures of the
+    type ``money``. A figure that does not fit is null there, and kept with its key in the folder
+    ``oversized_target``, by default the CSV's with ``_oversized`` added. With ``database_url``, ``source`` and
     ``table_target`` name tables in that database.
     """
     if database_url:
@@ -77,7 +90,8 @@ def run(
         sheet = read_source(spark, source, REQUIRED_LAYOUT)
     report = manager_analytics(sheet)
     report.write_csv(csv_target)
-    open_table(spark, table_target, database_url).append(report.table_rows())
+    report.keep_oversized(money, oversized_target or f"{csv_target.rstrip('/')}_oversized")
+    open_table(spark, table_target, database_url).append(report.table_rows(money))
     return report.compact()
 
 

@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.config import CLASSIC, Profile
+from fleetroll.domain.sheet import LABEL_COLUMNS
 from fleetroll.functions.fields import field_text
 from fleetroll.functions.numbers import vessel_number
 from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.columns import MissingColumnsError
 from fleetroll.operators.joins import join_on
 from fleetroll.plans import manager_summary, sheet_import
-from fleetroll.plans.list_export import export_items
+from fleetroll.plans.list_export import export_items, items_of_list
 from fleetroll.plans.manager_analytics import REQUIRED_LAYOUT, manager_analytics
 from fleetroll.plans.vessel_detail import DetailSources, vessel_detail
 from fleetroll.sources.catalog import conform, read_deliveries, read_pages
 from fleetroll.sources.csv_files import write_csv
 from fleetroll.sources.files import Location
+from fleetroll.sources.loading import MONEY
 from fleetroll.sources.tables import ParquetTable
+from fleetroll.sources.typed_tables import TypedFolder
 from fleetroll.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -75,22 +78,26 @@ def sources_to_summary(
 
 
 def workbooks_to_analytics(
-    spark: SparkSession, source: str, target: str, run_id: str, tab: str = MARKET_SHEET.tab
+    spark: SparkSession, source: str, target: str, run_id: str, tab: str = MARKET_SHEET.tab, money: str = MONEY
 ) -> DataFrame:
-    """Import the market sheet's workbooks, then report per manager from the stored table."""
-    sheet, report = ParquetTable(spark, f"{target}/sheet"), ParquetTable(spark, f"{target}/latest_report")
+    """Import the market sheet's workbooks, then report per manager from the stored table.
+
+    A row that an earlier run has stored is not stored again, so the inbox need not be emptied between runs.
+    """
+    sheet, report = TypedFolder(spark, f"{target}/sheet", LABEL_COLUMNS), ParquetTable(spark, f"{target}/latest_report")
 
     def import_sheet() -> None:
         files = read_deliveries(spark, source, sheet_import.FEED)
         rows = sheet_import.clean_workbooks(files, f"{target}/rejected_files", tab)
         if not rows.isEmpty():
-            sheet.append(sheet_import.typed_rows(rows), run_id)
+            sheet.append(join_on(rows, sheet.read_or_empty(rows), rows.columns, "left_anti"), run_id)
 
     def analyse() -> None:
-        stored = sheet.read() if sheet.exists() else spark.createDataFrame([], REQUIRED_LAYOUT.ddl)
+        stored = sheet.read_or_empty(spark.createDataFrame([], REQUIRED_LAYOUT.ddl))
         analytics = manager_analytics(conform(stored, REQUIRED_LAYOUT))
         analytics.write_csv(f"{target}/analytics_csv")
-        ParquetTable(spark, f"{target}/analytics").append(analytics.table_rows(), run_id)
+        analytics.keep_oversized(money, f"{target}/oversized_figures", run_id)
+        ParquetTable(spark, f"{target}/analytics").append(analytics.table_rows(money), run_id)
         report.replace(analytics.compact(), run_id)
 
     run_stages(spark, target, run_id, sheet=import_sheet, analytics=analyse)
@@ -130,7 +137,7 @@ def _newest_exports(pages: DataFrame) -> DataFrame:
 def _list_rows(items: DataFrame, list_name: str) -> DataFrame:
     columns = {column: field_text("fields", field) for column, field in _TEXT_FIELDS[list_name].items()}
     columns["lr_no"] = vessel_number(field_text("fields", _NUMBER_FIELDS[list_name]))
-    return items.where(F.col("list_name") == list_name).withColumns(columns)
+    return items_of_list(items, list_name).withColumns(columns)
 
 
 def _with_vessel_numbers(rows: DataFrame, list_name: str) -> DataFrame:

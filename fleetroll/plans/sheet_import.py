@@ -1,6 +1,6 @@
 """The sheet import: one tab of many workbooks into a clean, typed table without duplicate rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +9,19 @@ from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.aggregates import distinct_rows, first_per_key
 from fleetroll.operators.cleaning import clean_cells
 from fleetroll.operators.columns import require_columns, select_columns
-from fleetroll.operators.profiling import narrow_types
 from fleetroll.sources.catalog import read_deliveries
-from fleetroll.sources.deliveries import delivered_records, open_workbooks, rejected_files, with_undeclared_columns
-from fleetroll.sources.loading import insert_if_absent, open_table
+from fleetroll.sources.database import DatabaseTable
+from fleetroll.sources.deliveries import (
+    delivered_records,
+    open_workbooks,
+    rejected_files,
+    typed_columns,
+    unconvertible_cells,
+    with_undeclared_columns,
+)
+from fleetroll.sources.loading import insert_if_absent
 from fleetroll.sources.quarantine import set_aside
+from fleetroll.sources.typed_tables import TypedDatabaseTable, TypedFolder
 from fleetroll.workspace import materialize, new_folder
 
 FEED = "sheet"
@@ -30,35 +38,54 @@ def run(
     quarantine: str | None = None,
     database_url: str | None = None,
     all_columns: bool = False,
+    timestamps: Sequence[str] = (),
+    booleans: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the named tab of every workbook at the source and append the rows to the target table.
 
+    The columns named in ``timestamps`` and ``booleans`` hold date and boolean cells, and are stored as such.
+    Any other is stored as integers or numbers if all its values are, and else as text.
+
     With ``keys``, rows whose key is already stored are skipped; without, a second run appends them
     again. ``all_columns`` also imports headers that the market sheet does not declare. Unusable files
-    are logged and listed at ``quarantine``. With ``database_url``, ``target`` names a table in that
-    database. Returns the cleaned rows as text.
+    are logged and listed at ``quarantine``, and cells that are no date or boolean in its sub-folder ``cells``.
+    With ``database_url``, ``target`` names a table in that database. Returns the cleaned rows, numbers as text.
     """
     files = read_deliveries(spark, source, FEED)
-    rows = clean_workbooks(files, quarantine or new_folder(spark, "rejected-files"), tab, keys, all_columns)
-    insert_if_absent(typed_rows(rows, keys), open_table(spark, target, database_url), keys)
+    types = dict.fromkeys(timestamps, "timestamp_ntz") | dict.fromkeys(booleans, "boolean")
+    rows = clean_workbooks(files, quarantine or new_folder(spark, "rejected-files"), tab, keys, all_columns, types)
+    # Keys and labels stay text, to keep comparing exactly.
+    keep_text = [*keys, *LABEL_COLUMNS]
+    if database_url:
+        table = TypedDatabaseTable(DatabaseTable(spark, database_url, target), keep_text)
+    else:
+        table = TypedFolder(spark, target, keep_text)
+    insert_if_absent(rows, table, keys)
     return rows
 
 
 def clean_workbooks(
-    files: DataFrame, quarantine: str, tab: str, keys: Sequence[str] = (), all_columns: bool = False
+    files: DataFrame,
+    quarantine: str,
+    tab: str,
+    keys: Sequence[str] = (),
+    all_columns: bool = False,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The distinct cleaned rows of all files; with ``keys``, only the first row to arrive for each key."""
+    """The distinct cleaned rows of all files; with ``keys``, only the first row to arrive for each key.
+
+    Columns are text, but for those that ``types`` names.
+    """
     opened = materialize(open_workbooks(files, tab))
     set_aside(rejected_files(opened), quarantine)
     layout = with_undeclared_columns(opened, MARKET_SHEET) if all_columns else MARKET_SHEET
+    layout = layout.with_types(types or {})
     records = delivered_records(opened, layout, loose_headers=True)
-    require_columns(records, keys, layout.name)
+    require_columns(records, [*keys, *(types or ())], layout.name)
+    if types:
+        set_aside(unconvertible_cells(records, layout), f"{quarantine}/cells")
+        records = records.select(*_ARRIVAL, *typed_columns(layout))
     if not keys:
         return materialize(distinct_rows(clean_cells(select_columns(records, layout.columns))))
     cleaned = clean_cells(select_columns(records, [*layout.columns, *_ARRIVAL]))
     return materialize(first_per_key(cleaned, keys, _ARRIVAL).drop(*_ARRIVAL))
-
-
-def typed_rows(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The rows in the narrowest types that fit. Keys and labels stay text, to keep comparing exactly."""
-    return narrow_types(rows, keep_text=[*keys, *LABEL_COLUMNS])

@@ -101,14 +101,11 @@ class ParquetTable:
         if name and self.has_load(name):
             return
         stored = self.schema()
-        columns = {field.name: field for field in stored}
-        for field in rows.schema:
-            columns[field.name] = _holding_both(columns.get(field.name, field), field)
-        schema = StructType(list(columns.values()))
-        if all(field == columns[field.name] for field in stored):
-            self._write(_cast(rows, schema), "added", name, schema)
+        schema = schema_holding(stored, rows.schema)
+        if keeps_types(stored, schema):
+            self._write(cast_to(rows, schema), "added", name, schema)
         else:
-            widened = _cast(self.read(), schema).unionByName(_cast(rows, schema), allowMissingColumns=True)
+            widened = cast_to(self.read(), schema).unionByName(cast_to(rows, schema), allowMissingColumns=True)
             self._write(widened, "full", name, schema)
 
     def compact(self) -> None:
@@ -157,8 +154,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, name: str = "", cleared: DataFrame | None = None) -> None:
         """Replace all stored rows of every key in ``rows`` or in ``cleared`` by its rows in ``rows``."""
-        if len(self._table.current_loads()) >= self._compact_after:
-            self.compact()
+        if name and self.has_load(name):
+            return
+        stored = self._table.schema()
+        schema = schema_holding(stored, rows.schema)
+        # A wider column rewrites the table as one load, which must hold only current rows.
+        if not keeps_types(stored, schema) or len(self._table.current_loads()) >= self._compact_after:
+            self._rewrite(cast_to(self.read(), schema))
         version = len(self._table.current_loads())
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if cleared is not None and version > 0:
@@ -168,7 +170,10 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the current loads into one that holds only the current rows."""
-        self._table.replace(self._stamped(self.read().withColumn(_REMOVED, F.lit(False)), 0))
+        self._rewrite(self.read())
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        self._table.replace(self._stamped(rows.withColumn(_REMOVED, F.lit(False)), 0))
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select("*", F.lit(version).alias(_VERSION, metadata={"keys": self._keys}))
@@ -193,6 +198,25 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def schema_holding(stored: StructType, incoming: StructType) -> StructType:
+    """The stored columns and then the new ones, in types that hold the values of both sides."""
+    columns = {field.name: field for field in stored}
+    for field in incoming:
+        columns[field.name] = _holding_both(columns.get(field.name, field), field)
+    return StructType(list(columns.values()))
+
+
+def keeps_types(stored: StructType, schema: StructType) -> bool:
+    """Whether stored files can be read as ``schema`` without being rewritten."""
+    return all(field == schema[field.name] for field in stored)
+
+
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give each column its type in the schema, which may have more columns."""
+    differing = [field.name for field in rows.schema if field.simpleString() != schema[field.name].simpleString()]
+    return rows.withColumns({name: named(name).cast(schema[name].dataType) for name in differing})
+
+
 def _parse_loads(folders: Sequence[str]) -> list[Load]:
     matches = (_LOAD_FOLDER.fullmatch(folder.rsplit("/", 1)[-1]) for folder in folders)
     return sorted(Load(int(match["number"]), match["kind"], match["name"]) for match in matches if match)
@@ -209,8 +233,3 @@ def _holding_both(stored: StructField, incoming: StructField) -> StructField:
     else:
         common = DoubleType() if all(isinstance(kind, NumericType) for kind in kinds) else StringType()
     return stored if common == stored.dataType else StructField(stored.name, common)
-
-
-def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
-    differing = [field.name for field in rows.schema if field.simpleString() != schema[field.name].simpleString()]
-    return rows.withColumns({name: named(name).cast(schema[name].dataType) for name in differing})

@@ -1,6 +1,7 @@
 """What the main jobs write, and the worked example of the manager summary."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from fleetroll.sources.database import DatabaseTable, session_database
 from fleetroll.sources.tables import ParquetTable
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import Dataset, frame, write_tables
-from tests.support.outputs import csv_folder
+from tests.support.outputs import csv_folder, stopped_before_finishing
 from tests.support.workbooks import workbook
 
 WORKED_COLUMNS = ["imo_no", "manager_name", "manager_country", "ship_type", "class1", "status", "cob", "enrol_fee"]
@@ -100,6 +101,35 @@ def test_a_detail_file_with_office_headers_is_summarised(spark, tmp_path):
     assert (line.area, line.csi, line.enrol_lr_missing) == ("Isles, Capes", 3, 500)
 
 
+def test_decimal_fees_are_summed_before_they_are_cut_and_bad_input_is_listed(spark, tmp_path):
+    fees = {"A": ["5000.00", "1250.50", "0.75", "TBC", "1,2"], "B": ["0.2499999999", "0.2499999999"], "C": ["-15e-1"]}
+    header = "manager_name,manager_country,area,ship_type,class1,cob,status,enrol_fee\n"
+    lines = [f"{name},X,Y,Ferry,LR,,,{fee}\n" for name in fees for fee in fees[name]]
+    (tmp_path / "detail.csv").write_text("".join([header, *lines]))
+    summary = manager_summary.run(spark, f"{tmp_path}/detail.csv", f"{tmp_path}/out", quarantine=f"{tmp_path}/bad")
+    assert_same_rows(summary.select("manager_name", "csi", "enrol_lr_missing"), [("A", 4, 6251), ("B", 2, 0), ("C", 1, -1)])
+    (record,), (cell,) = (ParquetTable(spark, f"{tmp_path}/bad/{kind}").read().collect() for kind in ("records", "cells"))
+    assert (record.record.strip(), record.reason) == ("A,X,Y,Ferry,LR,,,1,2", "record_too_long")
+    assert record.file_name.endswith("detail.csv") and cell.cells.enrol_fee == "TBC" and "enrol_fee" in cell.reason
+
+
+def test_a_nul_before_a_quote_survives_the_exports(spark, tmp_path):
+    texts = ['a\x00"b', '"\x00', '\x00"']
+    detail = frame(spark, "office_detail", [{"area": "North", "ship_name": text} for text in texts])
+    assert_same_rows(write_area_handouts(detail, f"{tmp_path}/areas").select("ship_name"), zip(texts))
+    (tmp_path / "page.json").write_text(json.dumps({"value": [{"id": "1", "fields": {"Name": text}} for text in texts]}))
+    cells = list_export.run(spark, f"{tmp_path}/page.json", f"{tmp_path}/lists")
+    assert_same_rows(cells.where("field_name = 'Name'").select("field_value"), zip(texts))
+
+
+def test_the_width_limit_applies_to_each_list_alone(spark, tmp_path, settings):
+    settings({"spark.sql.pivotMaxValues": "2"})
+    body = json.dumps({"value": [{"id": "1", "fields": {"A": "a", "B": "b"}}]})
+    pages = [{"list_name": name, "body": body} for name in ("first", "second", "")]
+    source = Dataset(spark, write_tables(tmp_path / "data", {"list_pages": pages})).paths["list_pages"]
+    assert list_export.run(spark, source, str(tmp_path / "out")).count() == 9
+
+
 def test_a_missing_column_stops_the_detail_before_it_writes(spark, small, tmp_path):
     sources = {**small.paths, "case_summary": small.paths["model_list"]}
     with pytest.raises(MissingColumnsError, match="note_flag"):
@@ -130,10 +160,43 @@ def test_analytics_are_written_wide_to_both_targets(spark, tmp_path):
     assert table.count() == 4 and table.dtypes[-1] == ("whole_fleet_cpe", "decimal(10,2)")
 
 
-def test_a_large_total_widens_the_table_and_keeps_its_line(spark):
-    row = dict.fromkeys(LABEL_COLUMNS, "x") | {"approx_enrol_fee": "123456789.5"}
-    table_rows = manager_analytics.manager_analytics(frame(spark, "sheet_rows", [row])).table_rows()
-    assert table_rows.first().whole_fleet_total_enrol_fee == 123456789.5
+@pytest.mark.parametrize(("money", "too_large"), [("decimal(10,2)", [1e8, 1e36]), ("decimal(20,2)", [1e36])])
+def test_a_large_total_changes_no_type_and_loses_no_figure(spark, tmp_path, money, too_large):
+    fees = [1.0, 1e8, 1e36]
+    for fee in fees:
+        row = dict.fromkeys(LABEL_COLUMNS, "x") | {"technical_manager": str(fee), "approx_enrol_fee": str(fee)}
+        source = Dataset(spark, write_tables(tmp_path / str(fee), {"sheet_rows": [row]})).paths["sheet_rows"]
+        manager_analytics.run(spark, source, str(tmp_path / "csv"), str(tmp_path / "table"), money=money)
+        table = ParquetTable(spark, str(tmp_path / "table")).read()
+        assert table.dtypes[-2:] == [("whole_fleet_total_enrol_fee", money), ("whole_fleet_cpe", money)]
+        assert float(csv_folder(tmp_path / "csv")[1][0][-2]) == fee
+    stored = {row.technical_manager: row.whole_fleet_total_enrol_fee for row in table.collect()}
+    assert stored == {str(fee): None if fee in too_large else fee for fee in fees}
+    oversized = ParquetTable(spark, str(tmp_path / "csv_oversized")).read().select("technical_manager", "amount", "reason")
+    assert_same_rows(oversized, [(str(fee), fee, f"exceeds {money.upper()}") for fee in too_large] * 2)
+
+
+def test_a_later_text_load_restores_stored_numbers_as_they_were_typed(spark, tmp_path):
+    def load(name, *cells):
+        (tmp_path / name).write_bytes(workbook({"Market": [["IMO No", "Ship Name"], *cells]}))
+        sheet_import.run(spark, str(tmp_path / name), str(tmp_path / "sheet"), "Market")
+        return ParquetTable(spark, str(tmp_path / "sheet")).read().select("imo_no", "ship_name")
+
+    numbers = [("19856749.0", "007"), ("9856749", "8")]
+    assert_same_rows(load("a.xlsx", *numbers), [(19856749.0, 7), (9856749.0, 8)])
+    with stopped_before_finishing("sheet/00000002"):
+        load("b.xlsx", ("TBC", "TBN"))
+    assert_same_rows(load("c.xlsx", ("1e3", "+09")), [*numbers, ("TBC", "TBN"), ("1e3", "+09")])
+
+
+def test_declared_date_and_boolean_cells_are_stored_typed(spark, tmp_path):
+    cells = [["GT", "Surveyed", "Laid Up"], [1, 45292.5, 1], [2, "soon", 0], [3, None, None]]
+    (tmp_path / "a.xlsx").write_bytes(workbook({"Market": cells}))
+    declared = {"all_columns": True, "timestamps": ["surveyed"], "booleans": ["laid_up"]}
+    sheet_import.run(spark, str(tmp_path / "a.xlsx"), f"{tmp_path}/sheet", "Market", [], f"{tmp_path}/bad", **declared)
+    stored = ParquetTable(spark, f"{tmp_path}/sheet").read().select("gt", "surveyed", "laid_up")
+    assert_same_rows(stored, [(1, datetime(2024, 1, 1, 12), True), (2, None, False), (3, None, None)])
+    assert ParquetTable(spark, f"{tmp_path}/bad/cells").read().first().cells.surveyed == "soon"
 
 
 @pytest.mark.parametrize(

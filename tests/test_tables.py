@@ -68,6 +68,16 @@ def test_appends_add_columns_and_widen_types(spark, table):
     assert_same_rows(table.read(), [("1", 5.0, None), ("2", None, "x"), ("TBC", 1.5, None), ("4", 4.0, None)])
 
 
+def test_an_upsert_that_widens_a_column_revives_nothing(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    keyed.upsert(spark.createDataFrame([(1, 10), (2, 20)], "id int, fee int"))
+    keyed.upsert(spark.createDataFrame([(1, 11)], "id int, fee int"), cleared=spark.createDataFrame([(2,)], "id int"))
+    keyed.upsert(spark.createDataFrame([(3, 0.5)], "id int, fee double"))
+    assert_same_rows(keyed.read(), [(1, 11.0), (3, 0.5)])
+    keyed.upsert(spark.createDataFrame([(1, "TBC")], "id int, fee string"), cleared=spark.createDataFrame([(3,)], "id int"))
+    assert_same_rows(keyed.read(), [(1, "TBC")])
+
+
 @pytest.mark.parametrize("compact_after", [2, 24])
 def test_keyed_loads_replace_whole_keys(spark, tmp_path, pairs, compact_after):
     keyed = KeyedTable(spark, str(tmp_path), ["id"], compact_after)

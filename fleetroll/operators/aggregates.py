@@ -69,10 +69,15 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(name))
 
 
-def repeat_rows(rows: DataFrame, count: str = "copies") -> DataFrame:
-    """Undo :func:`count_copies`. A large count is dealt out in chunks before it is expanded."""
+def repeat_rows(rows: DataFrame, count: str = "copies", largest: int | None = None) -> DataFrame:
+    """Undo :func:`count_copies`. A large count is dealt out in chunks before it is expanded.
+
+    A caller that knows the ``largest`` count saves that shuffle where every count is a single chunk.
+    """
     chunk_starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_start", F.explode(chunk_starts)).hint("rebalance")
+    chunks = rows.withColumn("_start", F.explode(chunk_starts))
+    if largest is None or largest > _COPIES_PER_CHUNK:
+        chunks = chunks.hint("rebalance")
     size = F.least(F.col(count) - F.col("_start"), F.lit(_COPIES_PER_CHUNK)).cast("int")
     copies = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
     return copies.drop(count, "_start", "_copy")

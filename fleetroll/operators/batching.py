@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of few files out to all cores ahead of costly per-row work. Larger scans stay put."""
+    """Deal rows out to all cores ahead of costly per-row work, if their scans have fewer partitions than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Counted in the JVM, as a large table has too many file names to fetch.
-    return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)
+    # Asking the scans, and not the whole plan, runs no job.
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    partitions = sum(scans.apply(place).execute().getNumPartitions() for place in range(scans.size()))
+    return rows if partitions >= cores else rows.repartition(cores)
 
 
 def split_in_order(rows: DataFrame, order: Column, parts: int) -> list[DataFrame]:

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll import layouts
 from fleetroll.config import CLASSIC, Profile
 from fleetroll.domain.enrolment import by_imo_no, default_tariff, sisters_of_enrolled, with_enrol_fee
-from fleetroll.functions.labels import priority_label
+from fleetroll.functions.labels import priority_label, yes_no
 from fleetroll.operators.aggregates import count_copies, repeat_rows
 from fleetroll.operators.columns import select_columns
 from fleetroll.operators.groups import lead_sister_role
-from fleetroll.operators.joins import entity_join, join_on, left_enrich, match_flag, membership_flag, semi_join
+from fleetroll.operators.joins import entity_join, join_on, left_enrich, semi_join
 from fleetroll.sources.catalog import read_source, read_sources
 from fleetroll.sources.csv_files import write_csv
 from fleetroll.workspace import materialize
@@ -122,37 +122,61 @@ def vessel_detail(
     """
     fleet = _limited(by_imo_no(select_columns(sources.fleet_list, FLEET_COLUMNS)), vessels)
     register = _limited(sources.ship_register, vessels)
-    facts = _vessel_facts(sources, register, vessels)
-    if profile.match_flags:
-        if sister_keys is None:
-            sister_keys = sisters_of_enrolled(sources.ship_register, sources.fleet_list)
-        facts = membership_flag(facts, sister_keys, ["imo_no"], "enrolled_sister")
-    else:
+    if profile.match_flags and sister_keys is None:
+        sister_keys = sisters_of_enrolled(sources.ship_register, sources.fleet_list)
+    facts = materialize(vessel_facts(sources, sister_keys if profile.match_flags else None, vessels))
+    if not profile.match_flags:
         facts = facts.withColumns({"transfer": F.lit("N"), "enrolled_sister": F.lit("Y")})
 
     # The fleet list is leftmost, so its ship name is the one shown.
     joined = entity_join([fleet, facts, join_on(register, sources.ship_types, ["type_detail"])], ["imo_no"])
     flags = ["transfer", "enrolled_sister"] if profile.match_flags else []
     labelled = joined.withColumn("enrol_type", priority_label("status", flags, "sister_role"))
-    copies = F.expr("area_rows * case_rows * coalesce(role_rows, 1) * coalesce(model_rows, 1)")
     priced = with_enrol_fee(labelled, sources.fee_tariff)
-    return repeat_rows(priced.select(*DETAIL_COLUMNS, copies.alias("copies")))
+    return repeat_rows(priced.select(*DETAIL_COLUMNS, "copies"), largest=facts.agg(F.max("copies")).first()[0])
 
 
-def _vessel_facts(sources: DetailSources, register: DataFrame, vessels: DataFrame | None) -> DataFrame:
-    """Each vessel's distinct combinations of area, case flags and role, with the rows behind each.
+def vessel_facts(sources: DetailSources, sister_keys: DataFrame | None, vessels: DataFrame | None) -> DataFrame:
+    """Each vessel's distinct combinations of area, case flags and role, with the ``copies`` that the sources make.
 
-    Repeats travel as counts, so the narrow sources multiply numbers here and not wide rows.
+    Repeats travel as counts, so the narrow sources multiply numbers and not wide rows. They are stacked and
+    aggregated once. What a vessel gathers is its distinct labels, however many rows it has.
     """
-    areas = join_on(register, sources.country_areas, ["manager_country"]).select("imo_no", "area")
-    grouped = register.dropna(subset="glimo")
-    roles = lead_sister_role(grouped, "glimo", "dob", sources.ship_register).select("imo_no", "sister_role")
-    cases = _limited(sources.case_summary.select("imo_no", "note_flag", "eco_flag"), vessels)
-    models = _limited(by_imo_no(sources.model_list).select("imo_no"), vessels)
-
-    facts = join_on(count_copies(areas, "area_rows"), count_copies(cases, "case_rows"), ["imo_no"])
-    facts = left_enrich(facts, count_copies(roles, "role_rows"), ["imo_no"])
-    return match_flag(facts, count_copies(models, "model_rows"), ["imo_no"], "transfer")
+    tallies = {
+        "cases": sources.case_summary.select("imo_no", "note_flag", "eco_flag"),
+        "models": by_imo_no(sources.model_list).select("imo_no"),
+        **({} if sister_keys is None else {"sisters": sister_keys.select("imo_no")}),
+    }
+    stack = _areas_and_roles(sources, _limited(sources.ship_register, vessels))
+    for kind, rows in tallies.items():
+        stack = stack.unionByName(_limited(rows, vessels).withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+
+    def entries(kind: str, *labels: str) -> Column:
+        return F.collect_list(F.when(F.col("kind") == kind, F.struct(*labels, F.col("rows").alias(f"{kind}_rows"))))
+
+    per_vessel = count_copies(stack, "rows").groupBy("imo_no").agg(
+        entries("areas", "area").alias("areas"),
+        entries("cases", "note_flag", "eco_flag").alias("cases"),
+        entries("roles", "sister_role").alias("roles"),
+        F.max(F.when(F.col("kind") == "models", F.col("rows"))).alias("models_rows"),
+        yes_no(F.bool_or(F.col("kind") == "sisters")).alias("enrolled_sister"),
+    )
+    combined = per_vessel.select("*", F.inline("areas"), F.inline("cases"), F.inline_outer("roles"))
+    return combined.select(
+        *("imo_no", "area", "note_flag", "eco_flag", "sister_role", "enrolled_sister"),
+        yes_no(F.isnotnull("models_rows")).alias("transfer"),
+        F.expr("areas_rows * cases_rows * coalesce(roles_rows, 1) * coalesce(models_rows, 1) AS copies"),
+    )
+
+
+def _areas_and_roles(sources: DetailSources, register: DataFrame) -> DataFrame:
+    """From one scan, a row for each area of each register row, and one for its role if it has a sister group."""
+    ships = lead_sister_role(register, "glimo", "dob", sources.ship_register)
+    twice = ships.withColumn("kind", F.explode(F.lit(["areas", "roles"])))
+    lookup = sources.country_areas.withColumns({"kind": F.lit("areas"), "is_mapped": F.lit(True)})
+    role = F.when(F.col("kind") == "roles", F.col("sister_role"))
+    located = left_enrich(twice, lookup, ["kind", "manager_country"]).where(F.col("is_mapped") | role.isNotNull())
+    return located.select("imo_no", "kind", "area", role.alias("sister_role"))
 
 
 def _limited(rows: DataFrame, vessels: DataFrame | None) -> DataFrame:

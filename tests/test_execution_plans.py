@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetroll.operators.groups import lead_sister_role
 from fleetroll.plans.manager_summary import manager_summary
-from fleetroll.plans.vessel_detail import FLEET_COLUMNS, DetailSources, vessel_detail
+from fleetroll.plans.vessel_detail import FLEET_COLUMNS, DetailSources, vessel_detail, vessel_facts
 from fleetroll.reports import sales
 from fleetroll.sources.deliveries import open_csv
 from fleetroll.sources.list_pages import page_items, parse_pages, usable_pages
@@ -43,6 +43,15 @@ def test_a_hot_vessel_on_the_fleet_list_is_split_among_tasks(spark, small, setti
     assert not any(step in plan for step in ("Broadcast", "Cartesian", "Python", "SinglePartition"))
 
 
+def test_the_detail_takes_few_shuffles_and_scans(spark, sample, settings):
+    # Only the hand-kept lookups are under this size.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.maxMetadataStringLength": "1000"})
+    sources = DetailSources.read(spark, sample.paths)
+    steps = vessel_facts(sources, None, None), vessel_detail(sources)
+    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    assert plans.count(" Exchange ") <= 9 and plans.count("ship_register.parquet") == 3
+
+
 def test_the_summary_scans_once_and_joins_nothing(small):
     plan = final_plan(manager_summary(small.frame("office_detail")))
     assert plan.count("FileScan") == 1 and "Join" not in plan

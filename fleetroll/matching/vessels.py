@@ -11,7 +11,7 @@ from fleetroll.operators.neighbours import nearest_points
 
 SIZE_COLUMNS = ("lbp", "gt", "dwt")
 
-# Sizes that differ by less than this share are as good as equal.
+# The search sorts ships by their sizes in steps of this share.
 _SIZE_RESOLUTION = 0.0002
 
 

@@ -47,19 +47,18 @@ def nearest_origin(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 
     Nodes are neighbours if they share a club. Returns (node, hops, origin) for every node that can be
     reached, with the least origin at that distance. The search passes through the clubs, so a club of
-    n members costs n rows, not n². Nodes leave the graph once they are passed, so each hop costs less.
+    n members costs n rows, not n². The graph is stored once, and each hop writes only the nodes that it adds.
     """
-    reached = materialize(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
-    graph = materialize(left_enrich(memberships.distinct(), reached, ["node"]))
-    levels = [reached]
+    graph = materialize(memberships.distinct())
+    levels = [materialize(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))]
     while not levels[-1].isEmpty():
-        frontier, ahead = graph.dropna(subset="hops"), graph.where(F.isnull("hops")).select("node", "club")
-        clubs = frontier.groupBy("club").agg(F.min("origin").alias("origin"))
+        clubs = join_on(graph, levels[-1], ["node"]).groupBy("club").agg(F.min("origin").alias("origin"))
         step = F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin")
-        reached = join_on(ahead, clubs, ["club"]).groupBy("node").agg(*step)
-        graph = materialize(left_enrich(ahead, reached, ["node"]))
-        levels.append(graph.dropna(subset="hops").drop("club"))
-    return reduce(DataFrame.unionByName, levels).distinct()
+        neighbours = join_on(graph, clubs, ["club"]).groupBy("node").agg(*step)
+        # A neighbour that is not new lies on the frontier or one hop behind it.
+        passed = reduce(DataFrame.unionByName, levels[-2:])
+        levels.append(materialize(join_on(neighbours, passed, ["node"], "left_anti")))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def walk_chains(links: DataFrame) -> DataFrame:

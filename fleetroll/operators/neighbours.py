@@ -1,6 +1,7 @@
 """Finding a row's neighbours without comparing it with its whole group."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from fleetroll.workspace import materialize
 
 _AXES = ("x", "y", "z")
 _GRID_SIZE = 2**21
-# Keeps a point on the very edge of a search box from being rounded out of it.
-_EDGE_MARGIN = 1e-9
+# A box holds 2 ** 3 smaller boxes, or as many candidates.
+_BITS_PER_LEVEL = 3
 
 
 def sorted_neighbours(
@@ -34,59 +35,69 @@ def sorted_neighbours(
 
 
 def nearest_points(points: DataFrame, keys: Sequence[str], count: int, resolution: float) -> DataFrame:
-    """Nearest neighbours among rows (keys, id, x, y, z, is_candidate) with unique ids.
+    """Exact nearest neighbours among rows (keys, id, x, y, z, is_candidate) with unique ids.
 
-    Each row that is no candidate gets the ``count`` nearest candidates of its group, or all if there
-    are fewer, as (id, neighbour_rank, neighbour_id, distance). Its neighbours along a Z-order curve
-    give a radius that must hold them, and a grid search then looks at every candidate within it.
+    Each row that is no candidate gets the ``count`` nearest candidates of its group, or all if there are
+    fewer, as (id, neighbour_rank, neighbour_id, distance). ``resolution`` is the step of the curve along
+    which candidates are grouped; it changes no result.
+    """
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    pairs = possible_neighbours(points, keys, count, resolution)
+    ranked = pairs.where(F.col("distance") <= F.col("radius")).withColumn("neighbour_rank", rank)
+    return ranked.where(F.col("neighbour_rank") <= count).select("id", "neighbour_rank", "neighbour_id", "distance")
+
+
+def possible_neighbours(points: DataFrame, keys: Sequence[str], count: int, resolution: float) -> DataFrame:
+    """The pairs (id, neighbour_id, distance, radius) that :func:`nearest_points` has to measure.
 
-    Candidates in one cube of side ``resolution`` stand in for each other, which tames heaps of equal
-    points. A distance therefore exceeds the best possible one by at most that cube's diagonal.
+    Runs of candidates along a Z-order curve form a tree of bounding boxes, which all seekers descend together,
+    one join per level. Each box shows one of its candidates. The nearest few of those bound a seeker's radius,
+    and boxes beyond it are left. So even a seeker far from a dense cloud opens only the boxes that face it.
     """
-    points = spread(materialize(points))
-    cube = Window.partitionBy(*keys, *(F.floor(F.col(axis) / resolution) for axis in _AXES)).orderBy("id")
-    numbered = points.where("is_candidate").withColumn("_place", F.row_number().over(cube))
-    candidates = materialize(numbered.where(F.col("_place") <= count).drop("_place"))
-    seekers = _with_radius(points.where("NOT is_candidate").unionByName(candidates), keys, count, resolution)
-    nearest = _ranked(_within_radius(spread(materialize(seekers)), candidates, keys, resolution), count)
-    return nearest.select("id", "neighbour_rank", F.col("neighbour.id").alias("neighbour_id"), "distance")
-
-
-def _with_radius(points: DataFrame, keys: Sequence[str], count: int, resolution: float) -> DataFrame:
-    """Each seeker with the distance within which the curve shows it enough candidates."""
-    offer = F.when(F.col("is_candidate"), F.struct("id", *_AXES))
-    on_curve = points.withColumn("position", _z_order(resolution))
-    pairs = sorted_neighbours(on_curve, keys, ["position", "id"], offer, ~F.col("is_candidate"), count)
-    nearest = F.slice(F.sort_array(F.collect_list(_distance())), 1, count)
-    return pairs.groupBy(*keys, "id", *_AXES).agg((F.array_max(nearest) + _EDGE_MARGIN).alias("radius"))
-
-
-def _within_radius(seekers: DataFrame, candidates: DataFrame, keys: Sequence[str], resolution: float) -> DataFrame:
-    """Join on grids of doubling cell size. A seeker takes the finest on which it spans two cells at most."""
-    radius = F.col("radius")
-    seekers = seekers.withColumn("grid", F.greatest(F.ceil(F.log2(radius * 2 / resolution)), F.lit(0)))
-    grids_in_use = F.lit(seekers.agg(F.collect_set("grid")).first()[0]).cast("array<bigint>")
-    candidates = candidates.withColumn("grid", F.explode(grids_in_use))
-
-    def cell(coordinate: Column) -> Column:
-        return F.floor(coordinate / (resolution * F.pow(F.lit(2.0), F.col("grid"))))
-
-    cells = {f"cell_{axis}": F.col(axis) for axis in _AXES}
-    for name, centre in cells.items():
-        seekers = seekers.withColumn(name, F.explode(F.sequence(cell(centre - radius), cell(centre + radius))))
-    located = candidates.withColumns({name: cell(centre) for name, centre in cells.items()})
-    offers = located.select(*keys, "grid", *cells, F.struct("id", *_AXES).alias("neighbour"))
-    return join_on(seekers, offers, [*keys, "grid", *cells], may_broadcast=False).where(_distance() <= radius)
-
-
-def _ranked(pairs: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour.id"))
-    ranked = pairs.withColumn("distance", _distance()).withColumn("neighbour_rank", rank)
-    return ranked.where(F.col("neighbour_rank") <= count)
-
-
-def _distance() -> Column:
-    gaps = [F.col(axis) - F.col("neighbour")[axis] for axis in _AXES]
+    points = materialize(points)
+    # Of candidates on the very same point, only the first few by id can be anyone's nearest.
+    twin = F.row_number().over(Window.partitionBy(*keys, *_AXES).orderBy("id"))
+    distinct = points.where("is_candidate").withColumn("twin", twin).where(F.col("twin") <= count)
+    on_curve = OrderedGroups.of(distinct.withColumn("position", _z_order(resolution)), keys, ["position", "id"])
+    candidates = materialize(on_curve.numbered("place").rows.withColumn("place", F.col("place") - 1))
+    levels = math.ceil((candidates.agg(F.max("place")).first()[0] or 0).bit_length() / _BITS_PER_LEVEL)
+
+    seekers = spread(points.where("NOT is_candidate"))
+    visits = seekers.select(*keys, "id", *_AXES, F.lit(0).cast("bigint").alias("box"), F.lit(math.inf).alias("radius"))
+    for level in range(levels - 1, 0, -1):
+        visits = _descend(visits, _boxes(candidates, keys, level), keys, count)
+    leaves = candidates.select(*keys, _box_at(1).alias("box"), F.struct("id", *_AXES).alias("neighbour"))
+    distance = _length(F.col(axis) - F.col("neighbour")[axis] for axis in _AXES)
+    pairs = join_on(visits, leaves, [*keys, "box"])
+    return pairs.select("id", F.col("neighbour.id").alias("neighbour_id"), distance.alias("distance"), "radius")
+
+
+def _box_at(level: int) -> Column:
+    return F.shiftright("place", level * _BITS_PER_LEVEL)
+
+
+def _boxes(candidates: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
+    """The boxes of one level as ``child``, each under the ``box`` that holds it."""
+    return candidates.groupBy(*keys, _box_at(level + 1).alias("box"), _box_at(level).alias("child")).agg(
+        F.struct(*(F.min_by(axis, "id").alias(axis) for axis in _AXES)).alias("shown"),
+        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
+    )
+
+
+def _descend(visits: DataFrame, boxes: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    gaps = [(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in _AXES]
+    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)
+    shown = _length(F.col(axis) - F.col("shown")[axis] for axis in _AXES)
+    reached = join_on(visits, boxes, [*keys, "box"]).where(near <= F.col("radius"))
+    measured = reached.withColumns({"near": near, "shown": shown, "box": F.col("child")})
+    by_distance = Window.partitionBy("id").orderBy("shown")
+    all_boxes = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    narrowed = measured.withColumn("radius", F.least("radius", F.nth_value("shown", count).over(all_boxes)))
+    return narrowed.where(F.col("near") <= F.col("radius")).select(*visits.columns)
+
+
+def _length(gaps: Iterable[Column]) -> Column:
     return F.sqrt(sum(gap * gap for gap in gaps))
 
 

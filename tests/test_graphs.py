@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from fleetroll.operators.graphs import connected_components, nearest_origin, walk_chains
-from fleetroll.operators.neighbours import nearest_points
+from fleetroll.operators.neighbours import nearest_points, possible_neighbours
 from fleetroll.operators.similarity import one_edit_groups
 from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_same_rows
@@ -56,4 +56,14 @@ def test_nearest_points_in_an_even_cloud_and_a_heap_of_equal_points(spark, many_
     candidates = [point for number, point in enumerate(points) if number % 4]
     best = {number: sorted(math.dist(points[number], rival) for rival in candidates) for number in range(0, 3_000, 4)}
     assert len(found) == 3 * len(best)
-    assert all(row.distance <= best[row.id][row.neighbour_rank - 1] + 0.00035 for row in found)
+    assert all(math.isclose(row.distance, best[row.id][row.neighbour_rank - 1]) for row in found)
+
+
+def test_the_pairs_measured_grow_in_step_with_the_points(spark):
+    def pairs(size):
+        # A tenth of the seekers lie far from the cloud, as ships with a size in the wrong unit do.
+        axes = "rand(1) + if(id % 40 = 0, 7, 0) AS x", "rand(2) AS y", "rand(3) AS z"
+        cloud = spark.range(size, numPartitions=1).selectExpr("id", *axes, "id % 4 > 0 AS is_candidate")
+        return possible_neighbours(cloud, [], count=3, resolution=0.0002).count()
+
+    assert pairs(20_000) < 13 * pairs(2_000)

@@ -44,7 +44,7 @@ def _impute(rows: DataFrame, key: str, amount: str, target: str) -> DataFrame:
     if least == greatest:
         estimate = F.lit(least).cast("double")
     else:
-        rows = fit_and_apply(LinearRegression(solver="normal", regParam=1e-4), training, rows)
+        rows = fit_and_apply(LinearRegression(solver="l-bfgs", regParam=1e-4, maxIter=40), training, rows)
         estimate = F.least(F.greatest(F.exp("prediction"), F.lit(least)), F.lit(greatest))
     filled = F.coalesce(known, estimate).alias(f"filled_{amount}")
     estimates = rows.select(key, known, "held_out", estimate.alias(predicted), filled)

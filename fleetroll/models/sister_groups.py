@@ -33,15 +33,18 @@ _SEARCH_ORDERS = (
 )
 
 
-def infer_sister_groups(ship_register: DataFrame, target: str) -> DataFrame:
+def infer_sister_groups(ship_register: DataFrame, target: str, reach: int = 2) -> DataFrame:
     """Suggest the group of the likeliest sister for each ungrouped or held-out vessel, or abstain.
 
     Each vessel is compared with its grouped neighbours in several sort orders, and each comparison is
     reduced to a pattern of agreement levels. A logistic model, fitted on the patterns between grouped
     vessels, says how likely each pattern is to mean sisters.
+
+    This search is approximate. A vessel meets at least ``reach`` grouped vessels to either side in each order,
+    and the held-out recall that the job reports shows what a longer reach could add.
     """
     vessels = materialize(_vessels(spread(ship_register)))
-    pairs = materialize(_compared_pairs(vessels))
+    pairs = materialize(_compared_pairs(vessels, reach))
     likely_patterns = _scored_patterns(pairs).where(F.col("confidence") >= MIN_CONFIDENCE)
     likely = join_on(pairs.where(F.isnull("label")), likely_patterns, _TRAITS)
     suggestions = likely.select("imo_no", "suggested_glimo", "confidence")
@@ -62,7 +65,7 @@ def _vessels(register: DataFrame) -> DataFrame:
     return vessels.withColumns({"held_out": held_out, "visible_glimo": F.when(~held_out, F.col("known_glimo"))})
 
 
-def _compared_pairs(vessels: DataFrame) -> DataFrame:
+def _compared_pairs(vessels: DataFrame, reach: int) -> DataFrame:
     """Pairs with their agreement levels. ``label`` says if they are sisters, where both groups are visible."""
     own, other = F.col("traits"), F.col("neighbour.traits")
     positions = [
@@ -76,7 +79,7 @@ def _compared_pairs(vessels: DataFrame) -> DataFrame:
     ]
     placed = vessels.select("imo_no", "visible_glimo", "traits", F.inline(F.array(*positions)))
     offer = F.when(F.isnotnull("visible_glimo"), F.struct("imo_no", "visible_glimo", "traits"))
-    pairs = sorted_neighbours(placed, ["block"], ["first", "second", "lot"], offer, F.lit(True), reach=2)
+    pairs = sorted_neighbours(placed, ["block"], ["first", "second", "lot"], offer, F.lit(True), reach)
 
     def level(trait: str) -> Column:
         """0 if either ship lacks the trait, 1 for full agreement, and higher the more they differ."""

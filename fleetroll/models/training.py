@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +18,8 @@ logger = logging.getLogger(__name__)
 
 HELD_OUT_PERCENT = 20
 
-# A group with more than one in this many labelled rows always trains, or it would swing the split.
-# For the same reason nothing is held out of fewer rows than this.
-_LARGE_GROUP_DIVISOR = 50
-# Values of the category columns that get a weight of their own. Rarer ones share the intercept.
-_VOCABULARY_SIZE = 256
+# Category values are hashed to this many weights, so that none is left out however many there are.
+_CATEGORY_WEIGHTS = 1 << 14
 
 _NUMBER_PREFIX = "_number_"
 _TOKENS = "_tokens"
@@ -33,18 +30,16 @@ def drawn_for_holdout(*identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(100)) < HELD_OUT_PERCENT
 
 
-def with_holdout(rows: DataFrame, known: str, group: str, row_id: str) -> DataFrame:
+def with_holdout(rows: DataFrame, known: str, group: str, row_id: str, largest_share: float = 0.02) -> DataFrame:
     """Store the rows, and set ``held_out`` on part of those whose ``known`` value is present.
 
-    Rows of one ``group`` fall on the same side, so a model is never tested on a twin of what it saw.
+    Rows of one ``group`` fall on the same side, so a model is never tested on a twin of what it saw. A group
+    of several rows with over ``largest_share`` of the labelled ones always trains, or it would swing the split.
     """
     rows = materialize(spread(rows))
     labelled = rows.dropna(subset=known)
-    largest_drawn = labelled.count() // _LARGE_GROUP_DIVISOR
-    if largest_drawn == 0:
-        return rows.withColumn("held_out", F.lit(False))
-    # Fewer groups than the divisor can be this large, so they are few enough to fetch.
-    large = group_count(labelled, [group], "size").where(F.col("size") > largest_drawn)
+    # Fewer than 1 / largest_share groups can be this large, so they are few enough to fetch.
+    large = group_count(labelled, [group], "size").where(F.col("size") > max(labelled.count() * largest_share, 1))
     is_small = F.isnull(group) | ~F.col(group).isin([row[group] for row in large.collect()])
     drawn = drawn_for_holdout(group, F.when(F.isnull(group), F.col(row_id)))
     return rows.withColumn("held_out", F.isnotnull(known) & is_small & drawn)
@@ -71,7 +66,7 @@ def fit_and_apply(learner: Estimator, training: DataFrame, rows: DataFrame) -> D
     """Fit a learner to the inputs and ``label`` of the training rows, and add its predictions to ``rows``."""
     numbers = [column for column in rows.columns if column.startswith(_NUMBER_PREFIX)]
     stages = [
-        CountVectorizer(inputCol=_TOKENS, outputCol="_categories", vocabSize=_VOCABULARY_SIZE),
+        HashingTF(inputCol=_TOKENS, outputCol="_categories", numFeatures=_CATEGORY_WEIGHTS),
         VectorAssembler(inputCols=[*numbers, "_categories"], outputCol="features"),
         learner,
     ]

@@ -157,6 +157,14 @@ def test_models_cope_with_a_single_example(spark, tmp_path):
     assert_same_rows(manager.select("segment", "centre_distance"), [(0, 0.0)])
 
 
+def test_a_rare_category_among_hundreds_is_learnt(spark, tmp_path):
+    kinds = [(f"common {number % 400}", "100") for number in range(12_000)] + [("rare", "5000")] * 10 + [("rare", None)]
+    rows = [(number, *kind) for number, kind in enumerate(kinds)]
+    sheet = frame(spark, "sheet_rows", rows, ["row_id", "ship_type_profile_main", "approx_enrol_fee"])
+    estimated = imputation.estimate_fees(sheet, str(tmp_path)).where("known_fee IS NULL").first()
+    assert estimated.predicted_fee == pytest.approx(5000, rel=0.1)
+
+
 def test_large_groups_do_not_swing_the_split(spark):
     rows = spark.range(30_000).selectExpr("id", "1 AS known", "if(id < 12000, id % 12, id) AS series")
     held_out = [with_holdout(part, "known", "series", "id").where("held_out") for part in (rows, rows.repartition(3))]

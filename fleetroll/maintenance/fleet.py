@@ -10,11 +10,12 @@ from fleetroll.domain.edits import newest_changes
 from fleetroll.domain.enrolment import vessels_in
 from fleetroll.functions.predicates import is_deletion
 from fleetroll.layouts import FLEET_CHANGES, FLEET_LIST
-from fleetroll.operators.joins import anti_join, left_enrich
-from fleetroll.plans.vessel_detail import DetailSources, vessel_detail
+from fleetroll.operators.joins import anti_join, left_enrich, semi_join
+from fleetroll.plans.vessel_detail import FLEET_COLUMNS, DetailSources, vessel_detail
 from fleetroll.sources.catalog import read_sources
 from fleetroll.sources.quarantine import set_aside
-from fleetroll.sources.tables import KeyedTable, ParquetTable, store
+from fleetroll.sources.tables import KeyedTable, store
+from fleetroll.workspace import materialize
 
 
 def merge_fleet_list(fleet_list: DataFrame, fleet_changes: DataFrame, target: str) -> DataFrame:
@@ -23,11 +24,7 @@ def merge_fleet_list(fleet_list: DataFrame, fleet_changes: DataFrame, target: st
     Each vessel's newest edit is kept from run to run. That includes deletions, so a stale edit in a
     later run cannot bring a vessel back.
     """
-    unnumbered = fleet_changes.where(F.col("lr_no").isNull())
-    set_aside(unnumbered.withColumn("reason", F.lit("vessel_number_missing")), f"{target}/quarantine")
-    newest = ParquetTable(fleet_list.sparkSession, f"{target}/newest_edits")
-    newest.replace(newest_changes(newest.read_or_empty(fleet_changes).unionByName(fleet_changes)))
-    return store(apply_changes(fleet_list, newest.read()), f"{target}/fleet_list")
+    return store(apply_changes(fleet_list, _record_edits(fleet_changes, target)), f"{target}/fleet_list")
 
 
 def apply_changes(fleet: DataFrame, newest: DataFrame) -> DataFrame:
@@ -56,7 +53,18 @@ def refresh_detail(spark: SparkSession, sources: Mapping[str, str], target: str)
     if not detail.exists():
         detail.upsert(vessel_detail(inputs))
 
-    edited = vessels_in(changes)
-    merged = replace(inputs, fleet_list=merge_fleet_list(fleet, changes, target))
-    detail.upsert(vessel_detail(merged, vessels=edited), cleared=edited)
+    edited = materialize(vessels_in(changes))
+    numbers = edited.toDF("lr_no")
+    edits = materialize(semi_join(_record_edits(changes, target), numbers, ["lr_no"]))
+    merged = materialize(apply_changes(semi_join(fleet, numbers, ["lr_no"]), edits).select(*FLEET_COLUMNS))
+    detail.upsert(vessel_detail(replace(inputs, fleet_list=merged), vessels=edited), cleared=edited)
     return detail.read()
+
+
+def _record_edits(changes: DataFrame, target: str) -> DataFrame:
+    """Store the newest edit of each vessel that ``changes`` names, and return that of every vessel ever edited."""
+    unnumbered = changes.where(F.col("lr_no").isNull())
+    set_aside(unnumbered.withColumn("reason", F.lit("vessel_number_missing")), f"{target}/quarantine")
+    newest = KeyedTable(changes.sparkSession, f"{target}/newest_edits", ["lr_no"])
+    newest.upsert(newest_changes(semi_join(newest.read_or_empty(changes), changes, ["lr_no"]).unionByName(changes)))
+    return newest.read()

@@ -8,9 +8,10 @@ from fleetroll.domain.sheet import vessel_sightings
 from fleetroll.functions.numbers import to_number, total
 from fleetroll.functions.predicates import equals
 from fleetroll.maintenance.uploads import each_upload, stage_uploads
-from fleetroll.operators.aggregates import with_complete_keys
-from fleetroll.operators.joins import semi_join
-from fleetroll.sources.tables import KeyedTable, ParquetTable
+from fleetroll.operators.aggregates import last_per_key, with_complete_keys
+from fleetroll.operators.joins import anti_join, semi_join
+from fleetroll.sources.tables import KeyedTable
+from fleetroll.workspace import materialize
 
 
 def refresh_vessel_report(sheet_rows: DataFrame, target: str) -> DataFrame:
@@ -19,16 +20,13 @@ def refresh_vessel_report(sheet_rows: DataFrame, target: str) -> DataFrame:
     Uploads that the report already reflects are skipped, unless rows of theirs have arrived since.
     """
     spark = sheet_rows.sparkSession
-    vessels, report = ParquetTable(spark, f"{target}/vessels"), KeyedTable(spark, f"{target}/report", SHEET_KEY)
-    _bring_up_to_date(report, vessels)
-
+    vessels, report = KeyedTable(spark, f"{target}/vessels", ["imo_no"]), KeyedTable(spark, f"{target}/report", SHEET_KEY)
     last_rows = sheet_rows.groupBy("uploaded_on").max("row_id").collect()
     load_names = {str(day): f"{day}-to-row-{last_row}" for day, last_row in last_rows}
     pending_days = [day for day, name in load_names.items() if not vessels.has_load(name)]
     sightings = _sightings(sheet_rows.where(F.col("uploaded_on").isin(pending_days)))
     for upload in each_upload(stage_uploads(sightings)):
-        vessels.replace(_merged(vessels.read_or_empty(upload.rows), upload.rows), load_names[upload.day])
-        _bring_up_to_date(report, vessels)
+        _take_in(upload.rows, vessels, report, load_names[upload.day])
     return report.read_or_empty(_figures(sightings))
 
 
@@ -43,28 +41,18 @@ def _sightings(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each vessel's newest row. ``touched_lines`` holds an incoming vessel's old and new report key."""
-    rows = stored.select(*incoming.columns, F.lit(False).alias("is_new")).union(incoming.select("*", F.lit(True)))
-    details = [column for column in incoming.columns if column != "imo_no"]
-    merged = rows.groupBy("imo_no").agg(
-        F.max_by(F.struct(*details), F.struct("uploaded_on", "row_id")).alias("newest"),
-        F.max(F.when(~F.col("is_new"), F.struct(*SHEET_KEY))).alias("old_line"),
-        F.bool_or("is_new").alias("touched"),
-    )
-    lines = F.when(F.col("touched"), F.array("old_line", F.struct(*SHEET_KEY)))
-    return merged.select("*", "newest.*").select(*incoming.columns, lines.alias("touched_lines"))
-
-
-def _bring_up_to_date(report: KeyedTable, vessels: ParquetTable) -> None:
-    """Revise the lines that vessels joined or left in the last load, dropping those that are now empty.
+def _take_in(incoming: DataFrame, vessels: KeyedTable, report: KeyedTable, load: str) -> None:
+    """Write the incoming vessels, and the lines that they join or leave, dropping those that are now empty.
 
-    The lines are totalled afresh, since subtracting a fee from a floating-point total leaves a residue.
+    The lines are totalled afresh, since subtracting a fee from a floating-point total leaves a residue. The
+    vessels are written last: until then the upload counts as pending, and its lines would be revised again.
     """
-    for load in vessels.current_loads():
-        current = vessels.read()
-        touched = current.select(F.inline("touched_lines"))
-        report.upsert(_figures(semi_join(current, touched, SHEET_KEY)), load.name, cleared=touched)
+    stored = vessels.read_or_empty(incoming)
+    rivals = materialize(semi_join(stored, incoming, ["imo_no"]).unionByName(incoming))
+    newest = last_per_key(rivals, ["imo_no"], ["uploaded_on", "row_id"])
+    neighbours = anti_join(semi_join(stored, rivals, SHEET_KEY), incoming, ["imo_no"])
+    report.upsert(_figures(neighbours.unionByName(newest)), cleared=rivals)
+    vessels.upsert(newest, load)
 
 
 def _figures(vessels: DataFrame) -> DataFrame:

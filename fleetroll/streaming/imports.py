@@ -7,9 +7,9 @@ from fleetroll.functions.fields import decode_field_names, field_text
 from fleetroll.functions.numbers import vessel_number
 from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.cleaning import clean_cells
-from fleetroll.sources.list_pages import PAGE_COLUMNS, USABLE, pages_with_items, parse_pages, unusable_pages
+from fleetroll.sources.list_pages import page_items, parse_pages, unusable_pages
 from fleetroll.sources.tables import ParquetTable
-from fleetroll.streaming.runtime import consume, first_arrivals
+from fleetroll.streaming.runtime import consume, first_arrivals, start, wait_for
 
 
 def import_sheet_rows(sheet_rows: DataFrame, target: str, every: str | None = None) -> ParquetTable:
@@ -20,12 +20,16 @@ def import_sheet_rows(sheet_rows: DataFrame, target: str, every: str | None = No
 
 
 def import_list_items(list_pages: DataFrame, target: str, every: str | None = None) -> ParquetTable:
-    """Flatten list pages as they land, keeping each item once per export and setting failed pages aside."""
+    """Flatten list pages as they land, keeping each item once per export and setting failed pages aside.
+
+    Failed pages go to quarantine in a stream of their own, which has no state to hold their bodies.
+    """
     spark = list_pages.sparkSession
     table, quarantine = ParquetTable(spark, f"{target}/items"), ParquetTable(spark, f"{target}/unusable_pages")
-    rows = pages_with_items(parse_pages(list_pages)).withColumn("fields", decode_field_names("fields"))
+    parsed = parse_pages(list_pages)
+    decoded = page_items(parsed).withColumn("fields", decode_field_names("fields"))
     number = F.coalesce(*(F.try_element_at("fields", F.lit(field)) for field in ("LR_No", "LRNo")))
-    item = F.struct(
+    items = decoded.select(
         "export_id",
         "list_name",
         "item_id",
@@ -33,14 +37,8 @@ def import_list_items(list_pages: DataFrame, target: str, every: str | None = No
         field_text("fields", "Ship_Name").alias("ship_name"),
         field_text("fields", "Status").alias("status"),
     )
-    page = F.struct(*PAGE_COLUMNS, "body", "page_state")
-    arrivals = rows.select(
-        F.when(F.isnotnull("item_id"), item).alias("item"), F.when(F.col("page_state") != USABLE, page).alias("page")
+    wait_for(
+        start(first_arrivals(items), f"{target}/checkpoint", table.append, every),
+        start(unusable_pages(parsed), f"{target}/quarantine_checkpoint", quarantine.append, every),
     )
-
-    def append(batch: DataFrame, load: str) -> None:
-        quarantine.append(unusable_pages(batch.select("page.*")), load)
-        table.append(batch.where(F.isnotnull("item")).select("item.*"), load)
-
-    consume(first_arrivals(arrivals), target, append, every)
     return table

@@ -5,14 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetroll.operators.batching import split_in_order
 from fleetroll.session import session_settings
-from fleetroll.workspace import materialize, new_folder
+from fleetroll.workspace import new_folder
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+STATE_PARTITIONS_SETTING = "spark.fleetroll.stream.statePartitions"
+
+_DEFAULT_STATE_PARTITIONS = "64"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -27,7 +31,7 @@ def replay(rows: DataFrame, order: Column, batches: int = 3) -> DataFrame:
     inbox = new_folder(spark, "inbox")
     for part in split_in_order(rows, order, batches):
         part.write.parquet(inbox, mode="append")
-    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
+    files = spark.read.load(inbox, format="binaryFile").count()
     return read_inbox(spark, inbox, rows.schema, math.ceil(files / batches))
 
 
@@ -37,16 +41,34 @@ def consume(stream: DataFrame, target: str, handle: BatchHandler, every: str | N
     Tables apply a named load once, so a batch that is replayed after a stop doubles nothing. Returns
     when the inbox is drained, unless ``every`` (such as ``"5 minutes"``) asks to keep polling.
     """
+    wait_for(start(stream, f"{target}/checkpoint", handle, every))
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs the stateful operators over all of it, once, whatever the handler reads.
-        handle(materialize(batch), f"batch-{batch_id}")
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{target}/checkpoint")
+def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
+    """Begin what :func:`consume` does, for a job that runs several streams side by side."""
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        try:
+            # Counting runs the stateful operators over the whole batch, whatever the handler reads.
+            batch.persist().count()
+            handle(batch, f"batch-{batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with session_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
-        query = writer.foreachBatch(handle_batch).start()
-    query.awaitTermination()
+        return writer.foreachBatch(handle_batch).start()
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Return once all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -61,9 +83,13 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State grows with the number of keys. Unless the session says otherwise, it goes to one disk store per core."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    """State grows with the number of keys, so it goes to disk stores unless the session says otherwise.
+
+    A checkpoint keeps its number of state partitions for good. That number is therefore never taken from the
+    cores that happen to be present: it is the stream setting, else the session's shuffle partitions, else 64.
+    """
+    provider, partitions = "spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions"
+    return {
+        provider: spark.conf.get(provider, _DISK_STATE_STORE),
+        partitions: spark.conf.get(STATE_PARTITIONS_SETTING, spark.conf.get(partitions, _DEFAULT_STATE_PARTITIONS)),
     }
-    return {name: spark.conf.get(name, default) for name, default in defaults.items()}

@@ -12,7 +12,7 @@ from fleetroll.plans import routes
 from fleetroll.registry import sql_definitions
 from fleetroll.sources.tables import KeyedTable, ParquetTable
 from fleetroll.streaming import edits, imports, opportunity
-from fleetroll.streaming.runtime import replay
+from fleetroll.streaming.runtime import STATE_PARTITIONS_SETTING, replay
 from tests.support.by_hand import is_usable
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import Dataset, frame, write_tables
@@ -41,6 +41,60 @@ def test_the_sheet_route_appends_nothing_twice(spark, small, tmp_path):
     assert analytics.count() == report.count() == len(csv_folder(tmp_path / "analytics_csv")[1])
 
 
+def test_a_second_run_over_the_same_inbox_doubles_nothing(spark, small, tmp_path):
+    june, july = (
+        routes.workbooks_to_analytics(spark, small.paths["landed_files"], str(tmp_path), month, money="decimal(5,2)")
+        for month in ("june", "july")
+    )
+    assert_same_rows(july, june)
+    assert [load.name for load in ParquetTable(spark, str(tmp_path / "oversized_figures")).loads()] == ["june", "july"]
+
+
+def test_fees_of_any_size_are_summed_exactly(spark, tmp_path):
+    cases = {
+        ("0.0049999999999999999",): ("0.00", "0.00"),
+        ("5", "2e19", "-1e19", "-1e19"): ("5.00", "1.25"),
+        ("0.005", "-1e-400"): ("0.00", "0.00"),
+        ("-0.005", "1e-99999999999999999999", "TBC"): ("0.00", "0.00"),
+        ("-0.00" + "4" + "9" * 60, "-1e-63"): ("-0.01", "0.00"),
+        ("1e300", "+.01", "-10E+299", "0."): ("0.01", "0.00"),
+        ("0.01", "0"): ("0.01", "0.01"),
+        ("1", "-0.9951"): ("0.00", "0.00"),
+        ("99999999.994",): ("99999999.99", "99999999.99"),
+    }
+    shared = {"uploaded_on": date(2024, 1, 15), "tech_manager_domicile": "X", "lr_region": "Y"}
+    groups = [*cases, ("99999999.995",), ("1e308", "1e308")]
+    rows = [dict(shared, technical_manager=str(fees), approx_enrol_fee=fee) for fees in groups for fee in fees]
+    history = fee_history.append_fee_history(frame(spark, "sheet_rows", rows), str(tmp_path))
+    found = {row.technical_manager: (str(row.total_fee), str(row.mean_fee)) for row in history.collect()}
+    assert found == {str(fees): figures for fees, figures in cases.items()}
+    assert KeyedTable(spark, str(tmp_path / "quarantine"), ["uploaded_on"]).read().count() == 2
+
+
+def test_an_upload_of_one_vessel_writes_only_that_vessel(spark, tmp_path):
+    def sighting(row_id, day, number, manager):
+        key = {"technical_manager": manager, "tech_manager_domicile": "X", "lr_region": "Y"}
+        return dict(key, row_id=row_id, uploaded_on=date(2024, 1, day), imo_no=str(number))
+
+    rows = [*(sighting(number, 1, number, f"M{number % 10}") for number in range(50)), sighting(50, 2, 7, "M1")]
+    report = vessel_report.refresh_vessel_report(frame(spark, "sheet_rows", rows), str(tmp_path))
+    assert_same_rows(report.where("vessels != 5").select("technical_manager", "vessels"), [("M1", 6), ("M7", 4)])
+    vessels, lines = (ParquetTable(spark, str(tmp_path / name)) for name in ("vessels", "report"))
+    assert_same_rows(vessels.read(vessels.loads()[-1:]).select("imo_no"), [(7,)])
+    assert_same_rows(lines.read(lines.loads()[-1:]).select("technical_manager").distinct(), [("M1",), ("M7",)])
+
+
+def test_a_stream_has_the_state_partitions_that_are_set_and_leaves_no_scratch_tables(small, tmp_path):
+    session = small.spark.newSession()
+    session.conf.set(STATE_PARTITIONS_SETTING, "3")
+    stream = replay(Dataset(session, small.folder).frame("sheet_rows"), F.col("row_id"))
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
+    imports.import_sheet_rows(stream, str(tmp_path))
+    assert sorted(path.name for path in (tmp_path / "checkpoint/state/0").glob("[0-9]*")) == ["0", "1", "2"]
+    assert not (tmp_path / "scratch").exists()
+
+
 def test_a_restart_reuses_the_list_exports(spark, small, tmp_path):
     with stopped_before_finishing("/detail/"):
         routes.lists_to_detail(spark, small.paths, str(tmp_path), "june")

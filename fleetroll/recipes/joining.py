@@ -34,13 +34,13 @@ def entity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered ship with each of its computer models, if it has any."""
     register, models = read_tables(spark, data_dir, "ship_register", "model_list")
-    return joins.left_enrich(register.select("imo_no", "ship_name"), by_imo_no(models), ["imo_no"])
+    return joins.left_enrich(register.select("imo_no", "ship_name"), _numbered(models), ["imo_no"])
 
 
 def match_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered ship with each of its computer models, flagged as a transfer if it has one."""
     register, models = read_tables(spark, data_dir, "ship_register", "model_list")
-    return joins.match_flag(register.select("imo_no", "ship_name"), by_imo_no(models), ["imo_no"], "transfer")
+    return joins.match_flag(register.select("imo_no", "ship_name"), _numbered(models), ["imo_no"], "transfer")
 
 
 def membership_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,10 @@ def membership_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outer_join_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet manager's ships in some types beside those in some classes. ``Other`` is both."""
+    """Each sheet manager's ships by every type beside those by every class. ``Other``, for one, is both."""
     sheet = read_table(spark, data_dir, "sheet_rows")
-    types = crosstab.crosstab_fixed(sheet, SHEET_KEY, "ship_type_profile_main", {"tanker": "Tanker", "other": "Other"})
-    classes = crosstab.crosstab_fixed(sheet, SHEET_KEY, "classgroup", {"lr": "LR", "other": "Other"})
+    types = crosstab.crosstab_dynamic(sheet, SHEET_KEY, "ship_type_profile_main")
+    classes = crosstab.crosstab_dynamic(sheet, SHEET_KEY, "classgroup")
     return crosstab.outer_join_crosstabs(types, classes, SHEET_KEY, ("_ship", "_class"))
 
 
@@ -103,3 +103,8 @@ def fallback_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     detail, tariff = read_tables(spark, data_dir, "office_detail", "fee_tariff")
     ships = detail.select("imo_no", "status", "ship_type")
     return joins.fallback_lookup(ships, tariff, ["status", "ship_type"], "tariff_fee")
+
+
+def _numbered(models: DataFrame) -> DataFrame:
+    """Models without a number belong to no ship. On the right of a left join they would all reach one task."""
+    return by_imo_no(models).dropna(subset="imo_no")

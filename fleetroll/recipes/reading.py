@@ -12,7 +12,7 @@ from fleetroll.sources.csv_files import read_written_csv, write_csv
 from fleetroll.sources.deliveries import delivered_records, open_workbooks
 from fleetroll.sources.list_pages import page_items, parse_pages
 from fleetroll.sources.tables import ParquetTable
-from fleetroll.workspace import new_folder
+from fleetroll.workspace import materialize, new_folder
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,9 @@ def field_name_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet list's items as a table of id, vessel number, ship, client and status."""
-    items = _items(spark, data_dir, "fleet").withColumn("fields", fields.decode_field_names("fields"))
-    return list_export.flatten_fields(items, ["LR_No", "Ship_Name", "Client_Name", "Status"])
+    """The items of all lists as one table: list, id, and a column for every field that occurs."""
+    items = _items(spark, data_dir).withColumn("fields", fields.decode_field_names("fields"))
+    return list_export.flatten_fields(materialize(items.select("list_name", "item_id", "fields")), keep=["list_name"])
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +78,5 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_or_empty(listed)
 
 
-def _items(spark: SparkSession, data_dir: str, list_name: str | None = None) -> DataFrame:
-    return page_items(parse_pages(read_pages(spark, table_path(data_dir, "list_pages"), list_name)))
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_items(parse_pages(read_pages(spark, table_path(data_dir, "list_pages"))))

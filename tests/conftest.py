@@ -51,8 +51,10 @@ def open_dataset(spark, tmp_path_factory):
                 folder = write_tables(tmp_path_factory.mktemp(name), {})
             elif name.startswith("awkward"):
                 folder = write_tables(tmp_path_factory.mktemp(name), awkward_tables(seed=name))
-            else:
+            elif "TEST_DATA_DIR" in os.environ:
                 folder = Path(os.environ["TEST_DATA_DIR"]) / name
+            else:
+                pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
             opened[name] = Dataset(spark, folder)
         return opened[name]
 

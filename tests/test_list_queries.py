@@ -1,14 +1,16 @@
 """The queries over landed list pages, against plain Python readings of the same JSON."""
 
+import json
 from itertools import pairwise
 from operator import itemgetter
 
 import pytest
 
 from fleetroll.functions.fields import HOUSEKEEPING_FIELDS
+from fleetroll.functions.names import unique_names
 from fleetroll.registry import sql_definitions
 from tests.support.by_hand import grouped, is_usable, list_items, page_object, vessel_number
-from tests.support.compare import assert_same_rows, assert_same_table
+from tests.support.compare import assert_same_rows, assert_same_table, rows_of
 
 
 @pytest.fixture
@@ -17,8 +19,9 @@ def pages(dataset):
 
 
 def test_list_pages_scan(dataset, pages):
-    key = ["page_id", "place", "item_id"]
-    assert_same_rows(dataset.query("list_pages_scan").select(key), map(itemgetter(*key), list_items(pages)))
+    found = [(*row[:3], json.loads(row[3] or "{}")) for row in rows_of(dataset.query("list_pages_scan"))]
+    key = itemgetter("page_id", "place", "item_id")
+    assert_same_rows(found, [(*key(item), dict(item["raw"])) for item in list_items(pages)])
 
 
 def test_decode_field_names(dataset, pages):
@@ -39,10 +42,11 @@ def test_field_name_union(dataset, pages):
 
 
 def test_flatten_fields(dataset, pages):
-    names = ["LR_No", "Ship_Name", "Client_Name", "Status"]
-    items = [item for item in list_items(pages) if item["list_name"] == "fleet"]
-    expected = [(item["item_id"], *map(item["decoded"].get, names)) for item in items]
-    assert_same_rows(dataset.query("flatten_fields"), expected)
+    items = list_items(pages)
+    names = sorted({name for item in items for name in item["decoded"]})
+    table = dataset.query("flatten_fields")
+    assert table.column_names == unique_names(["list_name", "id", *names])
+    assert_same_rows(table, [(item["list_name"], item["item_id"], *map(item["decoded"].get, names)) for item in items])
 
 
 def test_list_export(dataset, pages):

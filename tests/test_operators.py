@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 
-from fleetroll.config import MANAGER_KEY
+from fleetroll.config import MANAGER_KEY, SHEET_KEY
 from fleetroll.operators import aggregates, cleaning, columns, crosstab, joins
 from fleetroll.operators.groups import lead_sister_role
 from fleetroll.operators.profiling import narrow_types
+from fleetroll.registry import sql_definitions
 from tests.support.by_hand import grouped
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def test_missing_columns_are_all_named(spark):
@@ -98,6 +99,20 @@ def test_crosstab_dynamic(dataset):
     assert_same_rows(dataset.query("crosstab_dynamic"), expected)
 
 
+def test_outer_join_crosstabs(dataset):
+    sides = ["ship_type_profile_main", "classgroup"]
+    rows = [row for row in dataset.rows("sheet_rows") if None not in map(row.get, SHEET_KEY)]
+    labels = [(side, label) for side in sides for label in sorted({row[side] for row in rows} - {None})]
+    lines = grouped(rows, *SHEET_KEY).items()
+    counts = {key: Counter((side, row[side]) for row in line for side in sides) for key, line in lines}
+    expected = [(*key, *(line[label] for label in labels)) for key, line in counts.items() if line.keys() & labels]
+    assert_same_rows(dataset.query("outer_join_crosstabs"), expected)
+
+
+def test_order_report(dataset):
+    assert rows_of(dataset.query("order_report")) == rows_of(dataset.sql(sql_definitions()["order_report"]))
+
+
 def test_crosstab_keeps_labels_that_differ_in_case_apart(spark):
     rows = spark.createDataFrame([("k", "gas"), ("k", "Gas"), ("k", "Gas"), ("k", "key")], "key string, label string")
     (line,) = crosstab.crosstab_dynamic(rows, ["key"], "label").collect()

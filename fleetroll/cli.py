@@ -12,7 +12,16 @@ from fleetroll.ingest import files
 from fleetroll.layouts import TABLES
 from fleetroll.maintenance import fee_history, fleet, list_items, register, status_history, uploads, vessel_report
 from fleetroll.models import imputation, propensity, segments, ship_types, sister_groups
-from fleetroll.plans import list_export, manager_analytics, manager_summary, routes, sheet_import, vessel_detail
+from fleetroll.plans import (
+    company_summary,
+    list_export,
+    manager_analytics,
+    manager_summary,
+    routes,
+    sheet_import,
+    single_detail,
+    vessel_detail,
+)
 from fleetroll.quality.register import validate_register
 from fleetroll.registry import all_queries
 from fleetroll.reports import estimates, handouts, sheet_crosstab
@@ -50,6 +59,8 @@ BATCH_JOBS = {
     "manager-analytics": manager_analytics.run,
     "vessel-detail": vessel_detail.run,
     "manager-summary": manager_summary.run,
+    "single-detail": single_detail.run,
+    "company-summary": company_summary.run,
     "sources-to-summary": routes.sources_to_summary,
     "workbooks-to-analytics": routes.workbooks_to_analytics,
     "lists-to-detail": routes.lists_to_detail,

@@ -1,13 +1,14 @@
 """Upkeep of the ship register: taking in new deliveries, and settling on one row per vessel."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetroll.functions.text import sorted_join
 from fleetroll.ingest.files import load_register_workbooks
 from fleetroll.layouts import SHIP_REGISTER
-from fleetroll.operators.aggregates import count_copies, last_per_key, repeated_keys
+from fleetroll.operators.aggregates import last_per_key
 from fleetroll.operators.joins import anti_join, join_on, membership_flag
+from fleetroll.operators.voting import Votes, split_contested
 from fleetroll.sources.tables import store
 
 GOLDEN_COLUMNS = (
@@ -44,35 +45,11 @@ def store_golden_records(ship_register: DataFrame, target: str) -> DataFrame:
 
 def golden_records(register: DataFrame) -> DataFrame:
     """Per vessel, each column's commonest non-null value, the least on a tie, and all its classes."""
-    # Most vessels have a single row, which needs no vote.
-    repeated = repeated_keys(register, ["imo_no"])
-    lone = join_on(register, repeated, ["imo_no"], "left_anti").select(
-        "imo_no", F.lit(1).cast("bigint").alias("source_rows"), *GOLDEN_COLUMNS, F.col("class1").alias("classes")
-    )
-    return lone.unionByName(_voted(join_on(register, repeated, ["imo_no"], "left_semi")))
-
-
-def _voted(register: DataFrame) -> DataFrame:
-    slots = {name: "text" if kind == "string" else "number" for name, kind in register.dtypes}
-
-    def ballot(column: str) -> Column:
-        empty = {"text": F.lit(None).cast("string"), "number": F.lit(None).cast("bigint")}
-        cells = {"ballot": F.lit(column), **empty, slots[column]: F.col(column)}
-        return F.struct(*(value.alias(name) for name, value in cells.items()))
-
-    def winner(column: str) -> Column:
-        value = F.col(slots[column])
-        standing = F.struct((-F.col("votes")).alias("rank"), value.alias("value"))
-        return F.min(F.when((F.col("ballot") == column) & value.isNotNull(), standing))["value"].alias(column)
-
-    ballots = register.select("imo_no", F.inline(F.array(*map(ballot, [*GOLDEN_COLUMNS, "class1"]))))
-    on_class = F.col("ballot") == "class1"
-    return (
-        count_copies(ballots, "votes")
-        .groupBy("imo_no")
-        .agg(
-            F.sum(F.when(on_class, F.col("votes"))).alias("source_rows"),
-            *map(winner, GOLDEN_COLUMNS),
-            sorted_join(F.collect_list(F.when(on_class, F.col("text"))), "|").alias("classes"),
-        )
+    lone, contested = split_contested(register, "imo_no")
+    votes = Votes(contested, "imo_no", [*GOLDEN_COLUMNS, "class1"])
+    voted = votes.counted.groupBy("imo_no").agg(
+        F.sum(F.when(F.col("ballot") == "class1", F.col("votes"))).alias("source_rows"),
+        *map(votes.winner, GOLDEN_COLUMNS),
+        sorted_join(F.collect_list(votes.value("class1")), "|").alias("classes"),
     )
+    return voted.union(lone.select("imo_no", F.lit(1), *GOLDEN_COLUMNS, "class1"))

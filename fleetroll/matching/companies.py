@@ -82,11 +82,15 @@ def _profiles(counted: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Each spelling beside the most used one of every group of near spellings, not beside all of them."""
+    """Each spelling beside every more used one that is, or whose stem is, at most one edit away.
+
+    The alphabet and the legal forms bound the spellings of a group, and so its pairs.
+    """
     profile = F.struct("uses", "spelling", "stem", "country").alias("profile")
     texts = profiles.select(profile, F.explode(F.array_distinct(F.array("spelling", "stem"))).alias("text"))
-    groups = one_edit_groups(texts, "text", "profile").withColumn("anchor", F.array_max("members"))
-    pairs = groups.select("anchor", F.explode("members").alias("variant")).where("variant != anchor").distinct()
+    groups = one_edit_groups(texts, "text", "profile")
+    sides = groups.select(F.explode("members").alias("anchor"), F.explode("members").alias("variant"))
+    pairs = sides.where("variant < anchor").distinct()
     return pairs.withColumns({"node": F.col("variant.spelling"), "other": F.col("anchor.spelling")})
 
 

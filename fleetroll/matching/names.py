@@ -1,6 +1,6 @@
 """Company names that are spelt in more than one way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetroll.functions.text import blank_to_null, fold_name
@@ -16,22 +16,28 @@ SHORTEST_NAME_WITH_TYPO = 8
 
 def manager_name_clusters(register: DataFrame) -> DataFrame:
     """Every manager name with the commonest spelling among those that case, punctuation or typos link."""
-    folded = blank_to_null(fold_name("manager_name"))
-    # A name without letters or digits folds to nothing, and is only ever equal to itself.
-    spelling = F.unhex(F.md5(F.coalesce(folded, "manager_name")))
-    counted = group_count(register, ["manager_name"], "name_rows")
-    names = materialize(counted.withColumns({"folded": folded, "spelling": spelling}))
-
-    typos = one_edit_groups(names.where(F.length("folded") >= SHORTEST_NAME_WITH_TYPO), "folded", "spelling")
+    names = _counted_names(register)
+    typos = _typo_groups(names, "spelling")
     links = typos.withColumn("other", F.array_min("members")).select(F.explode("members").alias("node"), "other")
+    return _clustered(names, links)
 
-    members = materialize(connected_components(names, "spelling", links))
-    clusters = members.groupBy("component").agg(
-        F.min_by("manager_name", F.struct(-F.col("name_rows"), "manager_name")).alias("canonical_name"),
-        F.count("*").alias("cluster_names"),
-        F.sum("name_rows").alias("cluster_rows"),
-    )
-    return join_on(members, clusters, ["component"]).drop("folded", "spelling", "component")
+
+def manager_companies(detail: DataFrame) -> DataFrame:
+    """Every manager name with its ``company_name``, the commonest of the company's ``spellings``.
+
+    Unlike in :func:`manager_name_clusters`, a typo links two names only if they also share a ship or a country.
+    """
+    names = _counted_names(detail)
+    used = names.groupBy("folded", "spelling").agg(F.struct(F.sum("name_rows"), "spelling").alias("use"))
+    # The alphabet bounds a group, and so its pairs. The rarer name comes first, as its rows are the ones repeated.
+    sides = _typo_groups(used, "use").select(F.explode("members").alias("rarer"), F.explode("members").alias("commoner"))
+    pairs = sides.where("rarer < commoner").selectExpr("rarer.spelling AS node", "commoner.spelling AS other").distinct()
+
+    clue = F.explode(F.array(F.concat(F.lit("ship "), "imo_no"), F.concat(F.lit("country "), "manager_country")))
+    clues = materialize(detail.select(_spelling().alias("node"), clue.alias("clue")).dropna().distinct())
+    backed = join_on(join_on(clues, pairs, ["node"]), clues.toDF("other", "clue"), ["other", "clue"])
+    clusters = _clustered(names, backed.select("node", "other"))
+    return clusters.selectExpr("manager_name", "canonical_name AS company_name", "cluster_names AS spellings")
 
 
 def match_clients_to_managers(fleet: DataFrame, register: DataFrame) -> DataFrame:
@@ -41,3 +47,27 @@ def match_clients_to_managers(fleet: DataFrame, register: DataFrame) -> DataFram
     pairs = similar_texts(clients.select("client"), managers.select("manager"))
     named_pairs = join_on(join_on(pairs, clients, ["client"]), managers, ["manager"])
     return named_pairs.select("client_name", "manager_name", "similarity")
+
+
+def _spelling() -> Column:
+    """A name without letters or digits folds to nothing, and is only ever equal to itself."""
+    return F.unhex(F.md5(F.coalesce(blank_to_null(fold_name("manager_name")), "manager_name")))
+
+
+def _counted_names(rows: DataFrame) -> DataFrame:
+    counted = group_count(rows, ["manager_name"], "name_rows")
+    return materialize(counted.withColumns({"folded": fold_name("manager_name"), "spelling": _spelling()}))
+
+
+def _typo_groups(names: DataFrame, member: str) -> DataFrame:
+    return one_edit_groups(names.where(F.length("folded") >= SHORTEST_NAME_WITH_TYPO), "folded", member)
+
+
+def _clustered(names: DataFrame, links: DataFrame) -> DataFrame:
+    members = materialize(connected_components(names, "spelling", links))
+    clusters = members.groupBy("component").agg(
+        F.min_by("manager_name", F.struct(-F.col("name_rows"), "manager_name")).alias("canonical_name"),
+        F.count("*").alias("cluster_names"),
+        F.sum("name_rows").alias("cluster_rows"),
+    )
+    return join_on(members, clusters, ["component"]).drop("folded", "spelling", "component")

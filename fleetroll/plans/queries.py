@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetroll.config import CORRECTED
+from fleetroll.plans import company_summary, routes, single_detail
 from fleetroll.plans import list_export as export_job
 from fleetroll.plans import manager_analytics as analytics_job
 from fleetroll.plans import manager_summary as summary_job
-from fleetroll.plans import routes
 from fleetroll.plans import sheet_import as import_job
 from fleetroll.plans import vessel_detail as detail_job
 from fleetroll.sources.catalog import read_table, table_path, table_paths
@@ -54,6 +54,16 @@ def manager_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_job.run(spark, source, new_folder(spark, "manager-summary"), CORRECTED)
 
 
+def detail_one_row_per_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected vessel detail from one agreed row per vessel and lookup key, so that nothing counts twice."""
+    return single_detail.run(spark, table_paths(data_dir), new_folder(spark, "single-detail"))
+
+
+def summary_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected summary per company, with the spellings of each manager's name taken together."""
+    return company_summary.run(read_table(spark, data_dir, "office_detail"), new_folder(spark, "company-summary"))
+
+
 def sources_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sales report: raw sources to the stored vessel detail to the manager summary."""
     return routes.sources_to_summary(spark, table_paths(data_dir), new_folder(spark, "sales-report"), _RUN_ID)

@@ -5,9 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetroll.operators.batching import spread
-from fleetroll.reports import estimates, funnel, handouts, market, pricing, sales, sisters
+from fleetroll.plans.single_detail import read_dated_sources
+from fleetroll.reports import estimates, funnel, handouts, market, movements, pricing, sales, sisters
 from fleetroll.reports.sheet_crosstab import write_crosstab
-from fleetroll.sources.catalog import read_table, read_tables
+from fleetroll.sources.catalog import read_table, read_tables, table_paths
 from fleetroll.sources.database import session_database
 from fleetroll.workspace import new_folder
 
@@ -125,6 +126,18 @@ def stale_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.stale_offers(*read_tables(spark, data_dir, "fleet_changes", "ship_register"))
 
 
+def manager_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ships whose manager changed from one sheet upload to the next, each a reason for a sales call."""
+    return movements.manager_moves(read_table(spark, data_dir, "sheet_rows"))
+
+
+def open_fee_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each line's open fees changed with the fleet edits and register deliveries: new, won, lost, moved, repriced."""
+    sources = read_dated_sources(spark, table_paths(data_dir))
+    updates = read_tables(spark, data_dir, "fleet_changes", "landed_files")
+    return movements.bridge_after_updates(sources, *updates, new_folder(spark, "fee-bridge"))
+
+
 def area_csv_handout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offices' detail written as one ordered CSV folder per area, and read back."""
     return handouts.write_area_handouts(read_table(spark, data_dir, "office_detail"), new_folder(spark, "handouts"))

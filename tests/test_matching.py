@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from fleetroll.matching.companies import resolve_companies
+from fleetroll.registry import sql_definitions
 from tests.support.by_hand import components, edit_distance, fold, grouped
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import frame
@@ -100,7 +101,7 @@ def test_comparable_vessels(dataset):
         assert len({row["comparable_imo_no"] for row in rows}) == len(rows)
         for row, best in zip(rows, sorted(distances.values())):
             assert row["distance"] == pytest.approx(distances[row["comparable_imo_no"]])
-            assert row["distance"] <= best + 0.00035
+            assert row["distance"] == pytest.approx(best)
     assert not found
 
 
@@ -146,3 +147,36 @@ def test_companies_merge_on_spelling_country_and_ships(spark):
     )
     apart = {name for name, company in resolved.select("name", "company_name").collect() if company != managers[0][0]}
     assert apart == {"Harbour Night Shipping Co., Ltd.", "Harbour Light Shipping GmbH"}
+
+
+def test_a_more_used_stranger_does_not_keep_two_spellings_apart(spark):
+    managers = [("Harbour Night Shipping", "Northia", 1), ("Harbour Might Shipping", "Northia", 1)]
+    managers += [("Harbour Light Shipping", "Southia", number) for number in (2, 3, 4)]
+    register = frame(spark, "ship_register", managers, ["manager_name", "manager_country", "imo_no"])
+    resolved = resolve_companies(register, *(frame(spark, name, []) for name in ("fleet_list", "sheet_rows", "office_detail")))
+    ids = dict(resolved.select("name", "company_id").collect())
+    assert ids["Harbour Night Shipping"] == ids["Harbour Might Shipping"] != ids["Harbour Light Shipping"]
+
+
+def test_summary_by_company(dataset):
+    rows = [row for row in dataset.rows("office_detail") if row["manager_name"] is not None]
+    ships = {name: own for (name,), own in grouped(rows, "manager_name").items()}
+    forms = {name: fold(name) for name in ships}
+    clues = {}
+    for row in rows:
+        clues.setdefault(forms[row["manager_name"]], set()).update({row["imo_no"], row["manager_country"]} - {None})
+
+    def is_linked(name, other_name):
+        one, other = forms[name], forms[other_name]
+        if min(len(one), len(other)) < 8 or one == other:
+            return one == other != ""
+        return len(set(one) ^ set(other)) <= 2 and clues[one] & clues[other] and edit_distance(one, other) == 1
+
+    company_of, spellings = {}, {}
+    for members in components(ships, is_linked):
+        company = min(members, key=lambda name: (-len(ships[name]), name))
+        company_of |= dict.fromkeys(members, company)
+        spellings[company] = len(members)
+    renamed = [row | {"manager_name": company_of[row["manager_name"]]} for row in rows]
+    lines = rows_of(dataset.sql(sql_definitions()["manager_summary_corrected"], office_detail=renamed))
+    assert_same_rows(dataset.query("summary_by_company"), [(*line[:3], spellings[line[0]], *line[3:]) for line in lines])

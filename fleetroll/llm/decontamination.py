@@ -114,6 +114,7 @@ def _seeds(texts: KeyedRows, winnower: _ItemWinnower | _DocumentWinnower) -> Dat
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch["text"], LOWER_SPLIT_AT_PUNCTUATION)
+            # An empty table of fingerprints gives every batch all columns, also where the benchmark is empty.
             no_seeds = _in_context(batch["key"], words, 1, 1, np.zeros(0, np.int64), np.zeros(0, np.uint64))
             tables = [pa.table({"key": batch["key"], "n_words": words.counts}), no_seeds]
             for window, firsts, hashes in winnower.fingerprints(words):
@@ -123,7 +124,9 @@ def _seeds(texts: KeyedRows, winnower: _ItemWinnower | _DocumentWinnower) -> Dat
     return spread(texts.select(text_or_empty().alias("text"))).mapInArrow(fingerprint, _SEEDS)
 
 
-def _in_context(keys: pa.Array, words: Words, window: int, gram: int, firsts: np.ndarray, hashes: np.ndarray) -> pa.Table:
+def _in_context(
+    keys: pa.Array, words: Words, window: int, gram: int, firsts: np.ndarray, hashes: np.ndarray
+) -> pa.Table:
     """Fingerprints with their words, and with as many words to each side as a window around them can reach."""
     owners = words.owners[firsts]
     places = firsts - words.bounds[owners]
@@ -154,7 +157,7 @@ def _extended_hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
 
     leftwards = _common_run(F.reverse(_split("before")), F.reverse(_split("item_before")))
     rightwards = _common_run(_split("after"), _split("item_after"))
-    extended = hits.where(F.startswith("gram", "item_gram")).withColumns(
+    extended = hits.where(F.col("gram") == F.col("item_gram")).withColumns(
         {"start": F.col("place") - leftwards, "stop": F.col("place") + F.size(_split("gram")) + rightwards}
     )
     long_enough = extended.where(F.col("stop") - F.col("start") >= F.col("window"))

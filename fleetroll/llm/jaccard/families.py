@@ -69,7 +69,9 @@ def signatures(rows: DataFrame, read_sets: Callable[[pa.Array], ShingleSets], th
 
 def may_link(profiles: DataFrame, signed: DataFrame) -> DataFrame:
     """The keys among ``profiles`` (key, allowances) that have few enough unique signatures in some size class."""
-    holders = signed.groupBy("signature").agg(F.count("*").alias("count"), *(F.min(n).alias(n) for n in ("key", "entry")))
+    holders = signed.groupBy("signature").agg(
+        F.count("*").alias("count"), F.min("key").alias("key"), F.min("entry").alias("entry")
+    )
     unique = holders.where(F.col("count") == 1).groupBy("key", "entry").count()
     entries = profiles.select("key", F.posexplode("allowances").alias("entry", "allowance"))
     counted = entries.join(unique, ["key", "entry"], "left")

@@ -32,7 +32,7 @@ from fleetroll.operators.joins import join_on, left_enrich
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two documents link if the Jaccard similarity of their sets of ``words``-word shingles is ``threshold`` or more."""
+    """Documents link if their sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more."""
 
     words: int = 5
     threshold: float = 0.8

@@ -108,7 +108,9 @@ def _deal(members: DataFrame, regions: DataFrame) -> DataFrame:
     return dealt.withColumn("chunk_name", F.concat_ws("#", "region", "chunk")).drop("chunks", "last_pivot_lot")
 
 
-def _work_on_chunk(chunk: pa.RecordBatch, threshold: Fraction, all_links: bool, pivots: int) -> Iterator[pa.RecordBatch]:
+def _work_on_chunk(
+    chunk: pa.RecordBatch, threshold: Fraction, all_links: bool, pivots: int
+) -> Iterator[pa.RecordBatch]:
     name, state, fits, number = (chunk[column][0].as_py() for column in ("region", "state", "fits", "chunk"))
     is_home, is_copied = (chunk[column].to_numpy(zero_copy_only=False) for column in ("is_home", "is_copied"))
     space = Space(chunk["key"].to_numpy(), ShingleSets.unpack(chunk["shingles"]), threshold, all_links)

@@ -4,9 +4,10 @@ The draw is Efraimidis-Spirakis sampling. Each document gets an exponential key
 source's documents are taken in ascending order of key, and a prefix sum of their sizes ends the draw at the budget.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetroll.functions.numbers import total
 from fleetroll.llm.rows import KeyedRows, store
 from fleetroll.llm.texts import text_or_empty, word_count
 from fleetroll.operators.batching import spread
@@ -25,8 +26,10 @@ def prose_quality() -> Column:
 
 def cycle_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
     """(source, weight) that deals out ``cycle`` over the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.get(F.lit(cycle), place % len(cycle)))
+    sources = store(docs.select("source", F.isnull("source").alias("is_null")).distinct())
+    numbered = OrderedGroups.of(sources, [], ["is_null", "source"]).numbered("place").rows
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    return numbered.select("source", F.get(F.lit(cycle), turn).alias("weight"))
 
 
 def plan_mix(
@@ -55,7 +58,7 @@ def plan_mix(
     sized = store(KeyedRows(spread(keyed.rows), keyed.key).select(*measures))
 
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = store(source_targets(sources, weights, total_share, max_epochs))
+    targets = source_targets(sources, weights, total_share, max_epochs)
     drawn = OrderedGroups.of(sized, ["source"], ["draw", "key"]).running_sums({"words_so_far": F.col("size")}).rows
 
     epochs = F.floor(F.zeroifnull(F.try_divide("target", "source_size")))
@@ -80,17 +83,16 @@ def source_targets(sources: DataFrame, weights: DataFrame, total_share: float, m
     others share the rest at one level of words per weight. The highest such level is the true one.
     """
     usable = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
-    weighted = left_enrich(sources, usable.groupBy("source").agg(F.max("weight").alias("weight")), ["source"])
-    ceiling = F.when(F.isnotnull("weight"), F.col("source_size") * max_epochs)
-    filling = Window.orderBy(ceiling / F.col("weight"), "source")
-    everywhere = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-
-    words_left = F.sum("source_size").over(everywhere) * float(total_share) - F.zeroifnull(F.sum(ceiling).over(before))
-    weight_left = F.sum("weight").over(everywhere) - F.zeroifnull(F.sum("weight").over(before))
-    levels = weighted.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.zeroifnull(F.least(ceiling, F.max("level").over(everywhere) * F.col("weight")))
-    return levels.select("source", "source_size", target.cast("double").alias("target"))
+    weighted = store(left_enrich(sources, usable.groupBy("source").agg(F.max("weight").alias("weight")), ["source"]))
+    weight, ceiling = F.col("weight").cast("double"), F.col("source_size") * max_epochs
+    corpus_size, total_weight = weighted.agg(total(F.col("source_size")), total(weight)).first()
+
+    filling = weighted.dropna(subset="weight").withColumn("full_at", ceiling / weight)
+    summed = OrderedGroups.of(filling, [], ["full_at", "source"]).running_sums({"ceilings": ceiling, "weights": weight})
+    words_left = corpus_size * float(total_share) - (F.col("ceilings") - ceiling)
+    (level,) = summed.rows.agg(F.max(F.try_divide(words_left, total_weight - (F.col("weights") - weight)))).first()
+    target = F.least(ceiling.cast("double"), F.zeroifnull(weight * (level or 0.0)))
+    return weighted.select("source", "source_size", target.alias("target"))
 
 
 def _exponential_key(key: Column, quality: Column, seed: int) -> Column:

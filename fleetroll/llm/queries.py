@@ -45,7 +45,8 @@ def is_held_out() -> Column:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in each document."""
-    return scan_licenses(read_corpus_table(spark, data_dir)).select("doc_id", "license", "containment", "license_matches")
+    scanned = scan_licenses(read_corpus_table(spark, data_dir))
+    return scanned.select("doc_id", "license", "containment", "license_matches")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

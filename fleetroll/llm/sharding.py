@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetroll.llm.rows import store, unused_name
 from fleetroll.llm.shard_tree import ShardTree
+from fleetroll.operators.columns import select_columns
 
 # Several slices to a shuffle partition even out the partitions' sizes.
 _SLICES_PER_PARTITION = 4
@@ -37,16 +38,16 @@ def assign_shards(docs: DataFrame, tree: ShardTree, seed: int = 0) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_width = (2**63 - 1) // math.ceil(_SLICES_PER_PARTITION * partitions / len(tree.numbers))
     lot, piece, start = (unused_name(docs, stem) for stem in ("lot", "piece", "start"))
-    placed = docs.withColumns(
-        {"shard": shard_of(F.col("doc_id"), tree), lot: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)}
-    ).withColumn(piece, F.expr(f"{lot} div {slice_width}"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+    drawn = docs.withColumns({"shard": shard_of(F.col("doc_id"), tree), lot: draw})
+    placed = drawn.withColumn(piece, F.expr(f"{lot} div {slice_width}"))
 
     before = Window.partitionBy("shard").orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
     counts = placed.groupBy("shard", piece).count()
     starts = store(counts.select("shard", piece, F.zeroifnull(F.sum("count").over(before)).alias(start)))
     within = F.row_number().over(Window.partitionBy("shard", piece).orderBy(lot, "doc_id"))
-    numbered = placed.join(F.broadcast(starts), ["shard", piece]).withColumn("slot", F.col(start) + within - 1)
-    return numbered.drop(lot, piece, start)
+    started = select_columns(placed.join(F.broadcast(starts), ["shard", piece]), [*placed.columns, start])
+    return started.withColumn("slot", F.col(start) + within - 1).drop(lot, piece, start)
 
 
 def write_shards(docs: DataFrame, tree: ShardTree, path: str, seed: int = 0) -> DataFrame:

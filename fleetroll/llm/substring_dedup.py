@@ -106,7 +106,8 @@ def _repeats_in_turn(texts: DataFrame, windows: Windows, heavy: np.ndarray, turn
             yield _repeats_in_buckets(buckets, windows.size)
 
     packed = texts.mapInArrow(pack, "bucket long, key long, start long, stop long, packed binary")
-    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, "key long, start long, stop long")
+    in_buckets = packed.repartition("bucket").sortWithinPartitions("bucket")
+    return in_buckets.mapInArrow(count, "key long, start long, stop long")
 
 
 def _super_kmers(batch: pa.RecordBatch, windows: Windows, heavy: np.ndarray, turn: int) -> pa.RecordBatch:
@@ -143,11 +144,13 @@ def _repeats_in_buckets(buckets: pa.RecordBatch, size: int) -> pa.RecordBatch:
     words = Words(buckets["packed"], SPLIT_AT_SPACE)
     firsts = words.gram_starts(size)
     owners = words.owners[firsts]
-    keys, places = buckets["key"].to_numpy()[owners], buckets["start"].to_numpy()[owners] + firsts - words.bounds[owners]
+    keys = buckets["key"].to_numpy()[owners]
+    places = buckets["start"].to_numpy()[owners] + firsts - words.bounds[owners]
     repeated = _later_occurrences(words, firsts, size, words.gram_hashes(size)[firsts], keys, places)
     keys, places = keys[repeated], places[repeated]
     bounds = run_bounds(keys, places - np.arange(len(places)))
-    return pa.record_batch({"key": keys[bounds[:-1]], "start": places[bounds[:-1]], "stop": places[bounds[1:] - 1] + size})
+    heads, tails = bounds[:-1], bounds[1:] - 1
+    return pa.record_batch({"key": keys[heads], "start": places[heads], "stop": places[tails] + size})
 
 
 def _later_occurrences(
@@ -172,8 +175,9 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     kept = texts.cast(pa.binary()).to_pylist()
     for row, removed in enumerate(spans.to_pylist()):
         if removed:
-            text = kept[row]
-            starts = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]] - words.text_starts[row], len(text))
+            text, own_words = kept[row], slice(words.bounds[row], words.bounds[row + 1])
+            starts = np.append(words.starts[own_words] - words.text_starts[row], len(text))
             edges = [0, *(starts[span[end]] for span in removed for end in ("start", "stop")), len(text)]
             kept[row] = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).view(pa.string()), words.counts], ["text", "n_words"])
+    trimmed = pa.array(kept, pa.binary()).view(pa.string())
+    return pa.StructArray.from_arrays([trimmed, words.counts], ["text", "n_words"])

@@ -19,6 +19,7 @@ from fleetroll.llm.texts import text_or_empty
 from fleetroll.llm.words import LOWER_SPLIT_AT_PUNCTUATION, Words
 from fleetroll.operators.batching import spread
 
+_MACHINE = "slots binary, strengths binary, parameters binary, bias double"
 _TERM_BITS = 21
 # The leading bytes of a word are terms too, so that its inflections share what is learnt.
 _STEM_SIZES = (4, 6)
@@ -61,8 +62,11 @@ def fit_toxicity(
         yield pa.record_batch({**arrays, "bias": [machine.bias]})
 
     sample = _sample(docs, labels, rows_per_class, terms_per_class).repartition(1).sortWithinPartitions("lot", "terms")
-    fitted = sample.select("toxic", "terms").mapInArrow(fit, "slots binary, strengths binary, parameters binary, bias double")
-    (row,) = fitted.collect()
+    fitted = sample.select("toxic", "terms").mapInArrow(fit, _MACHINE).collect()
+    if not fitted:
+        nothing = np.zeros(0, np.int32)
+        return FactorizationMachine.fit(TermSets(nothing, nothing), nothing.astype(bool), 1 << _TERM_BITS, training)
+    (row,) = fitted
     strengths, parameters = np.frombuffer(row.strengths, np.float32), np.frombuffer(row.parameters, np.float32)
     return FactorizationMachine(
         np.frombuffer(row.slots, np.int32), strengths, parameters.reshape(-1, len(strengths)), row.bias
@@ -91,7 +95,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_terms: int) -
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = hashed_terms(batch["text"])
-            yield batch.drop_columns("text").append_column("terms", pa.ListArray.from_arrays(offsets_of(sets.sizes), sets.terms))
+            terms = pa.ListArray.from_arrays(offsets_of(sets.sizes), sets.terms)
+            yield batch.drop_columns("text").append_column("terms", terms)
 
     mark = F.col("toxic").try_cast("double")
     marked = labels.where(mark.isin(0, 1)).groupBy("doc_id").agg((F.max(mark) == 1).alias("toxic"))

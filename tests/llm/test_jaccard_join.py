@@ -32,7 +32,7 @@ TINY_TASKS = Partitioning(pivots=4, task_load=8000)
 
 
 def drifting_texts(seed, count):
-    """Texts that each descend from an earlier one, so that groups are chains and clouds with pairs near the threshold."""
+    """Texts that each descend from an earlier one, and so form chains and clouds with pairs near the threshold."""
     chance = random.Random(seed)
     texts = [prose(f"{seed} {length}", length) for length in (3, 9, 25, 60, 90, 140)]
     while len(texts) < count:
@@ -100,7 +100,9 @@ def test_classes_are_those_of_all_pairs(spark, similarity, partitioning):
     assert_same_rows([(r.doc_id, r.n_shingles, r.component_id, r.component_size, r.kept) for r in found], expected)
 
 
-@pytest.mark.parametrize(("threshold", "partitioning"), [(0.85, TINY_TASKS), (0.4, Partitioning()), (1, Partitioning())])
+@pytest.mark.parametrize(
+    ("threshold", "partitioning"), [(0.85, TINY_TASKS), (0.4, Partitioning()), (1, Partitioning())]
+)
 def test_pairs_are_those_of_all_pairs(spark, threshold, partitioning):
     numbers = [str(n) for n in range(21)]
     on_the_threshold = [" ".join(numbers), " ".join(numbers[:18]), " ".join(numbers[4:])]

@@ -37,8 +37,10 @@ def test_odd_rows(spark, model):
     found = collect_with_clashes(identify_languages(docs, model))
     assert len(found) == len(odd_rows())
     for row in found:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in NAMES.values() if has_letter else (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in NAMES.values()
+        else:
+            assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
     assert not max(found, key=lambda row: len(row.text or "")).rejected
 
 

@@ -12,7 +12,10 @@ from tests.support.compare import assert_same_rows
 
 def test_every_notice_is_found_at_every_offset(spark):
     planted = [(name, notice, offset) for name in NOTICES for notice in NOTICES[name] for offset in range(10)]
-    rows = [(n, f"{prose(n, offset)}\n{notice.upper()} {prose(-n, n % 20)}") for n, (_, notice, offset) in enumerate(planted)]
+    rows = [
+        (n, f"{prose(n, offset)}\n{notice.upper()} {prose(-n, n % 20)}")
+        for n, (_, notice, offset) in enumerate(planted)
+    ]
     found = scan_licenses(documents(spark, rows)).select("doc_id", "license", "containment", "license_matches.license")
     assert_same_rows(found.collect(), [(n, name, 1.0, [name]) for n, (name, _, _) in enumerate(planted)])
 
@@ -34,7 +37,8 @@ def test_several_scattered_and_odd_texts(spark):
     both = "Released under the MIT License. All rights reserved. Released under the MIT License."
     scattered = f"released under the {prose(1, 80)} under the MIT {prose(2, 80)} the MIT license"
     rows = [(1, both), (1, both), (2, scattered), (3, prose("long", 250_000) + " all rights reserved"), *odd_rows()]
-    found = collect_with_clashes(scan_licenses(with_clashes(documents(spark, rows), "license", "license_matches", "words")))
+    docs = with_clashes(documents(spark, rows), "license", "license_matches", "words")
+    found = collect_with_clashes(scan_licenses(docs))
     named = [(row.doc_id, row.license, [match.license for match in row.license_matches]) for row in found]
     expected = [(1, "MIT", ["MIT", "Proprietary"])] * 2 + [(2, None, []), (3, "Proprietary", ["Proprietary"])]
     assert_same_rows(named, expected + [(doc_id, None, []) for doc_id, _ in odd_rows()])

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetroll.llm import queries
+from fleetroll.llm.__main__ import main
 from fleetroll.llm.license_notices import NOTICES
-from fleetroll.llm.rows import materialize
 from fleetroll.sources.catalog import table_path
+from fleetroll.workspace import materialize
 from tests.support.compare import assert_same_rows, assert_same_table
 
 
@@ -36,6 +37,12 @@ def test_no_step_runs_python(spark, small, query, monkeypatch):
     assert len(steps) > 1 and not any(node in plans for node in ("Python", "Arrow", "Pandas", "RDD", "Cartesian"))
 
 
+def test_a_query_runs_from_the_command_line(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetroll.llm.__main__.build_session", lambda: spark)
+    main(["url_filter", small.folder, str(tmp_path / "verdicts")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "verdicts")), queries.url_filter(spark, small.folder))
+
+
 def test_the_licences_found_are_the_notices_present(spark, sample):
     texts = column_by_id(sample, "documents", "text")
     for row in queries.license_scan(spark, sample.folder).collect():

@@ -42,7 +42,9 @@ def test_vacating_a_shard_moves_only_its_rows():
     assert np.array_equal(before != after, before == 7)
 
 
-@pytest.mark.parametrize("shards", [[], [SHARDS[0]] * 2, [replace(SHARDS[0], weight=0)], [replace(SHARDS[0], vacant=True)]])
+@pytest.mark.parametrize(
+    "shards", [[], [SHARDS[0]] * 2, [replace(SHARDS[0], weight=0)], [replace(SHARDS[0], vacant=True)]]
+)
 def test_unusable_trees_are_refused(shards):
     with pytest.raises(ValueError):
         ShardTree(shards)

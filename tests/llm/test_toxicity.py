@@ -34,7 +34,8 @@ def test_pairs_of_terms_are_learnt_where_single_terms_say_nothing(spark):
     training, unseen = list(paired_texts(range(3000))), list(paired_texts(range(3000, 3300)))
     labels = spark.createDataFrame([(n, label) for n, _, label in training], LABELS)
     fitted = fit_toxicity(documents(spark, [row[:2] for row in training]), labels)
-    predicted = dict(score_toxicity(documents(spark, [row[:2] for row in unseen]), fitted).select("doc_id", "predicted").collect())
+    scored = score_toxicity(documents(spark, [row[:2] for row in unseen]), fitted)
+    predicted = dict(scored.select("doc_id", "predicted").collect())
     assert np.mean([predicted[n] == label for n, _, label in unseen]) > 0.95
 
 
@@ -45,7 +46,8 @@ def test_the_linear_time_formula_is_the_sum_over_all_pairs():
     values = strengths / np.sqrt(1 + (strengths[terms] ** 2).sum())
     pairs = sum(parameters[1:, a] @ parameters[1:, b] * values[a] * values[b] for a in terms for b in terms if a < b)
     log_odds = np.array([0.3 + parameters[0, terms] @ values[terms] + pairs, 0.3])
-    found = FactorizationMachine(np.arange(6), strengths, parameters, 0.3).probabilities(TermSets(np.array(terms), np.array([4, 0])))
+    sets = TermSets(np.array(terms), np.array([4, 0]))
+    found = FactorizationMachine(np.arange(6), strengths, parameters, 0.3).probabilities(sets)
     assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
 
 
@@ -56,7 +58,8 @@ def test_insults_count_anywhere_and_in_other_forms(spark, machine):
 
 
 def test_odd_rows(spark, machine):
-    found = collect_with_clashes(score_toxicity(with_clashes(documents(spark, odd_rows()), "score", "predicted"), machine))
+    docs = with_clashes(documents(spark, odd_rows()), "score", "predicted")
+    found = collect_with_clashes(score_toxicity(docs, machine))
     assert len(found) == len(odd_rows()) and all(0 <= row.score < 0.7 and row.predicted == 0 for row in found)
     assert len({row.score for row in found if not (row.text or "").strip()}) == 1
 
@@ -64,7 +67,8 @@ def test_odd_rows(spark, machine):
 def test_a_bounded_sample_does_not_depend_on_the_partitions(spark):
     rows = list(paired_texts(range(300)))
     labels = spark.createDataFrame([(n, label) for n, _, label in rows], LABELS)
-    first, second = (fit_toxicity(documents(spark, [row[:2] for row in rows], parts), labels, 60, 800) for parts in (1, 9))
+    texts = [row[:2] for row in rows]
+    first, second = (fit_toxicity(documents(spark, texts, parts), labels, 60, 800) for parts in (1, 9))
     assert np.array_equal(first.parameters, second.parameters)
 
 

@@ -22,7 +22,7 @@ from fleetroll.operators.batching import spread
 _MACHINE = "slots binary, strengths binary, parameters binary, bias double"
 _TERM_BITS = 21
 # The leading bytes of a word are terms too, so that its inflections share what is learnt.
-_STEM_SIZES = (4, 6)
+_STEM_SIZES = range(3, 9)
 
 
 def hashed_terms(texts: pa.Array) -> TermSets:

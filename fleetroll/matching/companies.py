@@ -6,7 +6,7 @@ or by their legal form are merged if the evidence below adds up.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetroll.functions.numbers import vessel_number
@@ -103,17 +103,26 @@ def _links(counted: DataFrame, mentions: DataFrame) -> DataFrame:
     variant_ships = join_on(ships.toDF("node", "imo_no"), pairs.select("node", "other"), ["node"])
     shared = join_on(variant_ships, ships.toDF("other", "imo_no"), ["other", "imo_no"])
     weighed = membership_flag(pairs, shared, ["node", "other"], "shares_ship")
-    return weighed.where(_evidence() >= MERGE_AT).select("node", "other")
+    matches = weighed.where(_evidence() >= MERGE_AT)
+
+    # A name without a legal form takes the form of its best match, and does not join companies of different forms.
+    form, standing = _legal_form(F.col("anchor")), F.struct(_evidence(), "anchor")
+    best_form = F.max_by(form, F.when(form.isNotNull(), standing)).over(Window.partitionBy("node"))
+    bridges = _legal_form(F.col("variant")).isNull() & form.isNotNull() & (form != best_form)
+    return matches.withColumn("bridges", bridges).where("NOT bridges").select("node", "other")
+
+
+def _legal_form(profile: Column) -> Column:
+    return blank_to_null(F.substr(profile["spelling"], F.length(profile["stem"]) + 1))
 
 
 def _evidence() -> Column:
     variant, anchor = F.col("variant"), F.col("anchor")
-    forms = [blank_to_null(F.substr(side["spelling"], F.length(side["stem"]) + 1)) for side in (variant, anchor)]
     is_long = F.least(F.length(variant["stem"]), F.length(anchor["stem"])) >= SHORTEST_NAME_WITH_TYPO
     same_country = variant["country"] == anchor["country"]
     points = (
         F.when(variant["stem"] == anchor["stem"], SAME_STEM).when(is_long, ONE_TYPO),
-        F.when(forms[0] != forms[1], OTHER_LEGAL_FORM),
+        F.when(_legal_form(variant) != _legal_form(anchor), OTHER_LEGAL_FORM),
         F.when(same_country, SAME_COUNTRY).when(~same_country, OTHER_COUNTRY),
         F.when(F.col("shares_ship") == "Y", SHARED_SHIP),
     )

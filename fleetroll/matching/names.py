@@ -30,8 +30,8 @@ def manager_companies(detail: DataFrame) -> DataFrame:
     names = _counted_names(detail)
     used = names.groupBy("folded", "spelling").agg(F.struct(F.sum("name_rows"), "spelling").alias("use"))
     # The alphabet bounds a group, and so its pairs. The rarer name comes first, as its rows are the ones repeated.
-    sides = _typo_groups(used, "use").select(F.explode("members").alias("rarer"), F.explode("members").alias("commoner"))
-    pairs = sides.where("rarer < commoner").selectExpr("rarer.spelling AS node", "commoner.spelling AS other").distinct()
+    sides = _typo_groups(used, "use").selectExpr("explode(members) AS rare", "explode(members) AS common")
+    pairs = sides.where("rare < common").selectExpr("rare.spelling AS node", "common.spelling AS other").distinct()
 
     clue = F.explode(F.array(F.concat(F.lit("ship "), "imo_no"), F.concat(F.lit("country "), "manager_country")))
     clues = materialize(detail.select(_spelling().alias("node"), clue.alias("clue")).dropna().distinct())

@@ -35,13 +35,15 @@ def with_holdout(rows: DataFrame, known: str, group: str, row_id: str, largest_s
 
     Rows of one ``group`` fall on the same side, so a model is never tested on a twin of what it saw. A group
     of several rows with over ``largest_share`` of the labelled ones always trains, or it would swing the split.
+    So does the group with the least hash, so that there is something to learn from.
     """
     rows = materialize(spread(rows))
-    labelled = rows.dropna(subset=known)
+    labelled, identity = rows.dropna(subset=known), (group, F.when(F.isnull(group), F.col(row_id)))
+    labelled_rows, least_hash = labelled.agg(F.count("*"), F.min(F.xxhash64(*identity))).first()
     # Fewer than 1 / largest_share groups can be this large, so they are few enough to fetch.
-    large = group_count(labelled, [group], "size").where(F.col("size") > max(labelled.count() * largest_share, 1))
+    large = group_count(labelled, [group], "size").where(F.col("size") > max(labelled_rows * largest_share, 1))
     is_small = F.isnull(group) | ~F.col(group).isin([row[group] for row in large.collect()])
-    drawn = drawn_for_holdout(group, F.when(F.isnull(group), F.col(row_id)))
+    drawn = drawn_for_holdout(*identity) & (F.xxhash64(*identity) != F.lit(least_hash))
     return rows.withColumn("held_out", F.isnotnull(known) & is_small & drawn)
 
 

@@ -11,7 +11,6 @@ from fleetroll.functions.names import named, quoted, unique_names
 from fleetroll.functions.numbers import total
 from fleetroll.functions.predicates import equals
 from fleetroll.operators.aggregates import with_complete_keys
-from fleetroll.operators.columns import rename_if_present
 
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
@@ -64,7 +63,7 @@ def outer_join_crosstabs(
     """Set two crosstabs side by side, zero-filled. Only headings found on both sides get a suffix."""
     shared = set(left.columns) & set(right.columns) - set(keys)
     left, right = (
-        rename_if_present(crosstab, {heading: heading + suffix for heading in shared})
+        crosstab.toDF(*unique_names(name + suffix if name in shared else name for name in crosstab.columns))
         for crosstab, suffix in zip((left, right), suffixes)
     )
     joined = left.join(right, list(keys), "full")

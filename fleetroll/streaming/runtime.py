@@ -48,6 +48,8 @@ def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str |
     """Begin what :func:`consume` does, for a job that runs several streams side by side."""
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spark cannot cache a batch that has a sort order. This drops the order and keeps every partition.
+        batch = batch.coalesce(2**31 - 1)
         try:
             # Counting runs the stateful operators over the whole batch, whatever the handler reads.
             batch.persist().count()

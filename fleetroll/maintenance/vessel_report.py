@@ -20,7 +20,8 @@ def refresh_vessel_report(sheet_rows: DataFrame, target: str) -> DataFrame:
     Uploads that the report already reflects are skipped, unless rows of theirs have arrived since.
     """
     spark = sheet_rows.sparkSession
-    vessels, report = KeyedTable(spark, f"{target}/vessels", ["imo_no"]), KeyedTable(spark, f"{target}/report", SHEET_KEY)
+    vessels = KeyedTable(spark, f"{target}/vessels", ["imo_no"])
+    report = KeyedTable(spark, f"{target}/report", SHEET_KEY)
     last_rows = sheet_rows.groupBy("uploaded_on").max("row_id").collect()
     load_names = {str(day): f"{day}-to-row-{last_row}" for day, last_row in last_rows}
     pending_days = [day for day, name in load_names.items() if not vessels.has_load(name)]

@@ -58,16 +58,16 @@ def open_fee_bridge(before: DataFrame, after: DataFrame) -> DataFrame:
     new, moved-in and repriced fees, minus the won, lost and moved-out ones.
     """
     state = F.struct(F.struct(*MANAGER_KEY).alias("line"), is_offer().alias("open"), F.col("enrol_fee").alias("fee"))
-    paired = before.select("imo_no", state.alias("old")).join(after.select("imo_no", state.alias("new")), "imo_no", "full")
-    old, new = F.col("old"), F.col("new")
-    open_lines = F.array_distinct(F.array_compact(F.array(*(F.when(side["open"], side["line"]) for side in (old, new)))))
+    before, after = before.select("imo_no", state.alias("old")), after.select("imo_no", state.alias("new"))
+    paired, old, new = before.join(after, "imo_no", "full"), F.col("old"), F.col("new")
+    open_lines = F.array_compact(F.array(*(F.when(side["open"], side["line"]) for side in (old, new))))
 
     def open_here(side: Column) -> Column:
         return side.isNotNull() & side["open"] & side["line"].eqNullSafe(F.col("line"))
 
     was_here, is_here = open_here(old), open_here(new)
-    lines = paired.withColumn("line", F.explode(open_lines)).groupBy(*(f"line.{key}" for key in MANAGER_KEY))
-    return lines.agg(
+    lines = paired.withColumn("line", F.explode(F.array_distinct(open_lines)))
+    return lines.groupBy(*(f"line.{key}" for key in MANAGER_KEY)).agg(
         total(old["fee"], was_here).alias("opening_fee"),
         total(new["fee"], old.isNull() | ~old["open"]).alias("new_fee"),
         total(new["fee"], old["open"] & ~was_here).alias("moved_in_fee"),

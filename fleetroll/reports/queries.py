@@ -132,7 +132,7 @@ def manager_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_fee_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each line's open fees changed with the fleet edits and register deliveries: new, won, lost, moved, repriced."""
+    """How fleet edits and register deliveries changed each line's open fees: new, won, lost, moved or repriced."""
     sources = read_dated_sources(spark, table_paths(data_dir))
     updates = read_tables(spark, data_dir, "fleet_changes", "landed_files")
     return movements.bridge_after_updates(sources, *updates, new_folder(spark, "fee-bridge"))

@@ -93,31 +93,28 @@ def top_prospects(detail: DataFrame, per_area: int = 10) -> DataFrame:
 
 def area_rollup(detail: DataFrame) -> DataFrame:
     """The sales figures per country, per area and overall, with exact distinct counts at each level."""
+    offer = is_offer()
+    sums = {
+        "csi": F.count_if(~offer),
+        "cse": F.count_if(offer),
+        "lr_rows": F.count_if(is_own_class()),
+        "open_fee": _fees(offer),
+        "enrolled_fee": _fees(~offer),
+    }
+    # Rows are combined per vessel and per manager first, and only those are repeated for the three levels.
+    vessels = detail.select("area", "manager_country", "imo_no").distinct()
+    managers = detail.groupBy("area", "manager_country", "manager_name").agg(*(sums[name].alias(name) for name in sums))
     scopes = "'country', area, manager_country, 'area', area, NULL, 'total', NULL, NULL"
-    scoped = detail.select(
-        F.expr(f"stack(3, {scopes}) AS (rollup_level, area, manager_country)"),
-        "imo_no",
-        "manager_name",
-        "enrol_fee",
-        is_offer().alias("offer"),
-        is_own_class().alias("own_class"),
+    scope = ["rollup_level", "area", "manager_country"]
+    scoped = vessels.unionByName(managers, allowMissingColumns=True).select(
+        F.expr(f"stack(3, {scopes})").alias(*scope), "imo_no", "manager_name", *sums
     )
     # A row of nulls counts nowhere, and gives an empty detail its total line.
     blank_total = detail.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("rollup_level"))
-    offer = F.col("offer")
-    return (
-        scoped.unionByName(blank_total, allowMissingColumns=True)
-        .groupBy("rollup_level", "area", "manager_country")
-        .agg(
-            F.count_if(~offer).alias("csi"),
-            F.count_if(offer).alias("cse"),
-            F.count_if("own_class").alias("lr_rows"),
-            F.count_distinct("imo_no").alias("vessels"),
-            F.count_distinct("manager_name").alias("managers"),
-            _fees(offer).alias("open_fee"),
-            _fees(~offer).alias("enrolled_fee"),
-        )
-    )
+    totals = [total(F.col(name)).alias(name) for name in sums]
+    members = scoped.unionByName(blank_total, allowMissingColumns=True).groupBy(*scope, "imo_no", "manager_name")
+    distinct_counts = F.count("imo_no").alias("vessels"), F.count("manager_name").alias("managers")
+    return members.agg(*totals).groupBy(*scope).agg(*totals[:3], *distinct_counts, *totals[3:])
 
 
 def fee_concentration(detail: DataFrame, key_percent: int = 80) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from fleetroll.layouts import TABLES
 from fleetroll.registry import all_queries
 from fleetroll.sources.catalog import read_table, table_path, table_paths
+from tests.support.result_columns import RESULT_COLUMNS
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -69,4 +70,7 @@ class Dataset:
             return database.sql(statement).to_arrow_table()
 
     def _run(self, name) -> pa.Table:
-        return all_queries()[name](self.spark.newSession(), self.folder).toArrow()
+        result = all_queries()[name](self.spark.newSession(), self.folder)
+        columns = ", ".join(map(" ".join, result.dtypes))
+        assert columns == RESULT_COLUMNS.get(name, columns), f"{name} has the columns {columns}"
+        return result.toArrow()

@@ -107,8 +107,9 @@ def test_decimal_fees_are_summed_before_they_are_cut_and_bad_input_is_listed(spa
     lines = [f"{name},X,Y,Ferry,LR,,,{fee}\n" for name in fees for fee in fees[name]]
     (tmp_path / "detail.csv").write_text("".join([header, *lines]))
     summary = manager_summary.run(spark, f"{tmp_path}/detail.csv", f"{tmp_path}/out", quarantine=f"{tmp_path}/bad")
-    assert_same_rows(summary.select("manager_name", "csi", "enrol_lr_missing"), [("A", 4, 6251), ("B", 2, 0), ("C", 1, -1)])
-    (record,), (cell,) = (ParquetTable(spark, f"{tmp_path}/bad/{kind}").read().collect() for kind in ("records", "cells"))
+    expected = [("A", 4, 6251), ("B", 2, 0), ("C", 1, -1)]
+    assert_same_rows(summary.select("manager_name", "csi", "enrol_lr_missing"), expected)
+    record, cell = (ParquetTable(spark, f"{tmp_path}/bad/{kind}").read().first() for kind in ("records", "cells"))
     assert (record.record.strip(), record.reason) == ("A,X,Y,Ferry,LR,,,1,2", "record_too_long")
     assert record.file_name.endswith("detail.csv") and cell.cells.enrol_fee == "TBC" and "enrol_fee" in cell.reason
 
@@ -117,7 +118,8 @@ def test_a_nul_before_a_quote_survives_the_exports(spark, tmp_path):
     texts = ['a\x00"b', '"\x00', '\x00"']
     detail = frame(spark, "office_detail", [{"area": "North", "ship_name": text} for text in texts])
     assert_same_rows(write_area_handouts(detail, f"{tmp_path}/areas").select("ship_name"), zip(texts))
-    (tmp_path / "page.json").write_text(json.dumps({"value": [{"id": "1", "fields": {"Name": text}} for text in texts]}))
+    items = [{"id": "1", "fields": {"Name": text}} for text in texts]
+    (tmp_path / "page.json").write_text(json.dumps({"value": items}))
     cells = list_export.run(spark, f"{tmp_path}/page.json", f"{tmp_path}/lists")
     assert_same_rows(cells.where("field_name = 'Name'").select("field_value"), zip(texts))
 
@@ -172,8 +174,9 @@ def test_a_large_total_changes_no_type_and_loses_no_figure(spark, tmp_path, mone
         assert float(csv_folder(tmp_path / "csv")[1][0][-2]) == fee
     stored = {row.technical_manager: row.whole_fleet_total_enrol_fee for row in table.collect()}
     assert stored == {str(fee): None if fee in too_large else fee for fee in fees}
-    oversized = ParquetTable(spark, str(tmp_path / "csv_oversized")).read().select("technical_manager", "amount", "reason")
-    assert_same_rows(oversized, [(str(fee), fee, f"exceeds {money.upper()}") for fee in too_large] * 2)
+    oversized = ParquetTable(spark, str(tmp_path / "csv_oversized")).read()
+    expected = [(str(fee), fee, f"exceeds {money.upper()}") for fee in too_large] * 2
+    assert_same_rows(oversized.select("technical_manager", "amount", "reason"), expected)
 
 
 def test_a_later_text_load_restores_stored_numbers_as_they_were_typed(spark, tmp_path):

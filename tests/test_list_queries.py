@@ -42,7 +42,7 @@ def test_field_name_union(dataset, pages):
 
 
 def test_flatten_fields(dataset, pages):
-    items = list_items(pages)
+    items = list(list_items(pages))
     names = sorted({name for item in items for name in item["decoded"]})
     table = dataset.query("flatten_fields")
     assert table.column_names == unique_names(["list_name", "id", *names])

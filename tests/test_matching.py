@@ -153,7 +153,8 @@ def test_a_more_used_stranger_does_not_keep_two_spellings_apart(spark):
     managers = [("Harbour Night Shipping", "Northia", 1), ("Harbour Might Shipping", "Northia", 1)]
     managers += [("Harbour Light Shipping", "Southia", number) for number in (2, 3, 4)]
     register = frame(spark, "ship_register", managers, ["manager_name", "manager_country", "imo_no"])
-    resolved = resolve_companies(register, *(frame(spark, name, []) for name in ("fleet_list", "sheet_rows", "office_detail")))
+    others = (frame(spark, name, []) for name in ("fleet_list", "sheet_rows", "office_detail"))
+    resolved = resolve_companies(register, *others)
     ids = dict(resolved.select("name", "company_id").collect())
     assert ids["Harbour Night Shipping"] == ids["Harbour Might Shipping"] != ids["Harbour Light Shipping"]
 
@@ -179,4 +180,5 @@ def test_summary_by_company(dataset):
         spellings[company] = len(members)
     renamed = [row | {"manager_name": company_of[row["manager_name"]]} for row in rows]
     lines = rows_of(dataset.sql(sql_definitions()["manager_summary_corrected"], office_detail=renamed))
-    assert_same_rows(dataset.query("summary_by_company"), [(*line[:3], spellings[line[0]], *line[3:]) for line in lines])
+    expected = [(*line[:3], spellings[line[0]], *line[3:]) for line in lines]
+    assert_same_rows(dataset.query("summary_by_company"), expected)

@@ -44,11 +44,11 @@ def test_open_fee_bridge(dataset):
 
 def test_every_step_of_the_bridge(spark):
     def detail(*vessels):
-        rows = [(number, manager, None, "Z", status or "Contract sent", fee) for number, manager, status, fee in vessels]
+        rows = [(n, manager, None, "Z", status or "Contract sent", fee) for n, manager, status, fee in vessels]
         keys = ", ".join(f"{key} string" for key in MANAGER_KEY)
         return spark.createDataFrame(rows, f"imo_no long, {keys}, status string, enrol_fee long")
 
-    before = detail((1, "A", None, 1), (2, "A", None, 2), (3, "A", None, 4), (4, "A", None, 8), (5, "A", "Active", 16))
-    after = detail((1, "A", None, 101), (2, "A", "Active", 2), (3, None, None, 40), (5, "A", None, 16), (6, "A", None, 32))
+    before = detail((1, "A", "", 1), (2, "A", "", 2), (3, "A", "", 4), (4, "A", "", 8), (5, "A", "Active", 16))
+    after = detail((1, "A", "", 101), (2, "A", "Active", 2), (3, None, "", 40), (5, "A", "", 16), (6, "A", "", 32))
     expected = [("A", None, "Z", 15, 48, 0, 100, 2, 8, 4, 149), (None, None, "Z", 0, 0, 40, 0, 0, 0, 0, 40)]
     assert_same_rows(open_fee_bridge(before, after), expected)

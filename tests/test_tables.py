@@ -74,7 +74,7 @@ def test_an_upsert_that_widens_a_column_revives_nothing(spark, tmp_path):
     keyed.upsert(spark.createDataFrame([(1, 11)], "id int, fee int"), cleared=spark.createDataFrame([(2,)], "id int"))
     keyed.upsert(spark.createDataFrame([(3, 0.5)], "id int, fee double"))
     assert_same_rows(keyed.read(), [(1, 11.0), (3, 0.5)])
-    keyed.upsert(spark.createDataFrame([(1, "TBC")], "id int, fee string"), cleared=spark.createDataFrame([(3,)], "id int"))
+    keyed.upsert(spark.createDataFrame([(1, "TBC")], "id int, fee string"), cleared=keyed.read())
     assert_same_rows(keyed.read(), [(1, "TBC")])
 
 

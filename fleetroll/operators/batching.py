@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if their scans have fewer partitions than that."""
+    """Deal rows out to all cores ahead of costly per-row work, if their scan has fewer partitions than that.
+
+    Spark does not cut files finer than a few megabytes, so this concerns only small inputs in few files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Asking the scans, and not the whole plan, runs no job.
-    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    partitions = sum(scans.apply(place).execute().getNumPartitions() for place in range(scans.size()))
-    return rows if partitions >= cores else rows.repartition(cores)
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
+    is_narrow = size < cores * _SMALLEST_SPLIT_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def split_in_order(rows: DataFrame, order: Column, parts: int) -> list[DataFrame]:

@@ -1,7 +1,7 @@
 """Turning the values of a column into count columns."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from fleetroll.functions.names import named, quoted, unique_names
 from fleetroll.functions.numbers import total
 from fleetroll.functions.predicates import equals
 from fleetroll.operators.aggregates import with_complete_keys
+from fleetroll.workspace import materialize
 
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
@@ -52,8 +53,9 @@ def crosstab_fixed(rows: DataFrame, keys: Sequence[str], column: str, values: Ma
 def crosstab_dynamic(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Count every non-null value that occurs, per complete key, in code point order of the values."""
     sides = {"counts": column}
-    columns = count_columns(rows, keys, sides)
-    wide = label_counts(rows, keys, sides).select(*map(quoted, keys), *map(count_of, columns))
+    lines = materialize(label_counts(rows, keys, sides))
+    columns = count_columns(lines, sides)
+    wide = lines.select(*map(quoted, keys), *map(count_of, columns))
     return wide.toDF(*unique_names([*keys, *(column.heading for column in columns)]))
 
 
@@ -71,14 +73,14 @@ def outer_join_crosstabs(
     return joined.toDF(*names).withColumns({name: F.zeroifnull(named(name)) for name in names[len(keys) :]})
 
 
-def count_columns(rows: DataFrame, keys: Sequence[str], sides: Mapping[str, str]) -> list[CountColumn]:
-    """The count columns of a crosstab over several ``sides``, each a name for one counted column.
+def count_columns(lines: DataFrame, sides: Collection[str]) -> list[CountColumn]:
+    """The count columns for the lines of :func:`label_counts`.
 
     They come side by side, each in code point order. A label found on several sides is headed
     ``label_side``.
     """
-    labelled = _labelled(rows, keys, sides).where(F.col("_label").isNotNull())
-    found = collect_headings(labelled.select("_side", "_label"))
+    labels = lines.select(F.posexplode(F.array(*map(F.map_keys, sides))).alias("side", "labels"))
+    found = collect_headings(labels.select("side", F.explode("labels")))
     uses = Counter(label for _, label in found)
     names = list(sides)
     return [
@@ -93,8 +95,7 @@ def label_counts(
     """A crosstab in sparse form: one line per complete key that has a label on some side.
 
     Each side is a map from label to row count in code point order, null if the line has no label
-    there. The maps are no larger than the width that :func:`count_columns` checks. Columns in ``sums``
-    are summed over all the line's rows.
+    there. Columns in ``sums`` are summed over all the line's rows.
     """
     keys_quoted = [quoted(key) for key in keys]
     cells = (

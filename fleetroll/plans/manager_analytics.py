@@ -100,7 +100,6 @@ def manager_analytics(sheet: DataFrame) -> Analytics:
     tidy = strip_columns(sheet, ["technical_manager", *SIDES.values(), "approx_enrol_fee"])
     priced = tidy.select(*LABEL_COLUMNS, to_number(F.col("approx_enrol_fee")).alias("fees"))
     priced = priced.withColumn("priced_rows", F.col("fees").isNotNull().cast("int"))
-    columns = count_columns(priced, SHEET_KEY, SIDES)
     classed = array_total(F.map_values("class"))
     lines = label_counts(priced, SHEET_KEY, SIDES, sums=["fees", "priced_rows"]).withColumns(
         {
@@ -111,7 +110,8 @@ def manager_analytics(sheet: DataFrame) -> Analytics:
             "whole_fleet_cpe": F.try_divide("fees", "priced_rows"),
         }
     )
-    return Analytics(materialize(lines.drop("fees", "priced_rows")), columns)
+    lines = materialize(lines.drop("fees", "priced_rows"))
+    return Analytics(lines, count_columns(lines, SIDES))
 
 
 def _listed(side: str) -> Column:

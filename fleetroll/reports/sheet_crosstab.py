@@ -9,6 +9,7 @@ from fleetroll.functions.numbers import array_total
 from fleetroll.operators.cleaning import strip_columns
 from fleetroll.operators.crosstab import CountColumn, count_columns, count_of, label_counts
 from fleetroll.sources.tables import store
+from fleetroll.workspace import materialize
 
 LINE_KEY = ("lr_region", "tech_manager_domicile")
 
@@ -17,10 +18,10 @@ _FIXED_COLUMNS = (*LINE_KEY, "ship_total", "class_total")
 
 def write_crosstab(sheet_rows: DataFrame, target: str) -> DataFrame:
     """Store the wide table of regions and domiciles by type and class, and return a row for each of its cells."""
-    tidy = strip_columns(sheet_rows, SIDES.values())
-    columns = count_columns(tidy, LINE_KEY, SIDES)
+    counts = materialize(label_counts(strip_columns(sheet_rows, SIDES.values()), LINE_KEY, SIDES))
+    columns = count_columns(counts, SIDES)
     totals = (array_total(F.map_values(side)) for side in SIDES)
-    lines = label_counts(tidy, LINE_KEY, SIDES).select(*LINE_KEY, *totals, *map(count_of, columns))
+    lines = counts.select(*LINE_KEY, *totals, *map(count_of, columns))
     names = unique_names([*_FIXED_COLUMNS, *(column.heading for column in columns)])
     return _cells(store(lines.toDF(*names), target), columns)
 

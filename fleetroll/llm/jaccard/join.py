@@ -24,7 +24,7 @@ from fleetroll.llm.jaccard.components import label_components
 from fleetroll.llm.jaccard.families import Entries, find_families, may_link, signatures
 from fleetroll.llm.jaccard.shingles import ShingleSets
 from fleetroll.llm.jaccard.voronoi import Partitioning, find_links
-from fleetroll.llm.rows import KeyedRows, store
+from fleetroll.llm.rows import KeyedRows, broadcast_if_few, store
 from fleetroll.llm.texts import text_or_empty
 from fleetroll.operators.batching import spread
 from fleetroll.operators.joins import join_on, left_enrich
@@ -95,7 +95,7 @@ def _join(
     representatives = members.where(F.col("key") == F.col("representative"))
     candidates = may_link(representatives, signatures(texts, read_sets, threshold))
 
-    sets = store(_packed_sets(texts.join(candidates, "key", "left_semi"), similarity))
+    sets = store(_packed_sets(texts.join(broadcast_if_few(candidates), "key", "left_semi"), similarity))
     families = find_families(signatures(sets.select("key", "shingles"), ShingleSets.unpack, threshold))
     return members.drop("allowances"), find_links(sets, families, threshold, all_links, partitioning)
 

@@ -13,6 +13,7 @@ from fleetroll.session import session_settings
 from fleetroll.workspace import materialize
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MAX_BROADCAST_KEYS = 4_000_000
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -21,6 +22,11 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Have a stored table of row numbers broadcast if a count shows it to be small. Otherwise a join shuffles."""
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the table's own columns has."""
     return unique_names([*rows.columns, stem])[-1]

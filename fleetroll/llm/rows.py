@@ -57,8 +57,8 @@ class KeyedRows:
         ambiguous = rows.groupBy(id_column).count().where(F.isnull(id_column) | (F.col("count") > 1))
         if isinstance(rows.schema[id_column].dataType, IntegralType) and ambiguous.isEmpty():
             return cls(rows.withColumn(key, F.col(id_column).cast("long")), key)
-        # The first numbering lets the sort cut through a long run of identical rows.
-        ordered = rows.withColumn(key, F.monotonically_increasing_id()).orderBy(
+        # The partition that a row comes from lets the sort cut through a long run of identical rows.
+        ordered = rows.withColumn(key, F.spark_partition_id()).orderBy(
             F.asc_nulls_last(id_column), F.asc_nulls_last(content), key
         )
         return cls(store(ordered.withColumn(key, F.monotonically_increasing_id())), key)

@@ -23,6 +23,8 @@ from fleetroll.operators.batching import spread
 
 # At most this many minimisers are split, so that their list stays within 8 MB.
 _MAX_HEAVY = 1 << 20
+# A very long text is packed in parts, as its repeated windows have to be spelt out.
+_WINDOWS_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -98,36 +100,41 @@ def _repeats_in_turn(texts: DataFrame, windows: Windows, heavy: np.ndarray, turn
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield _super_kmers(batch, windows, heavy, turn)
+            words = Words(batch["text"], SPLIT_AT_SPACE)
+            firsts, minimisers = windows.minimisers(words)
+            hashes = words.gram_hashes(windows.size)[firsts]
+            buckets = np.where(np.isin(minimisers, heavy), hashes, minimisers)
+            due = np.flatnonzero(buckets % np.uint64(windows.passes) == turn)
+            for part in np.split(due, range(_WINDOWS_AT_ONCE, len(due), _WINDOWS_AT_ONCE)):
+                yield _super_kmers(words, batch["key"], windows.size, firsts[part], hashes[part], buckets[part])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in whole_groups(small_batches(batches, "packed"), "bucket"):
             yield buckets.filter(buckets["packed"].is_null()).select(["key", "start", "stop"])
             yield _repeats_in_buckets(buckets, windows.size)
 
-    packed = texts.mapInArrow(pack, "bucket long, key long, start long, stop long, packed binary")
+    # What a task sends depends on how its rows fall into batches, so a task that is run again must see the same order.
+    in_order = texts.sortWithinPartitions("key")
+    packed = in_order.mapInArrow(pack, "bucket long, key long, start long, stop long, packed binary")
     in_buckets = packed.repartition("bucket").sortWithinPartitions("bucket")
     return in_buckets.mapInArrow(count, "key long, start long, stop long")
 
 
-def _super_kmers(batch: pa.RecordBatch, windows: Windows, heavy: np.ndarray, turn: int) -> pa.RecordBatch:
-    """The runs of windows that go to one bucket.
+def _super_kmers(
+    words: Words, keys: pa.Array, size: int, firsts: np.ndarray, hashes: np.ndarray, buckets: np.ndarray
+) -> pa.RecordBatch:
+    """The runs of windows that go to one bucket, for windows given by first word, hash and bucket.
 
     Windows that repeat within the batch are settled on the spot: their runs travel without words, spread by their own
     position. So a batch sends a passage to its bucket once, however often it holds it.
     """
-    words, keys = Words(batch["text"], SPLIT_AT_SPACE), batch["key"].to_numpy()
-    firsts, buckets = windows.minimisers(words)
-    hashes = words.gram_hashes(windows.size)[firsts]
-    buckets = np.where(np.isin(buckets, heavy), hashes, buckets)
-    due = buckets % np.uint64(windows.passes) == turn
-    firsts, buckets, owners = firsts[due], buckets[due], words.owners[firsts[due]]
-    places = firsts - words.bounds[owners]
-    settled = _later_occurrences(words, firsts, windows.size, hashes[due], keys[owners], places)
+    owners = words.owners[firsts]
+    keys, places = keys.to_numpy()[owners], firsts - words.bounds[owners]
+    settled = _later_occurrences(words, firsts, size, hashes, keys, places)
 
     bounds = run_bounds(buckets * ~settled, settled, owners, firsts - np.arange(len(firsts)))
-    heads, sizes = bounds[:-1], np.diff(bounds) + windows.size - 1
-    run_keys, starts = keys[owners[heads]], places[heads]
+    heads, sizes = bounds[:-1], np.diff(bounds) + size - 1
+    run_keys, starts = keys[heads], places[heads]
     packed = words.phrases(firsts[heads], sizes * ~settled[heads]).cast(pa.binary())
     return pa.record_batch(
         {

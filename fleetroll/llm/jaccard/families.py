@@ -88,6 +88,27 @@ def find_families(signed: DataFrame) -> DataFrame:
     return label_components(rarest.selectExpr("key AS node", "first_holder AS other")).toDF("key", "family")
 
 
+def with_oddness(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """(key, family, n_shingles, oddness): a set's shingles that no other of its family has, per shingle that one has.
+
+    The private shingles of two sets all count against their similarity. So two sets can link only if their oddnesses
+    add up to (1 - threshold) / threshold or less. Pages that fill in one template are told apart in this way.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "shingles"):
+            own = ShingleSets.unpack(batch["shingles"])
+            in_family = own.values + np.repeat(scramble(batch["family"].to_numpy().view(np.uint64)), own.sizes)
+            yield pa.record_batch({"key": np.repeat(batch["key"], own.sizes), "shingle": in_family.view(np.int64)})
+
+    listed = sets.join(families, "key").mapInArrow(list_shingles, "key long, shingle long")
+    holders = listed.groupBy("shingle").agg(F.count("*").alias("count"), F.min("key").alias("key"))
+    private = holders.where(F.col("count") == 1).groupBy("key").count()
+    counted = families.join(sets.select("key", "n_shingles"), "key").join(private, "key", "left").fillna(0, "count")
+    oddness = F.try_divide("count", F.col("n_shingles") - F.col("count"))
+    return store(counted.withColumn("oddness", oddness).drop("count").dropna(subset="oddness"))
+
+
 def _signatures(keys: np.ndarray, sets: ShingleSets, threshold: Fraction) -> pa.RecordBatch:
     entries = Entries.of(sets.sizes, threshold)
     shingles, sizes, parts = sets.members(entries.owners), sets.sizes[entries.owners], entries.parts

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetroll.llm.arrays import offsets_of, small_batches
 from fleetroll.llm.jaccard.components import label_components
-from fleetroll.llm.jaccard.families import Entries, find_families, may_link, signatures
+from fleetroll.llm.jaccard.families import Entries, find_families, may_link, signatures, with_oddness
 from fleetroll.llm.jaccard.shingles import ShingleSets
 from fleetroll.llm.jaccard.voronoi import Partitioning, find_links
 from fleetroll.llm.rows import KeyedRows, broadcast_if_few, store
@@ -97,7 +97,8 @@ def _join(
 
     sets = store(_packed_sets(texts.join(broadcast_if_few(candidates), "key", "left_semi"), similarity))
     families = find_families(signatures(sets.select("key", "shingles"), ShingleSets.unpack, threshold))
-    return members.drop("allowances"), find_links(sets, families, threshold, all_links, partitioning)
+    links = find_links(sets, with_oddness(families, sets), threshold, all_links, partitioning)
+    return members.drop("allowances"), links
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -21,8 +21,9 @@ from fleetroll.llm.jaccard.shingles import ShingleSets
 # What is known of the links among a region's homes: nothing; that another task finds them; that they connect them all.
 OPEN, DELEGATED, CONNECTED = range(3)
 
+# Bounds in floating point are widened by this much. Links themselves are decided in integers.
+ROUNDING = 1e-9
 _FIRST_SLACK = 0.05
-_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,11 @@ class Space:
     all_links: bool
 
     def join(self, region: Region, pivot_count: int) -> Iterator[np.ndarray]:
-        """The links of a region, found by splitting it until all homes have been pivots or need not be."""
+        """The links of a region, found by splitting it, and then its cells, on their first homes."""
         waiting = [region]
         while waiting:
             region = waiting.pop()
-            homes = np.flatnonzero(region.is_home)
-            pivots = homes[np.argsort(scramble(self.keys[region.rows[homes]].view(np.uint64)))[:pivot_count]]
-            links, cells = self.split(region, pivots)
+            links, cells = self.split(region, np.flatnonzero(region.is_home)[:pivot_count])
             yield links
             waiting.extend(cell for cell in cells if cell.has_work)
 
@@ -109,11 +108,11 @@ class Space:
         keys, nearest = self.keys[region.rows].view(np.uint64), distances.min(axis=1, keepdims=True)
         lots = scramble(scramble(keys)[:, None] + keys[pivots]) | np.uint64(1)
         own_rims = len(pivots) + np.argmax(lots * (distances <= nearest + slack), axis=1)
-        near_rims = distances <= nearest + slack + 2 * radius + _ROUNDING
+        near_rims = distances <= nearest + slack + 2 * radius + ROUNDING
         if self.all_links or region.state == CONNECTED:
             return own_rims, np.hstack([np.zeros_like(near_rims), near_rims])
 
         clans = least_connected(len(pivots), *np.nonzero(linked[pivots]))
         is_connected = linked @ (clans[:, None] == clans)
-        near_cores = (distances <= 2 * radius + _ROUNDING) & ~is_connected
+        near_cores = (distances <= 2 * radius + ROUNDING) & ~is_connected
         return np.where(linked.any(axis=1), distances.argmin(axis=1), own_rims), np.hstack([near_cores, near_rims])

@@ -13,13 +13,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetroll.llm.arrays import run_bounds, small_batches, whole_groups
 from fleetroll.llm.jaccard.components import least_connected
-from fleetroll.llm.jaccard.regions import DELEGATED, OPEN, Region, Space
+from fleetroll.llm.jaccard.regions import DELEGATED, OPEN, ROUNDING, Region, Space
 from fleetroll.llm.jaccard.shingles import ShingleSets
 from fleetroll.llm.rows import store
 
@@ -33,6 +33,7 @@ _OUTCOME = pa.schema(
         "state": pa.int32(),
         "is_home": pa.bool_(),
         "n_shingles": pa.int64(),
+        "oddness": pa.float64(),
     }
 )
 # What a row weighs besides its shingles. It keeps the rows of a task few, since all may have to be compared.
@@ -55,7 +56,7 @@ class Partitioning:
 def find_links(
     sets: DataFrame, families: DataFrame, threshold: Fraction, all_links: bool, partitioning: Partitioning
 ) -> DataFrame:
-    """(key, other, similarity) within ``families`` (key, family) of ``sets`` (key, n_shingles, shingles).
+    """(key, other, similarity) within ``families`` (key, family, n_shingles, oddness) of ``sets`` (key, shingles).
 
     With ``all_links`` every link comes at least once. Without, the rows only connect what the links connect, and have
     no similarity.
@@ -66,20 +67,30 @@ def find_links(
             for start, stop in pairwise(run_bounds(chunks["chunk_name"].to_numpy(zero_copy_only=False))):
                 yield from _work_on_chunk(chunks[start:stop], threshold, all_links, partitioning.pivots)
 
-    members = families.join(sets.select("key", "n_shingles"), "key").selectExpr(
-        "key", "string(family) AS region", f"{OPEN} AS state", "true AS is_home", "n_shingles"
+    # One of two linked sets has at most half the oddness that both may have, so odder sets need only be guests.
+    most_odd = float((1 - threshold) / threshold) + ROUNDING
+    members = families.where(F.col("oddness") <= most_odd).select(
+        *("key", "n_shingles", "oddness"),
+        F.col("family").cast("string").alias("region"),
+        F.lit(OPEN).alias("state"),
+        (F.col("oddness") <= most_odd / 2).alias("is_home"),
     )
     levels = []
     while not (regions := store(_plan_regions(members, partitioning))).isEmpty() or not levels:
         chunks = _deal(members, regions).join(sets.select("key", "shingles"), "key").repartition("chunk_name")
-        outcome = chunks.sortWithinPartitions("chunk_name", "key").mapInArrow(work, from_arrow_schema(_OUTCOME))
-        levels.append(store(outcome))
+        ordered = chunks.sortWithinPartitions("chunk_name", _pivot_order())
+        levels.append(store(ordered.mapInArrow(work, from_arrow_schema(_OUTCOME))))
         members = levels[-1].where(F.isnotnull("region")).select(members.columns)
     return reduce(DataFrame.unionByName, levels).where(F.isnull("region")).select("key", "other", "similarity")
 
 
+def _pivot_order() -> Column:
+    """The least odd sets make the best pivots: the original of many edited copies connects them all at once."""
+    return F.struct("oddness", F.xxhash64("key").alias("lot"))
+
+
 def _plan_regions(members: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """(region, fits, chunks, last_pivot_lot) for the regions that have rows to compare."""
+    """(region, fits, chunks, last_pivot) for the regions that have rows to compare."""
     load, is_home = F.col("n_shingles") + _ROW_LOAD, F.col("is_home")
     totals = members.groupBy("region", "state").agg(
         F.count("*").alias("rows"),
@@ -92,20 +103,20 @@ def _plan_regions(members: DataFrame, partitioning: Partitioning) -> DataFrame:
     guest_chunks = F.coalesce(F.ceil(F.col("guest_load") / partitioning.task_load), F.lit(1))
     chunks = F.when(fits, guest_chunks).otherwise(F.ceil(F.col("rows") / (partitioning.pivots * _CHUNK_ROWS_PER_PIVOT)))
 
-    lots = members.where(is_home).select("region", F.xxhash64("key").alias("lot"))
-    ranked = lots.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy("lot")))
+    homes = members.where(is_home).select("region", _pivot_order().alias("order"))
+    ranked = homes.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy("order")))
     pivots = ranked.where(F.col("rank") <= partitioning.pivots)
     planned = totals.where(has_work).select("region", fits.alias("fits"), chunks.alias("chunks"))
-    return planned.join(pivots.groupBy("region").agg(F.max("lot").alias("last_pivot_lot")), "region")
+    return planned.join(pivots.groupBy("region").agg(F.max("order").alias("last_pivot")), "region")
 
 
 def _deal(members: DataFrame, regions: DataFrame) -> DataFrame:
     """Give each row a chunk. The homes of a region that fits, or else its pivots, go to every chunk."""
     lot = F.xxhash64("key")
-    is_copied = F.col("is_home") & (F.col("fits") | (lot <= F.col("last_pivot_lot")))
+    is_copied = F.col("is_home") & (F.col("fits") | (_pivot_order() <= F.col("last_pivot")))
     chunks = F.when(is_copied, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(F.pmod(lot, "chunks")))
     dealt = members.join(regions, "region").withColumn("is_copied", is_copied).withColumn("chunk", F.explode(chunks))
-    return dealt.withColumn("chunk_name", F.concat_ws("#", "region", "chunk")).drop("chunks", "last_pivot_lot")
+    return dealt.withColumn("chunk_name", F.concat_ws("#", "region", "chunk")).drop("chunks", "last_pivot")
 
 
 def _work_on_chunk(
@@ -130,6 +141,7 @@ def _work_on_chunk(
             state=[cell.state] * len(cell.rows),
             is_home=cell.is_home,
             n_shingles=space.sets.sizes[cell.rows],
+            oddness=chunk["oddness"].take(cell.rows),
         )
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetroll.llm.jaccard import voronoi
 from fleetroll.llm.jaccard.components import label_components
 from fleetroll.llm.jaccard.join import Similarity, similar_pairs, similarity_classes
 from fleetroll.llm.jaccard.regions import OPEN, Region, Space
@@ -115,6 +116,18 @@ def test_pairs_are_those_of_all_pairs(spark, threshold, partitioning):
     assert_same_rows(membership, list(enumerate(firsts)))
 
 
+def test_template_pages_and_copies_that_link_only_with_their_original_take_one_level(spark, monkeypatch):
+    levels, deal = [], voronoi._deal
+    monkeypatch.setattr(voronoi, "_deal", lambda *tables: levels.append(deal(*tables)) or levels[-1])
+    original, template = prose("original", 100), prose("template", 100)
+    copies = [(n, f"{original} {' '.join(f'{n}.{place}' for place in range(20))}") for n in range(300)]
+    pages = [(n, f"{template} {' '.join(f'{n}.{place}' for place in range(20))}") for n in range(1000, 1300)]
+    classes = similarity_classes(documents(spark, [*copies, (500, original), *pages]), partitioning=TINY_TASKS)
+    expected = [(n, 0) for n in (*range(300), 500)] + [(n, n) for n, _ in pages]
+    assert_same_rows(classes.select("doc_id", "component_id"), expected)
+    assert len(levels) == 1 and levels[0].count() < 350
+
+
 def test_components_are_joined_across_tasks(spark):
     chance = random.Random(5)
     chain, star = [(n, n + 1) for n in range(150)], [(200, n) for n in range(201, 330)]

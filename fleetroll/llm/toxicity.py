@@ -4,12 +4,14 @@ Besides a weight for each term, the machine learns how pairs of terms act togeth
 comes with the mention of a group from either of them alone, wherever in the text they stand.
 """
 
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetroll.llm.arrays import offsets_of, run_bounds, slices, small_batches
@@ -49,8 +51,8 @@ def fit_toxicity(
     class, taken in the order of a hash of the id. Copies of a text count once. A rare class thus keeps all its rows,
     and scores are relative to the sample's balance.
 
-    Other labels, null ids and labels without a document are ignored. A document marked both ways is toxic.
-    Without any label, every text scores 0.5.
+    Other labels, null ids and labels without a document are ignored. An id marked both ways is toxic, and an id
+    with several texts gives one of them. Without any label, every text scores 0.5.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +63,7 @@ def fit_toxicity(
         arrays = {name: [getattr(machine, name).tobytes()] for name in ("slots", "strengths", "parameters")}
         yield pa.record_batch({**arrays, "bias": [machine.bias]})
 
-    sample = _sample(docs, labels, rows_per_class, terms_per_class).repartition(1).sortWithinPartitions("lot", "terms")
+    sample = _sample(docs, labels, rows_per_class, terms_per_class).repartition(1).sortWithinPartitions("lot")
     fitted = sample.select("toxic", "terms").mapInArrow(fit, _MACHINE).collect()
     if not fitted:
         nothing = np.zeros(0, np.int32)
@@ -106,6 +108,11 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_terms: int) -
     texts = spread(docs.select("doc_id", "text")).join(F.broadcast(store(toxic.union(harmless))), "doc_id")
     examples = texts.select("toxic", "lot", F.make_valid_utf8(text_or_empty()).alias("text"))
     examples = examples.mapInArrow(extract, "toxic boolean, lot long, terms array<int>")
-    distinct = examples.groupBy("toxic", "terms").agg(F.min("lot").alias("lot"))
-    terms_so_far = F.sum(F.size("terms")).over(Window.partitionBy("toxic").orderBy("lot", "terms"))
-    return distinct.withColumn("terms_so_far", terms_so_far).where(F.col("terms_so_far") <= max_terms)
+    # One example per id, and then one per text.
+    per_id = examples.groupBy("toxic", "lot").agg(F.min("terms").alias("terms"))
+    distinct = store(per_id.groupBy("toxic", "terms").agg(F.min("lot").alias("lot")))
+
+    sizes = distinct.select("toxic", "lot", F.size("terms").alias("terms")).toArrow().to_pandas().sort_values("lot")
+    last_lots = sizes[sizes.groupby("toxic")["terms"].cumsum() <= max_terms].groupby("toxic")["lot"].max()
+    within = [(F.col("toxic") == bool(label)) & (F.col("lot") <= int(lot)) for label, lot in last_lots.items()]
+    return distinct.where(reduce(operator.or_, within, F.lit(False)))

@@ -75,11 +75,16 @@ def _letters_or_null() -> Column:
 
 def _sample(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
     """(lang, lot, text). Only hashes are ranked, and the chosen ones are broadcast once their number is checked."""
-    drawn = labelled.withColumn("lot", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    chosen = store(drawn.select("lang", "lot").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language))
-    if chosen.where(F.col("rank") == 1).count() > max_languages:
+    drawn = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    lots = store(drawn.select("lang", "lot").distinct())
+    sizes = store(lots.groupBy("lang").count())
+    if sizes.count() > max_languages:
         raise ValueError(f"There are over {max_languages} languages; ask for fewer centroids per language.")
+    # Lots are uniform, so a language's least ones lie in a known part of their range, and only that part is ranked.
+    expected_rank = F.col("lot") / 2.0**63 * F.col("count")
+    shortlist = lots.join(F.broadcast(sizes), "lang").where(expected_rank <= 1.2 * per_language + 100)
+    ranked = shortlist.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+    chosen = ranked.where(F.col("rank") <= per_language).select("lang", "lot")
     return drawn.join(F.broadcast(chosen), ["lang", "lot"], "left_semi").distinct()
 
 

@@ -13,8 +13,8 @@ from fleetroll.workspace import materialize
 
 _AXES = ("x", "y", "z")
 _GRID_SIZE = 2**21
-# A box holds 2 ** 3 smaller boxes, or as many candidates.
-_BITS_PER_LEVEL = 3
+# A box holds 2 ** 2 smaller boxes, or as many candidates.
+_BITS_PER_LEVEL = 2
 
 
 def sorted_neighbours(

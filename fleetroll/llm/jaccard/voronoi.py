@@ -77,8 +77,9 @@ def find_links(
     )
     levels = []
     while not (regions := store(_plan_regions(members, partitioning))).isEmpty() or not levels:
-        chunks = _deal(members, regions).join(sets.select("key", "shingles"), "key").repartition("chunk_name")
-        ordered = chunks.sortWithinPartitions("chunk_name", _pivot_order())
+        chunks = _deal(members, regions).join(sets.select("key", "shingles"), "key")
+        # Ranges, unlike hashes, do not put two full chunks in one task while others stay nearly empty.
+        ordered = chunks.repartitionByRange("chunk_name").sortWithinPartitions("chunk_name", _pivot_order())
         levels.append(store(ordered.mapInArrow(work, from_arrow_schema(_OUTCOME))))
         members = levels[-1].where(F.isnotnull("region")).select(members.columns)
     return reduce(DataFrame.unionByName, levels).where(F.isnull("region")).select("key", "other", "similarity")

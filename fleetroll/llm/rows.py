@@ -12,13 +12,17 @@ from fleetroll.functions.names import unique_names
 from fleetroll.session import session_settings
 from fleetroll.workspace import materialize
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a megabyte of text at a time. Larger batches would only hold memory, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _MAX_BROADCAST_KEYS = 4_000_000
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step to the shared folder and continue from there. Spark frees the step's shuffle files at once."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 

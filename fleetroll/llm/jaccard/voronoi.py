@@ -21,7 +21,7 @@ from fleetroll.llm.arrays import run_bounds, small_batches, whole_groups
 from fleetroll.llm.jaccard.components import least_connected
 from fleetroll.llm.jaccard.regions import DELEGATED, OPEN, ROUNDING, Region, Space
 from fleetroll.llm.jaccard.shingles import ShingleSets
-from fleetroll.llm.rows import store
+from fleetroll.llm.rows import broadcast_if_few, store
 
 # A task returns links, which have no region, and the members of the next level's regions, which have no other.
 _OUTCOME = pa.schema(
@@ -77,7 +77,10 @@ def find_links(
     )
     levels = []
     while not (regions := store(_plan_regions(members, partitioning))).isEmpty() or not levels:
-        chunks = _deal(members, regions).join(sets.select("key", "shingles"), "key")
+        dealt = store(_deal(members, regions))
+        # Deeper levels concern few documents, and should not shuffle the sets of all the others.
+        needed = sets.select("key", "shingles").join(broadcast_if_few(dealt.select("key")), "key", "left_semi")
+        chunks = dealt.join(needed, "key")
         # Ranges, unlike hashes, do not put two full chunks in one task while others stay nearly empty.
         ordered = chunks.repartitionByRange("chunk_name").sortWithinPartitions("chunk_name", _pivot_order())
         levels.append(store(ordered.mapInArrow(work, from_arrow_schema(_OUTCOME))))

@@ -8,6 +8,7 @@ from tests.llm.corpora import ascii_lower, collect_with_clashes, with_clashes
 from tests.support.compare import assert_same_rows
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
+# Made-up URLs, most of them malformed on purpose.
 ODD_URLS = [
     None,
     "",

@@ -12,6 +12,7 @@ signatures, one more than the allowance, include one that each of its partners p
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ _CLASS_SIZES = np.ceil(8 * 1.5 ** np.arange(52)).astype(np.int64)
 # Parts beyond the allowance let the rarest signatures avoid empty parts and parts that hold only common phrases.
 _PARTS_PER_ALLOWANCE = 1.4
 _SPARE_PARTS = 8
+# Nearly all signatures are distinct. Counting a share at a time divides the memory and disk that this takes.
+_COUNTING_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -69,10 +72,14 @@ def signatures(rows: DataFrame, read_sets: Callable[[pa.Array], ShingleSets], th
 
 def may_link(profiles: DataFrame, signed: DataFrame) -> DataFrame:
     """The keys among ``profiles`` (key, allowances) that have few enough unique signatures in some size class."""
-    holders = signed.groupBy("signature").agg(
-        F.count("*").alias("count"), F.min("key").alias("key"), F.min("entry").alias("entry")
-    )
-    unique = holders.where(F.col("count") == 1).groupBy("key", "entry").count()
+
+    def count_unique(turn: int) -> DataFrame:
+        holders = signed.where(F.pmod("signature", F.lit(_COUNTING_PASSES)) == turn).groupBy("signature")
+        held = holders.agg(F.count("*").alias("count"), F.min("key").alias("key"), F.min("entry").alias("entry"))
+        return store(held.where(F.col("count") == 1).groupBy("key", "entry").count())
+
+    turns = reduce(DataFrame.union, map(count_unique, range(_COUNTING_PASSES)))
+    unique = turns.groupBy("key", "entry").agg(F.sum("count").alias("count"))
     entries = profiles.select("key", F.posexplode("allowances").alias("entry", "allowance"))
     counted = entries.join(unique, ["key", "entry"], "left")
     return store(counted.where(F.zeroifnull("count") <= F.col("allowance")).select("key").distinct())

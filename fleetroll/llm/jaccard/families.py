@@ -12,14 +12,15 @@ signatures, one more than the allowance, include one that each of its partners p
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetroll.llm.arrays import offsets_of, ranges, scramble, small_batches
+from fleetroll.llm.arrays import offsets_of, ranges, scramble, slices, small_batches
+from fleetroll.llm.jaccard.census import Batches, count_unique
 from fleetroll.llm.jaccard.components import label_components
 from fleetroll.llm.jaccard.shingles import ShingleSets
 from fleetroll.llm.rows import store
@@ -29,8 +30,8 @@ _CLASS_SIZES = np.ceil(8 * 1.5 ** np.arange(52)).astype(np.int64)
 # Parts beyond the allowance let the rarest signatures avoid empty parts and parts that hold only common phrases.
 _PARTS_PER_ALLOWANCE = 1.4
 _SPARE_PARTS = 8
-# Nearly all signatures are distinct. Counting a share at a time divides the memory and disk that this takes.
-_COUNTING_PASSES = 3
+
+SetReader = Callable[[pa.Array], ShingleSets]
 
 
 @dataclass(frozen=True)
@@ -59,28 +60,16 @@ class Entries:
         return cls(counts, owners, classes, parts, most_differences(np.minimum(sizes[owners], _CLASS_SIZES[classes])))
 
 
-def signatures(rows: DataFrame, read_sets: Callable[[pa.Array], ShingleSets], threshold: Fraction) -> DataFrame:
+def signatures(rows: DataFrame, read_sets: SetReader, threshold: Fraction) -> DataFrame:
     """(key, entry, allowance, signature) for rows of a key and a column from which ``read_sets`` makes their sets."""
-    content = rows.columns[1]
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, content):
-            yield _signatures(batch["key"].to_numpy(), read_sets(batch[content]), threshold)
+    return rows.mapInArrow(partial(_sign, read_sets, threshold), "key long, entry long, allowance long, signature long")
 
-    return rows.mapInArrow(sign, "key long, entry long, allowance long, signature long")
 
-
-def may_link(profiles: DataFrame, signed: DataFrame) -> DataFrame:
+def may_link(profiles: DataFrame, rows: DataFrame, read_sets: SetReader, threshold: Fraction) -> DataFrame:
     """The keys among ``profiles`` (key, allowances) that have few enough unique signatures in some size class."""
-
-    def count_unique(turn: int) -> DataFrame:
-        holders = signed.where(F.pmod("signature", F.lit(_COUNTING_PASSES)) == turn).groupBy("signature")
-        held = holders.agg(F.count("*").alias("count"), F.min("key").alias("key"), F.min("entry").alias("entry"))
-        return store(held.where(F.col("count") == 1).groupBy("key", "entry").count())
-
-    turns = reduce(DataFrame.union, map(count_unique, range(_COUNTING_PASSES)))
-    unique = turns.groupBy("key", "entry").agg(F.sum("count").alias("count"))
     entries = profiles.select("key", F.posexplode("allowances").alias("entry", "allowance"))
+    (expected,) = entries.agg(F.sum(F.col("allowance") * _PARTS_PER_ALLOWANCE + _SPARE_PARTS)).first()
+    unique = count_unique(rows, partial(_sign, read_sets, threshold), expected or 0)
     counted = entries.join(unique, ["key", "entry"], "left")
     return store(counted.where(F.zeroifnull("count") <= F.col("allowance")).select("key").distinct())
 
@@ -116,6 +105,13 @@ def with_oddness(families: DataFrame, sets: DataFrame) -> DataFrame:
     return store(counted.withColumn("oddness", oddness).drop("count").dropna(subset="oddness"))
 
 
+def _sign(read_sets: SetReader, threshold: Fraction, batches: Batches) -> Batches:
+    for batch in batches:
+        keys, contents = batch.columns
+        for part in slices(contents):
+            yield _signatures(keys[part].to_numpy(), read_sets(contents[part]), threshold)
+
+
 def _signatures(keys: np.ndarray, sets: ShingleSets, threshold: Fraction) -> pa.RecordBatch:
     entries = Entries.of(sets.sizes, threshold)
     shingles, sizes, parts = sets.members(entries.owners), sets.sizes[entries.owners], entries.parts

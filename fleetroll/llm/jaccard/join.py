@@ -93,7 +93,7 @@ def _join(
     read_sets, threshold = partial(ShingleSets.of_texts, size=similarity.words), similarity.fraction
     members = store(_with_representatives(store(_profiles(texts, similarity))).join(keyed.select("doc_id"), "key"))
     representatives = members.where(F.col("key") == F.col("representative"))
-    candidates = may_link(representatives, signatures(texts, read_sets, threshold))
+    candidates = may_link(representatives, texts, read_sets, threshold)
 
     sets = store(_packed_sets(texts.join(broadcast_if_few(candidates), "key", "left_semi"), similarity))
     families = find_families(signatures(sets.select("key", "shingles"), ShingleSets.unpack, threshold))

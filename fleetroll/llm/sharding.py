@@ -30,24 +30,30 @@ def assign_shards(docs: DataFrame, tree: ShardTree, seed: int = 0) -> DataFrame:
 
     Slots follow a hash of the seed, id and text. Each shard is numbered in slices of that hash, side by side, and
     each slice starts where the counts of those before it end. So the texts are shuffled once, and no task gets a
-    whole shard. The broadcast table of starts has a few rows per shard or shuffle partition.
+    whole shard. Each task takes consecutive slices of about equal rows in all, and so writes few files. The broadcast
+    table of starts has a few rows per shard or shuffle partition.
 
     Rows with the same id, or a null one, share a shard. Repeated rows get adjacent slots. Null and empty texts are
     placed like any other, and an empty table gives an empty result.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_width = (2**63 - 1) // math.ceil(_SLICES_PER_PARTITION * partitions / len(tree.numbers))
-    lot, piece, start = (unused_name(docs, stem) for stem in ("lot", "piece", "start"))
+    lot, piece, start, task = (unused_name(docs, stem) for stem in ("lot", "piece", "start", "task"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
     drawn = docs.withColumns({"shard": shard_of(F.col("doc_id"), tree), lot: draw})
     placed = drawn.withColumn(piece, F.expr(f"{lot} div {slice_width}"))
 
-    before = Window.partitionBy("shard").orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    def rows_before(*group: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy("shard", piece).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("count").over(earlier))
+
+    own_task = F.floor(rows_before() * partitions / F.sum("count").over(Window.partitionBy())).cast("int")
     counts = placed.groupBy("shard", piece).count()
-    starts = store(counts.select("shard", piece, F.zeroifnull(F.sum("count").over(before)).alias(start)))
-    within = F.row_number().over(Window.partitionBy("shard", piece).orderBy(lot, "doc_id"))
-    started = select_columns(placed.join(F.broadcast(starts), ["shard", piece]), [*placed.columns, start])
-    return started.withColumn("slot", F.col(start) + within - 1).drop(lot, piece, start)
+    starts = store(counts.select("shard", piece, rows_before("shard").alias(start), own_task.alias(task)))
+    started = select_columns(placed.join(F.broadcast(starts), ["shard", piece]), [*placed.columns, start, task])
+    within = F.row_number().over(Window.partitionBy("shard", piece, task).orderBy(lot, "doc_id"))
+    dealt = started.repartitionById(partitions, F.col(task))
+    return dealt.withColumn("slot", F.col(start) + within - 1).drop(lot, piece, start, task)
 
 
 def write_shards(docs: DataFrame, tree: ShardTree, path: str, seed: int = 0) -> DataFrame:

@@ -6,15 +6,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetroll.operators.aggregates import count_copies
 from fleetroll.operators.batching import spread
 from fleetroll.operators.joins import join_on
 from fleetroll.operators.ordered import OrderedGroups
 from fleetroll.workspace import materialize
 
 _AXES = ("x", "y", "z")
-_GRID_SIZE = 2**21
-# A box holds 2 ** 2 smaller boxes, or as many candidates.
-_BITS_PER_LEVEL = 2
+_CANDIDATES_PER_CELL = 64
 
 
 def sorted_neighbours(
@@ -38,8 +37,8 @@ def nearest_points(points: DataFrame, keys: Sequence[str], count: int, resolutio
     """Exact nearest neighbours among rows (keys, id, x, y, z, is_candidate) with unique ids.
 
     Each row that is no candidate gets the ``count`` nearest candidates of its group, or all if there are
-    fewer, as (id, neighbour_rank, neighbour_id, distance). ``resolution`` is the step of the curve along
-    which candidates are grouped; it changes no result.
+    fewer, as (id, neighbour_rank, neighbour_id, distance). ``resolution`` is the step in which coordinates
+    are compared when candidates are grouped; it changes no result.
     """
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     pairs = possible_neighbours(points, keys, count, resolution)
@@ -50,45 +49,100 @@ def nearest_points(points: DataFrame, keys: Sequence[str], count: int, resolutio
 def possible_neighbours(points: DataFrame, keys: Sequence[str], count: int, resolution: float) -> DataFrame:
     """The pairs (id, neighbour_id, distance, radius) that :func:`nearest_points` has to measure.
 
-    Runs of candidates along a Z-order curve form a tree of bounding boxes, which all seekers descend together,
-    one join per level. Each box shows one of its candidates. The nearest few of those bound a seeker's radius,
-    and boxes beyond it are left. So even a seeker far from a dense cloud opens only the boxes that face it.
+    A group's candidates are cut into slabs along x, those into bars along y, and those into cells along z: three
+    levels of boxes, however large the group. A seeker takes a first radius from the cell nearest to it, and then
+    opens only the boxes within that radius, which are few.
     """
     points = materialize(points)
     # Of candidates on the very same point, only the first few by id can be anyone's nearest.
     twin = F.row_number().over(Window.partitionBy(*keys, *_AXES).orderBy("id"))
     distinct = points.where("is_candidate").withColumn("twin", twin).where(F.col("twin") <= count)
-    on_curve = OrderedGroups.of(distinct.withColumn("position", _z_order(resolution)), keys, ["position", "id"])
-    candidates = materialize(on_curve.numbered("place").rows.withColumn("place", F.col("place") - 1))
-    levels = math.ceil((candidates.agg(F.max("place")).first()[0] or 0).bit_length() / _BITS_PER_LEVEL)
+    cell_size = max(_CANDIDATES_PER_CELL, 2 * count)
+    candidates = _in_cells(materialize(distinct.select(*keys, "id", *_AXES)), keys, cell_size, resolution)
+    levels = _boxes(candidates, keys)
+
+    visits = spread(points.where("NOT is_candidate")).select(*keys, "id", *_AXES, F.lit(0).cast("bigint").alias("box"))
+    visits = _with_first_radius(visits, levels, candidates, keys, count)
+    for boxes in levels:
+        visits = _descend(visits, boxes, keys, count)
+    parts = join_on(visits, _eighths(candidates, keys), [*keys, "box"])
+    reached = parts.where(_gap_to(F.col("low"), F.col("high")) <= F.col("radius"))
+    return reached.withColumn("neighbour", F.explode("members")).select(
+        "id", F.col("neighbour.id").alias("neighbour_id"), _distance_to(F.col("neighbour")).alias("distance"), "radius"
+    )
 
-    seekers = spread(points.where("NOT is_candidate"))
-    visits = seekers.select(*keys, "id", *_AXES, F.lit(0).cast("bigint").alias("box"), F.lit(math.inf).alias("radius"))
-    for level in range(levels - 1, 0, -1):
-        visits = _descend(visits, _boxes(candidates, keys, level), keys, count)
-    leaves = candidates.select(*keys, _box_at(1).alias("box"), F.struct("id", *_AXES).alias("neighbour"))
-    distance = _length(F.col(axis) - F.col("neighbour")[axis] for axis in _AXES)
-    pairs = join_on(visits, leaves, [*keys, "box"])
-    return pairs.select("id", F.col("neighbour.id").alias("neighbour_id"), distance.alias("distance"), "radius")
 
+def _in_cells(candidates: DataFrame, keys: Sequence[str], cell_size: int, resolution: float) -> DataFrame:
+    """Add each candidate's cell as ``box``, and the ``fan_out`` of its group's boxes. Cells are evenly filled."""
+    cells = F.ceil(F.col("size") / cell_size)
+    sizes = count_copies(candidates.select(*keys, F.lit(0).cast("bigint").alias("box")), "size")
+    shapes = materialize(sizes.withColumn("fan_out", F.ceil(F.cbrt(cells))))
+    placed = join_on(candidates.withColumn("box", F.lit(0).cast("bigint")), shapes, [*keys, "box"])
+    for level in range(len(_AXES)):
+        steps = F.array(*(F.floor(F.col(axis) / resolution) for axis in _AXES[level:] + _AXES[:level]))
+        ordered = OrderedGroups.of(placed.withColumn("steps", steps), keys, ["box", "steps", "id"]).numbered("place")
+        cell = F.floor((F.col("place") - 1) / F.col("size") * cells)
+        box = F.floor(cell / F.pow("fan_out", len(_AXES) - 1 - level))
+        placed = materialize(ordered.rows.withColumn("box", box).drop("steps", "place"))
+    return placed
 
-def _box_at(level: int) -> Column:
-    return F.shiftright("place", level * _BITS_PER_LEVEL)
 
+def _boxes(candidates: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The slabs, the bars and the cells, each as a ``child`` under the ``box`` that holds it.
 
-def _boxes(candidates: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
-    """The boxes of one level as ``child``, each under the ``box`` that holds it."""
-    return candidates.groupBy(*keys, _box_at(level + 1).alias("box"), _box_at(level).alias("child")).agg(
-        F.struct(*(F.min_by(axis, "id").alias(axis) for axis in _AXES)).alias("shown"),
+    A box reaches from ``low`` to ``high``, and ``shown`` has the candidate on each of its six faces.
+    """
+    ends = {"low": F.min_by, "high": F.max_by}
+    faces = {f"{end}_{axis}": (pick, axis) for end, pick in ends.items() for axis in _AXES}
+    outermost = [pick(face, F.col(face)[axis]).alias(face) for face, (pick, axis) in faces.items()]
+    corners = [F.struct(*(F.col(f"{end}_{axis}")[axis].alias(axis) for axis in _AXES)).alias(end) for end in ends]
+    boxes, levels = candidates.withColumns(dict.fromkeys(faces, F.struct(*_AXES))), []
+    for _ in _AXES:
+        held = boxes.withColumns({"child": F.col("box"), "box": F.floor(F.col("box") / F.col("fan_out"))})
+        boxes = materialize(held.groupBy(*keys, "fan_out", "box", "child").agg(*outermost))
+        levels.insert(0, boxes.select(*keys, "box", "child", *corners, F.array(*faces).alias("shown")))
+    return levels
+
+
+def _eighths(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each cell halved along every axis, so that a seeker whose radius grazes it measures only a few ``members``."""
+    part = [*keys, "box"]
+    for axis in _AXES:
+        half = F.ntile(2).over(Window.partitionBy(*part).orderBy(axis, "id"))
+        candidates, part = candidates.withColumn(f"half_{axis}", half), [*part, f"half_{axis}"]
+    return candidates.groupBy(*part).agg(
         F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
+        F.collect_list(F.struct("id", *_AXES)).alias("members"),
     )
 
 
+def _with_first_radius(
+    seekers: DataFrame, levels: Sequence[DataFrame], candidates: DataFrame, keys: Sequence[str], count: int
+) -> DataFrame:
+    """Follow the nearest box of each level down to one cell, and add the ``radius`` that holds ``count`` of it."""
+
+    def standing(box: Column) -> Column:
+        return F.struct(_gap_to(box["low"], box["high"]).alias("gap"), box["child"].alias("box"))
+
+    nearest = F.array_min(F.transform("children", standing))["box"]
+    for boxes in levels:
+        choices = boxes.groupBy(*keys, "box").agg(F.collect_list(F.struct("child", "low", "high")).alias("children"))
+        seekers = join_on(seekers, choices, [*keys, "box"]).withColumn("box", nearest).drop("children")
+    cells = candidates.groupBy(*keys, "box").agg(F.collect_list(F.struct(*_AXES)).alias("members"))
+    radius = F.coalesce(F.get(F.sort_array(F.transform("members", _distance_to)), count - 1), F.lit(math.inf))
+    at_home = join_on(seekers, cells, [*keys, "box"])
+    return at_home.withColumns({"radius": radius, "box": F.lit(0).cast("bigint")}).drop("members")
+
+
 def _descend(visits: DataFrame, boxes: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    gaps = [(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in _AXES]
-    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)
-    shown = _length(F.col(axis) - F.col("shown")[axis] for axis in _AXES)
+    """Open the boxes within each seeker's radius.
+
+    Each box offers the nearest candidate that it shows, and the nearest few of those narrow the radius. So even
+    a seeker far from a dense cloud opens only the boxes that face it.
+    """
+    near = _gap_to(F.col("low"), F.col("high"))
+    shown = F.least(*(_distance_to(F.col("shown")[face]) for face in range(2 * len(_AXES))))
     reached = join_on(visits, boxes, [*keys, "box"]).where(near <= F.col("radius"))
     measured = reached.withColumns({"near": near, "shown": shown, "box": F.col("child")})
     by_distance = Window.partitionBy("id").orderBy("shown")
@@ -97,15 +151,13 @@ def _descend(visits: DataFrame, boxes: DataFrame, keys: Sequence[str], count: in
     return narrowed.where(F.col("near") <= F.col("radius")).select(*visits.columns)
 
 
-def _length(gaps: Iterable[Column]) -> Column:
-    return F.sqrt(sum(gap * gap for gap in gaps))
+def _distance_to(point: Column) -> Column:
+    return _length(F.col(axis) - point[axis] for axis in _AXES)
 
 
-def _z_order(resolution: float) -> Column:
-    """Interleave the bits of the three grid coordinates. Binary digits read as octal land on every third bit."""
+def _gap_to(low: Column, high: Column) -> Column:
+    return _length(F.greatest(low[axis] - F.col(axis), F.col(axis) - high[axis], F.lit(0.0)) for axis in _AXES)
 
-    def every_third_bit(axis: str) -> Column:
-        step = F.floor(F.col(axis) / resolution) + _GRID_SIZE // 2
-        return F.conv(F.bin(F.least(F.greatest(step, F.lit(0)), F.lit(_GRID_SIZE - 1))), 8, 10).cast("bigint")
 
-    return sum(F.shiftleft(every_third_bit(axis), place) for place, axis in enumerate(_AXES))
+def _length(gaps: Iterable[Column]) -> Column:
+    return F.sqrt(sum(gap**2 for gap in gaps))

@@ -104,3 +104,9 @@ def settings(spark):
 def many_partitions(settings):
     """Keep small shuffles spread out, as large ones would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def shuffled_joins(settings):
+    """Shuffle both sides of small joins, as those of large ones would be."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

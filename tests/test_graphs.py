@@ -11,6 +11,7 @@ from fleetroll.operators.neighbours import nearest_points, possible_neighbours
 from fleetroll.operators.similarity import one_edit_groups
 from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffled_rows
 
 
 def test_components_of_a_long_path_a_hub_and_lone_nodes(spark):
@@ -67,3 +68,24 @@ def test_the_pairs_measured_grow_in_step_with_the_points(spark):
         return possible_neighbours(cloud, [], count=3, resolution=0.0002).count()
 
     assert pairs(20_000) < 13 * pairs(2_000)
+
+
+def test_a_seeker_is_shuffled_a_bounded_number_of_times(spark, shuffled_joins):
+    axes = "rand(1) + if(id % 41 = 0, 7, 0) AS x", "rand(2) AS y", "rand(3) AS z"
+    cloud = spark.range(20_000, numPartitions=1).selectExpr("id", *axes, "id % 2 = 0 AS is_candidate")
+    assert shuffled_rows(nearest_points(cloud, [], count=3, resolution=0.0002)) < 30 * 10_000
+
+
+def test_equally_near_points_in_different_cells_are_ranked_by_id(spark):
+    lattice = [tuple(map(float, point)) for point in itertools.product(range(9), repeat=3)] + [(90.0, -40.0, 3.0)]
+    rows = [(None, number, *point, number % 3 > 0) for number, point in enumerate(lattice)]
+    rows += [("few", 1_000, 0.0, 0.0, 0.0, False), ("few", 1_001, 1.0, 0.0, 0.0, True)]
+    rows += [("none", 1_002, 0.0, 0.0, 0.0, False)]
+    cloud = spark.createDataFrame(rows, "kind string, id int, x double, y double, z double, is_candidate boolean")
+
+    expected = [(1_000, 1, 1_001, 1.0)]
+    for number in range(0, len(lattice), 3):
+        squares = [sum((a - b) ** 2 for a, b in zip(lattice[number], point)) for point in lattice]
+        best = sorted((square, rival) for rival, square in enumerate(squares) if rival % 3)[:3]
+        expected += [(number, rank, rival, math.sqrt(square)) for rank, (square, rival) in enumerate(best, 1)]
+    assert_same_rows(nearest_points(cloud, ["kind"], count=3, resolution=0.0002), expected)

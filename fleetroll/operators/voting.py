@@ -7,14 +7,49 @@ from pyspark.sql import functions as F
 
 from fleetroll.operators.aggregates import count_copies, repeated_keys
 from fleetroll.operators.joins import join_on
+from fleetroll.operators.sieve import sieve
+from fleetroll.workspace import materialize
+
+_MOST_ROWS_GATHERED = 16
 
 
 def commonest_values(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, null included, with each other column's commonest non-null value; the least on a tie."""
+    """One row per key, null included, with each other column's commonest non-null value; the least on a tie.
+
+    Most rows are alone with their key and stay where they are. A key with a few rows gathers them and votes
+    on the spot. Only a crowded key has its :class:`Votes` counted, which takes a shuffled row for every cell.
+    """
     columns = [column for column in rows.columns if column != key]
-    lone, contested = split_contested(rows, key)
-    votes = Votes(contested, key, columns)
-    return lone.unionByName(votes.counted.groupBy(key).agg(*map(votes.winner, columns)))
+    repeated = materialize(count_copies(rows.select(key)).where(F.col("copies") > 1))
+    crowded = materialize(repeated.where(F.col("copies") > _MOST_ROWS_GATHERED).select(key))
+    lone, others = sieve(rows, repeated, key)
+    settled = _settled(join_on(others, crowded, [key], "left_anti"), key, columns)
+    votes = Votes(join_on(others, crowded, [key], "left_semi"), key, columns)
+    return lone.unionByName(settled).unionByName(votes.counted.groupBy(key).agg(*map(votes.winner, columns)))
+
+
+def _settled(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The vote for keys whose rows are few enough to gather."""
+    types = dict(rows.dtypes)
+
+    def winner(column: str) -> Column:
+        value = _commonest(F.collect_list(column))
+        if types[column] in ("float", "double"):
+            # A vote makes 0.0 of -0.0, as adding zero does.
+            value = F.when(F.count("*") > 1, value + F.lit(0).cast(types[column])).otherwise(value)
+        return value.alias(column)
+
+    # Gathering makes no row smaller, so it comes after the shuffle.
+    return rows.repartition(key).groupBy(key).agg(*map(winner, columns))
+
+
+def _commonest(values: Column) -> Column:
+    """The commonest element of a short array without nulls; the least on a tie, and null if there is none."""
+
+    def standing(value: Column) -> Column:
+        return F.struct(F.size(F.array_remove(values, value)).alias("against"), value.alias("value"))
+
+    return F.array_min(F.transform(values, standing))["value"]
 
 
 def split_contested(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

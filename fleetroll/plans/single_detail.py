@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetroll.config import CORRECTED
 from fleetroll.layouts import FLEET_LIST
-from fleetroll.operators.aggregates import first_per_key
+from fleetroll.operators.aggregates import first_per_key, repeated_keys
+from fleetroll.operators.sieve import sieve
 from fleetroll.operators.voting import commonest_values
 from fleetroll.plans.vessel_detail import FLEET_COLUMNS, DetailSources, vessel_detail
 from fleetroll.sources.catalog import read_sources
@@ -54,5 +55,7 @@ def _latest_rows(fleet: DataFrame) -> DataFrame:
     """One whole row per vessel: the latest, and then the least by each text in turn. Nulls come last throughout."""
     age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - F.col("last_updated")
     standing = F.struct(*(part for value in (age, *map(F.col, _TIE_BREAKERS)) for part in (value.isNull(), value)))
-    numbered = fleet.dropna(subset="lr_no").select(*FLEET_COLUMNS, standing.alias("standing"))
-    return first_per_key(numbered, ["lr_no"], ["standing"]).drop("standing")
+    numbered = fleet.dropna(subset="lr_no")
+    lone, others = sieve(numbered, materialize(repeated_keys(numbered, ["lr_no"])), "lr_no")
+    latest = first_per_key(others.select(*FLEET_COLUMNS, standing.alias("standing")), ["lr_no"], ["standing"])
+    return lone.select(*FLEET_COLUMNS).unionByName(latest.drop("standing"))

@@ -154,7 +154,8 @@ def vessel_facts(sources: DetailSources, sister_keys: DataFrame | None, vessels:
     def entries(kind: str, *labels: str) -> Column:
         return F.collect_list(F.when(F.col("kind") == kind, F.struct(*labels, F.col("rows").alias(f"{kind}_rows"))))
 
-    per_vessel = count_copies(stack, "rows").groupBy("imo_no").agg(
+    # Lists are bulkier than the counted rows that they hold, so they are gathered after the shuffle.
+    per_vessel = count_copies(stack, "rows").repartition("imo_no").groupBy("imo_no").agg(
         entries("areas", "area").alias("areas"),
         entries("cases", "note_flag", "eco_flag").alias("cases"),
         entries("roles", "sister_role").alias("roles"),

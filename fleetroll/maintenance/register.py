@@ -8,6 +8,7 @@ from fleetroll.ingest.files import load_register_workbooks
 from fleetroll.layouts import SHIP_REGISTER
 from fleetroll.operators.aggregates import last_per_key
 from fleetroll.operators.joins import anti_join, join_on, membership_flag
+from fleetroll.operators.sieve import sieve
 from fleetroll.operators.voting import Votes, split_contested
 from fleetroll.sources.tables import store
 
@@ -28,13 +29,14 @@ def refresh_register(ship_register: DataFrame, landed_files: DataFrame, target:
     """Store the register with each delivered vessel's rows replaced by those of its newest workbook."""
     delivered = load_register_workbooks(landed_files, f"{target}/deliveries", require_number=True)
     newest = last_per_key(delivered.select("imo_no", "landed_at", "file_id"), ["imo_no"], ["landed_at", "file_id"])
-    newest = membership_flag(newest, ship_register, ["imo_no"], "was_stored")
+    untouched, others = sieve(ship_register, delivered, "imo_no")
+    newest = membership_flag(newest, others, ["imo_no"], "was_stored")
     incoming = join_on(delivered, newest, ["imo_no", "file_id"]).select(
         *SHIP_REGISTER.columns,
         F.when(F.col("was_stored") == "Y", "replaced").otherwise("added").alias("outcome"),
         F.col("file_id").alias("source_file_id"),
     )
-    kept = anti_join(ship_register, delivered, ["imo_no"]).withColumn("outcome", F.lit("kept"))
+    kept = untouched.unionByName(anti_join(others, delivered, ["imo_no"])).withColumn("outcome", F.lit("kept"))
     return store(incoming.unionByName(kept, allowMissingColumns=True), f"{target}/register")
 
 

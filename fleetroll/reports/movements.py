@@ -16,6 +16,8 @@ from fleetroll.plans.single_detail import single_detail
 from fleetroll.plans.vessel_detail import DetailSources
 
 _SHOWN_WITH_A_MOVE = ("ship_name", "tech_manager_domicile", "lr_region", "row_id")
+# The register's columns that decide whether a vessel is in the detail, under which line and at what fee.
+_DECIDING_FEES = ("imo_no", "manager_name", "manager_country", "type_detail", "glimo", "dob")
 
 
 def manager_moves(sheet_rows: DataFrame) -> DataFrame:
@@ -48,7 +50,14 @@ def bridge_after_updates(
         ship_register=register.select(*sources.ship_register.columns),
         fleet_list=merge_fleet_list(sources.fleet_list, fleet_changes, f"{target}/fleet"),
     )
-    return open_fee_bridge(single_detail(sources), single_detail(updated))
+    return open_fee_bridge(single_detail(_for_fees(sources)), single_detail(_for_fees(updated)))
+
+
+def _for_fees(sources: DetailSources) -> DetailSources:
+    """Blank the register's columns that the bridge never reads, as Spark cannot prune them from a stored step."""
+    register = sources.ship_register
+    blanks = {name: F.lit(None).cast(kind) for name, kind in register.dtypes if name not in _DECIDING_FEES}
+    return replace(sources, ship_register=register.withColumns(blanks))
 
 
 def open_fee_bridge(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from fleetroll.operators.profiling import narrow_types
 from fleetroll.registry import sql_definitions
 from tests.support.by_hand import grouped
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.shuffles import shuffled_bytes
 
 
 def test_missing_columns_are_all_named(spark):
@@ -123,3 +124,8 @@ def test_crosstab_refuses_an_unreasonable_width(spark, settings):
     settings({crosstab.WIDTH_SETTING: "5"})
     with pytest.raises(ValueError, match="over 5 columns"):
         crosstab.crosstab_dynamic(spark.range(6).selectExpr("1 AS key", "id"), ["key"], "id")
+
+
+def test_a_join_adds_nothing_to_the_shuffled_rows_of_its_right_side(spark, shuffled_joins):
+    left, right = spark.range(10), spark.range(2_000)
+    assert shuffled_bytes(joins.join_on(left, right, ["id"])) == shuffled_bytes(left.join(right, "id")) + 8 * 10

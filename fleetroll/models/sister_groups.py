@@ -87,9 +87,11 @@ def _compared_pairs(vessels: DataFrame, reach: int) -> DataFrame:
             return F.zeroifnull(1 + (own[trait] != other[trait]).cast("int"))
         return F.zeroifnull(1 + sum((F.abs(own[trait] - other[trait]) > gap).cast("int") for gap in _GAPS[trait]))
 
+    # A labelled pair counts only as an example of its pattern, so its numbers are not stored.
+    needs_group = F.isnull("visible_glimo")
     return pairs.where(F.col("imo_no") != F.col("neighbour.imo_no")).select(
-        "imo_no",
-        F.col("neighbour.visible_glimo").alias("suggested_glimo"),
+        F.when(needs_group, F.col("imo_no")).alias("imo_no"),
+        F.when(needs_group, F.col("neighbour.visible_glimo")).alias("suggested_glimo"),
         (F.col("visible_glimo") == F.col("neighbour.visible_glimo")).cast("double").alias("label"),
         *(level(trait).alias(trait) for trait in _TRAITS),
     )

@@ -24,13 +24,10 @@ def sorted_neighbours(
     Rows with a non-null offer are the candidates. They are cut into blocks of ``reach`` along
     ``order``, and a seeker meets the block that it falls in and the one on either side.
     """
-    ranked = OrderedGroups.of(rows, keys, order).running_sums({"_passed": offer.isNotNull().cast("int")})
-    placed = ranked.stored().rows
-    own_block = F.floor((F.col("_passed") - 1) / reach)
-    served_block = F.explode(F.sequence(own_block - 1, own_block + 1))
-    blocks = placed.where(offer.isNotNull()).select(*keys, offer.alias("neighbour"), served_block.alias("_block"))
-    seekers = placed.where(seeks).withColumn("_block", F.floor(F.col("_passed") / reach))
-    return join_on(seekers, blocks, [*keys, "_block"], may_broadcast=False).drop("_passed", "_block")
+    placed = OrderedGroups.of(rows, keys, order).nearby("_nearby", "_passed", offer, 2 * reach).rows
+    met = placed.where(seeks).select("*", F.inline("_nearby").alias("_number", "neighbour"))
+    blocks_apart = F.floor((F.col("_number") - 1) / reach) - F.floor(F.col("_passed") / reach)
+    return met.where(F.abs(blocks_apart) <= 1).drop("_nearby", "_passed", "_number")
 
 
 def nearest_points(points: DataFrame, keys: Sequence[str], count: int, resolution: float) -> DataFrame:

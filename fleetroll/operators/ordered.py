@@ -71,6 +71,41 @@ class OrderedGroups:
         """Add the nearest non-null ``value`` after the row. For a plain lead, pass a struct."""
         return self._nearest(name, value, F.desc, F.min_by)
 
+    def nearby(self, name: str, passed: str, value: Column, margin: int) -> OrderedGroups:
+        """Add as ``passed`` how many non-null values the group has up to and including the row, and those around it.
+
+        The values are numbered from 1. ``name`` lists (number, value) for the numbers within ``margin`` of
+        ``passed``. A slice borrows only the few rows that it needs from beyond its cuts.
+        """
+        earlier = F.zeroifnull(F.sum("_own").over(self._other_slices(F.asc)))
+        counts = self._per_slice(F.count(value).alias("_own")).withColumn("_earlier", earlier)
+        is_cut = F.count("*").over(Window.partitionBy(*self.keys)) > 1
+        spans = F.broadcast(materialize(counts.withColumn("_is_cut", is_cut).where("_is_cut").drop("_is_cut")))
+        borrowed = self._beyond_cuts(spans, value, margin).withColumn("_borrowed", F.lit(True))
+        padded = left_enrich(self.sliced.unionByName(borrowed, allowMissingColumns=True), spans, [*self.keys, _SLICE])
+
+        so_far = self._own_slice(F.asc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        not_borrowed = F.greatest(F.col("_earlier") - margin, F.lit(0))
+        counted = padded.withColumn(passed, F.count(value).over(so_far) + not_borrowed)
+        around = Window.partitionBy(*self.keys, _SLICE).orderBy(passed).rangeBetween(-margin, margin)
+        entry = F.when(value.isNotNull(), F.struct(F.col(passed).alias("number"), value.alias("value")))
+        listed = counted.withColumn(name, F.collect_list(entry).over(around)).where(F.isnull("_borrowed"))
+        return replace(self, sliced=listed.drop("_borrowed", "_own", "_earlier"))
+
+    def _beyond_cuts(self, spans: DataFrame, value: Column, margin: int) -> DataFrame:
+        """For each slice of a cut group, copies of the ``margin`` rows with a value before it and after it."""
+        earlier, own, step = F.col("_earlier"), F.col("_own"), F.col("_step")
+        valued = join_on(self.sliced.where(value.isNotNull()), spans, [*self.keys, _SLICE])
+        heads, tails = (
+            valued.withColumn("_step", F.row_number().over(self._own_slice(direction))).where(step <= margin)
+            for direction in (F.asc, F.desc)
+        )
+        tails = tails.withColumn("_step", own + 1 - step).where(step > margin)
+        edges = heads.unionByName(tails).withColumn("_number", earlier + step)
+        wanted = F.concat(*(F.sequence(start + 1, start + margin) for start in (earlier - margin, earlier + own)))
+        wishes = spans.select(*self.keys, _SLICE, F.explode(wanted).alias("_number"))
+        return join_on(wishes, edges, [*self.keys, "_number"]).select(*self.sliced.columns)
+
     def _nearest(
         self,
         name: str,

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetroll.operators.neighbours import sorted_neighbours
 from fleetroll.operators.ordered import OrderedGroups, values_at
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -49,3 +51,19 @@ def test_values_at(rows):
     values = dict(rows.groupBy("key").agg(F.sort_array(F.collect_list("term"))).collect())
     expected = [(key, terms[0], terms[math.ceil(len(terms) / 3) - 1], terms[-1]) for key, terms in values.items()]
     assert_same_rows(values_at(rows, ["key"], "term", places), expected)
+
+
+@pytest.mark.parametrize(("offer", "reach"), [("mark", 2), ("if(term > -3, position, NULL)", 3)])
+def test_sorted_neighbours_reach_across_slices(rows, offer, reach):
+    offering = rows.select("key", "position", F.expr(offer).alias("offer"))
+    actual = sorted_neighbours(offering, ["key"], ["position"], F.col("offer"), F.lit(True), reach)
+
+    counted = offering.withColumn("passed", F.count("offer").over(Window.partitionBy("key").orderBy("position")))
+    offers = counted.dropna(subset="offer").selectExpr("key AS its_key", "offer AS neighbour", "passed AS number")
+    meets = F.expr(f"key <=> its_key AND abs((number - 1) DIV {reach} - passed DIV {reach}) <= 1")
+    assert_same_rows(actual, counted.join(offers, meets).select(*offering.columns, "neighbour"))
+
+
+def test_sorted_neighbours_copy_only_the_rows_beside_a_cut(rows):
+    pairs = sorted_neighbours(rows, ["key"], ["position"], F.col("term"), F.lit(True), 2)
+    assert shuffled_rows(pairs) < 1.2 * 3_000

lists_to_detail: drop unlisted vessels before the shuffles

Symptom: lists_to_detail shuffled several times the size of its input, mostly for vessels that are not on the exported fleet list.
Evidence: At ten times sf0.1 the whole wide register took 134 of 243 MB shuffled, and 522,759 rows of vessel facts were built for a list of 54,177 rows.
Fix: Register, cases and models first pass the library's sieve, a bit table of the listed numbers that never exceeds 524,288 words. The exact joins still decide, and sister groups are still measured on the whole register.
Effect: at 1 GB of input CPU 593 -> 336 s, shuffle 2.46 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.79 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 361 -> 151 MB; at 6 GB of input CPU 1743 -> 866 s, shuffle 14.77 -> 3.33 GB, spill 1.56 -> 0.00 GB, read 4.90 -> 4.73 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1440 -> 503 MB; with hot keys, at 1 GB of input CPU 488 -> 315 s, shuffle 2.39 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 638 -> 151 MB.

@@ -1,9 +1,15 @@
 """Setting apart, without a shuffle, the rows that a small share of all keys cannot concern."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from fleetroll.functions.names import named
+from fleetroll.workspace import materialize
 
 _WORDS = 1 << 19
 
@@ -14,12 +20,36 @@ def sieve(rows: DataFrame, marked: DataFrame, key: str, words: int = _WORDS) ->
     Each marked key sets one bit in a table of at most ``words`` 64-bit words, which is therefore safe to broadcast.
     Keys can share a bit, so the second part needs an exact step. It grows to all rows as the table fills up.
     """
-    if rows.schema[key].dataType != marked.schema[key].dataType:
-        raise TypeError(f"The key {key} has a different type on each side.")
+    return Sieve.of(marked, key, words).split(rows)
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """The bit table behind :func:`sieve`, for passing several tables through the same one."""
+
+    table: DataFrame
+    key: StructField
+    words: int
+
+    @classmethod
+    def of(cls, marked: DataFrame, key: str, words: int = _WORDS) -> Sieve:
+        word, bit = _word_and_bit(key, words)
+        return cls(marked.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), marked.schema[key], words)
+
+    def stored(self) -> Sieve:
+        """The same sieve with its table computed once."""
+        return replace(self, table=materialize(self.table))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is surely not marked, and the rows whose key may be."""
+        if rows.schema[self.key.name].dataType != self.key.dataType:
+            raise TypeError(f"The key {self.key.name} has a different type on each side.")
+        word, bit = _word_and_bit(self.key.name, self.words)
+        probed = rows.withColumn("_word", word).join(F.broadcast(self.table), "_word", "left")
+        is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+        return probed.where(~is_set).drop("_word", "_bits"), probed.where(is_set).drop("_word", "_bits")
+
+
+def _word_and_bit(key: str, words: int) -> tuple[Column, Column]:
     slot = F.pmod(F.xxhash64(named(key)), F.lit(64 * words))
-    word = F.shiftright(slot, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
-    table = marked.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.withColumn("_word", word).join(F.broadcast(table), "_word", "left")
-    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    return probed.where(~is_set).drop("_word", "_bits"), probed.where(is_set).drop("_word", "_bits")
+    return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))

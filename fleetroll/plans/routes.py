@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetroll.config import CLASSIC, Profile
+from fleetroll.domain.enrolment import by_imo_no
 from fleetroll.domain.sheet import LABEL_COLUMNS
 from fleetroll.functions.fields import field_text
 from fleetroll.functions.numbers import vessel_number
 from fleetroll.layouts import MARKET_SHEET
 from fleetroll.operators.columns import MissingColumnsError
 from fleetroll.operators.joins import join_on
+from fleetroll.operators.sieve import Sieve
 from fleetroll.plans import manager_summary, sheet_import
 from fleetroll.plans.list_export import export_items, items_of_list
 from fleetroll.plans.manager_analytics import REQUIRED_LAYOUT, manager_analytics
@@ -122,7 +124,9 @@ def lists_to_detail(
     def build_detail() -> None:
         fleet, models = (_with_vessel_numbers(lists[name].read(), name) for name in ("fleet", "models"))
         inputs = DetailSources.read(spark, sources, fleet_list=fleet, model_list=models)
-        detail.replace(vessel_detail(inputs, profile), run_id)
+        # Only listed vessels survive the join with the fleet list, so the rows of the others need not be shuffled.
+        listed = Sieve.of(by_imo_no(fleet), "imo_no").stored()
+        detail.replace(vessel_detail(inputs, profile, vessels=listed), run_id)
         write_csv(detail.read(), f"{target}/detail_csv")
 
     run_stages(spark, target, run_id, lists=export_lists, detail=build_detail)

open_fee_bridge: prepare the sources once, for offered vessels

Symptom: open_fee_bridge read its input many times over, as it built each of its two details from scratch for every vessel.
Evidence: At ten times sf0.1 it read 27.5 million rows. Each detail went through the whole register eight times and the cases four times, and voted again on the same cases, areas and ship types.
Fix: Only vessels with an offer before or after can change a fee, so registers and cases are narrowed to those once, and both details share one vote on cases and lookups. The refreshed register and merged fleet list are still stored whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1549 -> 1094 s, shuffle 5.20 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.05 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 6326 -> 3865 s, shuffle 32.37 -> 19.69 GB, spill 5.90 -> 0.00 GB, read 24.80 -> 18.64 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 2147 -> 1476 MB; with hot keys, at 1 GB of input CPU 1588 -> 1091 s, shuffle 5.01 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -34,23 +34,31 @@ def read_dated_sources(spark: SparkSession, paths: Mapping[str, str]) -> DetailS
     return DetailSources.read(spark, paths, **fleet)
 
 
-def single_detail(sources: DetailSources) -> DataFrame:
+def single_detail(sources: DetailSources, lookups: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The corrected detail of sources that were first reduced to one row per key.
 
     The register, cases and lookups take each column's commonest value. The fleet list keeps a vessel's latest row.
+    Details that differ only in register and fleet list can share their ``lookups``, from :func:`agreed_lookups`.
     """
     reduced = DetailSources(
         ship_register=materialize(commonest_values(sources.ship_register, "imo_no")),
         fleet_list=materialize(_latest_rows(sources.fleet_list)),
-        case_summary=commonest_values(sources.case_summary, "imo_no"),
-        country_areas=materialize(commonest_values(sources.country_areas, "manager_country")),
-        model_list=sources.model_list.select("lr_no").distinct(),
-        ship_types=materialize(commonest_values(sources.ship_types, "type_detail")),
         fee_tariff=sources.fee_tariff,
+        **(lookups or agreed_lookups(sources)),
     )
     return vessel_detail(reduced, CORRECTED)
 
 
+def agreed_lookups(sources: DetailSources) -> dict[str, DataFrame]:
+    """The cases, areas, models and ship types with one row per key, by their names as sources."""
+    return {
+        "case_summary": commonest_values(sources.case_summary, "imo_no"),
+        "country_areas": materialize(commonest_values(sources.country_areas, "manager_country")),
+        "model_list": sources.model_list.select("lr_no").distinct(),
+        "ship_types": materialize(commonest_values(sources.ship_types, "type_detail")),
+    }
+
+
 def _latest_rows(fleet: DataFrame) -> DataFrame:
     """One whole row per vessel: the latest, and then the least by each text in turn. Nulls come last throughout."""
     age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - F.col("last_updated")

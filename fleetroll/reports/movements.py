@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetroll.config import MANAGER_KEY
+from fleetroll.domain.enrolment import vessels_in
 from fleetroll.domain.sheet import vessel_sightings
 from fleetroll.functions.numbers import total
 from fleetroll.functions.predicates import is_offer
 from fleetroll.maintenance.fleet import merge_fleet_list
 from fleetroll.maintenance.register import refresh_register
 from fleetroll.operators.aggregates import last_per_key
-from fleetroll.plans.single_detail import single_detail
+from fleetroll.operators.joins import join_on
+from fleetroll.plans.single_detail import agreed_lookups, single_detail
 from fleetroll.plans.vessel_detail import DetailSources
+from fleetroll.workspace import materialize
 
 _SHOWN_WITH_A_MOVE = ("ship_name", "tech_manager_domicile", "lr_region", "row_id")
 # The register's columns that decide whether a vessel is in the detail, under which line and at what fee.
@@ -50,7 +53,27 @@ def bridge_after_updates(
         ship_register=register.select(*sources.ship_register.columns),
         fleet_list=merge_fleet_list(sources.fleet_list, fleet_changes, f"{target}/fleet"),
     )
-    return open_fee_bridge(single_detail(_for_fees(sources)), single_detail(_for_fees(updated)))
+    return open_fee_bridge(*_details_of_offers(_for_fees(sources), _for_fees(updated)))
+
+
+def _details_of_offers(before: DetailSources, after: DetailSources) -> list[DataFrame]:
+    """Both details, of the vessels with an offer on either fleet list. Only register and fleet list may differ.
+
+    No other vessel can change the bridge. It sums only the fees of offers, and an offer is priced by its status
+    or its ship type, whatever its sisters are.
+    """
+    old_offers, new_offers = (sources.fleet_list.where(is_offer()).select("lr_no") for sources in (before, after))
+    offered = materialize(vessels_in(old_offers.union(new_offers)))
+
+    def of_offered(rows: DataFrame) -> DataFrame:
+        return materialize(join_on(rows, offered, ["imo_no"], "left_semi"))
+
+    lookups = agreed_lookups(replace(before, case_summary=of_offered(before.case_summary)))
+    lookups["case_summary"] = materialize(lookups["case_summary"])
+    return [
+        single_detail(replace(sources, ship_register=of_offered(sources.ship_register)), lookups)
+        for sources in (before, after)
+    ]
 
 
 def _for_fees(sources: DetailSources) -> DetailSources:

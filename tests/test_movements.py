@@ -1,11 +1,15 @@
 """The bridge between open fees, against a walk over the vessels of two details."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 from fleetroll.config import MANAGER_KEY
+from fleetroll.operators.voting import commonest_values
+from fleetroll.plans import single_detail
 from fleetroll.registry import sql_definitions
 from fleetroll.reports.movements import open_fee_bridge
 from tests.support.compare import assert_same_rows
+from tests.support.datasets import Dataset, write_tables
 
 STEPS = ["opening", "new", "moved_in", "repriced", "won", "lost", "moved_out", "closing"]
 
@@ -42,6 +46,37 @@ def test_open_fee_bridge(dataset):
     assert_same_rows(dataset.query("open_fee_bridge"), by_hand(before, after))
 
 
+def test_only_offered_vessels_are_voted_on_and_lookups_only_once(spark, tmp_path, monkeypatch):
+    # Made up for the test: 1 stays open, 2 is won, 3 gets an offer, 4 is deleted, and 5 had its offer superseded.
+    offer, early, late = "Contract sent", datetime(2024, 1, 1), datetime(2024, 2, 1)
+    listed = [(1, offer, None), (1, offer, None), (2, offer, early), (3, None, None), (4, offer, early)]
+    listed += [(5, offer, early), (5, "Active", late), (6, "Active", early), (None, offer, early)]
+    edits = [(2, "update", "Active"), (3, "update", offer), (4, "delete", None)]
+    numbers = [*range(100), 1, None]
+    tables = {
+        "fleet_list": [{"lr_no": n, "status": status, "last_updated": at} for n, status, at in listed],
+        "fleet_changes": [
+            {"change_id": n, "lr_no": n, "change_kind": kind, "status": status, "changed_at": late}
+            for n, kind, status in edits
+        ],
+        "ship_register": [{"imo_no": n, "manager_name": "A", "glimo": 7, "dob": n} for n in numbers],
+        "case_summary": [{"imo_no": n} for n in numbers],
+        "country_areas": [{"area": "Z"}],
+        "ship_types": [{"ship_type": "Ferry"}],
+        "fee_tariff": [{"fee_label": "Ferry", "fee": 10}, {"fee_label": "enrolled_sister", "fee": 1}],
+    }
+    voted = []
+
+    def recorded(rows, key):
+        voted.append((key, rows.count()))
+        return commonest_values(rows, key)
+
+    monkeypatch.setattr(single_detail, "commonest_values", recorded)
+    bridge = Dataset(spark, write_tables(tmp_path, tables)).query("open_fee_bridge")
+    assert_same_rows(bridge, [("A", None, "Z", 30, 10, 0, 0, 10, 10, 0, 20)])
+    assert Counter(voted) == {("imo_no", 6): 3, ("manager_country", 1): 1, ("type_detail", 1): 1}
+
+
 def test_every_step_of_the_bridge(spark):
     def detail(*vessels):
         rows = [(n, manager, None, "Z", status or "Contract sent", fee) for n, manager, status, fee in vessels]

language_id: stop counting a training text's n-grams three times

Symptom: language_id took 474 CPU seconds per GB of input, 330 of them in Python.
Evidence: Each training text's n-grams were sorted and counted for the document frequencies, for the rejection limits and for the prediction. The pass for the limits took 11 task seconds beside the prediction's 17, for scores that the prediction computes anyway.
Fix: Document frequencies only mark which n-grams occur, and the limits come from the stored predictions of the training rows. For that, identify_languages also returns each text's size as ngrams.
Effect: at 0.6 GB of input CPU 540 -> 343 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.43 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3477 -> 2228 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 30.24 -> 24.30 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 300 -> 229 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetroll.llm.arrays import small_batches
-from fleetroll.llm.language_model import FEATURES, LanguageModel, cluster, count_ngrams, unit_vector
+from fleetroll.llm.language_model import (
+    FEATURES,
+    LanguageModel,
+    cluster,
+    count_ngrams,
+    document_frequencies,
+    unit_vector,
+)
 from fleetroll.llm.rows import store, with_fields
 from fleetroll.llm.texts import text_or_empty
 from fleetroll.operators.batching import spread
@@ -21,14 +28,20 @@ from fleetroll.operators.batching import spread
 UNDETERMINED = "und"
 # A centroid takes 256 kB, and every task holds them all.
 MAX_CENTROIDS = 1024
+MIN_CLOSENESS = 0.4
 _MIN_TEXTS_PER_SIZE = 5
 
 
-def fit_languages(docs: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1000) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1000, calibrate: bool = True
+) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of the rows that have a language and a letter.
 
     The centroids are clustered from at most ``sample_per_language`` distinct texts of each language, those with the
     least hashes. The n-grams' document frequencies and the usual cosines are measured on all rows.
+
+    A caller that identifies these rows anyway need not ``calibrate``: :func:`reject_by_training_scores` then takes the
+    usual cosines from their scores.
     """
     labelled = spread(docs.select("lang", "text")).select(F.col("lang").cast("string"), _letters_or_null()).dropna()
     sample = _sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
@@ -42,33 +55,54 @@ def fit_languages(docs: DataFrame, centroids_per_language: int = 4, sample_per_l
 
     rows = sorted(_counted(sample).groupBy("lang").applyInArrow(centroids_of, "lang string, centroid binary").collect())
     centroids = np.frombuffer(b"".join(row.centroid for row in rows), np.float32).reshape(-1, FEATURES)
-    return _calibrated(LanguageModel(idf, centroids.T.copy(), [row.lang for row in rows]), labelled)
+    model = LanguageModel(idf, centroids.T.copy(), [row.lang for row in rows])
+    return _calibrated(model, _measured(model, labelled)) if calibrate else model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.4) -> DataFrame:
-    """Add ``lang_pred``, its cosine as ``score``, and ``rejected`` to every row, from the whole text alone.
+def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
+    """Add ``lang_pred``, its cosine as ``score``, ``rejected`` and the size in ``ngrams``, from the whole text alone.
 
     A text is rejected if its cosine is under ``min_closeness`` times the usual one for its size; it is still given its
     nearest language, the first by name in a tie. A text that is null or has no letter is ``und`` with score 0, and
     rejected. A model that has seen no text calls every text ``und``, and rejects none that has a letter. Repeated rows
-    get equal results, and an empty table gives an empty result.
+    get equal results, and an empty table gives an empty result. A text that was not scored has no size.
     """
 
-    def judge(text: bytes | None) -> tuple[str, float, bool]:
+    def judge(text: bytes | None) -> tuple[str, float, bool, int | None]:
         if text is None or not model.languages:
-            return UNDETERMINED, 0.0, text is None
+            return UNDETERMINED, 0.0, text is None, None
         language, cosine, size = model.nearest(text)
-        return language, cosine, cosine < min_closeness * model.usual_cosine(size)
+        return language, cosine, cosine < min_closeness * model.usual_cosine(size), size
 
-    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    @F.arrow_udf("lang_pred string, score double, rejected boolean, ngrams long")
     def predict(texts: pa.Array) -> pa.Array:
-        fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
-        return pa.array([judge(text.as_py()) for text in texts], fields)
+        fields = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "ngrams": pa.int64()}
+        return pa.array([judge(text.as_py()) for text in texts], pa.struct(fields))
 
     # So marked, it is not run a second time for a filter on its result.
     return with_fields(spread(docs), predict.asNondeterministic()(_letters_or_null()))
 
 
+def reject_by_training_scores(
+    identified: DataFrame, model: LanguageModel, training: Column, min_closeness: float = MIN_CLOSENESS
+) -> DataFrame:
+    """Set ``rejected`` as if the model had been calibrated on the ``training`` rows, without scoring any text again.
+
+    The rows have ``lang`` and the results of :func:`identify_languages`. They are stored, so leave out the text.
+    """
+    identified = store(identified)
+    scores = identified.where(training).dropna(subset=["lang", "ngrams"]).select("ngrams", "score")
+    # Tasks need only the usual cosines, not the centroids.
+    limits = replace(_calibrated(model, scores.toDF("size", "cosine")), idf=np.empty(0), centroids=np.empty(0))
+
+    @F.arrow_udf("double")
+    def usual_cosine(sizes: pa.Array) -> pa.Array:
+        return pa.array([size and limits.usual_cosine(size) for size in sizes.to_pylist()], pa.float64())
+
+    is_distant = F.col("score") < min_closeness * usual_cosine("ngrams")
+    return identified.withColumn("rejected", F.coalesce(is_distant, "rejected"))
+
+
 def _letters_or_null() -> Column:
     return F.when(text_or_empty().rlike(r"\p{L}"), text_or_empty().cast("binary")).alias("text")
 
@@ -104,10 +138,9 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The place after the last feature counts the texts.
         holders = np.zeros(FEATURES + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             holders[FEATURES] += len(batch)
-            for text in batch["text"]:
-                holders[count_ngrams(text.as_py())[0]] += 1
+            holders[:FEATURES] += document_frequencies(batch["text"].to_pylist())
         yield pa.record_batch({"feature": np.flatnonzero(holders), "texts": holders[holders > 0]})
 
     totals = labelled.select("text").mapInArrow(count, "feature long, texts long").groupBy("feature").sum("texts")
@@ -115,18 +148,22 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + holders[FEATURES]) / (1 + holders[:FEATURES]))).astype(np.float32)
 
 
-def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
-    """Measure the mean cosine for each doubling of the size. Copies of a text count once."""
+def _measured(model: LanguageModel, labelled: DataFrame) -> DataFrame:
+    """The (size, cosine) of each text."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             _, cosines, sizes = zip(*map(model.nearest, batch["text"].to_pylist()))
             yield pa.record_batch({"size": sizes, "cosine": cosines})
 
-    measured = labelled.select("text").mapInArrow(measure, "size long, cosine double").distinct()
+    return labelled.select("text").mapInArrow(measure, "size long, cosine double")
+
+
+def _calibrated(model: LanguageModel, measured: DataFrame) -> LanguageModel:
+    """Take the mean ``cosine`` for each doubling of the ``size``. Copies of a text count once."""
     # Decimals add up alike in any order.
     means = F.avg("size"), F.avg(F.col("cosine").cast("decimal(10,9)")).cast("double")
-    bands = sorted(measured.groupBy(F.floor(F.log2("size"))).agg(F.count("*"), *means).collect())
+    bands = sorted(measured.distinct().groupBy(F.floor(F.log2("size"))).agg(F.count("*"), *means).collect())
     bands = [band for band in bands if band[1] >= _MIN_TEXTS_PER_SIZE] or bands
     if not bands:
         return model

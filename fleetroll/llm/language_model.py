@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,23 +22,38 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 def count_ngrams(text: bytes) -> Vector:
     """The hashed n-grams of a whole text and their counts. Case, digits and ASCII punctuation are ignored."""
+    found = [np.unique(hashes, return_counts=True) for hashes in _hashed_pieces(text)]
+    if len(found) == 1:
+        return found[0]
+    totals = sum(np.bincount(features, counts, FEATURES) for features, counts in found)
+    return np.flatnonzero(totals), totals[totals > 0]
+
+
+def document_frequencies(texts: Sequence[bytes]) -> np.ndarray:
+    """For each hashed n-gram, the number of texts that have it. That takes no count within a text, and so no sort."""
+    holders = np.zeros(FEATURES, np.int32)
+    for text in texts:
+        present = np.zeros(FEATURES, bool)
+        for hashes in _hashed_pieces(text):
+            present[hashes] = True
+        holders += present
+    return holders
+
+
+def _hashed_pieces(text: bytes) -> Iterator[np.ndarray]:
+    """The hash of every n-gram, repeats included, a bounded piece of the text at a time."""
     lowered = text.decode(errors="replace").lower().encode()
     letters = np.frombuffer(b" " + lowered.translate(_LETTERS_ONLY) + b" ", np.uint8)
     is_space = letters == ord(" ")
     letters = letters[np.append(True, ~(is_space[1:] & is_space[:-1]))]
     four_bytes = np.ndarray(len(letters), "<u4", letters.tobytes() + bytes(3), strides=(1,))
 
-    found = []
     for start in range(0, len(letters), _PIECE_BYTES):
         hashes = [
             (four_bytes[: 1 - size][start : start + _PIECE_BYTES] & np.uint32(256**size - 1)) * np.uint32(factor)
             for size, factor in _GRAM_FACTORS.items()
         ]
-        found.append(np.unique(np.concatenate(hashes) >> np.uint32(32 - FEATURE_BITS), return_counts=True))
-    if len(found) == 1:
-        return found[0]
-    totals = sum(np.bincount(features, counts, FEATURES) for features, counts in found)
-    return np.flatnonzero(totals), totals[totals > 0]
+        yield np.concatenate(hashes) >> np.uint32(32 - FEATURE_BITS)
 
 
 def unit_vector(ngrams: Vector, idf: np.ndarray) -> Vector:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetroll.llm.decontamination import find_contamination
 from fleetroll.llm.exact_dedup import mark_copies
 from fleetroll.llm.jaccard.join import Similarity, similarity_classes
-from fleetroll.llm.language_id import fit_languages, identify_languages
+from fleetroll.llm.language_id import fit_languages, identify_languages, reject_by_training_scores
 from fleetroll.llm.licenses import scan_licenses
 from fleetroll.llm.mixing import cycle_weights, plan_mix
 from fleetroll.llm.shard_tree import ShardTree
@@ -52,7 +52,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model of the documents that are not held out."""
     docs = read_corpus_table(spark, data_dir)
-    identified = identify_languages(docs, fit_languages(docs.where(~is_held_out())))
+    model = fit_languages(docs.where(~is_held_out()), calibrate=False)
+    scored = identify_languages(docs, model).select("doc_id", "lang", "lang_pred", "score", "rejected", "ngrams")
+    identified = reject_by_training_scores(scored, model, ~is_held_out())
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 

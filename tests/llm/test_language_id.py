@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fleetroll.llm import language_model
+from fleetroll.llm import language_id, language_model, queries
 from fleetroll.llm.language_id import fit_languages, identify_languages
 from tests.llm.corpora import SYLLABLES, collect_with_clashes, documents, odd_rows, prose, with_clashes
 from tests.support.compare import assert_same_rows
@@ -56,6 +56,29 @@ def test_a_long_text_is_counted_whole(monkeypatch):
     assert all(map(np.array_equal, at_once, language_model.count_ngrams(text)))
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 3, 97])
+def test_a_text_holds_each_of_its_ngrams_once(monkeypatch, piece_bytes):
+    # The last text is not valid UTF-8; it is made up for the test.
+    texts = [b"", b"a", b"aa  AA, aa!", prose(1, 80, "bb").encode(), prose(1, 80, "bb").encode(), b"ab\xff\xc3"]
+    features = np.concatenate([language_model.count_ngrams(text)[0] for text in texts])
+    monkeypatch.setattr(language_model, "_PIECE_BYTES", piece_bytes)
+    expected = np.bincount(features, minlength=language_model.FEATURES)
+    assert np.array_equal(language_model.document_frequencies(texts), expected)
+
+
+@pytest.mark.parametrize("training", [TRAINING, []], ids=["trained", "untrained"])
+def test_the_query_scores_each_text_once_and_rejects_the_same(spark, tmp_path, monkeypatch, training):
+    mixed = [(500 + n, prose(n, n) + " ζψξ θφγ βδπ λμν qxj vvy" * 5) for n in range(30)]
+    rows = [*training, *training[:9], *mixed, (1, "123", "no letter"), (None, None, "no text"), *odd_rows()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = queries.read_corpus_table(spark, str(tmp_path))
+    expected = identify_languages(docs, fit_languages(docs.where(~queries.is_held_out())))
+
+    monkeypatch.setattr(language_id, "_measured", lambda *_: pytest.fail("The training texts are scored twice."))
+    found = queries.language_id(spark, str(tmp_path)).drop("held_out")
+    assert_same_rows(found, expected.select(*found.columns))
+
+
 def test_without_training_rows_only_letterless_texts_are_rejected(spark):
     blank = fit_languages(documents(spark, []))
     found = identify_languages(documents(spark, [(1, "word"), (2, "7")]), blank)

@@ -1,9 +1,11 @@
 """Language identification on invented languages."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
-from fleetroll.llm import language_id, language_model, queries
+from fleetroll.llm import language_model, queries
 from fleetroll.llm.language_id import fit_languages, identify_languages
 from tests.llm.corpora import SYLLABLES, collect_with_clashes, documents, odd_rows, prose, with_clashes
 from tests.support.compare import assert_same_rows
@@ -67,16 +69,18 @@ def test_a_text_holds_each_of_its_ngrams_once(monkeypatch, piece_bytes):
 
 
 @pytest.mark.parametrize("training", [TRAINING, []], ids=["trained", "untrained"])
-def test_the_query_scores_each_text_once_and_rejects_the_same(spark, tmp_path, monkeypatch, training):
+def test_the_query_scores_each_text_once_and_rejects_the_same(spark, tmp_path, training):
     mixed = [(500 + n, prose(n, n) + " ζψξ θφγ βδπ λμν qxj vvy" * 5) for n in range(30)]
     rows = [*training, *training[:9], *mixed, (1, "123", "no letter"), (None, None, "no text"), *odd_rows()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     docs = queries.read_corpus_table(spark, str(tmp_path))
     expected = identify_languages(docs, fit_languages(docs.where(~queries.is_held_out())))
 
-    monkeypatch.setattr(language_id, "_measured", lambda *_: pytest.fail("The training texts are scored twice."))
-    found = queries.language_id(spark, str(tmp_path)).drop("held_out")
+    with patch.object(type(docs), "mapInArrow", autospec=True, side_effect=type(docs).mapInArrow) as passes:
+        found = queries.language_id(spark, str(tmp_path)).drop("held_out")
     assert_same_rows(found, expected.select(*found.columns))
+    # One pass for the document frequencies and one over the sample; none for the usual cosines.
+    assert passes.call_count == 2
 
 
 def test_without_training_rows_only_letterless_texts_are_rejected(spark):
